@@ -68,6 +68,11 @@ def stack_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*records))
 
 
+def evaluated_once(expression: Column) -> Column:
+    """A costly expression, shielded so that the optimizer cannot copy it into each filter that uses its result."""
+    return F.explode(F.array(expression))
+
+
 def choose(options: Mapping[str, T], name: str, what: str) -> T:
     """Look up a named option, naming the valid ones if it is unknown."""
     if name not in options:

@@ -43,6 +43,12 @@ def round_to(value: ColumnOrName, multiple: float = 1.0) -> Column:
     return F.when(column(value) - below >= multiple / 2, below + multiple).otherwise(below)
 
 
+def round_decimals(value: ColumnOrName, decimals: int) -> Column:
+    """The value rounded half away from zero. Spark's ``round`` goes through a decimal text and is many times slower."""
+    value, scale = column(value), 10.0**decimals
+    return F.signum(value) * whole_below(F.abs(value) * scale + 0.5) / scale + 0.0
+
+
 def round_significant(value: ColumnOrName, digits: int) -> Column:
     """The value rounded to significant digits, which hides the noise of summation order before ranking."""
     return F.format_string(f"%.{digits - 1}e", value).try_cast("double")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import first_match
+from tidemill.functions.columns import evaluated_once, first_match
 from tidemill.functions.times import TimeRange, calendar_field, parse_time, utc_date
 from tidemill.operators.relational import lookup, top_rows, with_group_totals
 
@@ -37,7 +37,7 @@ def clean_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     timed = finished.select(
         "hid",
         "vid",
-        parse_time("servertime", *SERVER_TIME).alias("ts"),
+        evaluated_once(parse_time("servertime", *SERVER_TIME)).alias("ts"),
         F.greatest(F.coalesce(end - start, reported), F.lit(1)).alias("play_ms"),
     )
     types = catalog.select("vid", "videotype").dropna().distinct()

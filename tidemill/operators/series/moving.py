@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from tidemill.functions.columns import choose
 from tidemill.functions.numbers import array_mean, array_sum
 from tidemill.functions.times import add_time, floor_time
 from tidemill.operators.ordered import add_known, in_order, running_max, running_min, running_sum
-from tidemill.operators.series.points import BY_SERIES, SERIES
+from tidemill.operators.series.points import BY_SERIES
 from tidemill.operators.statistics import MEDIAN
 
 FRAME = "frame"
@@ -72,7 +72,9 @@ def frame_oldest() -> Column:
     return F.get(FRAME, 0)
 
 
-def with_trailing(points: DataFrame, span: timedelta, statistics: Mapping[str, str]) -> DataFrame:
+def with_trailing(
+    points: DataFrame, span: timedelta, statistics: Mapping[str, str], by: Sequence[str] = BY_SERIES
+) -> DataFrame:
     """Add the ``count``, ``sum``, ``mean``, ``min`` or ``max`` of the non-null values in ``(ts - span, ts]``.
 
     A sliding range frame is aggregated afresh for every row, which is quadratic for a dense series. Instead, time is
@@ -82,7 +84,7 @@ def with_trailing(points: DataFrame, span: timedelta, statistics: Mapping[str, s
     echo = F.col("_echo")
     doubled = points.withColumn("_echo", F.explode(F.lit([False, True])))
     doubled = doubled.withColumn("ts", add_time("ts", span, echo.cast("int")))
-    payload = {name: F.when(~echo, F.col(name)) for name in points.columns if name not in (SERIES, "ts", "value")}
+    payload = {name: F.when(~echo, F.col(name)) for name in points.columns if name not in (*by, "ts", "value")}
     blocks = doubled.withColumns({**payload, "_block": floor_time("ts", span)})
 
     value = F.col("value")
@@ -103,5 +105,5 @@ def with_trailing(points: DataFrame, span: timedelta, statistics: Mapping[str, s
         name: F.try_divide(whole["sum"], whole["count"]) if kind == "mean" else whole[kind]
         for name, kind in statistics.items()
     }
-    scanned = in_order(blocks, [SERIES, "_block"], ["ts", echo.desc()]).scan(**scans).rows
+    scanned = in_order(blocks, [*by, "_block"], ["ts", echo.desc(), value.isNull()]).scan(**scans).rows
     return scanned.where(~echo).withColumns(results).drop("_echo", "_block", *scans)

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import ColumnOrName, named
-from tidemill.functions.times import utc
+from tidemill.functions.numbers import finite
+from tidemill.functions.times import TimeRange, utc
+from tidemill.operators.relational import spread
 from tidemill.operators.series.points import SERIES, current_points
 from tidemill.sources.tables import read_table
 
@@ -14,6 +16,25 @@ from tidemill.sources.tables import read_table
 MONITORING_START = utc(2018, 1, 19)
 MONITORING_END = utc(2018, 1, 23)
 LAST_DAY_START = utc(2018, 1, 22)
+ALERT_PERIOD = TimeRange(MONITORING_START, MONITORING_END, "right")
+
+# The number of classes that the served models tell apart.
+CLASSES = 3
+
+
+def _model(name: str, threshold: float) -> dict:
+    return {"name": name, "kind": "mean_threshold", "threshold": threshold}
+
+
+# The served graph: an A/B test of a baseline against a bandit, which picks among two models and an ensemble.
+_ENSEMBLE = {"name": "ensemble", "kind": "average", "children": [_model("member_a", 0.2), _model("member_b", 0.7)]}
+_BANDIT = {
+    "name": "bandit",
+    "kind": "recorded_route",
+    "children": [_model("model_a", 0.4), _model("model_b", 0.6), _ENSEMBLE],
+}
+_AB_TEST = {"name": "ab", "kind": "recorded_route", "children": [_model("baseline", 0.5), _BANDIT]}
+SERVED_GRAPH = {"name": "scaler", "kind": "rescale", "children": [_AB_TEST]}
 
 
 def all_points(spark: SparkSession, folder: str, keep_nulls: bool = False) -> DataFrame:
@@ -32,3 +53,15 @@ def selected_points(
 def is_named(*names: str) -> Column:
     """Whether a series has one of these names."""
     return F.col("name").isin(*names)
+
+
+def logged_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The request and response texts of the prediction log, ready to be parsed on all cores."""
+    log = read_table(spark, folder, "prediction_log")
+    return spread(log.select("log_id", "client_id", "puid", "ts", "request", "response"))
+
+
+def request_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction log with only finite latencies, and a ``device`` that is never null."""
+    cleaned = {"latency_ms": finite("latency_ms"), "device": F.coalesce("caller.device", F.lit("missing"))}
+    return read_table(spark, folder, "prediction_log").withColumns(cleaned)
