@@ -38,7 +38,9 @@ def tag_condition(key: str, comparison: str, value: str | float) -> Column:
     if comparison in ("=~", "!~"):
         found = tag(key).rlike(value)
         return found if comparison == "=~" else ~found
-    return choose(COMPARISONS, comparison, "comparison")(tag(key) if isinstance(value, str) else numeric_tag(key), value)
+    return choose(COMPARISONS, comparison, "comparison")(
+        tag(key) if isinstance(value, str) else numeric_tag(key), value
+    )
 
 
 def tag_in(key: str, values: Sequence[str], ignore_case: bool = False) -> Column:

@@ -39,7 +39,9 @@ def data_form(message: Column) -> Column:
 def data_matrix(message: Column, width: int) -> Column:
     """The message's data, or null unless it is a non-empty matrix of finite numbers, ``width`` wide."""
     tensor = message["data"]["tensor"]
-    shape, values = (_numbers(F.try_variant_get(tensor, f"$.{part}", "variant"), "array<double>") for part in ("shape", "values"))
+    shape, values = (
+        _numbers(F.try_variant_get(tensor, f"$.{part}", "variant"), "array<double>") for part in ("shape", "values")
+    )
 
     def reshaped(flat: Column) -> Column:
         size = F.array_size(flat)
@@ -50,7 +52,9 @@ def data_matrix(message: Column, width: int) -> Column:
         full = F.forall(rows, lambda row: (F.array_size(row) == width) & F.forall(row, F.isnotnull))
         return F.when((F.array_size(rows) > 0) & full, rows)
 
-    unchecked = F.when(_is_set(tensor), _apply(reshaped, values)).otherwise(_numbers(message["data"]["ndarray"], MATRIX))
+    unchecked = F.when(_is_set(tensor), _apply(reshaped, values)).otherwise(
+        _numbers(message["data"]["ndarray"], MATRIX)
+    )
     return _apply(checked, unchecked)
 
 
@@ -79,7 +83,7 @@ def _is_set(value: Column) -> Column:
 
 
 def _numbers(value: Column, kind: str) -> Column:
-    """Nested lists as ``kind``; null if they hold text, booleans, nulls or objects, some of which a cast would accept."""
+    """Nested lists as ``kind``; null if they hold anything but numbers. A cast alone would accept text."""
     return F.when(~F.to_json(value).rlike('["tfn{]'), F.try_variant_get(value, "$", kind))
 
 

@@ -86,11 +86,6 @@ def auto_step(period: TimeRange, max_points: int = 1500, min_step: timedelta = M
     return longer[-1] if longer else min(NEAREST_STEPS, key=lambda step: abs(step - raw))
 
 
-def floor_micros(instant: Column, step: Column | int) -> Column:
-    """The greatest multiple of ``step`` at or before an instant, all in microseconds."""
-    return instant - F.pmod(instant, F.lit(step))
-
-
 def ceil_micros(instant: Column, step: Column | int) -> Column:
     """The least multiple of ``step`` at or after an instant, all in microseconds."""
     return instant + F.pmod(-instant, F.lit(step))

@@ -53,12 +53,18 @@ class AlertHistory:
         states = alerts.rule_states(verdicts, _latest_states(recorded.where(F.col("tick") < period.first)))
         found = alerts.transitions(states).join(rules.select("alert_id", "org_id", "name"), "alert_id")
 
-        evaluated = recorded.where(period.contains("tick")).join(alerts.active_conditions(rules), "alert_id", "left_semi")
-        compared = found.select(*_CHANGE, _annotation()).join(evaluated.withColumnRenamed("annotation", "old"), _CHANGE, "full")
+        evaluated = recorded.where(period.contains("tick")).join(
+            alerts.active_conditions(rules), "alert_id", "left_semi"
+        )
+        compared = found.select(*_CHANGE, _annotation()).join(
+            evaluated.withColumnRenamed("annotation", "old"), _CHANGE, "full"
+        )
         self._annotations.write(compared.where(~F.col("annotation").eqNullSafe(F.col("old"))).drop("old"))
 
         latest = _latest_states(self._annotations.read().dropna(subset="annotation"))
-        self._states.write(rules.select("alert_id").join(latest, "alert_id", "left").fillna(alerts.INITIAL_STATE, "state"))
+        self._states.write(
+            rules.select("alert_id").join(latest, "alert_id", "left").fillna(alerts.INITIAL_STATE, "state")
+        )
         self._rejected.write(alerts.rejected_rules(rules))
 
 

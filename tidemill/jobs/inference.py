@@ -17,7 +17,9 @@ from tidemill.sources.warehouse import Table
 def answer_with_graph(log: DataFrame, graph: Unit) -> DataFrame:
     """Replace each logged ``response`` by the graph's, and add the ``outcome``: scored, failed or unusable."""
     scored = score_graph(with_response(with_request(log)), graph)
-    return _with_outcome(scored, format_message(F.col("output"), F.col("form"), puid="puid", tags="tags", routing="route"))
+    return _with_outcome(
+        scored, format_message(F.col("output"), F.col("form"), puid="puid", tags="tags", routing="route")
+    )
 
 
 def answer_with_model(log: DataFrame, model: Model, names: Sequence[str] = FEATURES) -> DataFrame:

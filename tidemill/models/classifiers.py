@@ -21,7 +21,11 @@ _REGRESSION = {"regParam": 0.001, "maxIter": 30, "tol": 1e-4}
 
 def _estimators(kind: str, width: int, classes: int) -> list[Estimator]:
     def one_against_rest(label: int) -> Estimator:
-        outputs = {"probabilityCol": f"probability_{label}", "rawPredictionCol": f"raw_{label}", "predictionCol": f"is_{label}"}
+        outputs = {
+            "probabilityCol": f"probability_{label}",
+            "rawPredictionCol": f"raw_{label}",
+            "predictionCol": f"is_{label}",
+        }
         return LogisticRegression(family="binomial", labelCol=f"label_{label}", **outputs, **_REGRESSION)
 
     builders = {
@@ -68,4 +72,6 @@ def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
         chances = F.array(*[F.coalesce(F.try_divide(vote, add_up(votes)), F.lit(1 / len(votes))) for vote in votes])
     confidence = F.array_max("_chances")
     predicted = (F.array_position("_chances", confidence) - 1).cast("int")
-    return scored.withColumn("_chances", chances).select(*rows.columns, predicted.alias("predicted"), confidence.alias("confidence"))
+    return scored.withColumn("_chances", chances).select(
+        *rows.columns, predicted.alias("predicted"), confidence.alias("confidence")
+    )

@@ -49,13 +49,17 @@ def fit_linear(
 def _fit_in_memory(cells: DataFrame, width: int, lines: int, l2: float) -> DataFrame:
     spark = cells.sparkSession
     entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "value")))
-    rows = cells.groupBy("line_id", "label").agg(entries.alias("entries")).select("label", "entries", F.lit(1.0).alias("mass"))
+    rows = cells.groupBy("line_id", "label").agg(entries.alias("entries")).select(
+        "label", "entries", F.lit(1.0).alias("mass")
+    )
     # Spark ML gives a column that never varies, such as the bias, no weight. Two empty rows make every column vary.
     # Their loss is constant, and they weigh as much as the samples together, which halves the objective.
     empty = spark.range(2, numPartitions=1).select(F.col("id").cast("int"), F.array(), F.lit(lines / 2))
     # Sparse vectors have no constructor in SQL, but can be read from their JSON form without leaving the JVM.
     layout = F.struct(
-        F.lit(0).alias("type"), F.lit(width).alias("size"), F.col("entries.index").alias("indices"), F.col("entries.value").alias("values")
+        F.lit(0).alias("type"), F.lit(width).alias("size"), F.col("entries.index").alias("indices"), F.col(
+            "entries.value"
+        ).alias("values")
     )
     vector = F.from_json(F.to_json(F.struct(layout.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
     regression = LogisticRegression(
@@ -84,7 +88,9 @@ def _fit_by_joins(cells: DataFrame, lines: int, l2: float, tolerance: float) ->
         )
         measured = materialize(state.join(sums, "feature").withColumn("gradient", F.col("slope") + l2 * probe))
         # The bias is in every line, so its loss is the whole. Strong convexity bounds the excess over the minimum.
-        objective, excess = measured.agg(F.max("loss") + l2 / 2 * F.sum(probe**2), F.sum(gradient**2) / (2 * l2)).first()
+        objective, excess = measured.agg(
+            F.max("loss") + l2 / 2 * F.sum(probe**2), F.sum(gradient**2) / (2 * l2)
+        ).first()
         if excess <= tolerance * objective:
             return measured.select("feature", probe.alias("weight"))
         weight = probe - F.col("step") * gradient

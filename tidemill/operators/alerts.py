@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import all_of, first_match, holds
 from tidemill.functions.labels import tag
-from tidemill.functions.times import SECOND, TimeRange, micros, seconds_between
+from tidemill.functions.times import HOUR, SECOND, TimeRange, floor_time, micros, seconds_between
 from tidemill.operators.ordered import in_order, previous, running_max
 from tidemill.operators.relational import lookup, spread
 from tidemill.operators.series.gaps import with_time_grid
-from tidemill.operators.series.points import BY_SERIES, SERIES, current_points
+from tidemill.operators.series.points import BY_SERIES, SERIES, current_points, stored_by_series
 from tidemill.operators.series.ranges import with_covering_ticks
 from tidemill.operators.series.reducers import REDUCERS, reduce_as_named
 from tidemill.storage import materialize
@@ -33,6 +33,7 @@ EVALUATORS = {
     "no_value": (0, lambda value: value.isNull()),
 }
 
+_CLUSTER_SPAN = 6 * HOUR
 _CONDITION_TICK = ["alert_id", "position", "tick"]
 _SERIES_WINDOW = [SERIES, "every", "span", "reducer"]
 
@@ -45,7 +46,10 @@ def rule_problem() -> Column:
 
     def has_parameters(condition: Column) -> Column:
         return first_match(
-            (condition["evaluator"] == name, all_of(F.get(condition["params"], index).isNotNull() for index in range(count)))
+            (
+                condition["evaluator"] == name,
+                all_of(F.get(condition["params"], index).isNotNull() for index in range(count)),
+            )
             for name, (count, _) in EVALUATORS.items()
         )
 
@@ -94,8 +98,10 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
 
     longest = conditions.agg(F.max("lookback_s")).first()[0] or 0
     visible = readings.where(TimeRange(period.first - longest * SECOND, period.last, "right").contains("ts"))
-    points = materialize(current_points(visible, watches.select(SERIES).distinct(), keep_nulls=True))
-    watched = lookup(spread(points), watches.select(*_SERIES_WINDOW).distinct(), BY_SERIES)
+    points = stored_by_series(current_points(visible, watches.select(SERIES).distinct(), keep_nulls=True))
+    watched = lookup(
+        spread(points, SERIES, floor_time("ts", _CLUSTER_SPAN)), watches.select(*_SERIES_WINDOW).distinct(), BY_SERIES
+    )
     ticked = with_covering_ticks(watched, F.col("span"), F.col("every"), period)
     reduced = reduce_as_named(ticked, [*_SERIES_WINDOW, "tick"]).withColumn("value", F.round("value", VALUE_DECIMALS))
 
@@ -116,7 +122,10 @@ def _is_match() -> Column:
     # Spark ranks NaN above all numbers. As null, such a parameter matches nothing.
     parameters = [F.nanvl(F.get("params", index), F.lit(None)) for index in range(2)]
     return first_match(
-        (F.col("evaluator") == name, test(F.col("value"), *parameters[:count])) for name, (count, test) in EVALUATORS.items()
+        (
+            F.col("evaluator") == name,
+            test(F.col("value"), *parameters[:count]),
+        ) for name, (count, test) in EVALUATORS.items()
     )
 
 
@@ -176,7 +185,9 @@ def transitions(states: DataFrame) -> DataFrame:
     )
 
 
-def sustained_spells(tests: DataFrame, by: Sequence[str], hold_seconds: Column | float, max_gap: timedelta) -> DataFrame:
+def sustained_spells(
+    tests: DataFrame, by: Sequence[str], hold_seconds: Column | float, max_gap: timedelta
+) -> DataFrame:
     """The spells in which a test ``holds`` long enough to fire, from rows of ``ts``, ``holds`` and ``value``.
 
     A spell ends at a failed test or after more than ``max_gap`` without one. It is ``pending_at`` its first test and
@@ -188,6 +199,10 @@ def sustained_spells(tests: DataFrame, by: Sequence[str], hold_seconds: Column |
     due = seconds_between("pending_at", "ts") >= hold_seconds
     return (
         spells.groupBy(*by, "pending_at")
-        .agg(F.min(F.when(due, F.col("ts"))).alias("fired_at"), F.max("ts").alias("last_at"), F.max("value").alias("peak"))
+        .agg(
+            F.min(F.when(due, F.col("ts"))).alias("fired_at"),
+            F.max("ts").alias("last_at"),
+            F.max("value").alias("peak"),
+        )
         .dropna(subset="fired_at")
     )

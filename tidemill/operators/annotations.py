@@ -24,7 +24,7 @@ def with_time(annotations: DataFrame) -> DataFrame:
 
 
 def distinct_events(annotations: DataFrame) -> DataFrame:
-    """One row per annotation id: the first to arrive, but a panel's copy only as a last resort. Rows without id stay."""
+    """One row per annotation id: the first to arrive, a panel's copy as a last resort. Rows without id stay."""
     keyed = annotations.withColumn("_own_key", F.when(F.col("annotation_id").isNull(), F.col("feed_id")))
     preference = F.struct(F.col("event_type").eqNullSafe("panel-alert"), "feed_id")
     return earliest_rows(keyed, ["annotation_id", "_own_key"], preference).drop("_own_key")
@@ -37,7 +37,9 @@ def regions(events: DataFrame, period: TimeRange) -> DataFrame:
     """
     shown = events.where(period.contains_epoch("time_ms"))
     time, in_region = F.col("time_ms"), F.coalesce("region_id", F.lit(0)) != 0
-    moments = shown.where(~in_region).select("feed_id", time.alias("start_ms"), F.lit(None).cast("long").alias("end_ms"))
+    moments = shown.where(~in_region).select(
+        "feed_id", time.alias("start_ms"), F.lit(None).cast("long").alias("end_ms")
+    )
 
     ends = top_rows(shown.where(in_region), ["region_id"], [time, "feed_id"], 2)
     paired, opens = F.count("*") == 2, F.bool_or(F.col("annotation_id").eqNullSafe(F.col("region_id")))
@@ -50,12 +52,14 @@ def regions(events: DataFrame, period: TimeRange) -> DataFrame:
 
 
 def has_tags(wanted: Sequence[str]) -> Column:
-    """Whether an event carries all the tags. ``key`` is met by any value of that key, ``key:value`` only by that one."""
+    """Whether an event carries all the tags. ``key`` is met by any value, ``key:value`` only by that one."""
 
     def carries(text: str) -> Column:
         pieces = [piece.strip(" ") for piece in text.split(":")[:2]]
         return F.exists(
-            "tags", lambda own: all_of(F.trim(F.get(F.split(own, ":"), index)) == piece for index, piece in enumerate(pieces))
+            "tags", lambda own: all_of(
+                F.trim(F.get(F.split(own, ":"), index)) == piece for index, piece in enumerate(pieces)
+            )
         )
 
     return all_of(map(carries, wanted))

@@ -72,7 +72,9 @@ def date_histogram(
         return grid
     window = Window.partitionBy(*by)
     number, total = F.row_number().over(window.orderBy("bucket")), F.count("*").over(window)
-    return grid.withColumn("_kept", (total <= 2 * trim) | number.between(trim + 1, total - trim)).where("_kept").drop("_kept")
+    return grid.withColumn(
+        "_kept", (total <= 2 * trim) | number.between(trim + 1, total - trim)
+    ).where("_kept").drop("_kept")
 
 
 def filter_buckets(
@@ -106,7 +108,9 @@ def extended_statistics(value: Column, sigma: float = 2.0) -> dict[str, Column]:
     }
 
 
-def approximate_percentiles(value: ColumnOrName, percents: Sequence[int], rank_error: float = 0.001) -> dict[str, Column]:
+def approximate_percentiles(
+    value: ColumnOrName, percents: Sequence[int], rank_error: float = 0.001
+) -> dict[str, Column]:
     """Metrics ``pN``, all read from one mergeable sketch whose ranks are off by at most the share ``rank_error``."""
     sketch = F.percentile_approx(value, [percent / 100 for percent in percents], round(1 / rank_error))
     return {f"p{percent}": sketch[index] for index, percent in enumerate(percents)}
@@ -134,7 +138,9 @@ def flatten_structs(documents: DataFrame) -> DataFrame:
 
 
 _LEAVES = pa.list_(
-    pa.struct([("path", pa.string()), ("kind", pa.string()), ("text_value", pa.string()), ("number_value", pa.float64())])
+    pa.struct(
+        [("path", pa.string()), ("kind", pa.string()), ("text_value", pa.string()), ("number_value", pa.float64())]
+    )
 )
 
 

@@ -8,13 +8,13 @@ than two rows per slice however large the data is, and can always be broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import ColumnOrName, column
+from tidemill.functions.columns import ColumnOrName, column, quoted
 from tidemill.operators.relational import lookup, top_rows
 from tidemill.storage import materialize
 
@@ -90,7 +90,9 @@ def previous(value: ColumnOrName, backward: bool = False) -> Scan:
     return Scan(
         summary=lambda position: F.max_by(value, position),
         carry=lambda summary, slices: F.lag(summary).over(slices),
-        result=lambda window, carry: F.when(F.row_number().over(window) > 1, F.lag(value).over(window)).otherwise(carry),
+        result=lambda window, carry: F.when(
+            F.row_number().over(window) > 1, F.lag(value).over(window)
+        ).otherwise(carry),
         backward=backward,
     )
 
@@ -101,7 +103,9 @@ def last_known(value: ColumnOrName, inclusive: bool = True, backward: bool = Fal
     return Scan(
         summary=lambda position: F.max_by(value, F.when(column(value).isNotNull(), position)),
         carry=lambda summary, slices: F.last(summary, ignorenulls=True).over(slices.rowsBetween(*_BEFORE)),
-        result=lambda window, carry: F.coalesce(F.last(value, ignorenulls=True).over(window.rowsBetween(*frame)), carry),
+        result=lambda window, carry: F.coalesce(
+            F.last(value, ignorenulls=True).over(window.rowsBetween(*frame)), carry
+        ),
         backward=backward,
     )
 
@@ -134,28 +138,27 @@ class OrderedGroups:
         results = {
             name: scan.result(self._within_slice(scan.backward), F.col(_carry(name))) for name, scan in scans.items()
         }
-        return self._complete(summaries, carries, results)
-
-    def with_recent(self, name: str, value: ColumnOrName, n: int) -> OrderedGroups:
-        """Add an array of the group's last ``n`` values through each row, oldest first, nulls included."""
-        cell, carry = F.struct(POSITION, column(value).alias("value")), _carry(name)
-
-        def last_cells(cells: Column) -> Column:
-            return F.slice(cells, F.greatest(F.array_size(cells) - n + 1, F.lit(1)), n)
-
-        tails = top_rows(self.sliced, [*self.keys, SLICE], [F.desc(POSITION)], n, "_from_end")
-        summaries = tails.groupBy(*self.keys, SLICE).agg(F.sort_array(F.collect_list(cell)).alias(carry))
-        earlier = F.flatten(F.collect_list(carry).over(self._across_slices().rowsBetween(-n, -1)))
-        here = F.collect_list(cell).over(self._within_slice().rowsBetween(1 - n, 0))
-        recent = F.coalesce(last_cells(F.concat(carry, here)), here)["value"]
-        return self._complete(summaries, {carry: last_cells(earlier)}, {name: recent})
-
-    def _complete(self, summaries: DataFrame, carries: dict[str, Column], results: dict[str, Column]) -> OrderedGroups:
         slice_count = F.count("*").over(self._across_slices().rowsBetween(*_WHOLE))
         cut_groups = summaries.withColumns({**carries, "_slices": slice_count}).where("_slices > 1").drop("_slices")
         joined = lookup(self.sliced, F.broadcast(cut_groups), [*self.keys, SLICE], "left")
         return OrderedGroups(joined.withColumns(results).drop(*carries), self.keys)
 
+    def look_back(self, n: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
+        """Add any window functions that reach at most ``n`` rows back. ``columns`` builds them from the ordered window.
+
+        Each slice is given copies of the ``n`` rows that precede it in the group, which are dropped afterwards.
+        """
+        rest = [quoted(name) for name in self.sliced.columns if name not in (*self.keys, SLICE, POSITION)]
+        tails = top_rows(self.sliced, [*self.keys, SLICE], [F.desc(POSITION)], n, "_from_end")
+        summaries = tails.groupBy(*self.keys, SLICE).agg(F.collect_list(F.struct(POSITION, *rest)).alias("_tail"))
+        earlier = F.flatten(F.collect_list("_tail").over(self._across_slices().rowsBetween(-max(n, 1), -1)))
+        preceding = summaries.withColumn("_tail", F.slice(F.sort_array(earlier, asc=False), 1, n))
+        copies = preceding.select(*self.keys, SLICE, F.inline("_tail"), F.lit(True).alias("_copy"))
+        padded = self.sliced.withColumn("_copy", F.lit(False)).unionByName(copies)
+        return OrderedGroups(
+            padded.withColumns(columns(self._within_slice())).where("NOT _copy").drop("_copy"), self.keys
+        )
+
     def _within_slice(self, backward: bool = False) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(F.desc(POSITION) if backward else POSITION)
 

@@ -1,4 +1,4 @@
-"""Checks and profiles of tables. A check gives rows with ``passed``; ``require_passed`` turns failures into an error."""
+"""Checks and profiles of tables. A check gives rows with ``passed``; ``require_passed`` raises on failures."""
 
 from __future__ import annotations
 
@@ -68,7 +68,9 @@ def run_checks(table: DataFrame, checks: Mapping[str, Check], by: Sequence[str]
 
 
 def compare_with_earlier(
-    table: DataFrame, day: str, metrics: Mapping[str, tuple[Column, float]], days_back: int = 7, ignore_zero: bool = False
+    table: DataFrame, day: str, metrics: Mapping[
+        str, tuple[Column, float]
+    ], days_back: int = 7, ignore_zero: bool = False
 ) -> DataFrame:
     """Compare each day's metrics, given as (aggregate, threshold), with those of ``days_back`` days before.
 
@@ -87,7 +89,9 @@ def compare_with_earlier(
     earlier = current.select(F.date_add(day, days_back).alias(day), "metric", now.alias("earlier_value"))
     ratio = F.when((now != 0) & (then != 0), F.greatest(now, then) / F.least(now, then))
     passed = F.coalesce(ratio < F.col("_threshold"), then.isNotNull() & F.lit(ignore_zero))
-    return current.join(earlier, [day, "metric"], "left").withColumns({"ratio": ratio, "passed": passed}).drop("_threshold")
+    return current.join(earlier, [day, "metric"], "left").withColumns({"ratio": ratio, "passed": passed}).drop(
+        "_threshold"
+    )
 
 
 _METRICS_BY_TYPE: dict[type, dict[str, Callable[[Column], Column]]] = {
@@ -99,7 +103,9 @@ _METRICS_BY_TYPE: dict[type, dict[str, Callable[[Column], Column]]] = {
 
 
 def profile(
-    table: DataFrame, by: Sequence[str], exclude: Sequence[str] = (), extra: Mapping[tuple[str, str], Column] | None = None
+    table: DataFrame, by: Sequence[str], exclude: Sequence[str] = (), extra: Mapping[
+        tuple[str, str], Column
+    ] | None = None
 ) -> DataFrame:
     """Statistics of every column, chosen by its type, per partition ``by``, from a single pass.
 
@@ -112,7 +118,9 @@ def profile(
             metrics |= _metrics_of(field)
     metrics |= extra or {}
     figures = F.array(*[aggregate.cast("double") for aggregate in metrics.values()])
-    rows = table.groupBy(*by).agg(figures.alias("figures")).select(*by, F.posexplode("figures").alias("index", "figure"))
+    rows = table.groupBy(*by).agg(figures.alias("figures")).select(
+        *by, F.posexplode("figures").alias("index", "figure")
+    )
     name, metric = (F.get(F.lit(list(labels)), "index") for labels in zip(*metrics))
     is_estimate = metric == "approx_distinct"
     return rows.select(
@@ -138,8 +146,12 @@ def date_availability(table: DataFrame, day: str, first: date, last: date, by: S
 
     Of two equally close dates, the earlier is the nearest. A group has one row per calendar day in the windows.
     """
-    available = table.select(*by, F.col(day).alias("expected_date"), F.col(day).alias("found")).dropna(subset="found").distinct()
-    expected = available.select(*by).distinct().withColumn("expected_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    available = table.select(
+        *by, F.col(day).alias("expected_date"), F.col(day).alias("found")
+    ).dropna(subset="found").distinct()
+    expected = available.select(*by).distinct().withColumn(
+        "expected_date", F.explode(F.sequence(F.lit(first), F.lit(last)))
+    )
     calendar = available.join(expected, [*by, "expected_date"], "full")
 
     group, today = Window.partitionBy(*by), F.col("expected_date")
@@ -150,7 +162,9 @@ def date_availability(table: DataFrame, day: str, first: date, last: date, by: S
         F.col("found").isNotNull().alias("present"),
         before.alias("date_before"),
         after.alias("date_after"),
-        F.when(F.datediff(after, today) < F.datediff(today, before), after).otherwise(F.coalesce(before, after)).alias("nearest_date"),
+        F.when(
+            F.datediff(after, today) < F.datediff(today, before), after
+        ).otherwise(F.coalesce(before, after)).alias("nearest_date"),
         F.max("found").over(group).alias("latest_date"),
     )
     return status.where(today.between(first, last))

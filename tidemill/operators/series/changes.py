@@ -9,29 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import holds
-from tidemill.functions.times import SECOND, floor_time, seconds_between
-from tidemill.operators.ordered import OrderedGroups, in_order, last_known, previous, running_sum
+from tidemill.functions.times import SECOND, seconds_between
+from tidemill.operators.ordered import OrderedGroups, Scan, in_order, last_known, previous
 from tidemill.operators.relational import lookup, union_all
 from tidemill.operators.series.points import BY_SERIES
 
 
-def in_time_order(points: DataFrame, by: Sequence[str] = BY_SERIES) -> OrderedGroups:
-    """Each series in time order, ready for any number of scans."""
-    return in_order(points, by, ["ts"])
-
-
-def with_previous(series: OrderedGroups) -> OrderedGroups:
-    """Add the value (``previous``) and time (``previous_ts``) of the preceding point."""
-    return series.scan(previous=previous("value"), previous_ts=previous("ts"))
-
-
-def with_running_total(series: OrderedGroups, name: str, reset_every: timedelta | None = None) -> OrderedGroups:
-    """Add the sum of the values so far, starting over at each multiple of ``reset_every``."""
-    total = {name: running_sum("value")}
-    if reset_every is None:
-        return series.scan(**total)
-    within = series.subdivided(_interval=floor_time("ts", reset_every)).scan(**total)
-    return OrderedGroups(within.sliced.drop("_interval"), series.keys)
+def with_previous(points: DataFrame, **more: Scan) -> OrderedGroups:
+    """Add the value (``previous``) and time (``previous_ts``) of the preceding point, and ``more`` scans in one go."""
+    return in_order(points, BY_SERIES, ["ts"]).scan(previous=previous("value"), previous_ts=previous("ts"), **more)
 
 
 def elapsed(unit: timedelta = SECOND) -> Column:

@@ -15,7 +15,7 @@ from tidemill.functions.times import add_time
 from tidemill.operators.ordered import group_sum, in_order, numbered, running_sum
 from tidemill.operators.relational import lookup, union_all, with_group_totals
 from tidemill.operators.series.buckets import time_group
-from tidemill.operators.series.changes import in_time_order, rate, with_previous
+from tidemill.operators.series.changes import rate, with_previous
 from tidemill.operators.series.points import SERIES, one_value_per
 from tidemill.operators.statistics import Percentile, Statistic, summarize
 from tidemill.storage import materialize
@@ -33,7 +33,7 @@ def combine_series(
 
 def fleet_bands(counters: DataFrame, by: Sequence[str], step: timedelta, percents: Sequence[int]) -> DataFrame:
     """The ``total`` rate of a fleet of counters, its number of ``members`` and percentiles ``pN`` of their rates."""
-    rates = with_previous(in_time_order(counters)).rows.withColumn("value", rate(non_negative=True))
+    rates = with_previous(counters).rows.withColumn("value", rate(non_negative=True))
     bands = {f"p{percent}": Percentile(percent, interpolate=False) for percent in percents}
     return combine_series(rates.dropna(subset="value"), step, {"members": "count", **bands, "total": "sum"}, by)
 

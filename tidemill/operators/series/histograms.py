@@ -16,7 +16,7 @@ from tidemill.functions.times import floor_time
 from tidemill.operators.ordered import in_order, previous, row_number
 from tidemill.operators.relational import with_group_totals, with_steps
 from tidemill.operators.series.buckets import time_group
-from tidemill.operators.series.changes import counter_gain, in_time_order, with_previous
+from tidemill.operators.series.changes import counter_gain, with_previous
 from tidemill.operators.series.points import SERIES
 from tidemill.storage import materialize
 
@@ -96,7 +96,7 @@ def decumulate(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def bucket_increases(counters: DataFrame, step: timedelta, by: Sequence[str]) -> DataFrame:
     """How much cumulative bucket counters rose, summed per group, ``bound`` and time bucket."""
-    gains = with_previous(in_time_order(counters)).rows.withColumn("value", counter_gain())
+    gains = with_previous(counters).rows.withColumn("value", counter_gain())
     return time_group(gains.dropna(subset="value"), step, {"value": "sum"}, [*by, "bound"])
 
 

@@ -2,74 +2,86 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import choose
-from tidemill.functions.numbers import array_mean, array_sum
+from tidemill.functions.columns import add_up, choose
 from tidemill.functions.times import add_time, floor_time
 from tidemill.operators.ordered import add_known, in_order, running_max, running_min, running_sum
 from tidemill.operators.series.points import BY_SERIES
 from tidemill.operators.statistics import MEDIAN
 
-FRAME = "frame"
 
+@dataclass(frozen=True)
+class Frame:
+    """The last ``size`` points of a series, as seen from the newest of them. Statistics cover its non-null values."""
 
-def with_frame(points: DataFrame, size: int) -> DataFrame:
-    """Add ``frame``: the values of the last ``size`` points, oldest first. It is null until there are that many."""
-    recent = in_order(points, BY_SERIES, ["ts"]).with_recent(FRAME, "value", size).rows
-    return recent.withColumn(FRAME, F.when(F.array_size(FRAME) == size, F.col(FRAME)))
+    window: WindowSpec
+    size: int
 
+    def mean(self) -> Column:
+        return self._over(F.avg("value"))
 
-def frame_statistic(name: str) -> Column:
-    """The ``mean``, ``median``, ``min``, ``max`` or ``sum`` of the frame's non-null values."""
-    known = F.array_compact(FRAME)
-    statistics = {
-        "mean": lambda: array_mean(known),
-        "median": lambda: MEDIAN.of_sorted(F.sort_array(known)),
-        "min": lambda: F.array_min(FRAME),
-        "max": lambda: F.array_max(FRAME),
-        "sum": lambda: F.aggregate(FRAME, F.lit(None).cast("double"), add_known),
-    }
-    return choose(statistics, name, "moving statistic")()
+    def total(self) -> Column:
+        return self._over(F.sum("value"))
+
+    def minimum(self) -> Column:
+        return self._over(F.min("value"))
+
+    def maximum(self) -> Column:
+        return self._over(F.max("value"))
+
+    def median(self) -> Column:
+        known, nulls_first = self._over(F.count("value")), F.sort_array(F.array(*self._values()))
+        return MEDIAN.of(known, lambda index: F.get(nulls_first, (self.size - known + index).cast("int")))
+
+    def deviation(self, required_share: float = 1.0) -> Column:
+        """The population standard deviation; null unless ``required_share`` of the values are non-null."""
+        return F.when(self._over(F.count("value")) / self.size >= required_share, self._over(F.stddev_pop("value")))
+
+    def weighted_mean(self) -> Column:
+        """The mean with weights rising from 1 for the oldest place; null values and their weights are left out."""
+        placed = list(enumerate(self._values(), 1))
+        total = add_up(F.coalesce(value * weight, F.lit(0.0)) for weight, value in placed)
+        return F.try_divide(total, add_up(value.isNotNull().cast("int") * weight for weight, value in placed))
+
+    def smoothed(self, alpha: float, beta: float = 0.0) -> Column:
+        """The level after smoothing the frame exponentially; a positive ``beta`` adds Holt's trend term."""
+        start = F.struct(F.lit(None).cast("double").alias("level"), F.lit(0.0).alias("trend"))
 
+        def step(state: Column, value: Column) -> Column:
+            level = alpha * value + (1 - alpha) * (state["level"] + state["trend"])
+            trend = beta * (level - state["level"]) + (1 - beta) * state["trend"]
+            return F.struct(F.coalesce(level, value).alias("level"), F.coalesce(trend, F.lit(0.0)).alias("trend"))
 
-def frame_deviation(required_share: float = 1.0) -> Column:
-    """The population standard deviation; null unless ``required_share`` of the frame's values are non-null."""
-    known = F.array_compact(FRAME)
-    start = F.struct(array_mean(known).alias("mean"), F.lit(0.0).alias("squares"))
-    spread = F.aggregate(
-        known, start, lambda state, value: state.withField("squares", state["squares"] + (value - state["mean"]) ** 2)
-    )
-    count = F.array_size(known)
-    return F.when(count / F.array_size(FRAME) >= required_share, F.sqrt(F.try_divide(spread["squares"], count)))
+        return F.aggregate(self._over(F.collect_list("value")), start, step)["level"]
 
+    def oldest(self) -> Column:
+        """The series delayed by one point less than the frame's size."""
+        return self._values()[0]
 
-def frame_weighted_mean() -> Column:
-    """The mean with weights rising from 1 for the oldest place; null values and their weights are left out."""
-    weighted = F.transform(FRAME, lambda value, index: F.coalesce(value * (index + 1), F.lit(0.0)))
-    weights = F.transform(FRAME, lambda value, index: F.when(value.isNotNull(), index + 1).otherwise(0))
-    return F.try_divide(array_sum(weighted), array_sum(weights))
+    def is_full(self) -> Column:
+        return self._over(F.count("*")) == self.size
 
+    def _over(self, aggregate: Column) -> Column:
+        return aggregate.over(self.window.rowsBetween(1 - self.size, 0))
 
-def frame_smoothed(alpha: float, beta: float = 0.0) -> Column:
-    """The level after smoothing the frame exponentially; a positive ``beta`` adds Holt's trend term."""
-    start = F.struct(F.lit(None).cast("double").alias("level"), F.lit(0.0).alias("trend"))
+    def _values(self) -> list[Column]:
+        return [F.lag("value", back).over(self.window) for back in reversed(range(self.size))]
 
-    def step(state: Column, value: Column) -> Column:
-        level = alpha * value + (1 - alpha) * (state["level"] + state["trend"])
-        trend = beta * (level - state["level"]) + (1 - beta) * state["trend"]
-        return F.struct(F.coalesce(level, value).alias("level"), F.coalesce(trend, F.lit(0.0)).alias("trend"))
 
-    return F.aggregate(F.array_compact(FRAME), start, step)["level"]
+def with_moving(points: DataFrame, size: int, statistics: Mapping[str, Callable[[Frame], Column]]) -> DataFrame:
+    """Add statistics of each point's frame, such as ``Frame.median``. They are null until the frame is full."""
 
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        frame = Frame(window, size)
+        return {name: F.when(frame.is_full(), statistic(frame)) for name, statistic in statistics.items()}
 
-def frame_oldest() -> Column:
-    """The series delayed by one point less than the frame's size."""
-    return F.get(FRAME, 0)
+    return in_order(points, BY_SERIES, ["ts"]).look_back(size - 1, columns).rows
 
 
 def with_trailing(

@@ -13,6 +13,7 @@ from tidemill.functions.labels import tag
 from tidemill.functions.numbers import finite
 from tidemill.functions.times import epoch_millis
 from tidemill.operators.relational import lookup
+from tidemill.storage import materialize
 
 SERIES = "series_id"
 BY_SERIES = (SERIES,)
@@ -32,6 +33,14 @@ def current_points(readings: DataFrame, series: DataFrame | None = None, keep_nu
     return points if series is None or series.columns == [SERIES] else lookup(points, series, BY_SERIES)
 
 
+def stored_by_series(points: DataFrame) -> DataFrame:
+    """Store points in even ranges of series and time, for steps that read them more than once or multiply them.
+
+    Neighbouring points then meet in one task, so aggregations over them shrink before their shuffle.
+    """
+    return materialize(points.orderBy(SERIES, "ts"))
+
+
 def keep_series(points: DataFrame, series: DataFrame) -> DataFrame:
     """The points of the listed series."""
     return lookup(points, series.select(SERIES), BY_SERIES, "left_semi")
@@ -70,7 +79,9 @@ def table_to_series(table: DataFrame) -> DataFrame:
     def point(name: str):
         label = [F.col(quoted(metric)).cast("string")] if metric else []
         suffix = [F.lit(name)] if len(values) > 1 or not metric else []
-        return F.struct(F.concat_ws(" ", *label, *suffix).alias("series"), F.col(quoted(name)).cast("double").alias("value"))
+        return F.struct(
+            F.concat_ws(" ", *label, *suffix).alias("series"), F.col(quoted(name)).cast("double").alias("value")
+        )
 
     is_epoch = isinstance(types["time"], NumericType)
     ts = F.timestamp_millis(epoch_millis("time")) if is_epoch else F.col("time").cast("timestamp")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.times import TimeRange, add_time, ceil_micros, micros, seconds_between
 from tidemill.operators.relational import with_steps
-from tidemill.operators.series.changes import changed, counter_gain, difference, elapsed, in_time_order, with_previous
-from tidemill.operators.series.points import SERIES
+from tidemill.operators.series.changes import changed, counter_gain, difference, elapsed, with_previous
+from tidemill.operators.series.points import SERIES, stored_by_series
 from tidemill.operators.statistics import Statistic, summarize, unless_constant
 
 
@@ -32,7 +32,8 @@ def with_covering_ticks(
 
 def over_time(points: DataFrame, span: timedelta, every: timedelta, statistics: Mapping[str, Statistic]) -> DataFrame:
     """Statistics of each series over the range of every tick that has points."""
-    return summarize(with_covering_ticks(points, micros(span), micros(every)), [SERIES, "tick"], statistics)
+    ticks = with_covering_ticks(stored_by_series(points), micros(span), micros(every))
+    return summarize(ticks, [SERIES, "tick"], statistics)
 
 
 def counter_ranges(points: DataFrame, span: timedelta, every: timedelta) -> DataFrame:
@@ -41,7 +42,7 @@ def counter_ranges(points: DataFrame, span: timedelta, every: timedelta) -> Data
     ``rate`` is per second. ``increase`` and the uncorrected ``delta`` are extrapolated to the whole span. The
     ``instant`` figures use the last two points only.
     """
-    ticks = with_covering_ticks(with_previous(in_time_order(points)).rows, micros(span), micros(every))
+    ticks = with_covering_ticks(with_previous(points).rows, micros(span), micros(every))
     pairs = ticks.where(F.col("previous_ts") > add_time("tick", -span))
     covered = seconds_between(F.min("previous_ts"), F.max("ts"))
     rate = F.sum(counter_gain()) / covered

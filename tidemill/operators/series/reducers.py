@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import first_match, holds, named, stack_rows
 from tidemill.operators.ordered import last_known, previous
 from tidemill.operators.relational import top_rows, union_all
-from tidemill.operators.series.changes import elapsed, in_time_order
+from tidemill.operators.series.changes import elapsed, with_previous
 from tidemill.operators.series.points import BY_SERIES, SERIES
 from tidemill.operators.statistics import summarize
 
@@ -85,12 +85,7 @@ def legend_statistics(points: DataFrame) -> DataFrame:
     ``current_value`` looks back one point at most.
     """
     value, zeroed = F.col("value"), F.coalesce("value", F.lit(0.0))
-    ordered = in_time_order(points).scan(
-        previous=previous("value"),
-        previous_ts=previous("ts"),
-        known_before=last_known(value, inclusive=False),
-        zeroed_before=previous(zeroed),
-    )
+    ordered = with_previous(points, known_before=last_known(value, inclusive=False), zeroed_before=previous(zeroed))
     ordered = ordered.scan(
         known_after_drop=last_known(value < F.col("known_before"), inclusive=False),
         zeroed_after_drop=previous(zeroed < F.col("zeroed_before")),
@@ -109,7 +104,9 @@ def legend_statistics(points: DataFrame) -> DataFrame:
         F.struct(*named({"null_mode": F.lit(mode), "points": count, "current_value": current, **figures}))
         for mode, (count, current, figures) in modes.items()
     ]
-    totals = ordered.rows.groupBy(SERIES).agg(F.array(*legends).alias("legends"), F.min(elapsed()).alias("step_seconds"))
+    totals = ordered.rows.groupBy(SERIES).agg(
+        F.array(*legends).alias("legends"), F.min(elapsed()).alias("step_seconds")
+    )
     rows = totals.select(SERIES, F.inline("legends"), "step_seconds")
     return rows.withColumns(
         {"diff": F.col("current_value") - F.col("earliest"), "range": F.col("maximum") - F.col("minimum")}

@@ -84,7 +84,9 @@ def smooth(points: DataFrame, alpha: float, beta: float) -> DataFrame:
         opening=np.array([1.0, 1.0, 0.0]),
     )
     ordered = points.select(SERIES, F.unix_micros("ts").alias("micros"), "value").dropna().orderBy(SERIES, "micros")
-    local = materialize(ordered.withColumn("slice", F.spark_partition_id()).mapInPandas(recurrence.smooth_slice, _SMOOTHED))
+    local = materialize(
+        ordered.withColumn("slice", F.spark_partition_id()).mapInPandas(recurrence.smooth_slice, _SMOOTHED)
+    )
 
     keys = [SERIES, "slice"]
     summaries = local.groupBy(*keys).agg(
@@ -138,7 +140,9 @@ def seasonal_forecast(
     steps = -((period.start - period.end) // step)
     means = time_group(points.where(period.contains("ts")), step, {"value": "mean"}, origin=period.start).dropna()
     slot = floor_divide(F.unix_micros("bucket") - micros(period.start), micros(step))
-    histories = means.where(slot < steps).groupBy(SERIES).agg(F.collect_list(F.struct(slot.alias("slot"), "value")).alias("means"))
+    histories = means.where(slot < steps).groupBy(SERIES).agg(
+        F.collect_list(F.struct(slot.alias("slot"), "value")).alias("means")
+    )
     started = histories.where(F.array_min("means.slot") < model.season).select(SERIES, "means.slot", "means.value")
 
     def forecast_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -76,7 +76,7 @@ def _always(choice: Column) -> MatrixFunction:
 
 
 def build_graph(settings: Mapping[str, Any], kinds: Mapping[str, UnitKind] | None = None) -> Unit:
-    """Build a tree from nested mappings of ``name``, ``kind``, ``children`` and ``tags``; ``kinds`` adds the user's own."""
+    """A tree from nested mappings of ``name``, ``kind``, ``children`` and ``tags``. ``kinds`` adds the user's own."""
     behaviour = choose({**BUILT_IN_KINDS, **(kinds or {})}, settings["kind"], "kind of unit")(settings)
     children = [build_graph(child, kinds) for child in settings.get("children", ())]
     return Unit(settings["name"], children, **{"tags": settings.get("tags", {}), **behaviour})

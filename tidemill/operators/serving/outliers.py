@@ -48,7 +48,9 @@ def running_outlier_scores(
     client is spread over many tasks. They are taken around the client's first instance, the ``anchor``, which keeps
     them from cancelling when the features are large and vary little.
     """
-    anchors = instances.groupBy("client_id").agg(F.min_by(F.array(*features), F.struct("log_id", "position")).alias("anchor"))
+    anchors = instances.groupBy("client_id").agg(
+        F.min_by(F.array(*features), F.struct("log_id", "position")).alias("anchor")
+    )
     if moments is not None:
         moments = moments.join(anchors, "client_id", "left_semi")
         anchors = anchors.join(moments, "client_id", "left_anti").unionByName(moments.select("client_id", "anchor"))

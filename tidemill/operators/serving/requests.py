@@ -54,4 +54,6 @@ def instances(
 ) -> DataFrame:
     """One row per ``log_id`` and ``position`` in the matrix, with the columns to ``keep`` and one column per name."""
     rows = requests.select("log_id", F.posexplode(matrix).alias("position", "_row"), *keep)
-    return rows.select("log_id", "position", *keep, *named({name: F.get("_row", index) for index, name in enumerate(names)}))
+    return rows.select(
+        "log_id", "position", *keep, *named({name: F.get("_row", index) for index, name in enumerate(names)})
+    )

@@ -75,7 +75,9 @@ def numpy_transform(function: Callable[[np.ndarray], np.ndarray], row_wise: bool
             sizes[sizes > 0], output = [len(part) for part in parts], np.concatenate(parts)
         if output.ndim != 2 or len(output) != sizes.sum():
             raise ValueError(f"expected a matrix of {sizes.sum()} rows, but the function returned shape {output.shape}")
-        rows = pa.ListArray.from_arrays(np.arange(len(output) + 1) * output.shape[1], pa.array(output.ravel(), from_pandas=True))
+        rows = pa.ListArray.from_arrays(
+            np.arange(len(output) + 1) * output.shape[1], pa.array(output.ravel(), from_pandas=True)
+        )
         return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), rows, mask=matrices.is_null())
 
     return run

@@ -21,6 +21,11 @@ _ANNOTATED_PERIOD = TimeRange(MONITORING_START, MONITORING_END, "both")
 _STALE_AFTER = 5 * MINUTE
 
 
+def rejected_alert_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules that can never fire because they are invalid, each with the first thing wrong with it."""
+    return alerts.rejected_rules(read_table(spark, folder, "alert_rules"))
+
+
 def alert_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of every condition of every active rule at each of its ticks."""
     verdicts = alerts.evaluate_conditions(*_alert_inputs(spark, folder), ALERT_PERIOD)
@@ -66,14 +71,16 @@ def sustained_node_alerts(spark: SparkSession, folder: str) -> DataFrame:
     ]
     tests = to_columns(points, ["instance"], "source", inputs).select("instance", "ts", stack_rows(rules))
     hold_seconds = F.when(F.col("rule") == "instance_down", 60).otherwise(120)
-    return alerts.sustained_spells(tests.dropna(subset="holds"), ["rule", "instance"], hold_seconds, _STALE_AFTER).drop("peak")
+    return alerts.sustained_spells(
+        tests.dropna(subset="holds"), ["rule", "instance"], hold_seconds, _STALE_AFTER
+    ).drop("peak")
 
 
 def sustained_cpu_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """When a node's processors were over 75% busy for two minutes, judged by how little their idle counters rose."""
     wanted = is_named("node_cpu") & (tag("component") == "node-exporter") & (tag("mode") == "idle")
     idle = selected_points(spark, folder, wanted & tag("instance").isNotNull(), instance=tag("instance"))
-    fresh = changes.with_previous(changes.in_time_order(idle)).rows.where(changes.elapsed(_STALE_AFTER) < 1)
+    fresh = changes.with_previous(idle).rows.where(changes.elapsed(_STALE_AFTER) < 1)
     usage = F.round(100 - 100 * F.avg(changes.counter_gain() / changes.elapsed()), alerts.VALUE_DECIMALS)
     tests = fresh.groupBy("instance", "ts").agg(usage.alias("value"), (usage > 75).alias("holds"))
     return alerts.sustained_spells(tests, ["instance"], 120, _STALE_AFTER).withColumnRenamed("peak", "peak_usage")
@@ -86,7 +93,9 @@ def annotation_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """Each organisation's 100 newest hand-made notes about deployments to production."""
-    found = annotations.find_events(_events(spark, folder), _ANNOTATED_PERIOD, ["deploy", "env:prod"], from_alerts=False)
+    found = annotations.find_events(
+        _events(spark, folder), _ANNOTATED_PERIOD, ["deploy", "env:prod"], from_alerts=False
+    )
     return found.select("feed_id", "org_id", "place", "time_ms", "text")
 
 
@@ -94,7 +103,9 @@ def values_at_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """The latency of a service's series at the moment of each annotation about that service."""
     wanted = is_named("latency_ms")
     series = read_table(spark, folder, "metric_series").where(wanted)
-    return annotations.values_at_events(_events(spark, folder), series, selected_points(spark, folder, wanted), "service")
+    return annotations.values_at_events(
+        _events(spark, folder), series, selected_points(spark, folder, wanted), "service"
+    )
 
 
 def series_to_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,8 @@ reduced AS (
     GROUP BY alert_id, position, tick, p.series_id, reducer),
 tested AS (
     SELECT *, nullif(params[1], 'nan') AS a, nullif(params[2], 'nan') AS b,
-        CASE evaluator WHEN 'gt' THEN v > a WHEN 'lt' THEN v < a WHEN 'within_range' THEN v > a AND v < b OR v > b AND v < a
+        CASE evaluator WHEN 'gt' THEN v > a WHEN 'lt' THEN v < a WHEN 'within_range' THEN v > a AND v < b OR v > b
+            AND v < a
             WHEN 'outside_range' THEN v > a AND v > b OR v < a AND v < b ELSE v IS NULL END AS matched
     FROM ticks LEFT JOIN reduced USING (alert_id, position, tick)),
 verdicts AS (
@@ -47,7 +48,8 @@ combined AS (
 states AS (
     SELECT *, coalesce(last_value(nullif(
         CASE WHEN failed THEN if(error_state = 'keep_state', error_state, 'alerting') WHEN firing THEN 'alerting'
-            WHEN no_data THEN if(no_data_state IN ('ok', 'alerting', 'keep_state'), no_data_state, 'no_data') ELSE 'ok' END,
+            WHEN no_data THEN if(no_data_state IN ('ok', 'alerting', 'keep_state'), no_data_state, 'no_data')
+                ELSE 'ok' END,
         'keep_state') IGNORE NULLS) OVER (PARTITION BY alert_id ORDER BY tick), 'pending') AS state
     FROM combined)"""
 
@@ -106,7 +108,8 @@ steps AS (
     FROM labelled WHERE name = 'node_cpu' AND tags['component'] = 'node-exporter' AND tags['mode'] = 'idle'
     WINDOW w AS {ALONG_SERIES}),
 tests AS (
-    SELECT instance, ts, round(100 - 100 * avg(if(change < 0, value, change) / seconds), 6) AS usage, usage > 75 AS holds
+    SELECT instance, ts, round(100 - 100 * avg(if(change < 0, value, change) / seconds), 6) AS usage,
+        usage > 75 AS holds
     FROM steps WHERE instance IS NOT NULL AND seconds < 300 GROUP BY 1, 2),
 {_spells("instance")}
 SELECT instance, pending_at, min(ts) FILTER (ts - pending_at >= INTERVAL 120 SECOND) AS fired_at, max(ts) AS last_at,
@@ -139,15 +142,18 @@ WITH {_TIMED}
 SELECT feed_id, org_id, (row_number() OVER (PARTITION BY org_id ORDER BY time_ms DESC, feed_id DESC))::INT AS place,
     time_ms, text
 FROM timed
-WHERE in_period AND coalesce(alert_id, 0) = 0 AND list_contains([trim(split_part(t, ':', 1), ' ') FOR t IN tags], 'deploy')
-    AND list_contains([trim(split_part(t, ':', 1), ' ') || ':' || trim(split_part(t, ':', 2), ' ') FOR t IN tags], 'env:prod')
+WHERE in_period AND coalesce(alert_id, 0) = 0 AND list_contains([trim(split_part(t, ':', 1), ' ') FOR t IN tags],
+    'deploy')
+    AND list_contains([trim(split_part(t, ':', 1), ' ') || ':' || trim(split_part(t, ':', 2), ' ') FOR t IN tags],
+        'env:prod')
 QUALIFY place <= 100"""
 
 VALUES_AT_ANNOTATIONS = f"""
 WITH {POINTS}, {_TIMED},
 probes AS (
     SELECT feed_id, series_id, time_ms, greatest(time_ms::HUGEINT * 1000, first_us) AS at_us
-    FROM timed JOIN metric_series s ON list_contains(timed.tags, 'service:' || s.tags['service']) AND name = 'latency_ms'
+    FROM timed JOIN metric_series s ON list_contains(timed.tags, 'service:' || s.tags['service'])
+        AND name = 'latency_ms'
     JOIN (SELECT series_id, epoch_us(min(ts)) AS first_us FROM points GROUP BY ALL) USING (series_id))
 SELECT feed_id, series_id, time_ms, ts AS point_ts, value
 FROM probes ASOF JOIN (SELECT *, epoch_us(ts)::HUGEINT AS at_us FROM points) USING (series_id, at_us)"""

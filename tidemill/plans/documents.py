@@ -73,7 +73,9 @@ def latency_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def unique_viewers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Each video's events in the raw play log and an estimate of its distinct viewers."""
     events = read_table(spark, folder, "play_events").dropna(subset=["vid", "hid"])
-    return events.groupBy("vid").agg(F.count("*").alias("event_count"), documents.approximate_distinct("hid").alias("viewers"))
+    return events.groupBy("vid").agg(
+        F.count("*").alias("event_count"), documents.approximate_distinct("hid").alias("viewers")
+    )
 
 
 def flatten_documents(spark: SparkSession, folder: str) -> DataFrame:

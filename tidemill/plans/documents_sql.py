@@ -11,7 +11,8 @@ requests AS (
 DASHBOARD_SQL_SERIES = f"""
 WITH {REQUESTS},
 means AS (
-    SELECT client_id AS series, {bucket(3600, "ts + INTERVAL 30 MINUTE")} AS bucket, avg(latency_ms) AS value, false AS filled
+    SELECT client_id AS series, {bucket(3600, "ts + INTERVAL 30 MINUTE")} AS bucket, avg(latency_ms) AS value,
+        false AS filled
     FROM requests WHERE ts BETWEEN {START} AND {END} GROUP BY 1, 2),
 grid AS (SELECT DISTINCT series, h.bucket FROM means, range({START}, {END}, INTERVAL 1 HOUR) AS h(bucket))
 FROM means UNION ALL SELECT *, 0, true FROM grid ANTI JOIN means USING (series, bucket)"""
@@ -24,7 +25,8 @@ devices AS (
     SELECT client_id, device FROM shown SEMI JOIN clients USING (client_id) GROUP BY client_id, device
     QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY count(*) DESC, device) <= 3),
 grid AS (FROM devices, range({START} + INTERVAL 1 HOUR, {END} - INTERVAL 1 HOUR, INTERVAL 1 HOUR) AS h(bucket))
-SELECT client_id, device, bucket, count(log_id) AS doc_count, avg(latency_ms) AS avg_latency, max(latency_ms) AS max_latency
+SELECT client_id, device, bucket, count(log_id) AS doc_count, avg(latency_ms) AS avg_latency,
+    max(latency_ms) AS max_latency
 FROM grid LEFT JOIN shown USING (client_id, device, bucket) GROUP BY ALL"""
 
 FILTER_BUCKET_STATS = f"""
@@ -33,15 +35,18 @@ passing AS (
     SELECT *, unnest(['all', if(status >= 400, 'errors', NULL), if(latency_ms > 100, 'slow', NULL),
         if(device IN ('phone', 'tablet'), 'mobile', NULL)]) AS filter_name
     FROM requests)
-SELECT filter_name, ts::DATE AS log_day, count(*) AS doc_count, count(latency_ms) AS value_count, sum(latency_ms) AS total,
-    min(latency_ms) AS minimum, max(latency_ms) AS maximum, avg(latency_ms) AS mean, stddev_pop(latency_ms) AS deviation,
+SELECT filter_name, ts::DATE AS log_day, count(*) AS doc_count, count(latency_ms) AS value_count,
+    sum(latency_ms) AS total,
+    min(latency_ms) AS minimum, max(latency_ms) AS maximum, avg(latency_ms) AS mean,
+        stddev_pop(latency_ms) AS deviation,
     mean - 2 * deviation AS lower_bound, mean + 2 * deviation AS upper_bound
 FROM passing WHERE filter_name IS NOT NULL GROUP BY 1, 2"""
 
 GEOHASH_GRID = f"""
 WITH {REQUESTS},
 coded AS (
-    SELECT latency_ms, least(floor((lon + 180) / 360 * 256), 255)::INT AS x, least(floor((lat + 90) / 180 * 128), 127)::INT AS y,
+    SELECT latency_ms, least(floor((lon + 180) / 360 * 256), 255)::INT AS x,
+        least(floor((lat + 90) / 180 * 128), 127)::INT AS y,
         list_sum([(((x >> i) & 1) << (2 * i)) + (((y >> i) & 1) << (2 * i + 1)) FOR i IN range(8)])::INT AS code
     FROM requests WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
 SELECT array_to_string(['0123456789bcdefghjkmnpqrstuvwxyz'[((code >> s) & 31) + 1] FOR s IN [10, 5, 0]], '') AS cell,
@@ -57,7 +62,8 @@ WITH RECURSIVE nodes AS (
         unnest(json_extract(node, '$.*'))
     FROM nodes WHERE json_type(node) = 'OBJECT')
 SELECT log_id, path,
-    CASE coalesce(json_type(node), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    CASE coalesce(json_type(node), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'NULL' THEN 'null'
         WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS kind,
     if(kind IN ('string', 'boolean'), node ->> '$', NULL) AS text_value,
     CASE kind WHEN 'number' THEN try_cast(node AS DOUBLE) WHEN 'array' THEN json_array_length(node) END AS number_value

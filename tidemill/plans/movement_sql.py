@@ -26,7 +26,8 @@ FROM by_minute UNION ALL {_tier("by_minute", 600, 10)}"""
 INGEST_ROLLUP = f"""
 WITH {REQUESTS}
 SELECT {bucket(3600)} AS bucket, client_id, coalesce(status, -1) AS status, device, ts::DATE AS segment,
-    count(*) AS row_count, sum(latency_ms) AS latency_sum, min(latency_ms) AS latency_min, max(latency_ms) AS latency_max
+    count(*) AS row_count, sum(latency_ms) AS latency_sum, min(latency_ms) AS latency_min,
+        max(latency_ms) AS latency_max
 FROM requests GROUP BY ALL"""
 
 QUERY_TO_TABLE = f"""
@@ -45,14 +46,17 @@ SELECT dag_id, task_id, count(*) AS entries, count(*) FILTER (state IN ('failed'
 FROM task_attempts GROUP BY ALL HAVING failures > 0"""
 
 JSON_EXPORT = """
-SELECT attempt_id, dag_id, floor(epoch(execution_date))::BIGINT AS execution_date, floor(epoch(end_date))::BIGINT AS end_date,
+SELECT attempt_id, dag_id, floor(epoch(execution_date))::BIGINT AS execution_date,
+    floor(epoch(end_date))::BIGINT AS end_date,
     duration::DOUBLE AS duration, translate(to_base64(executor_config), '+/', '-_') AS executor_config,
     if(run_conf IS NULL, NULL,
-        coalesce(array_to_string([concat(e.key, '=', e.value) FOR e IN list_sort(map_entries(run_conf))], ','), '')) AS conf
+        coalesce(array_to_string([concat(e.key, '=', e.value) FOR e IN list_sort(map_entries(run_conf))], ','), '')) AS
+            conf
 FROM task_attempts"""
 
 RECORDS_CSV_EXPORT = """
-SELECT feed_id, org_id, dashboard_id, epoch, nullif(replace(replace(text, chr(13) || chr(10), ''), chr(10), ''), '') AS text,
+SELECT feed_id, org_id, dashboard_id, epoch, nullif(replace(replace(text, chr(13) || chr(10), ''), chr(10), ''), '') AS
+    text,
     1516665600::BIGINT AS fetched_at
 FROM annotations"""
 

@@ -32,7 +32,9 @@ def table_checks(spark: SparkSession, folder: str, *, fail: bool = False) -> Dat
         "has_revenue": Check(F.count(finite("revenue"))),
         "least_revenue": Check(F.min(finite("revenue"))),
         "has_holiday": Check(F.max("holiday")),
-        "days_2017": Check(F.count_distinct(F.when(F.year("business_date") == 2017, F.col("business_date"))), 365, 0.05),
+        "days_2017": Check(
+            F.count_distinct(F.when(F.year("business_date") == 2017, F.col("business_date"))), 365, 0.05
+        ),
         "top_weeknum": Check(F.max("weeknum"), 7),
         "last_date": Check(F.max("business_date"), "2017-12-31"),
     }
@@ -81,7 +83,10 @@ def calendar_fields(spark: SparkSession, folder: str) -> DataFrame:
     start = F.col("start_date")
     fields = {
         "ds_nodash": times.date_text(times.utc_date(start), "yyyyMMdd"),
-        **{name: times.calendar_field(start, name) for name in ("day_of_week", "hour", "days_in_month", "epoch_seconds")},
+        **{
+            name: times.calendar_field(start, name)
+            for name in ("day_of_week", "hour", "days_in_month", "epoch_seconds")
+        },
         "week_start": times.snap_time(start, "week"),
         "month_ago": times.shift_time(start, -1, "month"),
         "yesterday_end": times.snap_time(times.shift_time(start, -1, "day"), "day", to_end=True),

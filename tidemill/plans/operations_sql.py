@@ -53,7 +53,8 @@ status AS (
         list_min([d FOR d IN dates IF d >= expected_date]) AS date_after, list_max(dates) AS latest_date
     FROM sites, (SELECT DATE '2017-01-01' + range::INT AS expected_date FROM range(365)))
 SELECT * EXCLUDE latest_date,
-    if(date_before IS NULL OR date_after - expected_date < expected_date - date_before, date_after, date_before) AS nearest_date,
+    if(date_before IS NULL OR date_after - expected_date < expected_date - date_before, date_after, date_before) AS
+        nearest_date,
     latest_date
 FROM status"""
 
@@ -77,20 +78,23 @@ shown AS (
     UNION ALL SELECT 'task',
         unnest(['success', 'running', 'failed', 'upstream_failed', 'up_for_retry', 'queued', 'scheduled', NULL]))
 SELECT w.dag_id, s.level, coalesce(s.state, 'none') AS state,
-    (SELECT count(*) FROM counted c WHERE c.dag_id = w.dag_id AND c.level = s.level AND c.state IS NOT DISTINCT FROM s.state)
+    (SELECT count(*) FROM counted c
+        WHERE c.dag_id = w.dag_id AND c.level = s.level AND c.state IS NOT DISTINCT FROM s.state)
         AS total
 FROM workflows w, shown s"""
 
 TASK_DURATIONS = f"""
 WITH {INSTANCES},
 tries AS (
-    FROM task_attempts QUALIFY attempt_id = max(attempt_id) OVER (PARTITION BY dag_id, task_id, execution_date, try_number)),
+    FROM task_attempts QUALIFY attempt_id = max(attempt_id) OVER (PARTITION BY dag_id, task_id, execution_date,
+        try_number)),
 losses AS (
     SELECT dag_id, task_id, execution_date, sum(duration) AS lost FROM tries ANTI JOIN instances USING (attempt_id)
     WHERE try_number IS NOT NULL AND state IN ('failed', 'up_for_retry') GROUP BY ALL)
 SELECT dag_id, task_id, execution_date, try_number, duration::DOUBLE AS duration,
     (nullif(duration, 0) + coalesce(lost, 0))::DOUBLE AS total_duration,
-    (epoch_us(start_date) - epoch_us(min(start_date) OVER (PARTITION BY dag_id, execution_date))) / 1e6 AS offset_seconds,
+    (epoch_us(start_date) - epoch_us(min(start_date) OVER (PARTITION BY dag_id, execution_date))) / 1e6 AS
+        offset_seconds,
     (coalesce(epoch_us(end_date), epoch_us({END})) - epoch_us(start_date)) / 1e6 AS elapsed_seconds
 FROM instances LEFT JOIN losses USING (dag_id, task_id, execution_date)"""
 
@@ -104,7 +108,8 @@ landed AS (
 SELECT * EXCLUDE longest,
     CASE WHEN longest <= 120 THEN 'seconds' WHEN longest <= 7200 THEN 'minutes' WHEN longest <= 172800 THEN 'hours'
         ELSE 'days' END AS unit,
-    landing_seconds / CASE unit WHEN 'seconds' THEN 1 WHEN 'minutes' THEN 60 WHEN 'hours' THEN 3600 ELSE 86400 END AS landing
+    landing_seconds / CASE unit WHEN 'seconds' THEN 1 WHEN 'minutes' THEN 60 WHEN 'hours' THEN 3600
+        ELSE 86400 END AS landing
 FROM landed"""
 
 CALENDAR_FIELDS = f"""

@@ -37,7 +37,8 @@ seeds AS (
     FROM split_plays WHERE split = 'train' GROUP BY hid, hour, videotype, vid QUALIFY place <= 10),
 tokens AS (
     SELECT listing, videotype, vid, unnest(['NULL'] || list_filter(
-        regexp_split_to_array(concat(category, '|', taginfo), '[|, \t\n\v\f\r]'), lambda t: t NOT IN ('', 'NULL'))) AS token
+        regexp_split_to_array(concat(category, '|', taginfo), '[|, \t\n\v\f\r]'), lambda t: t NOT IN ('', 'NULL'))) AS
+            token
     FROM (SELECT *, row_number() OVER () AS listing FROM video_catalog WHERE videotype IS NOT NULL)),
 vocabulary AS (
     SELECT videotype, token, count(*) AS occurrences,
@@ -48,7 +49,8 @@ cells AS (
     SELECT listing, videotype, vid, position, sum(weight) AS weight
     FROM tokens LEFT JOIN vocabulary USING (videotype, token) WHERE vid IS NOT NULL GROUP BY ALL),
 vectors AS (
-    SELECT listing, videotype, vid, coalesce(string_agg(position || ':' || weight, ' ' ORDER BY position), '') AS vector,
+    SELECT listing, videotype, vid, coalesce(string_agg(position || ':' || weight, ' ' ORDER BY position), '') AS
+        vector,
         sqrt(coalesce(sum(weight * weight), 0)) AS norm
     FROM cells GROUP BY ALL),
 products AS (
@@ -94,6 +96,11 @@ VIEWER_CANDIDATES = f"WITH {STEPS} FROM candidates"
 TRAINING_ROWS = f"WITH {STEPS} FROM training_lines"
 SCORING_ROWS = f"WITH {STEPS} FROM scoring_lines"
 
+TOP_VIDEOS = f"""
+WITH {STEPS}
+SELECT *, (row_number() OVER (PARTITION BY videotype ORDER BY impressions DESC, vid))::INT AS place
+FROM popularities QUALIFY place <= 10"""
+
 CANDIDATE_HIT_RATE = f"""
 WITH {STEPS},
 outcomes AS (
@@ -101,7 +108,8 @@ outcomes AS (
     FROM (SELECT DISTINCT hid, hour, vid FROM split_plays WHERE split = 'test' AND play_ms > 60000) v
     LEFT JOIN candidates c USING (hid, hour) GROUP BY ALL)
 SELECT hour, count(*) AS viewings, count(*) FILTER (served) AS covered, count(place) AS hits,
-    count(*) FILTER (place <= 10) AS top10_hits, hits / viewings AS hit_rate, avg(coalesce(1 / place, 0)) AS mean_reciprocal
+    count(*) FILTER (place <= 10) AS top10_hits, hits / viewings AS hit_rate,
+        avg(coalesce(1 / place, 0)) AS mean_reciprocal
 FROM outcomes GROUP BY hour"""
 
 # The similarity of every comparable pair, by which the approximate search is measured.

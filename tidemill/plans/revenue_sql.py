@@ -1,10 +1,12 @@
 """The results of ``revenue`` in DuckDB SQL."""
 
-REPORTS = "reports AS (FROM daily_revenue QUALIFY report_id = max(report_id) OVER (PARTITION BY site_id, business_date))"
+REPORTS = """
+reports AS (FROM daily_revenue QUALIFY report_id = max(report_id) OVER (PARTITION BY site_id, business_date))"""
 
 _WINDOWS = f"""{REPORTS},
 usable AS (
-    SELECT *, array_to_string([if(weeknum = d, '1', '0') FOR d IN range(1, 8)] || [if(season = s, '1', '0') FOR s IN range(1, 5)]
+    SELECT *, array_to_string([if(weeknum = d, '1', '0') FOR d IN range(1, 8)] ||
+        [if(season = s, '1', '0') FOR s IN range(1, 5)]
         || [if(holiday <> 0, '1', '0')], '') AS inputs
     FROM reports WHERE isfinite(revenue) AND revenue > 0),
 windows AS (

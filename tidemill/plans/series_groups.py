@@ -91,7 +91,9 @@ def day_over_day_overlay(spark: SparkSession, folder: str) -> DataFrame:
 def series_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The series that each kind of selector matches, with the number of stored readings it would have to read."""
     selectors = {
-        "chain": tag_condition("env", "=", "prod") & tag_condition("zone", "!=", "zone-a") | tag_condition("le", ">", 1),
+        "chain": tag_condition("env", "=", "prod") & tag_condition("zone", "!=", "zone-a") | tag_condition(
+            "le", ">", 1
+        ),
         "literal": labels.tag_in("zone", ["zone-b", "zone-c"], ignore_case=True),
         "not_literal": ~labels.tag_in("env", ["prod", "staging"]),
         "wildcard": labels.tag_like("mountpoint", "/data*"),
@@ -197,7 +199,9 @@ def merged_query_tables(spark: SparkSession, folder: str) -> DataFrame:
 def series_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     """Used disk space from each disk's size and free series, as a share of the disk and relative to node memory."""
     names = ("node_filesystem_free", "node_filesystem_size", "node_memory_MemTotal")
-    points = selected_points(spark, folder, is_named(*names), name="name", disk=labels.tag_key(), instance=tag("instance"))
+    points = selected_points(
+        spark, folder, is_named(*names), name="name", disk=labels.tag_key(), instance=tag("instance")
+    )
     points = materialize(points)
     free, size, memory = (points.where(is_named(name)) for name in names)
     disks = combine.with_matching(free, size, ["disk"], "size")
@@ -225,7 +229,9 @@ def series_set_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Slow readings combined with busy readings of the same pod and time, by each set operation."""
     slow = is_named("latency_ms") & (F.col("value") > 100)
     busy = is_named("requests_per_second") & (F.col("value") > 50)
-    points = selected_points(spark, folder, is_named("latency_ms", "requests_per_second"), name="name", pod=tag("pod", ""))
+    points = selected_points(
+        spark, folder, is_named("latency_ms", "requests_per_second"), name="name", pod=tag("pod", "")
+    )
     points = materialize(points.where(slow | busy))
     return union_all(
         combine.set_operation(points.where(slow), points.where(busy), operation, on=["pod"]).select(

@@ -28,7 +28,8 @@ rates AS (
         (value - lag(value) OVER w) / (epoch_us(ts - lag(ts) OVER w) / 1e6) AS rate
     FROM labelled WHERE regexp_full_match(name, '[^.]+\.[^.]+\.executor\.filesystem\.hdfs\.read_ops')
     WINDOW w AS {ALONG_SERIES}),
-latest AS (SELECT app, series_id, {bucket(10)} AS bucket, arg_max(rate, ts) AS rate FROM rates WHERE rate >= 0 GROUP BY ALL),
+latest AS (SELECT app, series_id, {bucket(10)} AS bucket, arg_max(rate, ts) AS rate FROM rates WHERE rate >= 0
+    GROUP BY ALL),
 fleets AS (SELECT app, bucket, count(*) AS n, list(rate ORDER BY rate) AS sorted FROM latest GROUP BY ALL)
 SELECT app, bucket, n AS executors, sorted[(25 * n + 99) // 100] AS p25, sorted[(50 * n + 99) // 100] AS p50,
     sorted[(75 * n + 99) // 100] AS p75, list_sum(sorted) AS total
@@ -66,7 +67,8 @@ gains AS (
 sums AS (
     SELECT service, bucket, le, max(sum(gain)) OVER (PARTITION BY service, bucket ORDER BY le) AS total
     FROM gains WHERE service IS NOT NULL AND le IS NOT NULL AND gain IS NOT NULL GROUP BY service, bucket, le),
-histograms AS (SELECT service, bucket, list(le ORDER BY le) AS les, list(total ORDER BY le) AS totals FROM sums GROUP BY ALL),
+histograms AS (SELECT service, bucket, list(le ORDER BY le) AS les, list(total ORDER BY le) AS totals FROM sums
+    GROUP BY ALL),
 found AS (
     SELECT *, totals[-1] * p.percent / 100 AS target, len(list_filter(totals, lambda t: t < target)) AS below,
         coalesce(les[below], 0) AS le_below, coalesce(totals[below], 0) AS total_below
@@ -99,7 +101,8 @@ FROM hours WINDOW w AS (PARTITION BY service, bucket)"""
 DAY_OVER_DAY_OVERLAY = f"""
 WITH {_HOURLY_LOAD},
 shifted AS (
-    SELECT series_id, bucket + to_days(back::INT) AS bucket, back::INT AS days_back, value FROM hours, range(7) AS d(back))
+    SELECT series_id, bucket + to_days(back::INT) AS bucket, back::INT AS days_back, value
+    FROM hours, range(7) AS d(back))
 SELECT s.*, h.value - s.value AS change
 FROM shifted s LEFT JOIN hours h USING (series_id, bucket) WHERE bucket >= {START} AND bucket < {END}"""
 
@@ -154,7 +157,8 @@ rounded AS (
     FROM (UNPIVOT figures ON COLUMNS(* EXCLUDE (series_id, name)) INTO NAME ranking VALUE exact))
 SELECT metric, ranking,
     (row_number() OVER (
-        PARTITION BY metric, ranking ORDER BY if(ranking LIKE 'lowest%', figure, -figure), name, series_id))::INT AS place,
+        PARTITION BY metric, ranking ORDER BY if(ranking LIKE 'lowest%', figure, -figure), name, series_id))::INT AS
+            place,
     series_id, figure
 FROM rounded QUALIFY place <= 5"""
 
@@ -190,7 +194,8 @@ FROM metric_series LEFT JOIN own USING (series_id)"""
 SERIES_PRESENCE = f"""
 WITH {POINTS},
 services AS (
-    SELECT DISTINCT tags['service'] AS service FROM metric_series WHERE name = 'requests_per_second' AND service IS NOT NULL),
+    SELECT DISTINCT tags['service'] AS service FROM metric_series
+    WHERE name = 'requests_per_second' AND service IS NOT NULL),
 grid AS (SELECT * FROM services, generate_series({START} + INTERVAL 15 MINUTE, {END}, INTERVAL 15 MINUTE) AS t(tick)),
 latest AS (
     SELECT tags['service'] AS service, tick, series_id, arg_max(value, ts) AS value
@@ -222,9 +227,11 @@ FROM numbered GROUP BY ALL"""
 SERIES_ARITHMETIC = f"""
 WITH {POINTS},
 keyed AS (SELECT *, {_SORTED_TAGS} AS disk, tags['instance'] AS instance FROM labelled),
-sizes AS (SELECT disk, ts, arg_max(value, series_id) AS size FROM keyed WHERE name = 'node_filesystem_size' GROUP BY ALL),
+sizes AS (SELECT disk, ts, arg_max(value, series_id) AS size FROM keyed WHERE name = 'node_filesystem_size'
+    GROUP BY ALL),
 memories AS (
-    SELECT instance, ts, arg_max(value, series_id) AS memory FROM keyed WHERE name = 'node_memory_MemTotal' GROUP BY ALL)
+    SELECT instance, ts, arg_max(value, series_id) AS memory FROM keyed WHERE name = 'node_memory_MemTotal'
+    GROUP BY ALL)
 SELECT series_id, ts, size - value AS used, 100 * used / nullif(size, 0) AS used_percent,
     used_percent > 75 AS over_limit, used / nullif(memory, 0) AS used_per_memory
 FROM keyed JOIN sizes USING (disk, ts) LEFT JOIN memories USING (instance, ts) WHERE name = 'node_filesystem_free'"""

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import named
 from tidemill.functions.numbers import apply_math, threshold_level, value_text
 from tidemill.functions.times import DAY, EPOCH, HOUR, MINUTE, QUARTER_HOUR, SECOND, TimeRange, utc_date
+from tidemill.operators.ordered import running_sum
 from tidemill.operators.relational import top_rows, union_all
 from tidemill.operators.series import buckets, changes, gaps, moving, ranges, reducers, selection, smoothing
+from tidemill.operators.series.moving import Frame
 from tidemill.operators.series.points import SERIES
 from tidemill.operators.statistics import Percentile
 from tidemill.plans.inputs import (
@@ -86,9 +88,8 @@ def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's change from the one before, as an amount and as rates, with running totals."""
-    series = changes.with_previous(changes.in_time_order(all_points(spark, folder)))
-    series = changes.with_running_total(series, "running_total")
-    series = changes.with_running_total(series, "daily_total", reset_every=DAY)
+    series = changes.with_previous(all_points(spark, folder), running_total=running_sum("value"))
+    series = series.subdivided(day=utc_date("ts")).scan(daily_total=running_sum("value"))
     figures = {
         "elapsed_seconds": changes.elapsed(),
         "difference": changes.difference(),
@@ -102,16 +103,22 @@ def point_changes(spark: SparkSession, folder: str) -> DataFrame:
 def moving_windows(spark: SparkSession, folder: str) -> DataFrame:
     """At every point, statistics of the series' last five points and the mean of its last hour."""
     points = moving.with_trailing(all_points(spark, folder, keep_nulls=True), HOUR, {"hour_mean": "mean"})
-    kinds = {"mean": "mean", "median": "median", "minimum": "min", "maximum": "max", "total": "sum"}
-    figures = {name: moving.frame_statistic(kind) for name, kind in kinds.items()}
-    figures |= {"weighted_mean": moving.frame_weighted_mean(), "deviation": moving.frame_deviation()}
-    return moving.with_frame(points, 5).select(SERIES, "ts", *named(figures), "hour_mean")
+    statistics = {
+        "mean": Frame.mean,
+        "median": Frame.median,
+        "minimum": Frame.minimum,
+        "maximum": Frame.maximum,
+        "total": Frame.total,
+        "weighted_mean": Frame.weighted_mean,
+        "deviation": Frame.deviation,
+    }
+    return moving.with_moving(points, 5, statistics).select(SERIES, "ts", *statistics, "hour_mean")
 
 
 def trailing_range_stats(spark: SparkSession, folder: str) -> DataFrame:
     """At every quarter hour, statistics of each series over the hour that ends there."""
     statistics = {"points": "count", **_USUAL, "variance": "variance", "deviation": "deviation", "p90": Percentile(90)}
-    return ranges.over_time(materialize(all_points(spark, folder)), HOUR, QUARTER_HOUR, statistics)
+    return ranges.over_time(all_points(spark, folder), HOUR, QUARTER_HOUR, statistics)
 
 
 def counter_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,8 @@ REDUCER_AGGREGATES = {
 
 BUCKET_STATS = f"""
 WITH {POINTS},
-counted AS (SELECT *, {bucket(3600)} AS bucket, count(*) OVER (PARTITION BY series_id, bucket, value) AS copies FROM points)
+counted AS (SELECT *, {bucket(3600)} AS bucket, count(*) OVER (PARTITION BY series_id, bucket, value) AS copies
+    FROM points)
 SELECT series_id, bucket, count(*) AS points, count(DISTINCT value) AS distinct_values, {_USUAL},
     max(value) - min(value) AS spread, stddev_samp(value) AS deviation,
     arg_min(value, ts) AS earliest, arg_max(value, ts) AS latest, first(value ORDER BY copies DESC, value) AS mode,
@@ -127,7 +128,8 @@ FROM ticks GROUP BY ALL"""
 
 COUNTER_RATES = f"""
 WITH {POINTS},
-ticks AS (SELECT *, {covering_ticks(300, 60)} AS tick FROM labelled WHERE name IN ('node_cpu', 'request_seconds_bucket')),
+ticks AS (SELECT *, {covering_ticks(300, 60)} AS tick FROM labelled
+    WHERE name IN ('node_cpu', 'request_seconds_bucket')),
 pairs AS (
     SELECT *, value - lag(value) OVER w AS change, if(change < 0, value, change) AS gain,
         epoch_us(ts - lag(ts) OVER w) / 1e6 AS seconds
@@ -172,7 +174,8 @@ states AS (
     UNION ALL
     SELECT series_id, slot + 1, level + trend + 0.1 * e, trend + 0.001 * e, seasons[2:] || [seasons[1] + 0.1 * e],
         deviations[2:] || [if(y IS NULL, deviations[1], 0.9 * deviations[1] + 0.1 * abs(e))]
-    FROM (SELECT *, coalesce(y - (level + trend + seasons[1]), 0) AS e FROM states LEFT JOIN means USING (series_id, slot))
+    FROM (SELECT *, coalesce(y - (level + trend + seasons[1]), 0) AS e FROM states
+        LEFT JOIN means USING (series_id, slot))
     WHERE slot < 119)
 SELECT series_id, {START} + to_hours(slot) AS bucket, y AS actual, level + trend + seasons[1] AS forecast,
     forecast - 3 * deviations[1] AS lower, forecast + 3 * deviations[1] AS upper,

@@ -9,7 +9,7 @@ from tidemill.jobs.inference import answer_with_graph, answer_with_model, write_
 from tidemill.operators.evaluation import classifier_quality
 from tidemill.operators.serving import feedback, outliers
 from tidemill.operators.serving.graph import build_graph
-from tidemill.operators.serving.requests import FEATURES, instances, with_request, with_response
+from tidemill.operators.serving.requests import FEATURES, instances, unusable, with_request, with_response
 from tidemill.operators.serving.routing import Bandit, ab_branch
 from tidemill.operators.serving.units import MeanClassifier
 from tidemill.plans.inputs import CLASSES, LAST_DAY_START, SERVED_GRAPH, logged_messages
@@ -22,6 +22,11 @@ def prediction_instances(spark: SparkSession, folder: str) -> DataFrame:
     return instances(with_request(logged_messages(spark, folder)), keep=["client_id", "puid", "ts", "form"])
 
 
+def unusable_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that hold no usable instances, each with the reason, for the client to put right."""
+    return unusable(with_request(logged_messages(spark, folder)))
+
+
 def inference_graph_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every instance scored again by the served graph along its logged route, with the models that took part."""
     answers = answer_with_graph(logged_messages(spark, folder), build_graph(SERVED_GRAPH))
@@ -41,7 +46,9 @@ def user_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def ab_test_routing(spark: SparkSession, folder: str) -> DataFrame:
     """The branch of an even A/B test for every request."""
-    return read_table(spark, folder, "prediction_log").select("log_id", "client_id", "puid", ab_branch(0.5).alias("branch"))
+    return read_table(spark, folder, "prediction_log").select(
+        "log_id", "client_id", "puid", ab_branch(0.5).alias("branch")
+    )
 
 
 def bandit_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +68,16 @@ def bandit_routing(spark: SparkSession, folder: str) -> DataFrame:
 def feedback_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """How much feedback and reward each unit of the served graph earned from each client."""
     responses = with_response(logged_messages(spark, folder))
-    return feedback.attribute_feedback(read_table(spark, folder, "prediction_feedback"), responses, build_graph(SERVED_GRAPH))
+    return feedback.attribute_feedback(
+        read_table(spark, folder, "prediction_feedback"), responses, build_graph(SERVED_GRAPH)
+    )
 
 
 def served_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How well each arm of the A/B test recognised class 0 for each client, by the labels that were fed back."""
-    messages = with_response(with_request(logged_messages(spark, folder)), CLASSES).withColumn("arm", F.col("routing")["ab"])
+    messages = with_response(with_request(logged_messages(spark, folder)), CLASSES).withColumn(
+        "arm", F.col("routing")["ab"]
+    )
     truths = read_table(spark, folder, "prediction_feedback")
     labelled = feedback.labelled_instances(messages, truths, CLASSES, keep=["client_id", "arm", "outputs", "instances"])
     scored = labelled.where(F.col("arm").isin(0, 1) & (F.array_size("outputs") == F.col("instances"))).select(

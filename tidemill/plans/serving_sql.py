@@ -7,17 +7,20 @@ def _matrices(message: str, width: int) -> str:
     SELECT log_id, form, list_transform(cells, lambda c: c::DOUBLE) AS flat, len(cells) // {width} AS n
     FROM (
         SELECT log_id, if(coalesce(json_type(doc, '$.data.tensor'), 'NULL') = 'NULL', 'ndarray', 'tensor') AS form,
-            if(form = 'tensor', json_extract(doc, '$.data.tensor.values[*]'), json_extract(doc, '$.data.ndarray[*][*]')) AS cells,
-            if(form = 'tensor', json_extract(doc, '$.data.tensor.shape')::VARCHAR = '[' || len(cells) // {width} || ',{width}]',
+            if(form = 'tensor', json_extract(doc, '$.data.tensor.values[*]'), json_extract(doc, '$.data.ndarray[*][*]'))
+                AS cells,
+            if(form = 'tensor', json_extract(doc, '$.data.tensor.shape')::VARCHAR = '[' || len(cells) // {width} ||
+                ',{width}]',
                 list_distinct(json_array_length(doc, '$.data.ndarray[*]')) = [{width}]) AS shaped
         FROM (SELECT log_id, if(json_valid({message}), {message}, NULL) AS doc FROM prediction_log))
     WHERE shaped AND len(cells) > 0 AND len(cells) % {width} = 0 AND list_bool_and(list_transform(cells,
-        lambda c: coalesce(json_type(c) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(try_cast(c AS DOUBLE)), false)))"""
+        lambda c: coalesce(json_type(c) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(try_cast(c AS DOUBLE)),
+            false)))"""
 
 
 def _choice(unit: str) -> str:
     path = f"'$.meta.routing.{unit}'"
-    return f"if(json_type(doc, {path}) IN ('BIGINT', 'UBIGINT'), try_cast(json_extract(doc, {path}) AS BIGINT), -1) AS {unit}"
+    return f"if(json_type(doc, {path}) IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> {path} AS BIGINT), -1) AS {unit}"
 
 
 def _model(threshold: float) -> str:
@@ -50,7 +53,8 @@ graph_scores AS (
 
 PREDICTION_INSTANCES = f"""
 WITH {MESSAGES}
-SELECT log_id, position, client_id, puid, ts, form, x[1] AS f1, x[2] AS f2, x[3] AS f3, x[4] AS f4, x[5] AS f5, x[6] AS f6
+SELECT log_id, position, client_id, puid, ts, form, x[1] AS f1, x[2] AS f2, x[3] AS f3, x[4] AS f4, x[5] AS f5,
+    x[6] AS f6
 FROM instances"""
 
 INFERENCE_GRAPH_SCORING = f"WITH {MESSAGES} FROM graph_scores"
@@ -68,7 +72,8 @@ credits AS (
     FROM prediction_feedback JOIN first_requests USING (puid) JOIN requests USING (log_id) JOIN routes USING (log_id)
     WHERE coalesce(reward, 0) BETWEEN 0 AND 1),
 branches AS (SELECT DISTINCT client_id, branch FROM prediction_log, unnest([0, 1, 2]) AS b(branch))
-SELECT client_id, branch::INT AS branch, coalesce(sum(n), 0)::BIGINT AS tries, coalesce(sum(won), 0)::BIGINT AS successes,
+SELECT client_id, branch::INT AS branch, coalesce(sum(n), 0)::BIGINT AS tries,
+    coalesce(sum(won), 0)::BIGINT AS successes,
     (successes + 1) / (tries + 1) AS estimate,
     row_number() OVER (PARTITION BY client_id ORDER BY estimate DESC, branch) = 1 AS is_best
 FROM branches LEFT JOIN credits USING (client_id, branch) GROUP BY client_id, branch"""
@@ -92,7 +97,8 @@ _LABELLED = """
 labelled AS (
     SELECT i.*, truth[position + 1] AS label
     FROM instances i SEMI JOIN first_requests USING (log_id)
-    JOIN (SELECT puid, arg_max(truth, feedback_id) AS truth FROM prediction_feedback WHERE truth IS NOT NULL GROUP BY ALL)
+    JOIN (SELECT puid, arg_max(truth, feedback_id) AS truth FROM prediction_feedback WHERE truth IS NOT NULL
+        GROUP BY ALL)
         USING (puid)
     WHERE len(truth) = n AND label BETWEEN 0 AND 2)"""
 

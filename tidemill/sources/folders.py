@@ -24,14 +24,16 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``size`` of a folder's visible files, as of now. Spark's own listing hides in-flight ones."""
+    """The ``file_name`` and ``size`` of a folder's visible files now. Spark's listing would hide in-flight ones."""
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = open_folder(folder)
         entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
         files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
         if files:
-            yield pa.record_batch({"file_name": [file.base_name for file in files], "size": [file.size for file in files]})
+            yield pa.record_batch(
+                {"file_name": [file.base_name for file in files], "size": [file.size for file in files]}
+            )
 
     return materialize(spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, size long"))
 

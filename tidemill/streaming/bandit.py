@@ -16,7 +16,8 @@ from tidemill.sources.commits import Commits, KeyedTable
 from tidemill.streaming.batches import start_batches, time_span
 
 _EVENTS = (
-    "puid string, ts timestamp, log_id long, client_id string, instances int, branch int, feedback_id long, reward double"
+    "puid string, ts timestamp, log_id long, client_id string, instances int, branch int, "
+    "feedback_id long, reward double"
 )
 _CREDITS = "feedback_id long, client_id string, branch int, tries long, successes long"
 _STATISTICS = "client_id string, branch int, tries long, successes long, estimate double"
@@ -70,7 +71,9 @@ class LiveBandit:
         if span is None:
             return
         nearby = TimeRange(span.start - self._within, span.end + self._within, "both")
-        events = lookup(self.events.read().where(nearby.contains("ts")), arrived.select("puid").distinct(), ["puid"], "left_semi")
+        events = lookup(
+            self.events.read().where(nearby.contains("ts")), arrived.select("puid").distinct(), ["puid"], "left_semi"
+        )
         answered = self._match(events).where(F.col("ts") >= span.start)
         new = self.credits.write(self._bandit.credits(answered).select(*self.credits.read().columns), number)
 

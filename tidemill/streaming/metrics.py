@@ -28,7 +28,9 @@ def _points_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _newest_readings(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(SERIES, "ts").agg(F.max("point_id").alias("point_id"), F.max_by("value", "point_id").alias("value"))
+    return batch.groupBy(SERIES, "ts").agg(
+        F.max("point_id").alias("point_id"), F.max_by("value", "point_id").alias("value")
+    )
 
 
 class LiveBuckets:
@@ -105,7 +107,9 @@ class LiveAlerts:
         start, end = max(min(due, changed_since or due), self._period.first), min(self._clock(), self._period.last)
         if start <= end:
             self.history.evaluate(self._rules, self._series, self.points.read(), TimeRange(start, end, "both"))
-            self._progress.write(self._spark.range(1, numPartitions=1).select(F.lit(micros(end)).alias("evaluated_through")))
+            self._progress.write(
+                self._spark.range(1, numPartitions=1).select(F.lit(micros(end)).alias("evaluated_through"))
+            )
 
     def read(self) -> DataFrame:
         """The state changes that hold as far as is known now."""
