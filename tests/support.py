@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -11,13 +11,16 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemill.functions.times import SECOND, utc
 from tidemill.session import build_session
 from tidemill.sources.tables import SCHEMAS
 
 ORIGIN = utc(2018, 1, 19)
+POINT_SCHEMA = "series_id long, ts timestamp, value double"
 
 
 def local_session() -> SparkSession:
@@ -56,9 +59,29 @@ def at(seconds: float) -> datetime:
     return ORIGIN + seconds * SECOND
 
 
-def rows_of(frame: DataFrame, *columns) -> list[tuple]:
-    """The frame's rows, or chosen columns of them, as tuples in the frame's order. Timestamps are in UTC."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+def frame(schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A small table in the running session. A row is a tuple, or a mapping in which missing columns are null."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, Mapping) else dict(zip(layout.names, row, strict=True)) for row in rows]
+    return SparkSession.active().createDataFrame(pa.Table.from_pylist(records, layout))
+
+
+def points(*series: Sequence[float | None], step: float = 10) -> DataFrame:
+    """Series 1, 2, ... with the given values, ``step`` seconds apart."""
+    rows = [
+        (key, at(index * step), value) for key, values in enumerate(series, 1) for index, value in enumerate(values)
+    ]
+    return frame(POINT_SCHEMA, rows)
+
+
+def column_of(rows: DataFrame, column: Column | str, *order: str) -> list:
+    """The values of one column, in the order of some others."""
+    return [value for (value,) in rows_of(rows.orderBy(*order) if order else rows, column)]
+
+
+def rows_of(rows: DataFrame, *columns: Column | str) -> list[tuple]:
+    """The rows, or chosen columns of them, as tuples in their order. Timestamps are in UTC."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 

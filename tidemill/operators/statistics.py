@@ -89,7 +89,8 @@ def summarize(
     result = _summarize_small(small, keys, merged, ranked, value)
     if large is not None:
         totals = large.groupBy(*keys).agg(F.count("*").alias("_rows"), *named(merged)).drop("_rows")
-        result = result.unionByName(lookup(totals, _rank_large(large, keys, ranked, value), keys, "left"))
+        figures = lookup(totals, _rank_large(large, keys, ranked, value), keys, "left")
+        result = result.unionByName(figures.fillna(0, [name for name, kind in ranked.items() if kind == "distinct"]))
     return result.select(*keys, *statistics)
 
 
@@ -120,8 +121,10 @@ def _by_kind(statistics: Mapping[str, Statistic], value: Column, time: Column) -
 
 
 def _summarize_small(rows: DataFrame, keys: Sequence[str], merged: dict, ranked: dict, value: str) -> DataFrame:
-    modes = {name: F.mode(value, deterministic=True) for name, statistic in ranked.items() if statistic == "mode"}
-    grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_values"), *named(merged | modes))
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    number = F.col(value) + 0.0
+    modes = {name: F.mode(number, deterministic=True) for name, statistic in ranked.items() if statistic == "mode"}
+    grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(number)).alias("_values"), *named(merged | modes))
     values = F.col("_values")
     picks = {
         name: F.array_size(F.array_distinct(values)).cast("long") if kind == "distinct" else kind.of_sorted(values)
