@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -23,10 +24,14 @@ ORIGIN = utc(2018, 1, 19)
 POINT_SCHEMA = "series_id long, ts timestamp, value double"
 
 
+@cache
 def local_session() -> SparkSession:
     """A session that keeps even tiny data in several partitions, so that groups get cut into slices."""
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler or large memory pages.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -63,7 +68,7 @@ def frame(schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
     """A small table in the running session. A row is a tuple, or a mapping in which missing columns are null."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, Mapping) else dict(zip(layout.names, row, strict=True)) for row in rows]
-    return SparkSession.active().createDataFrame(pa.Table.from_pylist(records, layout))
+    return local_session().createDataFrame(pa.Table.from_pylist(records, layout))
 
 
 def points(*series: Sequence[float | None], step: float = 10) -> DataFrame:

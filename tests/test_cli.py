@@ -9,6 +9,7 @@ from pyarrow import csv
 from tests.support import data_folder, run_sql
 from tidemill.cli import main
 from tidemill.operators.quality import ChecksFailed
+from tidemill.operators.recommend import samples
 from tidemill.plans import recommend_sql
 from tidemill.plans.inputs import SERVED_GRAPH
 
@@ -26,16 +27,18 @@ def json_file(path, content):
     return str(path)
 
 
-def test_from_log_files_to_a_chosen_model(tmp_path, capsys):
+def test_from_log_files_to_a_chosen_model(spark, tmp_path, capsys, monkeypatch):
     csv.write_csv(table("play_events"), tmp_path / "play_events")
     catalog = ["\t".join(field or "" for field in row.values()) for row in table("video_catalog").to_pylist()]
     (tmp_path / "video_catalog").write_text("\n".join(catalog), encoding="utf-8")
     output = tmp_path / "out"
-    main(["datasets", str(tmp_path), str(output)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        # The run stops partway through writing the scoring lines.
+        lines = spark.range(100).selectExpr("if(id < 99, 'a line', raise_error('stopped')) AS line")
+        patch.setattr(samples, "scoring_rows", lambda *_: lines)
+        main(["datasets", str(tmp_path), str(output)])
+    assert not (output / "pre_data").exists()
 
-    # As if the run had stopped while writing the scoring lines.
-    (output / "pre_data" / "_SUCCESS").unlink()
-    (output / "pre_data" / "part-stray").write_text("half a li")
     finished = set((output / "train_data").iterdir())
     config = ["--config", json_file(tmp_path / "model.json", {"layers": [8], "epochs": 1})]
     main(["recommend", str(tmp_path), str(output), *config])

@@ -61,9 +61,9 @@ def test_numbering_follows_a_descending_order(skewed):
 @pytest.mark.parametrize("reach", [0, 3, 120])
 def test_look_back_reaches_across_any_number_of_slices(skewed, reach):
     def columns(window):
-        return {"total": F.sum("value").over(window.rowsBetween(-reach, 0)), "far": F.lag("ts", reach).over(window)}
+        return {"total": F.sum("value").over(window.rowsBetween(-reach, 0)), "far": F.lag("value", reach).over(window)}
 
-    sliced = ordered.in_order(skewed, ["key"], ["ts"]).look_back(reach, columns).rows
+    sliced = ordered.in_order(skewed, ["key"], ["ts"]).look_back(reach, "value", columns).rows
     assert_same_table(sliced.toArrow(), skewed.withColumns(columns(Window.partitionBy("key").orderBy("ts"))).toArrow())
 
 

@@ -1,7 +1,9 @@
 """Gradients by finite differences, and trained models by their accuracy on held-out rows."""
 
 import json
+import shutil
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -103,11 +105,12 @@ def test_pairs_score_as_their_lines_without_the_own_video(spark):
     assert column_of(paired, "score", "vid") == pytest.approx(column_of(by_line, "score", "line_id"))
 
 
-def test_the_deep_part_learns_what_no_linear_model_can(spark, tmp_path):
+@pytest.mark.parametrize("method", click.METHODS)
+def test_the_deep_part_learns_what_no_linear_model_can(spark, tmp_path, method):
     either_or = samples_of(
         *[f"{video ^ taste} 1:{video + 1}:1 2:{taste + 3}:1" for video in (0, 1) for taste in (0, 1)] * 250
     )
-    config = click.ClickModelConfig(layers=(32,), initial_scale=0.5, learning_rate=0.02, epochs=2)
+    config = click.ClickModelConfig(method, layers=(32,), initial_scale=0.5, learning_rate=0.02, epochs=2)
     click_model.train(either_or, either_or, config, str(tmp_path))
     assert max(column_of(click_model.validation_metrics(spark, str(tmp_path)).read(), "auc")) == 1
 
@@ -180,6 +183,13 @@ def test_a_saved_classifier_can_be_loaded_for_scoring(tmp_path):
     assert column_of(classified, "predicted", "x") == [0, 0, 2, 2]
 
 
+@pytest.mark.parametrize("kind", classifiers.KINDS)
+def test_classifiers_cope_with_a_single_class(kind):
+    rows = frame("x double, label int", [(0, 0), (1, 0)]).coalesce(1)
+    classified = classifiers.classify(rows, classifiers.fit_classifier(rows, kind, ["x"], 3))
+    assert column_of(classified.where("confidence BETWEEN 0.5 AND 1"), "predicted") == [0, 0]
+
+
 def test_the_forecast_beats_yesterdays_revenue(spark, tmp_path):
     folder = data_folder("sf0.01")
     forecasts = forecast_revenue(read_table(spark, folder, "daily_revenue"), str(tmp_path))
@@ -200,6 +210,18 @@ def test_forecast_training_resumes_and_never_sees_test_days(spark, tmp_path):
         return np.concatenate(column_of(stored, "weights", "tensor", "row_no"))
 
     expected = weights("plain", reports)
-    np.testing.assert_allclose(weights("doubled", reports.withColumn("revenue", doubled)), expected, atol=1e-6)
-    (tmp_path / "plain/checkpoints/step=2/_SUCCESS").unlink()
-    np.testing.assert_allclose(weights("plain", reports), expected, atol=1e-6)
+    altered = reports.withColumn("revenue", doubled).repartition(3)
+    np.testing.assert_allclose(weights("altered", altered), expected, atol=1e-6)
+
+    shutil.copytree(tmp_path / "plain/checkpoints/step=1", tmp_path / "resumed/checkpoints/step=1")
+    with mock.patch.object(attention, "run_epoch", wraps=attention.run_epoch) as run_epoch:
+        np.testing.assert_allclose(weights("resumed", reports), expected, atol=1e-6)
+    assert run_epoch.call_count == 1
+
+
+def test_shards_are_even_and_independent_of_the_input_layout(spark):
+    samples = spark.range(6000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("content"))
+    one, other = (training.Shards.deal(samples.repartition(parts)) for parts in (1, 5))
+    assert set(rows_of(one.rows)) == set(rows_of(other.rows))
+    sizes = column_of(one.grouped().count(), "count")
+    assert sum(sizes) == 6000 and max(sizes) < 1.25 * 6000 / one.count

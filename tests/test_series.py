@@ -94,8 +94,8 @@ def test_trailing_windows_equal_brute_force_next_to_huge_values():
     chance = random.Random(3)
     values = {second: chance.choice([None, 0.001, 2.0, 1e18]) for second in sorted(chance.sample(range(-50, 250), 120))}
     series = frame(POINT_SCHEMA, [(1, at(second), value) for second, value in values.items()])
-    found = moving.with_trailing(series, 7 * SECOND, {kind: kind for kind in ("count", "sum", "min")}).orderBy("ts")
-    for second, figures in zip(values, rows_of(found, "count", "sum", "min"), strict=True):
+    found = moving.with_trailing(series, 7 * SECOND, {kind: kind for kind in ("count", "sum", "min")}).rows
+    for second, figures in zip(values, rows_of(found.orderBy("ts"), "count", "sum", "min"), strict=True):
         window = [value for other, value in values.items() if second - 7 < other <= second and value is not None]
         assert figures == pytest.approx((len(window), sum(window), min(window)) if window else (0, None, None))
 
@@ -137,6 +137,12 @@ def test_log_bands_include_their_lower_edge():
     assert sorted(rows_of(cells, "scale", "band")) == [("log", 2), ("log", 3), ("log_zero", 0)]
 
 
+def test_zeros_can_join_a_log_band_and_band_sizes_can_be_fitted():
+    cells = histograms.heatmap(points([2, 0]), MINUTE, histograms.log_bands(10, zeros_as=1))
+    assert rows_of(cells, "scale", "band", "points") == [("log", 0, 2)]
+    assert [histograms.fitting_band_size(points(values)) for values in ([0, 430], [1, 1.18], [7])] == [50, 0.02, 1]
+
+
 def test_cumulative_buckets_become_counts():
     cumulative = points([10, 10, 0], [20, 10, 30], [30, 10, 40]).withColumn("bound", F.col("series_id"))
     counts = column_of(histograms.decumulate(cumulative, []), "bucket_count", "series_id", "ts")
@@ -173,6 +179,11 @@ def test_combining_all_series():
     assert rows_of(combined.orderBy("bucket"), "all", "mid") == [(24, 3), (1, 1)]
 
 
+def test_counting_series_by_value():
+    counts = combine.count_values(points([0, 1], [1, None], [2]), MINUTE)
+    assert dict(rows_of(counts, "value", "series_count")) == {1: 2, 2: 1}
+
+
 def test_fallback_takes_the_right_side_only_for_an_empty_left():
     left, right = points([1]), points([2])
     assert column_of(combine.set_operation(left, right, "fallback"), "value") == [1]

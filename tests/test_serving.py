@@ -170,6 +170,17 @@ def test_outlier_scores_equal_a_direct_computation(spark):
     np.testing.assert_allclose(table["outlier_score"], mahalanobis(features, features), rtol=1e-8)
 
 
+def test_running_scores_keep_their_precision_far_from_zero_and_can_forget():
+    def batch(first_id, values):
+        rows = [("c", first_id + index, 0, 1e9 + value) for index, value in enumerate(values)]
+        return frame("client_id string, log_id long, position int, x double", rows)
+
+    _, moments = outliers.running_outlier_scores(batch(0, [-1, 1] * 10), None, ["x"])
+    faded = outliers.with_weight_at_most(moments, 5)
+    scores, _ = outliers.running_outlier_scores(batch(20, [10]), faded, ["x"], min_history=2)
+    assert rows_of(scores, "history", "outlier_score") == [pytest.approx((5, 100 / 1.25))]
+
+
 @pytest.mark.parametrize(("values", "expected"), [([1], [0]), ([2, 2], [0, 0]), ([1, 2, 3], [1, 0, 1])])
 def test_directions_without_variance_add_nothing(values, expected):
     rows = frame("x double, y double", [(value, 5) for value in values])

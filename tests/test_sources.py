@@ -32,6 +32,22 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert column_of(stored, "id", "id") == [0, 1, 2]
 
 
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    outer = storage.scratch_folder(spark, "outer")
+    with storage.scratch_scope():
+        inner = storage.scratch_folder(spark, "inner")
+    assert storage.exists(spark, outer) and not storage.exists(spark, inner)
+
+
+def test_foreign_files_are_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        storage.write_once(spark, str(tmp_path), spark.range(1).write.parquet)
+    with pytest.raises(WriteRefused):
+        Table(spark, str(tmp_path)).save(spark.range(1), "replace")
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_delimited_lines_may_be_short_or_long(spark, tmp_path):
     (tmp_path / "catalog").write_text('1\t"quoted\n2\n3\t\t7\textra\n')
     table = files.read_delimited(spark, str(tmp_path), ["id", "name", "year"], {"year": "int"})
@@ -116,8 +132,9 @@ def test_a_failing_transform_leaves_the_destination_alone(spark, tmp_path):
     spark.range(3).write.parquet(source)
     repeat = files.batch_transform(lambda batch: batch.loc[batch.index.repeat(batch["id"])], "id long")
     files.transform_files(source, "parquet", ["id"], repeat, destination)
+    failing = files.batch_transform(lambda _: 1 / 0, "id long")
     with pytest.raises(PythonException):
-        files.transform_files(source, "parquet", ["id"], files.batch_transform(lambda _: 1 / 0, "id long"), destination)
+        files.transform_files(source, "parquet", ["id"], failing, destination, rule="replace")
     assert column_of(destination.read(), "id", "id") == [1, 2, 2]
 
 
@@ -131,13 +148,17 @@ def test_sql_parameters_are_bound_not_pasted(spark):
     assert rows_of(result) == [(0,)]
 
 
+def stopping_at(condition, name):
+    return F.when(condition, F.raise_error("stopped")).otherwise(F.col(name))
+
+
 def test_upserts_survive_a_stopped_write_and_compaction(spark, tmp_path):
     schema = "key string, version int, note string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], "version")
     table.upsert(frame(schema, [("a", 2, "kept"), ("b", 1, "old")]))
     delivery = frame(schema, [("a", 1, "late"), ("b", 3, None), ("b", 2, "passed over"), ("c", 1, "new")])
-    table.upsert(delivery)
-    (tmp_path / "changes/commit=1/_SUCCESS").unlink()
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(delivery.repartition(2).withColumn("note", stopping_at(F.col("key") == "c", "note")))
     assert column_of(table.read(), "note", "key") == ["kept", "old"]
 
     assert table.upsert(delivery).count() == 2
@@ -150,8 +171,8 @@ def test_upserts_survive_a_stopped_write_and_compaction(spark, tmp_path):
 def test_an_incremental_load_ignores_a_half_written_run(spark, tmp_path):
     table, source = Commits(spark, str(tmp_path), "id long"), spark.range(1, 7)
     append_above_mark(source.where("id IN (1, 3)"), table, "id")
-    source.where("id = 6").write.parquet(table.path(1))
-    (tmp_path / "commit=1/_SUCCESS").unlink()
+    with pytest.raises(Exception, match="stopped"):
+        append_above_mark(source.select(stopping_at(F.col("id") == 4, "id").alias("id")), table, "id")
     report = append_above_mark(source, table, "id").first().asDict()
     assert report == {"appended": 3, "table_rows": 5, "mark": 6, "missed": 1}
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemill import plans
 from tidemill.functions.times import TimeRange
 from tidemill.jobs import click_model, loads
 from tidemill.jobs.alerting import AlertHistory
@@ -28,9 +31,21 @@ from tidemill.sources.tables import read_table
 from tidemill.storage import read_json
 
 
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of ``tidemill.plans`` by module and function name."""
+    areas = [area for _, area, _ in pkgutil.iter_modules(plans.__path__) if not area.endswith(("inputs", "_sql"))]
+    modules = {area: importlib.import_module(f"{plans.__name__}.{area}") for area in areas}
+    return {
+        f"{area}.{name}": function
+        for area, module in modules.items()
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show or store its result."""
-    result = options.name(spark, options.tables)
+    result = ready_made_queries()[options.name](spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -111,9 +126,10 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     query = command("query", run_query, "tables")
-    query.add_argument(
-        "name", type=_query_named, help="MODULE.FUNCTION in tidemill.plans, such as recommend.top_videos"
-    )
+    queries = ready_made_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("--output", help="a new folder for the result as Parquet")
     query.add_argument("--fail-by", metavar="COLUMN", help="fail if a check did not pass, naming it by this column")
     command("datasets", write_datasets, "input", "output")
@@ -140,14 +156,6 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> dict:
     return read_json(spark, options.config) if options.config else {}
 
 
-def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"tidemill.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
-
-
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)

@@ -41,6 +41,6 @@ def write_answers(answers: DataFrame, folder: str, rule: str = "only_if_empty")
 
     It is partitioned by outcome, which sets unusable and failed requests aside, each with its ``problem``.
     """
-    table = Table(answers.sparkSession, folder, ["outcome"])
+    table = Table(answers.sparkSession, folder, ["outcome"], rebalance=False)
     table.save(answers.drop("request"), rule)
     return table.read()

@@ -19,13 +19,14 @@ def write_retention_tiers(
     folder: str,
     steps: Sequence[timedelta],
     rules: Sequence[RollupRule] = DEFAULT_ROLLUP_RULES,
+    write_rule: str = "only_if_empty",
 ) -> dict[timedelta, DataFrame]:
     """Store one table per step, each rolled up from the stored tier before it. Returns the tables by step."""
     tiers: dict[timedelta, DataFrame] = {}
     for finer, step in zip([None, *steps], steps):
         rows = finest_tier(points, series, step, rules) if finer is None else coarser_tier(tiers[finer], finer, step)
         table = Table(points.sparkSession, f"{folder}/tier_{step.total_seconds():g}")
-        table.save(rows, "replace")
+        table.save(rows, write_rule)
         tiers[step] = table.read()
     return tiers
 

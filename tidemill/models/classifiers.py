@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import add_up, choose
+from tidemill.models.training import Shards
 
 KINDS = ("logistic", "softmax", "tree", "mlp")
 _SEED = 1
+_MIN_SHARD_ROWS = 3000
 _REGRESSION = {"regParam": 0.001, "maxIter": 30, "tol": 1e-4}
 
 
@@ -45,16 +47,20 @@ def fit_classifier(training: DataFrame, kind: str, features: Sequence[str], clas
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         *_estimators(kind, len(features), classes),
     ]
-    return Pipeline(stages=stages).fit(training.withColumns(targets))
+    # Declaring the classes keeps the models' shape when the training rows lack one of them.
+    declared = training.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
+    return Pipeline(stages=stages).fit(declared.withColumns(targets))
 
 
 def save_classifiers(
     training: DataFrame, features: Sequence[str], classes: int, folder: str, kinds: Sequence[str] = KINDS
 ) -> dict[str, PipelineModel]:
     """Fit several kinds side by side and save each under its name, for ``PipelineModel.load``."""
+    # Spark ML samples and sums by partition. Shards make the models depend on the rows alone.
+    rows = Shards.deal(training.select(*features, "label"), _MIN_SHARD_ROWS).rows.sortWithinPartitions("draw")
 
     def fit_and_save(kind: str) -> PipelineModel:
-        model = fit_classifier(training, kind, features, classes)
+        model = fit_classifier(rows, kind, features, classes)
         model.save(f"{folder}/{kind}")
         return model
 

@@ -63,7 +63,7 @@ def _fit_in_memory(cells: DataFrame, width: int, lines: int, l2: float) -> DataF
     )
     vector = F.from_json(F.to_json(F.struct(layout.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
     regression = LogisticRegression(
-        regParam=l2 / 2, fitIntercept=False, standardization=False, weightCol="mass", maxIter=2000, tol=1e-7
+        regParam=l2 / 2, fitIntercept=False, standardization=False, weightCol="mass", maxIter=2000, tol=1e-6
     )
     weights = regression.fit(materialize(rows.union(empty).withColumn("features", vector).drop("entries"))).coefficients
     return spark.createDataFrame(pa.table({"number": np.arange(1, width + 1), "weight": weights.toArray()}))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import all_of, first_match, holds
 from tidemill.functions.labels import tag
-from tidemill.functions.times import HOUR, SECOND, TimeRange, floor_time, micros, seconds_between
+from tidemill.functions.times import SECOND, TimeRange, micros, seconds_between
 from tidemill.operators.ordered import in_order, previous, running_max
 from tidemill.operators.relational import lookup, spread
 from tidemill.operators.series.gaps import with_time_grid
@@ -33,7 +33,6 @@ EVALUATORS = {
     "no_value": (0, lambda value: value.isNull()),
 }
 
-_CLUSTER_SPAN = 6 * HOUR
 _CONDITION_TICK = ["alert_id", "position", "tick"]
 _SERIES_WINDOW = [SERIES, "every", "span", "reducer"]
 
@@ -99,9 +98,7 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
     longest = conditions.agg(F.max("lookback_s")).first()[0] or 0
     visible = readings.where(TimeRange(period.first - longest * SECOND, period.last, "right").contains("ts"))
     points = stored_by_series(current_points(visible, watches.select(SERIES).distinct(), keep_nulls=True))
-    watched = lookup(
-        spread(points, SERIES, floor_time("ts", _CLUSTER_SPAN)), watches.select(*_SERIES_WINDOW).distinct(), BY_SERIES
-    )
+    watched = lookup(points, watches.select(*_SERIES_WINDOW).distinct(), BY_SERIES)
     ticked = with_covering_ticks(watched, F.col("span"), F.col("every"), period)
     reduced = reduce_as_named(ticked, [*_SERIES_WINDOW, "tick"]).withColumn("value", F.round("value", VALUE_DECIMALS))
 

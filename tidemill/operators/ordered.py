@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import ColumnOrName, column, quoted
+from tidemill.functions.columns import ColumnOrName, column
 from tidemill.operators.relational import lookup, top_rows
 from tidemill.storage import materialize
 
@@ -143,18 +143,17 @@ class OrderedGroups:
         joined = lookup(self.sliced, F.broadcast(cut_groups), [*self.keys, SLICE], "left")
         return OrderedGroups(joined.withColumns(results).drop(*carries), self.keys)
 
-    def look_back(self, n: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
-        """Add any window functions that reach at most ``n`` rows back. ``columns`` builds them from the ordered window.
+    def look_back(self, n: int, at: str, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
+        """Add window functions of column ``at`` that reach at most ``n`` rows back, built by ``columns``.
 
-        Each slice is given copies of the ``n`` rows that precede it in the group, which are dropped afterwards.
+        Each slice is given copies of the ``n`` values that precede it in the group, which are dropped afterwards.
         """
-        rest = [quoted(name) for name in self.sliced.columns if name not in (*self.keys, SLICE, POSITION)]
         tails = top_rows(self.sliced, [*self.keys, SLICE], [F.desc(POSITION)], n, "_from_end")
-        summaries = tails.groupBy(*self.keys, SLICE).agg(F.collect_list(F.struct(POSITION, *rest)).alias("_tail"))
+        summaries = tails.groupBy(*self.keys, SLICE).agg(F.collect_list(F.struct(POSITION, at)).alias("_tail"))
         earlier = F.flatten(F.collect_list("_tail").over(self._across_slices().rowsBetween(-max(n, 1), -1)))
         preceding = summaries.withColumn("_tail", F.slice(F.sort_array(earlier, asc=False), 1, n))
         copies = preceding.select(*self.keys, SLICE, F.inline("_tail"), F.lit(True).alias("_copy"))
-        padded = self.sliced.withColumn("_copy", F.lit(False)).unionByName(copies)
+        padded = self.sliced.withColumn("_copy", F.lit(False)).unionByName(copies, allowMissingColumns=True)
         return OrderedGroups(
             padded.withColumns(columns(self._within_slice())).where("NOT _copy").drop("_copy"), self.keys
         )

@@ -91,7 +91,12 @@ def with_steps(rows: DataFrame, name: str, first: Column, last: Column, step: Co
     return chunks.withColumn(name, F.explode(numbers)).drop("_chunk")
 
 
-def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Give every core a share of stored rows that are about to grow or be costly. A no-op for input in many splits."""
+def spread(rows: DataFrame, *keys: str, by_range: bool = False) -> DataFrame:
+    """Give every core a share of stored rows that are about to grow or be costly. A no-op for input in many splits.
+
+    Rows with equal ``keys`` stay together; ``by_range``, rows with neighbouring keys do too.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartitionByRange(cores, *keys) if by_range else rows.repartition(cores, *keys)

@@ -65,7 +65,9 @@ def values_at(probes: DataFrame, points: DataFrame, by: Sequence[str] = BY_SERIE
     """
     known = points.select(*by, "ts", F.struct(F.col("ts").alias("point_ts"), "value").alias("_point"))
     is_probe = F.col("_point").isNull()
-    merged = in_order(union_all([probes, known]), by, ["ts", is_probe])
-    firsts = merged.rows.where(~is_probe).groupBy(*by).agg(F.min("_point").alias("_first"))
+    # The hash lets a crowd of probes at one instant be cut into slices too.
+    merged = in_order(union_all([probes, known]), by, ["ts", is_probe, F.xxhash64(*probes.columns)])
+    first = F.struct(F.min("ts").alias("point_ts"), F.min_by("_point.value", "ts").alias("value"))
+    firsts = merged.rows.where(~is_probe).groupBy(*by).agg(first.alias("_first"))
     found = lookup(merged.scan(_latest=last_known("_point")).rows.where(is_probe), firsts, by)
     return found.withColumn("_point", F.coalesce("_latest", "_first")).select(*probes.columns, "_point.*")

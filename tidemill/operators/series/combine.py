@@ -31,6 +31,12 @@ def combine_series(
     return summarize(latest, [*by, "bucket"], statistics, time=SERIES)
 
 
+def count_values(points: DataFrame, step: timedelta, by: Sequence[str] = ()) -> DataFrame:
+    """How many of each group's series end each bucket on each value."""
+    latest = time_group(points, step, {"value": "last"}, by=[*by, SERIES]).dropna(subset="value")
+    return latest.groupBy(*by, "bucket", "value").agg(F.count("*").alias("series_count"))
+
+
 def fleet_bands(counters: DataFrame, by: Sequence[str], step: timedelta, percents: Sequence[int]) -> DataFrame:
     """The ``total`` rate of a fleet of counters, its number of ``members`` and percentiles ``pN`` of their rates."""
     rates = with_previous(counters).rows.withColumn("value", rate(non_negative=True))

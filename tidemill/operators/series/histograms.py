@@ -42,12 +42,19 @@ def linear_bands(size: float) -> Column:
     return _band("linear", band, band * float(size), (band + 1.0) * size)
 
 
-def log_bands(base: float = 2.0, split: int = 1) -> Column:
+def fitting_band_size(points: DataFrame, bands: int = 10) -> float:
+    """The size, 1, 2 or 5 times a power of ten, that covers the points' values in about that many bands."""
+    wanted = (points.agg(F.max("value") - F.min("value")).first()[0] or bands) / bands
+    sizes = [factor * 10.0 ** math.floor(math.log10(wanted)) for factor in (1, 2, 5, 10)]
+    return min(sizes, key=lambda size: abs(math.log(size / wanted)))
+
+
+def log_bands(base: float = 2.0, split: int = 1, zeros_as: float | None = None) -> Column:
     """A heatmap scale on which band ``k`` starts at ``base ** (k / split)``.
 
-    Zeros get a scale of their own, ``log_zero``. Negative values are not shown.
+    Zeros get a scale of their own, ``log_zero``, or join the band of ``zeros_as``. Negative values are not shown.
     """
-    value = F.col("value")
+    value = F.when(F.col("value") == 0, float(zeros_as)).otherwise(F.col("value")) if zeros_as else F.col("value")
 
     def edge(band: Column) -> Column:
         return F.pow(F.lit(float(base)), band / split)

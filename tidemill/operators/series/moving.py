@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import add_up, choose
 from tidemill.functions.times import add_time, floor_time
-from tidemill.operators.ordered import add_known, in_order, running_max, running_min, running_sum
+from tidemill.operators.ordered import OrderedGroups, add_known, in_order, running_max, running_min, running_sum
 from tidemill.operators.series.points import BY_SERIES
 from tidemill.operators.statistics import MEDIAN
 
@@ -74,24 +74,36 @@ class Frame:
         return [F.lag("value", back).over(self.window) for back in reversed(range(self.size))]
 
 
-def with_moving(points: DataFrame, size: int, statistics: Mapping[str, Callable[[Frame], Column]]) -> DataFrame:
-    """Add statistics of each point's frame, such as ``Frame.median``. They are null until the frame is full."""
+def with_moving(
+    points: DataFrame | OrderedGroups, size: int, statistics: Mapping[str, Callable[[Frame], Column]]
+) -> OrderedGroups:
+    """Add statistics of each point's frame, such as ``Frame.median``. They are null until the frame is full.
+
+    Points that an earlier step has put in order are not sorted again.
+    """
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         frame = Frame(window, size)
         return {name: F.when(frame.is_full(), statistic(frame)) for name, statistic in statistics.items()}
 
-    return in_order(points, BY_SERIES, ["ts"]).look_back(size - 1, columns).rows
+    series = points if isinstance(points, OrderedGroups) else in_order(points, BY_SERIES, ["ts"])
+    return series.look_back(size - 1, "value", columns)
 
 
 def with_trailing(
-    points: DataFrame, span: timedelta, statistics: Mapping[str, str], by: Sequence[str] = BY_SERIES
-) -> DataFrame:
+    points: DataFrame,
+    span: timedelta,
+    statistics: Mapping[str, str],
+    by: Sequence[str] = BY_SERIES,
+    ties: Sequence[str] = (),
+) -> OrderedGroups:
     """Add the ``count``, ``sum``, ``mean``, ``min`` or ``max`` of the non-null values in ``(ts - span, ts]``.
 
     A sliding range frame is aggregated afresh for every row, which is quadratic for a dense series. Instead, time is
     cut into blocks of one span. A window is then the part of its own block up to ``ts`` plus the rest of the block
     before. Each point is echoed one span later, so that both parts are running aggregates within one block.
+
+    If rows can share a time, ``ties`` names columns that order them. A row without a value comes after all others.
     """
     echo = F.col("_echo")
     doubled = points.withColumn("_echo", F.explode(F.lit([False, True])))
@@ -117,5 +129,5 @@ def with_trailing(
         name: F.try_divide(whole["sum"], whole["count"]) if kind == "mean" else whole[kind]
         for name, kind in statistics.items()
     }
-    scanned = in_order(blocks, [*by, "_block"], ["ts", echo.desc(), value.isNull()]).scan(**scans).rows
-    return scanned.where(~echo).withColumns(results).drop("_echo", "_block", *scans)
+    scanned = in_order(blocks, [*by, "_block"], ["ts", echo.desc(), value.isNull(), *ties]).scan(**scans).sliced
+    return OrderedGroups(scanned.where(~echo).withColumns(results).drop("_echo", "_block", *scans), tuple(by))

@@ -12,7 +12,7 @@ from tidemill.functions.columns import choose, quoted
 from tidemill.functions.labels import tag
 from tidemill.functions.numbers import finite
 from tidemill.functions.times import epoch_millis
-from tidemill.operators.relational import lookup
+from tidemill.operators.relational import lookup, spread
 from tidemill.storage import materialize
 
 SERIES = "series_id"
@@ -38,7 +38,7 @@ def stored_by_series(points: DataFrame) -> DataFrame:
 
     Neighbouring points then meet in one task, so aggregations over them shrink before their shuffle.
     """
-    return materialize(points.orderBy(SERIES, "ts"))
+    return spread(materialize(points.orderBy(SERIES, "ts")), SERIES, "ts", by_range=True)
 
 
 def keep_series(points: DataFrame, series: DataFrame) -> DataFrame:

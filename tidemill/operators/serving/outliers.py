@@ -73,7 +73,7 @@ def running_outlier_scores(
     before = ordered.scan(**{f"{name}_before": running_sum(name, inclusive=False) for name in names}).rows
     sums = F.array(*[F.coalesce(f"{name}_before", F.lit(0.0)) for name in names])
     rows = before.select("log_id", "client_id", sums.alias("sums"), F.inline("rows"))
-    history = F.col("sums")[0].cast("long")
+    history = F.rint(F.col("sums")[0]).cast("long")
     score = F.when(history >= min_history, _distance(F.col("offset"), F.col("sums"), len(features), components))
     totals = ordered.rows.groupBy("client_id").agg(F.array(*map(F.sum, names)).alias("sums"))
     return (
@@ -82,6 +82,12 @@ def running_outlier_scores(
     )
 
 
+def with_weight_at_most(moments: DataFrame, instances: int) -> DataFrame:
+    """Keep each mean and covariance but let them count as at most so many instances, so that old ones fade."""
+    share = F.least(instances / F.col("sums")[0], F.lit(1.0))
+    return moments.withColumn("sums", F.transform("sums", lambda total: total * share))
+
+
 def _distance(offset: Column, sums: Column, width: int, components: int) -> Column:
     @F.arrow_udf("double")
     def distances(offsets: pa.Array, histories: pa.Array) -> pa.Array:

@@ -52,12 +52,13 @@ def windowed_smoothing(spark: SparkSession, folder: str) -> DataFrame:
         "holt": lambda frame: frame.smoothed(alpha=0.3, beta=0.1),
         "delayed": moving.Frame.oldest,
     }
-    return moving.with_moving(all_points(spark, folder), 5, statistics).drop("value")
+    return moving.with_moving(all_points(spark, folder), 5, statistics).rows.drop("value")
 
 
 def moving_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """At every point, the series' least and greatest value of the last half hour."""
-    return moving.with_trailing(all_points(spark, folder), 30 * MINUTE, {"low": "min", "high": "max"}).drop("value")
+    extremes = moving.with_trailing(all_points(spark, folder), 30 * MINUTE, {"low": "min", "high": "max"})
+    return extremes.rows.drop("value")
 
 
 def wrapping_counter_rates(spark: SparkSession, folder: str) -> DataFrame:

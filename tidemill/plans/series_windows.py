@@ -112,7 +112,7 @@ def moving_windows(spark: SparkSession, folder: str) -> DataFrame:
         "weighted_mean": Frame.weighted_mean,
         "deviation": Frame.deviation,
     }
-    return moving.with_moving(points, 5, statistics).select(SERIES, "ts", *statistics, "hour_mean")
+    return moving.with_moving(points, 5, statistics).rows.select(SERIES, "ts", *statistics, "hour_mean")
 
 
 def trailing_range_stats(spark: SparkSession, folder: str) -> DataFrame:

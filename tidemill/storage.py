@@ -5,10 +5,15 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made_in_scope: ContextVar[list | None] = ContextVar("scratch folders", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -26,14 +31,30 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder under the shared one. It lasts until the application ends."""
+    """Make a new, empty folder under the shared one. It lasts until the application or ``scratch_scope`` ends."""
     folder = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is not None:
+        made.append((filesystem, location))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that a long-running job does not pile them up."""
+    made: list = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for filesystem, location in made:
+            filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table, so that it can be reread and outlives any executor.
 
@@ -56,6 +77,23 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill ``folder``, unless an earlier call completed that.
+
+    It writes to a new hidden folder, which gets the final name only when it is whole. So a stop leaves nothing partial
+    under that name, and nothing ever has to be overwritten.
+    """
+    if is_complete(spark, folder):
+        return
+    filesystem, target = _locate(spark, folder)
+    if filesystem.exists(target):
+        raise FileExistsError(f"{folder} holds something other than a finished write")
+    attempt = f"{target.getParent().toString() or '.'}/_attempts/{uuid.uuid4().hex}"
+    write(attempt)
+    if not filesystem.rename(_locate(spark, attempt)[1], target):
+        raise OSError(f"could not rename {attempt} to {folder}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob. Meant for control files, not for listing data."""
     filesystem, location = _locate(spark, pattern)

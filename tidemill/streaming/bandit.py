@@ -86,5 +86,6 @@ class LiveBandit:
         """Give each feedback its request as a trailing minimum; a join would pair all copies of a hot id."""
         request = F.when(F.col("log_id").isNotNull(), F.struct("log_id", "client_id", "instances", "branch"))
         timeline = events.select("puid", "ts", "feedback_id", "reward", request.alias("value"))
-        matched = with_trailing(timeline, self._within + MICROSECOND, {"request": "min"}, by=["puid"])
-        return matched.dropna(subset="feedback_id").select("feedback_id", "ts", "reward", "request.*")
+        ties = ["value.log_id", "feedback_id"]
+        matched = with_trailing(timeline, self._within + MICROSECOND, {"request": "min"}, by=["puid"], ties=ties)
+        return matched.rows.dropna(subset="feedback_id").select("feedback_id", "ts", "reward", "request.*")

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.functions.times import EPOCH, MICROSECOND, MILLISECOND, TimeRange
+from tidemill.storage import scratch_scope
 
 
 def start_batches(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: timedelta | None
 ) -> StreamingQuery:
     """Run a batch ``every`` so often or, without an interval, work off what has arrived and stop."""
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, number)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every // MILLISECOND} milliseconds"}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
 
 
 def time_span(batch: DataFrame) -> TimeRange | None:

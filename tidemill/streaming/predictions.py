@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.jobs.inference import answer_with_graph
 from tidemill.operators.relational import spread
 from tidemill.operators.serving.graph import Unit
-from tidemill.operators.serving.outliers import running_outlier_scores
+from tidemill.operators.serving.outliers import running_outlier_scores, with_weight_at_most
 from tidemill.operators.serving.requests import FEATURES, instances, with_request
 from tidemill.sources.commits import Commits, KeyedTable
 from tidemill.storage import materialize
@@ -52,10 +52,15 @@ class PredictionLog:
 
 
 class LiveOutliers:
-    """Outlier scores against each client's earlier requests. Batches must come in ``log_id`` order."""
+    """Outlier scores against each client's earlier requests. Batches must come in ``log_id`` order.
 
-    def __init__(self, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> None:
-        self._folder, self._features = folder, features
+    With ``max_history``, earlier batches count as at most that many instances, so the scores follow a client's drift.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES, max_history: int | None = None
+    ) -> None:
+        self._folder, self._features, self._max_history = folder, features, max_history
         scores = "log_id long, position int, client_id string, history long, outlier_score double"
         moments = "client_id string, anchor array<double>, sums array<double>"
         self.scores = Commits(spark, f"{folder}/scores", scores)
@@ -73,4 +78,4 @@ class LiveOutliers:
         rows = materialize(instances(with_request(spread(batch), len(self._features)), ["client_id"], self._features))
         scores, moments = running_outlier_scores(rows, self.moments.read(before=number), self._features)
         self.scores.write(scores, number)
-        self.moments.write(moments, number)
+        self.moments.write(with_weight_at_most(moments, self._max_history) if self._max_history else moments, number)
