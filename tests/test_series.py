@@ -162,12 +162,8 @@ def test_merging_keeps_a_conflicting_value_as_a_further_row():
 
 
 @pytest.mark.parametrize(
-    ("sign", "as_bool", "expected"), [
-        ("%", False, [1, None]),
-        ("^", False, [49, 1]),
-        (">", False, [7]),
-        (">", True, [1, 0]),
-    ]
+    ("sign", "as_bool", "expected"),
+    [("%", False, [1, None]), ("^", False, [49, 1]), (">", False, [7]), (">", True, [1, 0])],
 )
 def test_binary_operations(sign, as_bool, expected):
     combined = combine.series_binary(points([7, -1, 5]), points([2, 0]), sign, [], as_bool)

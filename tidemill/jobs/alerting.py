@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import TimeRange
 from tidemill.operators import alerts
 from tidemill.sources.commits import Commits, KeyedTable
+from tidemill.storage import materialize
 
 _CHANGE = ["alert_id", "tick"]
 _ANNOTATIONS = (
@@ -27,7 +28,7 @@ class AlertHistory:
 
     def annotations(self) -> DataFrame:
         """Every state change, worded for dashboards."""
-        return self._annotations.read().dropna(subset="annotation").select(*_CHANGE, "annotation.*")
+        return self._recorded().select(*_CHANGE, "annotation.*")
 
     def transitions(self) -> DataFrame:
         """Every state change, and whether someone is to be notified of it."""
@@ -41,34 +42,41 @@ class AlertHistory:
         """The rules that the last run could not evaluate, with the reason."""
         return self._rejected.read_latest()
 
-    def evaluate(self, rules: DataFrame, series: DataFrame, readings: DataFrame, period: TimeRange) -> None:
+    def evaluate(
+        self,
+        rules: DataFrame,
+        series: DataFrame,
+        readings: DataFrame,
+        period: TimeRange,
+        only_watching: DataFrame | None = None,
+    ) -> None:
         """Evaluate all active rules over ``period``, going on from the states recorded before it.
 
         Only differences from the record are written. So running a period again records nothing twice, and running it
         with corrected readings withdraws the changes that no longer hold. Such a run should reach to the latest tick
-        evaluated so far, because later states build on earlier ones.
+        evaluated so far, because later states build on earlier ones. It can be limited to the rules that watch the
+        corrected series, given as ``only_watching``.
         """
-        recorded = self._annotations.read().dropna(subset="annotation")
-        verdicts = alerts.evaluate_conditions(rules, series, readings, period)
+        due = rules if only_watching is None else materialize(alerts.rules_watching(rules, only_watching))
+        recorded = self._recorded()
+        verdicts = alerts.evaluate_conditions(due, series, readings, period)
         states = alerts.rule_states(verdicts, _latest_states(recorded.where(F.col("tick") < period.first)))
         found = alerts.transitions(states).join(rules.select("alert_id", "org_id", "name"), "alert_id")
 
-        evaluated = recorded.where(period.contains("tick")).join(
-            alerts.active_conditions(rules), "alert_id", "left_semi"
-        )
-        compared = found.select(*_CHANGE, _annotation()).join(
-            evaluated.withColumnRenamed("annotation", "old"), _CHANGE, "full"
-        )
+        old = recorded.where(period.contains("tick")).withColumnRenamed("annotation", "old")
+        evaluated_again = old.join(alerts.active_conditions(due), "alert_id", "left_semi")
+        compared = found.select(*_CHANGE, _annotation()).join(evaluated_again, _CHANGE, "full")
         self._annotations.write(compared.where(~F.col("annotation").eqNullSafe(F.col("old"))).drop("old"))
 
-        latest = _latest_states(self._annotations.read().dropna(subset="annotation"))
-        self._states.write(
-            rules.select("alert_id").join(latest, "alert_id", "left").fillna(alerts.INITIAL_STATE, "state")
-        )
+        latest = rules.select("alert_id").join(_latest_states(self._recorded()), "alert_id", "left")
+        self._states.write(latest.fillna(alerts.INITIAL_STATE, "state"))
         self._rejected.write(alerts.rejected_rules(rules))
 
+    def _recorded(self) -> DataFrame:
+        return self._annotations.read().dropna(subset="annotation")
 
-def _annotation():
+
+def _annotation() -> Column:
     text = F.concat("name", F.lit(": "), "prev_state", F.lit(" -> "), "new_state")
     details = ["prev_state", "new_state", "matches", "notify"]
     return F.struct("org_id", F.unix_millis("tick").alias("epoch"), text.alias("text"), *details).alias("annotation")

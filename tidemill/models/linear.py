@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.functions.columns import named
 from tidemill.functions.numbers import sigmoid
 from tidemill.operators.ordered import numbered
 from tidemill.operators.relational import lookup
@@ -56,11 +57,8 @@ def _fit_in_memory(cells: DataFrame, width: int, lines: int, l2: float) -> DataF
     # Their loss is constant, and they weigh as much as the samples together, which halves the objective.
     empty = spark.range(2, numPartitions=1).select(F.col("id").cast("int"), F.array(), F.lit(lines / 2))
     # Sparse vectors have no constructor in SQL, but can be read from their JSON form without leaving the JVM.
-    layout = F.struct(
-        F.lit(0).alias("type"), F.lit(width).alias("size"), F.col("entries.index").alias("indices"), F.col(
-            "entries.value"
-        ).alias("values")
-    )
+    parts = {"type": F.lit(0), "size": F.lit(width), "indices": "entries.index", "values": "entries.value"}
+    layout = F.struct(*named(parts))
     vector = F.from_json(F.to_json(F.struct(layout.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
     regression = LogisticRegression(
         regParam=l2 / 2, fitIntercept=False, standardization=False, weightCol="mass", maxIter=2000, tol=1e-6
@@ -88,9 +86,8 @@ def _fit_by_joins(cells: DataFrame, lines: int, l2: float, tolerance: float) ->
         )
         measured = materialize(state.join(sums, "feature").withColumn("gradient", F.col("slope") + l2 * probe))
         # The bias is in every line, so its loss is the whole. Strong convexity bounds the excess over the minimum.
-        objective, excess = measured.agg(
-            F.max("loss") + l2 / 2 * F.sum(probe**2), F.sum(gradient**2) / (2 * l2)
-        ).first()
+        penalty = l2 / 2 * F.sum(probe**2)
+        objective, excess = measured.agg(F.max("loss") + penalty, F.sum(gradient**2) / (2 * l2)).first()
         if excess <= tolerance * objective:
             return measured.select("feature", probe.alias("weight"))
         weight = probe - F.col("step") * gradient

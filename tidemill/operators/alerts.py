@@ -82,6 +82,18 @@ def active_conditions(rules: DataFrame) -> DataFrame:
     )
 
 
+def rules_watching(rules: DataFrame, series: DataFrame) -> DataFrame:
+    """The active rules that have a condition on one of the series."""
+    return rules.join(_watches(active_conditions(rules), series).select("alert_id").distinct(), "alert_id", "left_semi")
+
+
+def _watches(conditions: DataFrame, series: DataFrame) -> DataFrame:
+    # A series answers to its name with any service, and to its name with its own service.
+    services = F.array_distinct(F.array(F.lit(None), tag("service")))
+    selectors = series.select(SERIES, F.col("name").alias("metric"), F.explode(services).alias("service"))
+    return lookup(selectors, conditions, ["metric", "service"])
+
+
 def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame, period: TimeRange) -> DataFrame:
     """Test each active condition at each of its rule's ticks in ``period``.
 
@@ -90,10 +102,7 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
     reduction, and readings that no tick can see are not read.
     """
     conditions = materialize(active_conditions(rules))
-    # A series answers to its name with any service, and to its name with its own service.
-    services = F.array_distinct(F.array(F.lit(None), tag("service")))
-    selectors = series.select(SERIES, F.col("name").alias("metric"), F.explode(services).alias("service"))
-    watches = materialize(lookup(selectors, conditions, ["metric", "service"]))
+    watches = materialize(_watches(conditions, series))
 
     longest = conditions.agg(F.max("lookback_s")).first()[0] or 0
     visible = readings.where(TimeRange(period.first - longest * SECOND, period.last, "right").contains("ts"))
@@ -118,12 +127,8 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
 def _is_match() -> Column:
     # Spark ranks NaN above all numbers. As null, such a parameter matches nothing.
     parameters = [F.nanvl(F.get("params", index), F.lit(None)) for index in range(2)]
-    return first_match(
-        (
-            F.col("evaluator") == name,
-            test(F.col("value"), *parameters[:count]),
-        ) for name, (count, test) in EVALUATORS.items()
-    )
+    verdicts = {name: test(F.col("value"), *parameters[:count]) for name, (count, test) in EVALUATORS.items()}
+    return first_match((F.col("evaluator") == name, verdict) for name, verdict in verdicts.items())
 
 
 def rule_states(verdicts: DataFrame, initial: DataFrame | None = None) -> DataFrame:

@@ -54,13 +54,12 @@ def regions(events: DataFrame, period: TimeRange) -> DataFrame:
 def has_tags(wanted: Sequence[str]) -> Column:
     """Whether an event carries all the tags. ``key`` is met by any value, ``key:value`` only by that one."""
 
+    def meets(own: Column, text: str) -> Column:
+        pieces = enumerate(text.split(":")[:2])
+        return all_of(F.trim(F.get(F.split(own, ":"), index)) == piece.strip(" ") for index, piece in pieces)
+
     def carries(text: str) -> Column:
-        pieces = [piece.strip(" ") for piece in text.split(":")[:2]]
-        return F.exists(
-            "tags", lambda own: all_of(
-                F.trim(F.get(F.split(own, ":"), index)) == piece for index, piece in enumerate(pieces)
-            )
-        )
+        return F.exists("tags", lambda own: meets(own, text))
 
     return all_of(map(carries, wanted))
 

@@ -72,9 +72,8 @@ def date_histogram(
         return grid
     window = Window.partitionBy(*by)
     number, total = F.row_number().over(window.orderBy("bucket")), F.count("*").over(window)
-    return grid.withColumn(
-        "_kept", (total <= 2 * trim) | number.between(trim + 1, total - trim)
-    ).where("_kept").drop("_kept")
+    kept = (total <= 2 * trim) | number.between(trim + 1, total - trim)
+    return grid.withColumn("_kept", kept).where("_kept").drop("_kept")
 
 
 def filter_buckets(

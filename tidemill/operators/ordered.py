@@ -9,7 +9,7 @@ than two rows per slice however large the data is, and can always be broadcast.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -87,35 +87,39 @@ def group_sum(value: ColumnOrName) -> Scan:
 
 def previous(value: ColumnOrName, backward: bool = False) -> Scan:
     """The value in the row before (or, ``backward``, after) each row."""
+
+    def result(window: WindowSpec, carry: Column) -> Column:
+        return F.when(F.row_number().over(window) > 1, F.lag(value).over(window)).otherwise(carry)
+
     return Scan(
         summary=lambda position: F.max_by(value, position),
         carry=lambda summary, slices: F.lag(summary).over(slices),
-        result=lambda window, carry: F.when(
-            F.row_number().over(window) > 1, F.lag(value).over(window)
-        ).otherwise(carry),
+        result=result,
         backward=backward,
     )
 
 
 def last_known(value: ColumnOrName, inclusive: bool = True, backward: bool = False) -> Scan:
     """The nearest non-null value up to (or, ``backward``, from) each row."""
-    frame = _THROUGH if inclusive else _BEFORE
+    frame, nearest = _THROUGH if inclusive else _BEFORE, F.last(value, ignorenulls=True)
     return Scan(
         summary=lambda position: F.max_by(value, F.when(column(value).isNotNull(), position)),
         carry=lambda summary, slices: F.last(summary, ignorenulls=True).over(slices.rowsBetween(*_BEFORE)),
-        result=lambda window, carry: F.coalesce(
-            F.last(value, ignorenulls=True).over(window.rowsBetween(*frame)), carry
-        ),
+        result=lambda window, carry: F.coalesce(nearest.over(window.rowsBetween(*frame)), carry),
         backward=backward,
     )
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices by ``in_order``. Several scans in a row share the slices and one window shuffle."""
+    """Rows cut into slices by ``in_order``. Several scans in a row share the slices and one window shuffle.
+
+    Data so small that Spark made it a single slice is not ``cut``, and needs no summaries.
+    """
 
     sliced: DataFrame
     keys: tuple[str, ...]
+    cut: bool
 
     @property
     def rows(self) -> DataFrame:
@@ -124,39 +128,48 @@ class OrderedGroups:
 
     def subdivided(self, **keys: Column) -> OrderedGroups:
         """The same order within finer groups, given by further key columns."""
-        return OrderedGroups(self.sliced.withColumns(keys), (*self.keys, *keys))
+        return replace(self, sliced=self.sliced.withColumns(keys), keys=(*self.keys, *keys))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan."""
-        summaries = self.sliced.groupBy(*self.keys, SLICE).agg(
-            *[scan.summary(_directed(POSITION, scan.backward)).alias(_carry(name)) for name, scan in scans.items()]
-        )
-        carries = {
-            _carry(name): scan.carry(F.col(_carry(name)), self._across_slices(scan.backward))
-            for name, scan in scans.items()
-        }
+        carried = {f"_carry_{name}": scan for name, scan in scans.items()}
+        if self.cut:
+            rows = lookup(self.sliced, F.broadcast(self._carries(carried)), [*self.keys, SLICE], "left")
+        else:
+            rows = self.sliced.withColumns(dict.fromkeys(carried, F.lit(None)))
         results = {
-            name: scan.result(self._within_slice(scan.backward), F.col(_carry(name))) for name, scan in scans.items()
+            name: scan.result(self._within_slice(scan.backward), F.col(carry))
+            for name, (carry, scan) in zip(scans, carried.items())
         }
-        slice_count = F.count("*").over(self._across_slices().rowsBetween(*_WHOLE))
-        cut_groups = summaries.withColumns({**carries, "_slices": slice_count}).where("_slices > 1").drop("_slices")
-        joined = lookup(self.sliced, F.broadcast(cut_groups), [*self.keys, SLICE], "left")
-        return OrderedGroups(joined.withColumns(results).drop(*carries), self.keys)
+        return replace(self, sliced=rows.withColumns(results).drop(*carried))
 
     def look_back(self, n: int, at: str, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
         """Add window functions of column ``at`` that reach at most ``n`` rows back, built by ``columns``.
 
         Each slice is given copies of the ``n`` values that precede it in the group, which are dropped afterwards.
         """
+        rows = self.sliced.withColumn("_copy", F.lit(False))
+        if self.cut:
+            rows = rows.unionByName(self._preceding(n, at).withColumn("_copy", F.lit(True)), allowMissingColumns=True)
+        return replace(self, sliced=rows.withColumns(columns(self._within_slice())).where("NOT _copy").drop("_copy"))
+
+    def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
+        """One row for each slice of each group that has several."""
+        position = F.col(POSITION)
+        summaries = self.sliced.groupBy(*self.keys, SLICE).agg(
+            *[scan.summary(-position if scan.backward else position).alias(name) for name, scan in scans.items()]
+        )
+        carries = {name: scan.carry(F.col(name), self._across_slices(scan.backward)) for name, scan in scans.items()}
+        slice_count = F.count("*").over(self._across_slices().rowsBetween(*_WHOLE))
+        return summaries.withColumns({**carries, "_slices": slice_count}).where("_slices > 1").drop("_slices")
+
+    def _preceding(self, n: int, value: str) -> DataFrame:
+        """For each slice that continues a group, the group's last ``n`` rows before it."""
         tails = top_rows(self.sliced, [*self.keys, SLICE], [F.desc(POSITION)], n, "_from_end")
-        summaries = tails.groupBy(*self.keys, SLICE).agg(F.collect_list(F.struct(POSITION, at)).alias("_tail"))
+        summaries = tails.groupBy(*self.keys, SLICE).agg(F.collect_list(F.struct(POSITION, value)).alias("_tail"))
         earlier = F.flatten(F.collect_list("_tail").over(self._across_slices().rowsBetween(-max(n, 1), -1)))
         preceding = summaries.withColumn("_tail", F.slice(F.sort_array(earlier, asc=False), 1, n))
-        copies = preceding.select(*self.keys, SLICE, F.inline("_tail"), F.lit(True).alias("_copy"))
-        padded = self.sliced.withColumn("_copy", F.lit(False)).unionByName(copies, allowMissingColumns=True)
-        return OrderedGroups(
-            padded.withColumns(columns(self._within_slice())).where("NOT _copy").drop("_copy"), self.keys
-        )
+        return preceding.select(*self.keys, SLICE, F.inline("_tail"))
 
     def _within_slice(self, backward: bool = False) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(F.desc(POSITION) if backward else POSITION)
@@ -176,17 +189,10 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     )
     if not keys:
         ordered, keys = ordered.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
-    return OrderedGroups(materialize(ordered), tuple(keys))
+    sliced = materialize(ordered)
+    return OrderedGroups(sliced, tuple(keys), cut=len(sliced.inputFiles()) > 1)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of each group from 1."""
     return in_order(rows, keys, order).scan(**{name: row_number()}).rows
-
-
-def _carry(name: str) -> str:
-    return f"_carry_{name}"
-
-
-def _directed(name: str, backward: bool) -> Column:
-    return -F.col(name) if backward else F.col(name)

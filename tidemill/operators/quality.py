@@ -68,9 +68,11 @@ def run_checks(table: DataFrame, checks: Mapping[str, Check], by: Sequence[str]
 
 
 def compare_with_earlier(
-    table: DataFrame, day: str, metrics: Mapping[
-        str, tuple[Column, float]
-    ], days_back: int = 7, ignore_zero: bool = False
+    table: DataFrame,
+    day: str,
+    metrics: Mapping[str, tuple[Column, float]],
+    days_back: int = 7,
+    ignore_zero: bool = False,
 ) -> DataFrame:
     """Compare each day's metrics, given as (aggregate, threshold), with those of ``days_back`` days before.
 
@@ -103,9 +105,10 @@ _METRICS_BY_TYPE: dict[type, dict[str, Callable[[Column], Column]]] = {
 
 
 def profile(
-    table: DataFrame, by: Sequence[str], exclude: Sequence[str] = (), extra: Mapping[
-        tuple[str, str], Column
-    ] | None = None
+    table: DataFrame,
+    by: Sequence[str],
+    exclude: Sequence[str] = (),
+    extra: Mapping[tuple[str, str], Column] | None = None,
 ) -> DataFrame:
     """Statistics of every column, chosen by its type, per partition ``by``, from a single pass.
 
@@ -146,25 +149,22 @@ def date_availability(table: DataFrame, day: str, first: date, last: date, by: S
 
     Of two equally close dates, the earlier is the nearest. A group has one row per calendar day in the windows.
     """
-    available = table.select(
-        *by, F.col(day).alias("expected_date"), F.col(day).alias("found")
-    ).dropna(subset="found").distinct()
-    expected = available.select(*by).distinct().withColumn(
-        "expected_date", F.explode(F.sequence(F.lit(first), F.lit(last)))
-    )
-    calendar = available.join(expected, [*by, "expected_date"], "full")
+    today = F.col("expected_date")
+    available = table.where(F.col(day).isNotNull()).select(*by, F.col(day).alias("expected_date")).distinct()
+    dates = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    expected = available.select(*by).distinct().withColumn("expected_date", dates)
+    calendar = available.withColumn("found", today).join(expected, [*by, "expected_date"], "full")
 
-    group, today = Window.partitionBy(*by), F.col("expected_date")
+    group = Window.partitionBy(*by)
     before, after = F.max("found").over(group.orderBy(today)), F.min("found").over(group.orderBy(today.desc()))
+    after_is_nearer = F.datediff(after, today) < F.datediff(today, before)
     status = calendar.select(
         *by,
         today,
         F.col("found").isNotNull().alias("present"),
         before.alias("date_before"),
         after.alias("date_after"),
-        F.when(
-            F.datediff(after, today) < F.datediff(today, before), after
-        ).otherwise(F.coalesce(before, after)).alias("nearest_date"),
+        F.when(after_is_nearer, after).otherwise(F.coalesce(before, after)).alias("nearest_date"),
         F.max("found").over(group).alias("latest_date"),
     )
     return status.where(today.between(first, last))

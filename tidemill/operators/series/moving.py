@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -129,5 +129,6 @@ def with_trailing(
         name: F.try_divide(whole["sum"], whole["count"]) if kind == "mean" else whole[kind]
         for name, kind in statistics.items()
     }
-    scanned = in_order(blocks, [*by, "_block"], ["ts", echo.desc(), value.isNull(), *ties]).scan(**scans).sliced
-    return OrderedGroups(scanned.where(~echo).withColumns(results).drop("_echo", "_block", *scans), tuple(by))
+    scanned = in_order(blocks, [*by, "_block"], ["ts", echo.desc(), value.isNull(), *ties]).scan(**scans)
+    finished = scanned.sliced.where(~echo).withColumns(results).drop("_echo", "_block", *scans)
+    return replace(scanned, sliced=finished, keys=tuple(by))

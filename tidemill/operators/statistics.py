@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import choose, named
 from tidemill.operators.ordered import group_sum, in_order, running_sum
 from tidemill.operators.relational import lookup
-from tidemill.storage import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.tidemill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
@@ -98,11 +97,12 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     """The rows of groups that one task may hold in memory, and those of larger groups if there are any."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = materialize(sizes.where(F.col("_rows") > limit).drop("_rows"))
-    if large.isEmpty():
+    large = sizes.where(F.col("_rows") > limit).drop("_rows")
+    listed = large.limit(MAX_BROADCAST_GROUPS + 1).toArrow()
+    if len(listed) == 0:
         return rows, None
-    if large.count() <= MAX_BROADCAST_GROUPS:
-        large = F.broadcast(large)
+    if len(listed) <= MAX_BROADCAST_GROUPS:
+        large = F.broadcast(rows.sparkSession.createDataFrame(listed, large.schema))
     return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
 
 

@@ -71,9 +71,8 @@ def sustained_node_alerts(spark: SparkSession, folder: str) -> DataFrame:
     ]
     tests = to_columns(points, ["instance"], "source", inputs).select("instance", "ts", stack_rows(rules))
     hold_seconds = F.when(F.col("rule") == "instance_down", 60).otherwise(120)
-    return alerts.sustained_spells(
-        tests.dropna(subset="holds"), ["rule", "instance"], hold_seconds, _STALE_AFTER
-    ).drop("peak")
+    spells = alerts.sustained_spells(tests.dropna(subset="holds"), ["rule", "instance"], hold_seconds, _STALE_AFTER)
+    return spells.drop("peak")
 
 
 def sustained_cpu_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,10 +90,9 @@ def day_over_day_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The series that each kind of selector matches, with the number of stored readings it would have to read."""
+    production_elsewhere = tag_condition("env", "=", "prod") & tag_condition("zone", "!=", "zone-a")
     selectors = {
-        "chain": tag_condition("env", "=", "prod") & tag_condition("zone", "!=", "zone-a") | tag_condition(
-            "le", ">", 1
-        ),
+        "chain": production_elsewhere | tag_condition("le", ">", 1),
         "literal": labels.tag_in("zone", ["zone-b", "zone-c"], ignore_case=True),
         "not_literal": ~labels.tag_in("env", ["prod", "staging"]),
         "wildcard": labels.tag_like("mountpoint", "/data*"),

@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A quarter of the usual size, since every writing task buffers a whole row group next to its sort or aggregation.
+_ROW_GROUP_BYTES = 32 * 2**20
 _made_in_scope: ContextVar[list | None] = ContextVar("scratch folders", default=None)
 
 
@@ -62,7 +64,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     table = f"{scratch_folder(spark, 'stage')}/rows"
-    frame.write.parquet(table)
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(table)
     return spark.read.schema(frame.schema).parquet(table)
 
 

@@ -17,7 +17,7 @@ from tidemill.functions.numbers import finite
 from tidemill.functions.times import EPOCH, MICROSECOND, MINUTE, TimeRange, floor_time, micros
 from tidemill.jobs.alerting import AlertHistory
 from tidemill.operators.series.buckets import time_group
-from tidemill.operators.series.points import SERIES
+from tidemill.operators.series.points import SERIES, keep_series
 from tidemill.sources.commits import Commits, KeyedTable
 from tidemill.sources.tables import SCHEMAS
 from tidemill.streaming.batches import start_batches, time_span
@@ -97,24 +97,30 @@ class LiveAlerts:
             readings = readings.unionByName(heartbeat, allowMissingColumns=True)
         return start_batches(readings, self._folder, self._update, every)
 
-    def catch_up(self, changed_since: datetime | None = None) -> None:
-        """Evaluate the ticks that have come due, and again those that can see points from ``changed_since`` on.
+    def catch_up(self) -> None:
+        """Evaluate the ticks that have come due.
 
         Every batch does this. Call it after a run without an interval, which has no batch if nothing arrived.
         """
-        done = self._progress.read_latest().first()
-        due = self._period.first if done is None else EPOCH + (done[0] + 1) * MICROSECOND
-        start, end = max(min(due, changed_since or due), self._period.first), min(self._clock(), self._period.last)
-        if start <= end:
-            self.history.evaluate(self._rules, self._series, self.points.read(), TimeRange(start, end, "both"))
-            self._progress.write(
-                self._spark.range(1, numPartitions=1).select(F.lit(micros(end)).alias("evaluated_through"))
-            )
+        due = TimeRange(self._evaluated_through(), min(self._clock(), self._period.last), "right")
+        if due.start < due.end:
+            self.history.evaluate(self._rules, self._series, self.points.read(), due)
+            self._progress.write(self._spark.sql("SELECT :micros AS evaluated_through", {"micros": micros(due.end)}))
 
     def read(self) -> DataFrame:
         """The state changes that hold as far as is known now."""
         return self.history.transitions()
 
     def _update(self, batch: DataFrame, number: int) -> None:
-        span = time_span(self.points.write(_newest_readings(batch.dropna(subset="point_id")), number))
-        self.catch_up(span.start if span else None)
+        arrived = self.points.write(_newest_readings(batch.dropna(subset="point_id")), number)
+        done = self._evaluated_through()
+        late = arrived.where(F.col("ts") <= done)
+        if done >= self._period.first and (span := time_span(late)):
+            changed = keep_series(self._series, late.select(SERIES).distinct())
+            past = TimeRange(max(span.start, self._period.first), done, "both")
+            self.history.evaluate(self._rules, self._series, self.points.read(), past, only_watching=changed)
+        self.catch_up()
+
+    def _evaluated_through(self) -> datetime:
+        progress = self._progress.read_latest().first()
+        return self._period.first - MICROSECOND if progress is None else EPOCH + progress[0] * MICROSECOND
