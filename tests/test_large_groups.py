@@ -120,6 +120,12 @@ def test_a_hot_join_key_is_split_even_if_the_next_step_groups_by_it(spark):
         assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("limit", "strategy"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, limit, strategy):
+    joined = relational.lookup(spark.range(3), relational.as_lookup_table(spark.range(10), limit), ["id"])
+    assert strategy in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 3
+
+
 def test_latest_rows_keep_the_winning_row_whole():
     rows = frame("key string, version int, note string", [("a", 1, "old"), ("a", 2, None), (None, 1, "alone")])
     assert set(rows_of(relational.latest_rows(rows, ["key"], "version"))) == {("a", 2, None), (None, 1, "alone")}

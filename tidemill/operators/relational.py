@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import ColumnOrName, all_of, column, quoted
 
 GRID_CHUNK = 4096
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +33,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def as_lookup_table(stored: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Settle how a stored table of narrow rows, many per key, is joined: broadcast if counted small, else merged.
+
+    Going by bytes, Spark might broadcast the other side, and the few tasks that hold a hot key would do all the work.
+    """
+    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored.hint("merge")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never brings a whole group to one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)

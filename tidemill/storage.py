@@ -103,13 +103,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small control file."""
+    """Write a small control file. A new one appears only when it is whole, since its presence may mark a stage done."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
+    draft = location if filesystem.exists(location) else location.suffix(f".{uuid.uuid4().hex}")
+    stream = filesystem.create(draft, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    if draft is not location and not filesystem.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
