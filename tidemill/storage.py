@@ -13,7 +13,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 # A quarter of the usual size, since every writing task buffers a whole row group next to its sort or aggregation.
-_ROW_GROUP_BYTES = 32 * 2**20
+# The size is checked from the first row on, as a row may be large.
+_ROW_GROUPS = {"parquet.block.size": 32 * 2**20, "parquet.page.size.row.check.min": 1}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made_in_scope: ContextVar[list | None] = ContextVar("scratch folders", default=None)
 
 
@@ -60,14 +62,26 @@ def scratch_scope() -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table, so that it can be reread and outlives any executor.
 
-    Readers of a Parquet table prune its columns, and the optimizer plans their joins from its true size.
+    Readers of a Parquet table prune its columns, and the optimizer plans their joins from its true size. The shuffle
+    files behind the table are released at once, where Spark would keep them until a garbage collection.
     """
     spark = frame.sparkSession
     table = f"{scratch_folder(spark, 'stage')}/rows"
-    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(table)
+    released = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.options(**_ROW_GROUPS).parquet(table)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, released)
     return spark.read.schema(frame.schema).parquet(table)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, which means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = _locate(spark, path)
