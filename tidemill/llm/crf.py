@@ -7,6 +7,7 @@ neighbours that are both inside. An emission is a bias plus the weights of the w
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ PREFIX_LENGTHS = (8, 7, 6, 5, 4, 3)
 # The bias before training: without evidence, a word is outside.
 _PRIOR = -8.0
 _STEPS_PER_LANE = 128
+# Training keeps so many words on each side of one with a feature, and lets a run of so many stand for the rest.
+_CONTEXT, _PLAIN_RUN = 2, 128
 
 
 def feature_names(vocabulary: pa.Array) -> list[pa.Array]:
@@ -47,45 +50,63 @@ class SpanTagger:
         """For each word, the probability that it is inside a span."""
         slots = _feature_slots(feature_names(words.vocabulary), pa.array(self.features, pa.string()))
         emissions = self.bias + np.append(self.weights, 0)[slots].sum(axis=0)
-        return forward_backward(emissions[words.codes], self.coupling, words.bounds)[0]
+        return forward_backward(emissions[words.codes], self.coupling, words.bounds).marginals
 
 
 def fit_tagger(words: Words, inside: np.ndarray, l2: float = 0.02, prefix_l2: float = 0.2) -> SpanTagger:
     """Maximise the likelihood of the tags ``inside``. Only features of words that are inside somewhere get a weight.
 
-    Prefixes are held back more than whole words, so that they decide only where the words are too rare to.
+    Prefixes are held back more than whole words, so that they decide only where the words are too rare to. Words far
+    from any feature are all alike to the field, so one short run of them stands for them all.
     """
     kinds = feature_names(words.vocabulary)
     tagged = np.unique(words.codes[inside])
     features = pa.concat_arrays([names.take(tagged) for names in kinds]).drop_null().unique().sort()
     slots = _feature_slots(kinds, features)
     penalties = np.append(np.where(pc.ends_with(features, "*"), prefix_l2, l2), [l2, 1.0])
-    neighbours_inside = np.count_nonzero(inside[1:] & inside[:-1] & _continues(words.bounds)[1:-1])
+
+    featured = np.flatnonzero((slots < len(features)).any(axis=0)[words.codes])
+    near = np.unique((featured[:, None] + np.arange(-_CONTEXT, _CONTEXT + 1)).clip(0, len(inside) - 1))
+    plain_runs = (len(inside) - len(near)) / _PLAIN_RUN
+    slots, inside, bounds = slots[:, words.codes[near]], inside[near], np.searchsorted(near, words.bounds)
+    couplings = np.count_nonzero(inside[1:] & inside[:-1] & _continues(bounds)[1:-1])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        *_, bias, coupling = parameters
-        emissions = (_PRIOR + bias + np.append(parameters[:-2], 0)[slots].sum(axis=0))[words.codes]
-        marginals, expected_neighbours, log_partition = forward_backward(emissions, coupling, words.bounds)
-        excess = np.bincount(words.codes, marginals - inside, len(words.vocabulary))
-        by_feature = sum(np.bincount(kind, excess, len(features) + 1) for kind in slots)
-        gradient = np.append(by_feature[:-1], [excess.sum(), expected_neighbours - neighbours_inside])
-        value = log_partition - emissions[inside].sum() - coupling * neighbours_inside
+        bias, coupling = _PRIOR + parameters[-2], parameters[-1]
+        emissions = bias + np.append(parameters[:-2], 0)[slots].sum(axis=0)
+        chain = forward_backward(emissions, coupling, bounds)
+        plain = forward_backward(np.full(_PLAIN_RUN, bias), coupling, np.array([0, _PLAIN_RUN]))
+        excess = chain.marginals - inside
+        gradient = [
+            *sum(np.bincount(kind, excess, len(features) + 1) for kind in slots)[:-1],
+            excess.sum() + plain_runs * plain.marginals.sum(),
+            chain.couplings + plain_runs * plain.couplings - couplings,
+        ]
+        value = chain.log_partition + plain_runs * plain.log_partition - emissions[inside].sum() - coupling * couplings
         return value + penalties @ parameters**2 / 2, gradient + penalties * parameters
 
-    parameters = minimize(loss, len(features) + 2, tolerance=1e-4)
+    parameters = minimize(loss, len(features) + 2, tolerance=1e-5)
     return SpanTagger(features.to_pylist(), parameters[:-2], _PRIOR + parameters[-2], parameters[-1])
 
 
-def forward_backward(emissions: np.ndarray, coupling: float, bounds: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """For the chains between ``bounds``: each word's marginal, the expected couplings, and the log partition sum."""
+class Posterior(NamedTuple):
+    """Each word's probability of being inside, the expected number of couplings, and the log of the partition sum."""
+
+    marginals: np.ndarray
+    couplings: float
+    log_partition: float
+
+
+def forward_backward(emissions: np.ndarray, coupling: float, bounds: np.ndarray) -> Posterior:
+    """The exact posterior of the chains between ``bounds``."""
     odds = np.exp(emissions.clip(-100, 100))
     links = np.where(_continues(bounds), np.exp(np.clip(coupling, -50, 50)), 1.0)
     forward = _filtered_odds(odds, links[:-1])
     backward = _filtered_odds(odds[::-1], links[:0:-1])[::-1]
     smoothed = forward * (backward / odds)
     both = links[1:-1] * forward[:-1] * backward[1:]
-    neighbours = both / (1 + forward[:-1] + backward[1:] + both)
-    return smoothed / (1 + smoothed), neighbours.sum(where=_continues(bounds)[1:-1]), np.log1p(forward).sum()
+    couplings = np.sum(both / (1 + forward[:-1] + backward[1:] + both), where=_continues(bounds)[1:-1])
+    return Posterior(smoothed / (1 + smoothed), couplings, np.log1p(forward).sum())
 
 
 def _continues(bounds: np.ndarray) -> np.ndarray:

@@ -32,6 +32,21 @@ def minimize(
     return point
 
 
+def logistic_weights(leads: np.ndarray, l2: float, head_start: np.ndarray | float = 0.0) -> np.ndarray:
+    """The weights with the least logistic loss, where ``head_start + leads @ weights`` ought to be positive."""
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = head_start + leads @ weights
+        return np.logaddexp(0, -margins).sum() + l2 * weights @ weights / 2, l2 * weights - logistic(-margins) @ leads
+
+    return minimize(loss, leads.shape[1], tolerance=1e-9)
+
+
+def logistic(values: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return np.exp(-np.logaddexp(0, -values))
+
+
 def _newton_direction(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The gradient times the inverse curvature that the last moves, and their changes of gradient, imply."""
     if not history:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import add_up
-from tidemill.llm.optimize import minimize
+from tidemill.llm.optimize import logistic_weights
 from tidemill.llm.ragged import as_lists, owners_of, run_bounds
 from tidemill.llm.words import Words, from_words
 from tidemill.operators.relational import union_all
@@ -87,14 +87,7 @@ def fit_strengths(features: DataFrame, preferences: DataFrame, max_pairs: int =
     leads = table.sort_by([("winner_id", "ascending"), ("loser_id", "ascending")])["lead"].combine_chunks()
     leads = leads.flatten().to_numpy().reshape(-1, len(FEATURES))
     scales = np.sqrt(np.mean(leads**2, axis=0)).clip(min=0.01)
-    leads = leads / scales
-
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = leads @ weights
-        upsets = np.exp(-np.logaddexp(0, margins))
-        return np.logaddexp(0, -margins).sum() + l2 * weights @ weights / 2, l2 * weights - upsets @ leads
-
-    return minimize(loss, len(FEATURES), tolerance=1e-9) / scales
+    return logistic_weights(leads / scales, l2) / scales
 
 
 def strength(weights: np.ndarray) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import read_corpus_table
-from tidemill.llm.crf import SpanTagger
 from tidemill.llm.decontamination import find_contamination
 from tidemill.llm.line_dedup import dedup_lines
 from tidemill.llm.packing import pack_sequences
@@ -17,7 +16,7 @@ from tidemill.llm.sharding import assign_shards
 from tidemill.llm.simhash import near_duplicate_classes
 from tidemill.llm.token_files import read_token_store, write_token_store
 from tidemill.llm.tokens import TOKEN, tokenizer_path
-from tidemill.llm.toxicity import fit_on_labels, score_toxicity
+from tidemill.llm.toxicity import ToxicityModel, fit_on_labels, score_toxicity
 from tidemill.storage import scratch_folder
 
 _CORE_KINDS = ("email", "ip", "card", "phone")
@@ -83,7 +82,7 @@ def token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity and offending spans, learnt from four fifths of the labels."""
-    scored = score_toxicity(_documents(spark, sf_dir), toxicity_tagger(spark, sf_dir))
+    scored = score_toxicity(_documents(spark, sf_dir), toxicity_model(spark, sf_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out(_TOXICITY_FOLD), "score", predicted, "spans")
 
@@ -117,7 +116,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", ids.alias("ids"))
 
 
-def toxicity_tagger(spark: SparkSession, sf_dir: str) -> SpanTagger:
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The toxicity model of the stored documents and their labels, less the held-out fifth."""
     return fit_on_labels(_documents(spark, sf_dir), _training_labels(spark, sf_dir, "toxic", _TOXICITY_FOLD))
 

@@ -1,11 +1,15 @@
 """Toxic spans and documents, found by a conditional random field over the words of each text.
 
 The field is fitted on a bounded sample of labelled words, and then applied to every text without a shuffle. Where only
-whole documents are labelled, the words' labels are derived from them first.
+whole documents are labelled, the words' labels are derived from them first. A document's score is a logistic function
+of its words' marginals: of the highest, their sum and their mean. So the labels decide whether one stray word in a long
+text is enough.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.corpus import ids_and_texts
 from tidemill.llm.crf import SpanTagger, feature_names, fit_tagger
+from tidemill.llm.optimize import logistic, logistic_weights
 from tidemill.llm.ragged import as_structs, owners_of
 from tidemill.llm.words import Words, from_words
 from tidemill.operators.relational import union_all
@@ -20,9 +25,19 @@ from tidemill.operators.relational import union_all
 _FINDINGS = "struct<score: double, toxic_words: double, spans: array<struct<start: long, end: long>>>"
 # A word marks toxicity if it is at least so many times as frequent in toxic documents as in clean ones.
 _MIN_ENRICHMENT = 10
+# The log odds of a document being toxic before training.
+_PRIOR = -3.0
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The field that tags words, and the ``weights`` that turn a text's marginals into its score."""
 
+    tagger: SpanTagger
+    weights: np.ndarray
 
-def fit_on_spans(annotated: DataFrame, max_documents: int = 2000, max_bytes: int = 8 * 2**20) -> SpanTagger:
+
+def fit_on_spans(annotated: DataFrame, max_documents: int = 2000, max_bytes: int = 8 * 2**20) -> ToxicityModel:
     """Fit on rows of a ``text`` and its toxic ``spans`` (start, end), in code points; null spans are none.
 
     A word is toxic if it starts in a span. The sample has at most ``max_documents`` whole texts and ``max_bytes`` with
@@ -38,12 +53,12 @@ def fit_on_spans(annotated: DataFrame, max_documents: int = 2000, max_bytes: int
         starts = characters[words.starts[own]] - characters[words.text_bounds[text]]
         for span in spans or ():
             toxic[own] |= (starts >= span["start"]) & (starts < span["end"])
-    return fit_tagger(words, toxic)
+    return _fit(words, toxic, sample["label"].to_numpy() == 1)
 
 
 def fit_on_labels(
     documents: DataFrame, labels: DataFrame, max_documents: int = 2000, max_bytes: int = 8 * 2**20
-) -> SpanTagger:
+) -> ToxicityModel:
     """Fit on documents that ``labels`` (doc_id, label) mark as toxic with 1 or clean with 0; other rows are ignored.
 
     The sample has at most ``max_documents`` ids and ``max_bytes`` of whole texts of each label, drawn by hash. Its words
@@ -51,36 +66,33 @@ def fit_on_labels(
     """
     drawn = _draw(labels.select("doc_id", "label").dropna().distinct(), "doc_id", max_documents)
     sample = _within_bytes(ids_and_texts(documents).join(F.broadcast(drawn), "doc_id").drop("doc_id"), max_bytes)
-    words = Words(sample["text"].combine_chunks())
-    return fit_tagger(words, label_words(words, sample["label"].to_numpy() == 1))
+    words, toxic_texts = Words(sample["text"].combine_chunks()), sample["label"].to_numpy() == 1
+    return _fit(words, label_words(words, toxic_texts), toxic_texts)
 
 
-def toxicity(tagger: SpanTagger, threshold: float = 0.5) -> Column:
+def toxicity(model: ToxicityModel) -> Column:
     """The (score, toxic_words, spans) of column ``text``.
 
-    ``score`` is the highest marginal of any word, so that length alone never makes a text toxic, and ``toxic_words``
-    is their sum. ``spans`` are the runs of words whose marginal reaches ``threshold``, in code points. A text without
-    words, or null, scores 0.
+    ``toxic_words`` is the sum of the marginals. ``spans`` are the runs of words that are more likely toxic than not, in
+    code points. A text without words, or null, has none and scores 0.
     """
 
     def assess(words: Words) -> pa.Array:
-        marginals, owners = tagger.marginals(words), owners_of(words.bounds)
-        scores, totals = np.zeros((2, len(words.bounds) - 1))
-        np.maximum.at(scores, owners, marginals)
-        np.add.at(totals, owners, marginals)
-        return as_structs(score=scores, toxic_words=totals, spans=words.spans(marginals >= threshold))
+        marginals, n_words = model.tagger.marginals(words), np.diff(words.bounds)
+        scores = np.where(n_words > 0, logistic(_PRIOR + _evidence(words, marginals) @ model.weights), 0)
+        return as_structs(score=scores, toxic_words=_per_text(np.add, words, marginals), spans=words.spans(marginals > 0.5))
 
     return from_words(assess, _FINDINGS)
 
 
-def score_toxicity(documents: DataFrame, tagger: SpanTagger, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """A row per input row: doc_id and the fields of ``toxicity``."""
-    return documents.select("doc_id", toxicity(tagger, threshold).alias("found")).select("doc_id", "found.*")
+    return documents.select("doc_id", toxicity(model).alias("found")).select("doc_id", "found.*")
 
 
-def without_toxic(documents: DataFrame, tagger: SpanTagger, threshold: float = 0.5) -> DataFrame:
+def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``."""
-    return documents.where(toxicity(tagger, threshold)["score"] < threshold)
+    return documents.where(toxicity(model)["score"] < threshold)
 
 
 def label_words(words: Words, toxic_texts: np.ndarray) -> np.ndarray:
@@ -105,6 +117,26 @@ def label_words(words: Words, toxic_texts: np.ndarray) -> np.ndarray:
     return is_marker[words.codes] & toxic_texts[owners]
 
 
+def _fit(words: Words, toxic_words: np.ndarray, toxic_texts: np.ndarray) -> ToxicityModel:
+    tagger, signs = fit_tagger(words, toxic_words), np.where(toxic_texts, 1, -1)
+    leads = signs[:, None] * _evidence(words, tagger.marginals(words))
+    weights = logistic_weights(leads, 0.1, signs * _PRIOR) if toxic_words.any() else np.zeros(leads.shape[1])
+    return ToxicityModel(tagger, weights)
+
+
+def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """Per text: a constant, the highest marginal, and on a log scale the toxic words in all and in a hundred."""
+    total = _per_text(np.add, words, marginals)
+    density = 100 * total / np.diff(words.bounds).clip(min=1)
+    return np.column_stack([np.ones_like(total), _per_text(np.maximum, words, marginals), *np.log1p([total, density])])
+
+
+def _per_text(combine: np.ufunc, words: Words, marginals: np.ndarray) -> np.ndarray:
+    results = np.zeros(len(words.bounds) - 1)
+    combine.at(results, owners_of(words.bounds), marginals)
+    return results
+
+
 def _surprise(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
     """The log likelihood ratio of such counts under their own share of hits and under ``share``."""
     total = (hits + misses).clip(min=1e-9)
