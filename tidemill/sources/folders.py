@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,7 +21,8 @@ IN_FLIGHT_SUFFIXES = ("._COPYING_",)
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder, in a form that works inside Python tasks."""
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder))
+    location = folder.replace("s3a://", "s3://", 1) if ":/" in folder else f"file:{os.path.abspath(folder)}"
+    return fs.FileSystem.from_uri(quote(location, safe=":/@"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
