@@ -7,7 +7,6 @@ retried or duplicated task can leave stray files but never a wrong store.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 
@@ -15,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from tidemill.llm.corpus import ids_and_texts
 from tidemill.llm.ragged import as_binary, bounds_of, slices_within
 from tidemill.llm.tokens import TOKEN, shared_encoder
 from tidemill.operators.ordered import in_order, running_sum
+from tidemill.sources.folders import open_folder
 from tidemill.storage import exists, materialize, qualified, write_once
 
 _TOKENS_PER_READ = 2**21
@@ -52,7 +51,7 @@ def write_token_store(
     encoder = shared_encoder(spark, tokenizer_path, end_id)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _locate(folder)
+        filesystem, root = open_folder(folder)
         filesystem.create_dir(f"{root}/tokens")
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         bits = bits_for(encoder().vocabulary_size)
@@ -75,7 +74,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     folder = qualified(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _locate(folder)
+        filesystem, root = open_folder(folder)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with filesystem.open_input_file(f"{root}/{entry['file']}") as source:
                 file = TokenFile(source)
@@ -94,7 +93,7 @@ class TokenStore:
     """Random access to a store by position in the corpus, without Spark."""
 
     def __init__(self, folder: str):
-        self._filesystem, self._root = _locate(folder)
+        self._filesystem, self._root = open_folder(folder)
         manifest = pq.read_table(f"{self._root}/manifest", filesystem=self._filesystem).sort_by("start")
         self._files, self._bounds = manifest["file"].to_pylist(), bounds_of(manifest["n_tokens"].to_numpy())
 
@@ -123,7 +122,3 @@ def _file_loads(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[
         held = rows[rest].to_batches()
     if held:
         yield pa.Table.from_batches(held)
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder))
