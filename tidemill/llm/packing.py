@@ -11,12 +11,11 @@ slots, so that every task can hold the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemill.llm.bm25 import BM25, InvertedIndex, invert
 from tidemill.llm.corpus import hashed_shards, ids_and_texts, parts_for
@@ -24,6 +23,7 @@ from tidemill.llm.ragged import as_binary, as_lists, as_structs, ranges, run_bou
 from tidemill.llm.tokens import shared_encoder
 from tidemill.llm.words import chunks
 
+_DENSE_ONE_IN = 16
 _TERM_SLOTS = 2**20
 _SLOT_STRIPES = 64
 _COUNTED_BYTES = 8 * 2**20
@@ -71,10 +71,7 @@ def pack_sequences(
 
 def retrieval_order(index: InvertedIndex, idf: np.ndarray, bm25: BM25, sizes: np.ndarray, length: int) -> list[int]:
     """A shard's rows in the order in which they fill its sequences, given each row's number of tokens."""
-    list_sizes = np.diff(index.bounds)
-    weights = np.repeat(idf, list_sizes) * bm25.impact(index.counts, index.lengths[index.rows])
-    rows = index.rows.astype(np.intp)
-    terms, term_bounds = index.by_row()
+    similarities = _similarities(index, idf, bm25)
     used = np.zeros(len(sizes), bool)
     order, filled, scores = [], 0, None
     while len(order) < len(sizes):
@@ -82,9 +79,7 @@ def retrieval_order(index: InvertedIndex, idf: np.ndarray, bm25: BM25, sizes: np
             row = int(used.argmin())
         else:
             if scores is None:
-                query = terms[term_bounds[order[-1]] : term_bounds[order[-1] + 1]]
-                postings = ranges(index.bounds[query], list_sizes[query])
-                scores = np.where(used, -1, np.bincount(rows[postings], weights[postings], len(sizes)))
+                scores = np.where(used, -1, similarities(order[-1]))
             row = int(scores.argmax())
             scores[row] = -1
         order.append(row)
@@ -95,6 +90,25 @@ def retrieval_order(index: InvertedIndex, idf: np.ndarray, bm25: BM25, sizes: np
     return order
 
 
+def _similarities(index: InvertedIndex, idf: np.ndarray, bm25: BM25) -> Callable[[int], np.ndarray]:
+    """A function from a row to the scores of all rows for its terms. Long lists are kept dense, to add faster."""
+    n_rows, list_sizes, rows = len(index.lengths), np.diff(index.bounds), index.rows.astype(np.intp)
+    weights = np.repeat(idf, list_sizes) * bm25.impact(index.counts, index.lengths[rows])
+    is_long = _DENSE_ONE_IN * list_sizes >= n_rows
+    dense, dense_place = np.zeros((is_long.sum(), n_rows), np.float32), np.cumsum(is_long) - 1
+    postings = ranges(index.bounds[:-1][is_long], list_sizes[is_long])
+    dense[np.repeat(dense_place[is_long], list_sizes[is_long]), rows[postings]] = weights[postings]
+    terms, term_bounds = index.by_row()
+
+    def scores(row: int) -> np.ndarray:
+        query = terms[term_bounds[row] : term_bounds[row + 1]]
+        long, short = query[is_long[query]], query[~is_long[query]]
+        postings = ranges(index.bounds[short], list_sizes[short])
+        return dense[dense_place[long]].sum(axis=0) + np.bincount(rows[postings], weights[postings], n_rows)
+
+    return scores
+
+
 def _cut(stream: np.ndarray, doc_ids: pa.Array, sizes: np.ndarray, length: int, pad_id: int) -> pa.Table:
     """Cut the ids of consecutive documents into sequences."""
     doc_starts = np.cumsum(sizes) - sizes
@@ -113,7 +127,8 @@ def _cut(stream: np.ndarray, doc_ids: pa.Array, sizes: np.ndarray, length: int,
     padding = 0 if int(n_tokens[-1]).bit_count() == 1 else length - n_tokens[-1]
     sequence_bounds[-1] += padding
     input_ids = as_binary(np.pad(stream, (0, padding), constant_values=pad_id), sequence_bounds)
-    return pa.table({"n_tokens": n_tokens, "input_ids": input_ids, "pieces": as_lists(pieces, run_bounds(starts // length))})
+    pieces = as_lists(pieces, run_bounds(starts // length))
+    return pa.table({"n_tokens": n_tokens, "input_ids": input_ids, "pieces": pieces})
 
 
 def _corpus_statistics(documents: DataFrame) -> tuple[BM25, np.ndarray, int]:

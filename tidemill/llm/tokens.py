@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,7 +20,6 @@ from tidemill.llm.words import chunks, utf8_bytes
 TOKEN = np.dtype("<u4")
 
 _CHUNK_BYTES = 6 * 2**20
-_PIECES_PER_CALL = 1024
 _SPACE, _STOP = 1, 2
 _OPENERS = bytes(_SPACE if code in b" \n" else _STOP if code in b".,;:!?" else 0 for code in range(256))
 # Made up to hold each kind of place where texts are cut, and the patterns that tokenizers let run across such places.
@@ -51,10 +51,10 @@ class Encoder:
         self.vocabulary_size = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self._memory = memory
         self._pieces, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, TOKEN), np.zeros(1, np.int64)
-        self._cuts_after = _cut_table()
+        self._cuts_after, self._spellings = _cut_table(), _plain_spellings(self._tokenizer)
         whole = self._tokenizer.encode(_TRIAL, add_special_tokens=False).ids
         if self.encode(pa.array([_TRIAL]))[0][:-1].tolist() != whole:
-            self._cuts_after[:], self._memory = 0, 0
+            self._cuts_after[:], self._spellings, self._memory = 0, {}, 0
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts end to end, and the bounds between the texts."""
@@ -86,14 +86,19 @@ class Encoder:
         known = len(self._pieces)
         encoded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         self._pieces = encoded.dictionary
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for first in range(known, len(self._pieces), _PIECES_PER_CALL):
-            new = self._pieces[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)
-            spellings = [piece.decode(errors="replace") for piece in new]
-            encoding = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        ids, lengths = array("I"), []
+        plain = set(map(chr, self._spellings)) - {" "}
+        tokenize_word, spellings = self._tokenizer.model.tokenize, self._spellings
+        for piece in self._pieces[known:].to_numpy(zero_copy_only=False):
+            piece = piece.decode(errors="replace")
+            if (letters := piece.removeprefix(" ")) and plain.issuperset(letters):
+                found = [token.id for token in tokenize_word(piece.translate(spellings))]
+            else:
+                found = self._tokenizer.encode(piece, add_special_tokens=False).ids
+            ids.extend(found)
+            lengths.append(len(found))
+        self._ids = np.append(self._ids, np.frombuffer(ids, TOKEN))
+        self._bounds = np.append(self._bounds, self._bounds[-1] + np.cumsum(lengths, dtype=np.int64))
         return encoded.indices.to_numpy()[known:]
 
     def _forget(self) -> None:
@@ -110,3 +115,22 @@ def _cut_table() -> np.ndarray:
     for space in (chr(code).encode() for code in range(0x3001) if chr(code).isspace()):
         table[space[-2] if len(space) > 1 else slice(None), space[-1]] = 0
     return table.ravel()
+
+
+def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer spells a leading space, and each Latin, Greek or Cyrillic letter at which it does not cut.
+
+    A word of those can go straight to the tokenizer's model, which is several times faster than the steps before it.
+    """
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    has_added_words = any(token.content.strip().isalpha() for token in added)
+    if tokenizer.pre_tokenizer is None or len(prepared(" a")) > 1 or has_added_words:
+        return {}
+    trials = {code: prepared(f"a{chr(code)}a") for code in range(0x500) if chr(code).isalpha()}
+    letters = {code: words[0][1:-1] for code, words in trials.items() if len(words) == 1}
+    return {ord(" "): prepared(" a")[0][:-1], **letters}
