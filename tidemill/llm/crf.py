@@ -26,7 +26,7 @@ _CONTEXT, _PLAIN_RUN = 2, 128
 
 
 def feature_names(vocabulary: pa.Array) -> list[pa.Array]:
-    """The features of each word, one array per kind, from the most specific. A prefix is null if it is the whole word."""
+    """Each word's features, one array per kind, from the most specific. A prefix is null if it is the whole word."""
     words = pc.utf8_lower(vocabulary.cast(pa.string()))
     lengths = pc.utf8_length(words)
 

@@ -10,7 +10,7 @@ import numpy as np
 
 
 def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float = 1e-6, max_steps: int = 1000
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float, max_steps: int = 1000
 ) -> np.ndarray:
     """The minimum of a strictly convex ``objective``, which returns its value and gradient, starting from zeros.
 

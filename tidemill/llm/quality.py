@@ -43,12 +43,12 @@ FEATURES = (
     "log_word_length",
 )
 
-# Strengths are counted in steps of this size within these limits, which bounds the histogram that gives their quantiles.
+# Strengths are counted in steps of this size within these limits, which bounds the histogram of their quantiles.
 _STEP, _LIMIT = 1 / 256, 256.0
 
 
 def text_features(documents: DataFrame) -> DataFrame:
-    """A row per input row: doc_id and the ``features`` of its text, in the order of ``FEATURES``. Null counts as empty."""
+    """A row per input row: doc_id and the ``features`` of its text, in the order of ``FEATURES``. Null is empty."""
     return documents.select("doc_id", from_words(_features, "array<double>").alias("features"))
 
 
@@ -72,7 +72,7 @@ def preferences_from_labels(labels: DataFrame, max_per_label: int = 20_000, riva
 
 
 def fit_strengths(features: DataFrame, preferences: DataFrame, max_pairs: int = 100_000, l2: float = 1.0) -> np.ndarray:
-    """The feature weights with the least logistic loss on the differences of at most ``max_pairs`` pairs, drawn by hash.
+    """The weights with the least logistic loss on the feature differences of up to ``max_pairs`` pairs, drawn by hash.
 
     An id with several texts stands for the one whose features sort first. Without pairs, all weights are zero.
     """
@@ -81,7 +81,8 @@ def fit_strengths(features: DataFrame, preferences: DataFrame, max_pairs: int =
     ids = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
     rated = features.join(F.broadcast(ids), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("features"))
     pairs = pairs.join(rated.toDF("winner_id", "winner"), "winner_id").join(rated.toDF("loser_id", "loser"), "loser_id")
-    table = pairs.select("winner_id", "loser_id", F.zip_with("winner", "loser", lambda a, b: a - b).alias("lead")).toArrow()
+    lead = F.zip_with("winner", "loser", lambda winner, loser: winner - loser)
+    table = pairs.select("winner_id", "loser_id", lead.alias("lead")).toArrow()
     if not len(table):
         return np.zeros(len(FEATURES))
     leads = table.sort_by([("winner_id", "ascending"), ("loser_id", "ascending")])["lead"].combine_chunks()
@@ -103,7 +104,7 @@ def score_quality(
     pass_mark: float = 0.5,
     max_pairs: int = 100_000,
 ) -> DataFrame:
-    """A row per input row: doc_id, ``strength``, a ``score`` from 0 to 1 that rises with it, and whether it is ``kept``.
+    """A row per input row: doc_id, ``strength``, a ``score`` from 0 to 1 that rises with it, and if it is ``kept``.
 
     The cut is a quantile of the strengths of all rows, and scores ``pass_mark``. ``reject`` is the share of rows below
     it, or labels (doc_id, label), for which the share that misjudges the fewest is taken. Rows of equal strength, to

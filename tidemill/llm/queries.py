@@ -1,4 +1,4 @@
-"""The corpus operators applied to the stored tables with production settings, reporting one checkable row per result."""
+"""The corpus operators applied to the stored tables with production settings, with digests of what they produce."""
 
 from __future__ import annotations
 
@@ -55,7 +55,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, where, from which items, and whether that is a twentieth of it."""
     found = find_contamination(_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
-    items = [F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256")]
+    items_digest = F.sha2(F.array_join("items", ","), 256)
+    items = [F.size("items").cast("long").alias("n_items"), items_digest.alias("items_sha256")]
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated", "spans")
 
 

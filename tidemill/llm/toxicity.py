@@ -61,7 +61,7 @@ def fit_on_labels(
 ) -> ToxicityModel:
     """Fit on documents that ``labels`` (doc_id, label) mark as toxic with 1 or clean with 0; other rows are ignored.
 
-    The sample has at most ``max_documents`` ids and ``max_bytes`` of whole texts of each label, drawn by hash. Its words
+    The sample has up to ``max_documents`` ids and ``max_bytes`` of whole texts of each label, drawn by hash. Its words
     are labelled by ``label_words``. Without documents of both labels, the model finds nothing toxic.
     """
     drawn = _draw(labels.select("doc_id", "label").dropna().distinct(), "doc_id", max_documents)
@@ -80,7 +80,8 @@ def toxicity(model: ToxicityModel) -> Column:
     def assess(words: Words) -> pa.Array:
         marginals, n_words = model.tagger.marginals(words), np.diff(words.bounds)
         scores = np.where(n_words > 0, logistic(_PRIOR + _evidence(words, marginals) @ model.weights), 0)
-        return as_structs(score=scores, toxic_words=_per_text(np.add, words, marginals), spans=words.spans(marginals > 0.5))
+        totals = _per_text(np.add, words, marginals)
+        return as_structs(score=scores, toxic_words=totals, spans=words.spans(marginals > 0.5))
 
     return from_words(assess, _FINDINGS)
 
@@ -153,7 +154,8 @@ def _copies(words: Words) -> np.ndarray:
 
 
 def _draw(rows: DataFrame, key: str, per_label: int) -> DataFrame:
-    return union_all(rows.where(F.col("label") == side).orderBy(F.xxhash64(key), key).limit(per_label) for side in (0, 1))
+    sides = [rows.where(F.col("label") == label) for label in (0, 1)]
+    return union_all(side.orderBy(F.xxhash64(key), key).limit(per_label) for side in sides)
 
 
 def _within_bytes(drawn: DataFrame, max_bytes: int) -> pa.Table:
