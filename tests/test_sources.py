@@ -7,19 +7,21 @@ import json
 import uuid
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.support import at, column_of, frame, rows_of
+from tests.support import at, column_of, frame, points, rows_of, settings
 from tidemill import storage
 from tidemill.functions.times import HOUR
 from tidemill.jobs import loads, rollups
 from tidemill.sources import exports, files, samples
 from tidemill.sources.commits import Commits, KeyedTable, append_above_mark
 from tidemill.sources.database import embedded_database
-from tidemill.sources.folders import sync_folder
+from tidemill.sources.folders import list_files, sync_folder
+from tidemill.sources.panel_csv import export_panels, read_panels
 from tidemill.sources.tables import PLAY_COLUMNS
 from tidemill.sources.warehouse import Table, WriteRefused, run_sql
 
@@ -98,6 +100,36 @@ def test_typed_load_keeps_to_its_budget_of_bad_rows(spark, tmp_path, file_format
     assert column_of(rejects.read(), "problem") == ["amount is not a valid int"] * 2
 
 
+def test_leading_rows_are_skipped_by_place_in_files_that_are_split(spark, tmp_path):
+    reports = [f"{number},{number % 2},2017-01-01,{number}.5,7,1,1,0" for number in range(400)]
+    (tmp_path / "a.csv").write_text("\n".join(['a "title', "", "9999,0,2017-01-01,0.0,6,1,1,0", *reports, "", ""]))
+    (tmp_path / "b.csv").write_text("x\ny\nz\n500,1,2017-01-01,NaN,,1,1,\n")
+    (tmp_path / "c.csv").write_text("too\nshort\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        table = loads.load_revenue_reports(spark, f"{tmp_path}/*.csv", 3, f"{tmp_path}/table")
+    assert sorted(rows_of(table.drop("business_date"))) == [
+        (0, 398, 398.5, 7, 1, 1, 0, 200),
+        (1, 500, None, None, 1, 1, None, 201),
+    ]
+
+
+def test_a_large_play_log_is_split_unless_fields_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "plays.csv").write_bytes(play_file(PLAY_COLUMNS, *["2018-01-01"] * 1000))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        split, whole = (loads.read_play_files(spark, str(tmp_path), line_breaks) for line_breaks in (False, True))
+        assert [len(set(column_of(rows, F.spark_partition_id()))) for rows in (split, whole)] == [4, 1]
+        assert split.count() == 1000
+
+
+@pytest.mark.parametrize("rule", ["only_if_empty", "replace"])
+def test_a_save_that_stops_before_its_schema_can_be_repeated(spark, tmp_path, rule):
+    table = Table(spark, f"{tmp_path}/table")
+    with mock.patch.object(Table, "_record", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        table.save(spark.range(3), rule)
+    table.save(spark.range(3), rule)
+    assert table.read().count() == 3 and [path.name for path in tmp_path.iterdir()] == ["table"]
+
+
 def test_write_rules_and_new_fields(spark, tmp_path):
     table, first = Table(spark, f"{tmp_path}/table", ["day"]), frame("day string, n int", [("2018-01-01", 1)])
     wider = first.withColumn("note", F.lit("new"))
@@ -229,6 +261,36 @@ def test_series_export_layout(tmp_path):
     ]
 
 
+def test_panels_are_exported_with_their_own_columns(spark, tmp_path):
+    titles = [(1, "a", 'x;"y"'), (2, "", "z"), (3, "a", "w"), (9, "a", "v")]
+    series = frame("series_id long, panel string, title string", titles)
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": 2}):
+        export_panels(points([0.1, None, 3, 4], [1e-7], [2], step=0.0004), series, str(tmp_path), "HH:mm:ss.SSS", True)
+
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("files/panel_id=1/*/part-*"))]
+    assert [lines[:2] for lines in files] == [["sep=;", 'Time;"x;""y""";w']] * 2
+    assert [line for lines in files for line in lines[2:]] == [
+        "00:00:00.000;0.1;2.0",
+        "00:00:00.000;null;null",
+        "00:00:00.000;3.0;null",
+        "00:00:00.001;4.0;null",
+    ]
+    cells = read_panels(spark, str(tmp_path))
+    assert cells.count() == 9
+    assert rows_of(cells.where("value < 3").orderBy("value"), "panel", "position", "series", "value") == [
+        ("", 1, "z", 1e-7),
+        ("a", 1, 'x;"y"', 0.1),
+        ("a", 2, "w", 2),
+    ]
+
+
+def test_a_folder_is_listed_in_pages(spark, tmp_path):
+    for size in range(5):
+        (tmp_path / f"{size}.log").write_bytes(bytes(size))
+    listing = list_files(spark, str(tmp_path), page_size=2)
+    assert len(listing.inputFiles()) == 3 and sorted(rows_of(listing)) == [(f"{size}.log", size) for size in range(5)]
+
+
 def test_sync_copies_each_finished_file_once(spark, tmp_path):
     source, destination = tmp_path / "source", tmp_path / "destination"
     source.mkdir()

@@ -156,6 +156,14 @@ def iso_time(ts: ColumnOrName) -> Column:
     return F.concat(utc_date(ts).cast("string"), F.lit("T"), F.concat_ws(":", *clock), F.lit("+00:00"))
 
 
+def time_text(ts: ColumnOrName, pattern: str | None = None) -> Column:
+    """An instant in UTC, written by a Spark datetime pattern or else as ``iso_time``."""
+    if pattern is None:
+        return iso_time(ts)
+    # Unlike ``date_format``, the JSON writer takes a time zone of its own.
+    return F.get_json_object(F.to_json(F.array(ts), {"timestampFormat": pattern, "timeZone": "UTC"}), "$[0]")
+
+
 def _clock_part(unit: timedelta, cycle: int):
     return lambda ts: F.pmod(floor_divide(F.unix_micros(ts), micros(unit)), F.lit(cycle)).cast("int")
 

@@ -70,3 +70,15 @@ WITH credited AS (
     SELECT vid, role, [trim(p, ' ') FOR p IN string_split(names, '|') IF trim(p, ' ') NOT IN ('', 'NULL')] AS people
     FROM (UNPIVOT video_catalog ON director, star, actor INTO NAME role VALUE names) WHERE vid IS NOT NULL)
 SELECT vid, role, unnest(range(len(people)))::INT AS position, unnest(people) AS person FROM credited"""
+
+WIDE_CSV_EXPORT = f"""
+WITH {POINTS},
+shown AS (
+    SELECT tags['service'] AS service, series_id, name, ts FROM all_points JOIN metric_series USING (series_id)
+    WHERE name IN ('latency_ms', 'requests_per_second')),
+titles AS (
+    SELECT DISTINCT service, series_id, name || '#' || series_id AS series,
+        (dense_rank() OVER (PARTITION BY service ORDER BY series_id))::INT AS position
+    FROM shown)
+SELECT service, strftime(ts, '%d.%m.%Y %H:%M:%S.%g') AS time_text, position, series, value
+FROM titles JOIN (SELECT DISTINCT service, ts FROM shown) USING (service) LEFT JOIN all_points USING (series_id, ts)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import any_of, first_match
 from tidemill.operators.relational import spread
-from tidemill.storage import materialize
+from tidemill.storage import folder_entries, materialize, scratch_folder
 
 IN_FLIGHT_SUFFIXES = ("._COPYING_",)
 
@@ -25,19 +26,17 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location, safe=":/@"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``size`` of a folder's visible files now. Spark's listing would hide in-flight ones."""
+def list_files(spark: SparkSession, folder: str, page_size: int = 50_000) -> DataFrame:
+    """The ``file_name`` and ``size`` of a folder's visible files now. Spark's listing would hide in-flight ones.
 
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = open_folder(folder)
-        entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
-        if files:
-            yield pa.record_batch(
-                {"file_name": [file.base_name for file in files], "size": [file.size for file in files]}
-            )
-
-    return materialize(spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, size long"))
+    The listing is stored a page at a time, so it is never held whole, and each page can be read by a task of its own.
+    """
+    table, schema = scratch_folder(spark, "listing"), "file_name string, size long"
+    visible = (entry for entry in folder_entries(spark, folder) if not entry[0].startswith((".", "_")))
+    while page := list(islice(visible, page_size)):
+        names, sizes = zip(*page)
+        spark.createDataFrame(pa.table({"file_name": names, "size": sizes})).coalesce(1).write.parquet(table, "append")
+    return spark.read.schema(schema).parquet(table)
 
 
 def plan_sync(

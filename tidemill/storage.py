@@ -76,6 +76,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(table)
 
 
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a table that ``materialize`` returned."""
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from its root, which means the same on every machine."""
     filesystem, location = _locate(spark, path)
@@ -116,6 +121,25 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def folder_entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The names and sizes of a folder's files, fetched from the file system as they are needed."""
+    filesystem, location = _locate(spark, folder)
+    if filesystem.exists(location):
+        entries = filesystem.listStatusIterator(location)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getLen()
+
+
+@contextmanager
+def marked_unfinished(spark: SparkSession, marker: str) -> Iterator[None]:
+    """Write a marker file, and take it away only if the block runs to its end."""
+    write_text(spark, marker, "")
+    yield
+    filesystem, location = _locate(spark, marker)
+    filesystem.delete(location, False)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small control file. A new one appears only when it is whole, since its presence may mark a stage done."""
     filesystem, location = _locate(spark, path)
