@@ -1,16 +1,22 @@
-"""The alerting job: evaluate rules over a period and keep the record of their state changes."""
+"""The alerting jobs: keep the record of rules' state changes, and of the notifications sent for alerts."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import TimeRange
+from tidemill.functions.times import EPOCH, MICROSECOND, TimeRange, micros
 from tidemill.operators import alerts
+from tidemill.operators.notifications import NotificationTiming, notified_alerts
+from tidemill.operators.relational import latest_rows, union_all
 from tidemill.sources.commits import Commits, KeyedTable
-from tidemill.storage import materialize
+from tidemill.storage import materialize, scratch_scope
 
+_RUNS_PER_COMPACTION = 16
 _CHANGE = ["alert_id", "tick"]
+_STATES = "alert_id long, state string, since timestamp, through long, runs int"
 _ANNOTATIONS = (
     "alert_id long, tick timestamp, annotation struct<org_id: long, epoch: long, text: string, prev_state: string, "
     "new_state: string, matches: long, notify: boolean>"
@@ -23,7 +29,8 @@ class AlertHistory:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         # A change that later readings overturned is stored with a null annotation.
         self._annotations = KeyedTable(spark, f"{folder}/annotations", _ANNOTATIONS, _CHANGE)
-        self._states = Commits(spark, f"{folder}/states", "alert_id long, state string, since timestamp")
+        # Each run stores the states whole, with the instant that they reach and the number of runs that they reflect.
+        self._states = Commits(spark, f"{folder}/states", _STATES)
         self._rejected = Commits(spark, f"{folder}/rejected", "alert_id long, org_id long, name string, problem string")
 
     def annotations(self) -> DataFrame:
@@ -36,7 +43,12 @@ class AlertHistory:
 
     def states(self) -> DataFrame:
         """Each rule's latest ``state``, and ``since`` when it has had it."""
-        return self._states.read_latest()
+        return self._states.read_latest().drop("through", "runs")
+
+    def evaluated_through(self) -> datetime | None:
+        """The latest instant that a finished run has covered."""
+        latest = self._states.read_latest().first()
+        return None if latest is None else EPOCH + latest.through * MICROSECOND
 
     def rejected_rules(self) -> DataFrame:
         """The rules that the last run could not evaluate, with the reason."""
@@ -53,29 +65,64 @@ class AlertHistory:
         """Evaluate all active rules over ``period``, going on from the states recorded before it.
 
         Only differences from the record are written. So running a period again records nothing twice, and running it
-        with corrected readings withdraws the changes that no longer hold. Such a run should reach to the latest tick
-        evaluated so far, because later states build on earlier ones. It can be limited to the rules that watch the
-        corrected series, given as ``only_watching``.
+        with corrected readings withdraws the changes that no longer hold. Such a run should reach as far as its states
+        differ from the recorded ones. It can be limited to the rules that watch the corrected series, given as
+        ``only_watching``. A run that only goes on from the last one does not read the record at all.
         """
-        due = rules if only_watching is None else materialize(alerts.rules_watching(rules, only_watching))
-        recorded = self._recorded()
-        verdicts = alerts.evaluate_conditions(due, series, readings, period)
-        states = alerts.rule_states(verdicts, _latest_states(recorded.where(F.col("tick") < period.first)))
-        found = alerts.transitions(states).join(rules.select("alert_id", "org_id", "name"), "alert_id")
-
-        old = recorded.where(period.contains("tick")).withColumnRenamed("annotation", "old")
-        evaluated_again = old.join(alerts.active_conditions(due), "alert_id", "left_semi")
-        compared = found.select(*_CHANGE, _annotation()).join(evaluated_again, _CHANGE, "full")
-        self._annotations.write(compared.where(~F.col("annotation").eqNullSafe(F.col("old"))).drop("old"))
-
-        latest = rules.select("alert_id").join(_latest_states(self._recorded()), "alert_id", "left")
-        self._states.write(latest.fillna(alerts.INITIAL_STATE, "state"))
-        self._rejected.write(alerts.rejected_rules(rules))
+        with scratch_scope():
+            due = rules if only_watching is None else materialize(alerts.rules_watching(rules, only_watching))
+            number, last = self._annotations.changes.next_number(), self._states.read_latest().first()
+            goes_on = number == 0 or last is not None and last.runs == number and last.through < micros(period.first)
+            recorded = self._annotations.read(before=0) if goes_on else materialize(self._recorded())
+            initial = self.states() if goes_on else _latest_states(recorded.where(F.col("tick") < period.first))
+            states = alerts.rule_states(alerts.evaluate_conditions(due, series, readings, period), initial)
+            found = alerts.transitions(states).join(rules.select("alert_id", "org_id", "name"), "alert_id")
+
+            old = recorded.where(period.contains("tick")).withColumnRenamed("annotation", "old")
+            evaluated_again = old.join(alerts.active_conditions(due), "alert_id", "left_semi")
+            compared = found.select(*_CHANGE, _annotation()).join(evaluated_again, _CHANGE, "full")
+            written = self._annotations.write(compared.where(~F.col("annotation").eqNullSafe(F.col("old"))).drop("old"))
+            if (number + 1) % _RUNS_PER_COMPACTION == 0:
+                self._annotations.compact()
+
+            known = union_all([initial, _latest_states(written)]) if goes_on else _latest_states(self._recorded())
+            known = latest_rows(known.dropna(subset="since"), ["alert_id"], "since")
+            latest = rules.select("alert_id").join(known, "alert_id", "full").fillna(alerts.INITIAL_STATE, "state")
+            through = F.greatest(F.lit(micros(period.last)), F.lit(last and last.through)).cast("long")
+            self._states.write(latest.withColumns({"through": through, "runs": F.lit(number + 1)}))
+            self._rejected.write(alerts.rejected_rules(rules))
 
     def _recorded(self) -> DataFrame:
         return self._annotations.read().dropna(subset="annotation")
 
 
+class Notifications:
+    """A folder with one message per notification, which lists its alerts."""
+
+    _SCHEMA = (
+        "rule string, sent_at timestamp, subject string, "
+        "alerts array<struct<instance: string, fired_at: timestamp, status: string, is_new: boolean>>"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, timing: NotificationTiming = NotificationTiming()) -> None:
+        self._messages, self._timing = Commits(spark, folder, self._SCHEMA), timing
+
+    def record(self, fired: DataFrame) -> None:
+        """Write the messages for alerts (rule, instance, fired_at, last_at) that are not in the folder yet."""
+        keys, status = ["rule", "sent_at"], F.col("status")
+        listed = notified_alerts(fired.select("rule", "instance", "fired_at", "last_at"), self._timing)
+        counts = [F.count_if(status == name) for name in ("firing", "resolved")]
+        messages = listed.groupBy(*keys).agg(
+            F.format_string("%s: %d firing, %d resolved", "rule", *counts).alias("subject"),
+            F.sort_array(F.collect_list(F.struct("instance", "fired_at", status, "is_new"))).alias("alerts"),
+        )
+        self._messages.write(messages.join(self.messages(), keys, "left_anti"))
+
+    def messages(self) -> DataFrame:
+        """Every message: its rule, when it was ``sent_at``, a ``subject`` and its ``alerts``."""
+        return self._messages.read().drop(self._messages.label)
+
+
 def _annotation() -> Column:
     text = F.concat("name", F.lit(": "), "prev_state", F.lit(" -> "), "new_state")
     details = ["prev_state", "new_state", "matches", "notify"]

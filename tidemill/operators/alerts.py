@@ -8,15 +8,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import all_of, first_match, holds
+from tidemill.functions.columns import all_of, first_match, holds, named
 from tidemill.functions.labels import tag
-from tidemill.functions.times import SECOND, TimeRange, micros, seconds_between
+from tidemill.functions.times import MICROSECOND, SECOND, TimeRange, micros, seconds_between
 from tidemill.operators.ordered import in_order, previous, running_max
-from tidemill.operators.relational import lookup, spread
+from tidemill.operators.relational import lookup, spread, union_all
 from tidemill.operators.series.gaps import with_time_grid
-from tidemill.operators.series.points import BY_SERIES, SERIES, current_points, stored_by_series
-from tidemill.operators.series.ranges import with_covering_ticks
-from tidemill.operators.series.reducers import REDUCERS, reduce_as_named
+from tidemill.operators.series.points import BY_SERIES, SERIES, current_points
+from tidemill.operators.series.reducers import REDUCERS
+from tidemill.operators.series.sliding import reduced_changes
 from tidemill.storage import materialize
 
 INITIAL_STATE = "pending"
@@ -33,7 +33,7 @@ EVALUATORS = {
     "no_value": (0, lambda value: value.isNull()),
 }
 
-_CONDITION_TICK = ["alert_id", "position", "tick"]
+_CONDITION = ["alert_id", "position"]
 _SERIES_WINDOW = [SERIES, "every", "span", "reducer"]
 
 
@@ -99,36 +99,50 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
 
     Of the ``series_count`` selected series with points in the look-back, ``matches`` pass the evaluator once reduced.
     ``firing``, ``no_data`` and ``failed`` follow from that. Conditions that look at a series in the same way share one
-    reduction, and readings that no tick can see are not read.
+    reduction, and readings that no tick can see are not shuffled.
+
+    A series is reduced only at the ticks where a point enters or leaves its window. What that changes in a condition's
+    tallies is summed along its ticks, so the work is points plus ticks, whatever the look-back and frequency.
     """
     conditions = materialize(active_conditions(rules))
     watches = materialize(_watches(conditions, series))
-
-    longest = conditions.agg(F.max("lookback_s")).first()[0] or 0
-    visible = readings.where(TimeRange(period.first - longest * SECOND, period.last, "right").contains("ts"))
-    points = stored_by_series(current_points(visible, watches.select(SERIES).distinct(), keep_nulls=True))
-    watched = lookup(points, watches.select(*_SERIES_WINDOW).distinct(), BY_SERIES)
-    ticked = with_covering_ticks(watched, F.col("span"), F.col("every"), period)
-    reduced = reduce_as_named(ticked, [*_SERIES_WINDOW, "tick"]).withColumn("value", F.round("value", VALUE_DECIMALS))
-
-    tallies = lookup(reduced, watches, _SERIES_WINDOW).groupBy(*_CONDITION_TICK).agg(
-        F.count("*").alias("series_count"), F.count_if(_is_match()).alias("matches"), F.count("value").alias("valued")
-    )
-    grid = with_time_grid(spread(conditions), period, F.col("every"))
-    counted = grid.join(tallies, _CONDITION_TICK, "left").fillna(0, ["series_count", "matches", "valued"])
+    points = materialize(_visible_points(readings, watches, period))
+    reduced = reduced_changes(lookup(points, watches.select(*_SERIES_WINDOW).distinct(), BY_SERIES), _SERIES_WINDOW)
+
+    reduced = reduced.withColumn("now", F.struct("present", F.round("value", VALUE_DECIMALS).alias("value")))
+    steps = reduced.withColumn("before", F.lag("now").over(Window.partitionBy(*_SERIES_WINDOW).orderBy("tick")))
+    now, before = _tallies(F.col("now")), _tallies(F.col("before"))
+    changes = lookup(steps, watches, _SERIES_WINDOW).groupBy(*_CONDITION, F.timestamp_micros("tick").alias("tick"))
+    changes = changes.agg(*named({name: F.sum(now[name] - before[name]) for name in now}))
+
+    # A condition has at most two rows per tick, however much data it watches, so a plain window is safe.
+    so_far = Window.partitionBy(*_CONDITION).orderBy("tick")
+    timeline = union_all([with_time_grid(spread(conditions), period, F.col("every")), changes])
+    counted = timeline.withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in now})
     verdicts = {
         "firing": (F.col("matches") > 0) | (F.col("evaluator") == "no_value") & (F.col("series_count") == 0),
         "no_data": F.col("valued") == 0,
         "failed": F.col("metric").isNull(),
     }
-    return counted.withColumns(verdicts).drop("valued")
+    return counted.dropna(subset="evaluator").withColumns(verdicts).drop("valued")
+
+
+def _visible_points(readings: DataFrame, watches: DataFrame, period: TimeRange) -> DataFrame:
+    """The points that some tick sees. The longest look-back of all prunes the scan, and each series' own the rest."""
+    longest = watches.agg(F.max("span")).first()[0] or 0
+    scanned = readings.where(TimeRange(period.first - longest * MICROSECOND, period.last, "right").contains("ts"))
+    watched = lookup(scanned, watches.groupBy(SERIES).agg(F.max("span").alias("reach")), BY_SERIES)
+    return current_points(watched.where(F.unix_micros("ts") + F.col("reach") > micros(period.first)), keep_nulls=True)
 
 
-def _is_match() -> Column:
+def _tallies(window: Column) -> dict[str, Column]:
+    """What a series' window, as ``present`` and ``value``, adds to the tallies of a condition."""
     # Spark ranks NaN above all numbers. As null, such a parameter matches nothing.
     parameters = [F.nanvl(F.get("params", index), F.lit(None)) for index in range(2)]
-    verdicts = {name: test(F.col("value"), *parameters[:count]) for name, (count, test) in EVALUATORS.items()}
-    return first_match((F.col("evaluator") == name, verdict) for name, verdict in verdicts.items())
+    verdicts = {name: test(window["value"], *parameters[:count]) for name, (count, test) in EVALUATORS.items()}
+    is_match = first_match((F.col("evaluator") == name, verdict) for name, verdict in verdicts.items())
+    flags = {"series_count": F.lit(True), "matches": is_match, "valued": window["value"].isNotNull()}
+    return {name: holds(window["present"] & flag).cast("int") for name, flag in flags.items()}
 
 
 def rule_states(verdicts: DataFrame, initial: DataFrame | None = None) -> DataFrame:

@@ -9,23 +9,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import TimeRange, add_time, ceil_micros, micros, seconds_between
+from tidemill.functions.times import add_time, ceil_micros, micros, seconds_between
 from tidemill.operators.relational import with_steps
 from tidemill.operators.series.changes import changed, counter_gain, difference, elapsed, with_previous
 from tidemill.operators.series.points import SERIES, stored_by_series
 from tidemill.operators.statistics import Statistic, summarize, unless_constant
 
 
-def with_covering_ticks(
-    points: DataFrame, span_micros: Column | int, every_micros: Column | int, period: TimeRange | None = None
-) -> DataFrame:
-    """One row per point and ``tick`` whose range holds it. Ticks are epoch multiples of the interval, in ``period``."""
+def with_covering_ticks(points: DataFrame, span_micros: int, every_micros: int) -> DataFrame:
+    """One row per point and ``tick`` whose range holds it. Ticks are epoch multiples of the interval."""
     first, last = F.unix_micros("ts"), F.unix_micros("ts") + span_micros - 1
-    if period is not None:
-        first, last = F.greatest(first, F.lit(micros(period.first))), F.least(last, F.lit(micros(period.last)))
     ticks = with_steps(points, "tick", ceil_micros(first, every_micros), last, every_micros)
     return ticks.withColumn("tick", F.timestamp_micros("tick"))
 

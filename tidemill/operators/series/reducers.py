@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import first_match, holds, named, stack_rows
+from tidemill.functions.columns import holds, named, stack_rows
 from tidemill.operators.ordered import last_known, previous
 from tidemill.operators.relational import top_rows, union_all
 from tidemill.operators.series.changes import elapsed, with_previous
@@ -67,17 +67,6 @@ def reduce_series(
     )
 
 
-def reduce_as_named(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce each group to a ``value`` with the built-in reducer that its key column ``reducer`` names."""
-    reducer = F.col("reducer")
-    return union_all(
-        plan(points.where(reducer.isin(*names)), keys).select(
-            *keys, first_match((reducer == name, F.col(name).cast("double")) for name in names).alias("value")
-        )
-        for names, plan in _FAMILIES.items()
-    )
-
-
 def legend_statistics(points: DataFrame) -> DataFrame:
     """A legend's figures for each series and ``null_mode``: null points kept, skipped, or counted as zero.
 

@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import all_of, holds, stack_rows
-from tidemill.functions.labels import tag
-from tidemill.functions.times import MINUTE, TimeRange
+from tidemill.functions.times import TimeRange
+from tidemill.jobs import node_alerts
 from tidemill.jobs.alerting import AlertHistory
 from tidemill.operators import alerts, annotations
-from tidemill.operators.series import changes
-from tidemill.operators.series.combine import to_columns
 from tidemill.plans.inputs import ALERT_PERIOD, MONITORING_END, MONITORING_START, is_named, selected_points
 from tidemill.sources.tables import read_table
 from tidemill.storage import scratch_folder
 
 _ANNOTATED_PERIOD = TimeRange(MONITORING_START, MONITORING_END, "both")
-# A reading older than this says nothing about the present.
-_STALE_AFTER = 5 * MINUTE
 
 
 def rejected_alert_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,42 +42,18 @@ def alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def sustained_node_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """When a node was down for a minute, or had its memory, swap or a disk over three quarters full for two."""
-    inputs = {
-        "up": "up",
-        **{name: f"node_memory_{name}" for name in ("MemTotal", "MemFree", "Cached", "SwapTotal", "SwapFree")},
-        **{f"root_{part}": f"node_filesystem_{part} /" for part in ("size", "free")},
-        **{f"data_{part}": f"node_filesystem_{part} /data-disk" for part in ("size", "free")},
-    }
-    source = F.concat_ws(" ", "name", F.when(F.col("name").startswith("node_filesystem_"), tag("mountpoint")))
-    wanted = source.isin(*inputs.values()) & tag("instance").isNotNull()
-    points = selected_points(spark, folder, wanted, instance=tag("instance"), source=source)
-
-    def nearly_full(rule: str, size: str, *unused: str) -> dict:
-        share = F.try_divide(sum((-F.col(name) for name in unused), F.col(size)), size)
-        tested = all_of(F.col(name).isNotNull() for name in (size, *unused))
-        return {"rule": rule, "value": share, "holds": F.when(tested, holds(share > 0.75))}
-
-    rules = [
-        {"rule": "instance_down", "value": F.col("up"), "holds": F.col("up") == 0},
-        nearly_full("memory", "MemTotal", "MemFree", "Cached"),
-        nearly_full("swap", "SwapTotal", "SwapFree"),
-        nearly_full("root_disk", "root_size", "root_free"),
-        nearly_full("data_disk", "data_size", "data_free"),
-    ]
-    tests = to_columns(points, ["instance"], "source", inputs).select("instance", "ts", stack_rows(rules))
-    hold_seconds = F.when(F.col("rule") == "instance_down", 60).otherwise(120)
-    spells = alerts.sustained_spells(tests.dropna(subset="holds"), ["rule", "instance"], hold_seconds, _STALE_AFTER)
-    return spells.drop("peak")
+    return node_alerts.resource_alerts(*_metric_tables(spark, folder))
 
 
 def sustained_cpu_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """When a node's processors were over 75% busy for two minutes, judged by how little their idle counters rose."""
-    wanted = is_named("node_cpu") & (tag("component") == "node-exporter") & (tag("mode") == "idle")
-    idle = selected_points(spark, folder, wanted & tag("instance").isNotNull(), instance=tag("instance"))
-    fresh = changes.with_previous(idle).rows.where(changes.elapsed(_STALE_AFTER) < 1)
-    usage = F.round(100 - 100 * F.avg(changes.counter_gain() / changes.elapsed()), alerts.VALUE_DECIMALS)
-    tests = fresh.groupBy("instance", "ts").agg(usage.alias("value"), (usage > 75).alias("holds"))
-    return alerts.sustained_spells(tests, ["instance"], 120, _STALE_AFTER).withColumnRenamed("peak", "peak_usage")
+    return node_alerts.cpu_alerts(*_metric_tables(spark, folder))
+
+
+def node_alert_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts listed in each message that the node rules send: when they fire, as reminders, and once resolved."""
+    messages = node_alerts.notify(*_metric_tables(spark, folder), scratch_folder(spark, "notifications"))
+    return messages.select("rule", "sent_at", F.inline("alerts"))
 
 
 def annotation_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +92,11 @@ def series_to_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _alert_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in ("alert_rules", "metric_series", "metric_points")]
+    return [read_table(spark, folder, "alert_rules"), *_metric_tables(spark, folder)]
+
+
+def _metric_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in ("metric_series", "metric_points")]
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
