@@ -3,14 +3,16 @@
 import json
 import time
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.measures import mahalanobis
-from tests.support import assert_same_table, at, column_of, data_folder, frame, rows_of, run_sql
+from tests.support import assert_same_table, at, column_of, data_folder, frame, rows_of, run_sql, settings
 from tests.test_alerts import rules_of, series_and_readings, through
 from tidemill.functions.numbers import array_mean
 from tidemill.functions.times import SECOND
@@ -19,6 +21,7 @@ from tidemill.operators.serving.requests import FEATURES
 from tidemill.operators.serving.routing import Bandit
 from tidemill.plans import serving_sql, streams_sql
 from tidemill.plans.inputs import ALERT_PERIOD, SERVED_GRAPH
+from tidemill.sources.commits import Commits
 from tidemill.sources.tables import SCHEMAS, read_table, stream_table
 from tidemill.streaming.bandit import LiveBandit
 from tidemill.streaming.metrics import LiveAlerts, LiveBuckets
@@ -89,6 +92,42 @@ def test_buckets_with_corrections_before_their_originals(spark, rig):
     rig.assert_equals_sql(job.read(), streams_sql.STREAM_TIME_BUCKETS)
 
 
+def test_a_batch_costs_what_it_brings_however_many_came_before(spark, rig):
+    def readings(batch, *rows):
+        rows = [(10 * batch + key, key, at(second), float(batch)) for key, second in rows]
+        return frame(SCHEMAS["metric_points"], rows)
+
+    for batch in range(29):
+        rig.deliver("metric_points", readings(batch, (1, 300 * batch), (2, 300 * batch)).toArrow())
+    job = LiveBuckets(spark, rig.folder)
+    never_read = mock.patch.object(Commits, "read", side_effect=AssertionError("a batch read the stored rows"))
+    with never_read, settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        first = job.start(stream_table(spark, str(rig.inbox), "metric_points", files_per_batch=1))
+        first.awaitTermination()
+        rig.deliver("metric_points", readings(29, (1, 0)).toArrow())
+        late = job.start(rig.stream("metric_points"))
+        late.awaitTermination()
+
+    batches = first.recentProgress + late.recentProgress
+    work = [(batch.numInputRows, batch.stateOperators[0].numRowsUpdated) for batch in batches]
+    assert work == [(2, 2)] * 29 + [(1, 1)]
+    assert rows_of(job.buckets.changes.read_one(29)) == [(1, at(0), 1, 1, 29, 29, 29, 29)]
+
+
+def test_a_late_reading_makes_alerts_read_only_its_own_hour(rig):
+    series, readings = series_and_readings(load=[1, 1, 1])
+    job = LiveAlerts(rig.folder, rules_of({}), series, through(20_000))
+    rig.deliver("metric_points", readings.union(frame(SCHEMAS["metric_points"], [(50, 0, at(15_000), 9.0)])).toArrow())
+    job.start(rig.stream("metric_points")).awaitTermination()
+    rig.deliver("metric_points", frame(SCHEMAS["metric_points"], [(99, 0, at(20), 9.0)]).toArrow())
+    with mock.patch.object(job.readings, "read", wraps=job.readings.read) as read:
+        job.start(rig.stream("metric_points")).awaitTermination()
+
+    assert [job.readings.read(*call.args).count() for call in read.call_args_list] == [4]
+    changes = [(10, "ok"), (20, "alerting"), (30, "ok"), (40, "no_data"), (15_000, "alerting"), (15_010, "no_data")]
+    assert sorted(rows_of(job.read(), "tick", "new_state")) == [(at(second), state) for second, state in changes]
+
+
 def test_alerts_with_a_clock_that_follows_the_readings(spark, rig):
     def clock():
         return rows_of(read_table(spark, str(rig.inbox), "metric_points"), F.max("ts"))[0][0]
@@ -153,6 +192,17 @@ def test_outliers_equal_a_sequential_computation(spark, rig):
     assert rows_of(job.read().orderBy("log_id", "position"), "history", "outlier_score") == expected
 
 
+def test_outliers_refuse_a_request_that_comes_after_a_later_one(spark, rig):
+    earlier, later, _ = rig.parts("prediction_log", shuffled=False)
+    job = LiveOutliers(spark, rig.folder)
+    rig.deliver("prediction_log", later)
+    job.start(rig.stream("prediction_log")).awaitTermination()
+    rig.deliver("prediction_log", earlier)
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        job.start(rig.stream("prediction_log")).awaitTermination()
+    assert job.scores.numbers() == [0]
+
+
 def test_bandit_statistics_with_feedback_before_its_request(spark, rig):
     deliveries = {name: rig.parts(name, shuffled=True) for name in ("prediction_log", "prediction_feedback")}
     job = rig.follow(lambda: LiveBandit(spark, rig.folder), deliveries)

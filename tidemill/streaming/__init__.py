@@ -1,5 +1,6 @@
 """Structured Streaming jobs. Each keeps its checkpoint and its tables in one folder.
 
-No job has a watermark: a row counts however late it comes. Results are written under the micro-batch's number, and
-state is read as it was before that number, so a batch that is replayed after a stop changes nothing.
+No job has a watermark: a row counts however late it comes. State is held in Spark's state store, so a batch touches
+only the keys that it brings. Results are written under the micro-batch's number, so a batch that is replayed after a
+stop changes nothing.
 """

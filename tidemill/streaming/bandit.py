@@ -8,84 +8,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions.times import HOUR, MICROSECOND, TimeRange
-from tidemill.operators.relational import lookup, spread, union_all
+from tidemill.functions.times import HOUR, MICROSECOND, add_time, floor_time
+from tidemill.operators.relational import union_all
 from tidemill.operators.series.moving import with_trailing
 from tidemill.operators.serving.routing import Bandit
-from tidemill.sources.commits import Commits, KeyedTable
-from tidemill.streaming.batches import start_batches, time_span
+from tidemill.sources.commits import Commits
+from tidemill.storage import materialize
+from tidemill.streaming.batches import arrival, start_batches
 
-_EVENTS = (
-    "puid string, ts timestamp, log_id long, client_id string, instances int, branch int, "
-    "feedback_id long, reward double"
-)
-_CREDITS = "feedback_id long, client_id string, branch int, tries long, successes long"
 _STATISTICS = "client_id string, branch int, tries long, successes long, estimate double"
 _ROUTES = "log_id long, client_id string, puid string, best_branch int, branch int"
+_EVENT = ("ts", "log_id", "client_id", "instances", "branch", "feedback_id", "reward", "arrival")
 
 
 class LiveBandit:
     """Branch statistics per client, and the routing of new requests by them.
 
     Feedback belongs to the first logged request with its ``puid`` in the time ``within`` before it. Either may arrive
-    first and any time late, which a stream-stream join with its watermark cannot allow. So both are kept, and a batch
-    matches the feedback of the ids it mentions afresh; the statistics change by the new credit minus the old.
+    first and any time late, which a stream-stream join with its watermark cannot allow. So the state keeps both, by id
+    and stretch of time. A batch matches the stretches that it touches with and without its own rows, and the statistics
+    change by the difference. They have a row per client and branch, and are published whole after each batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bandit: Bandit = Bandit(), within: timedelta = HOUR) -> None:
         self._folder, self._bandit, self._within = folder, bandit, within
-        self.events = Commits(spark, f"{folder}/events", _EVENTS)
-        self.credits = KeyedTable(spark, f"{folder}/credits", _CREDITS, ["feedback_id"])
-        self.statistics = KeyedTable(spark, f"{folder}/statistics", _STATISTICS, ["client_id", "branch"])
+        self.statistics = Commits(spark, f"{folder}/statistics", _STATISTICS)
         self.routes = Commits(spark, f"{folder}/routes", _ROUTES, label="batch")
 
     def start(
         self, requests: DataFrame, feedback: DataFrame, every: timedelta | None = None, route: bool = False
     ) -> StreamingQuery:
         """Follow both streams. With ``route``, each request gets a branch by the statistics saved before its batch."""
+        own_stretch, is_request = floor_time("ts", self._within), F.col("log_id").isNotNull()
 
-        def handle(batch: DataFrame, number: int) -> None:
-            decisions = self._bandit.decisions(spread(batch.dropna(subset="log_id")))
-            rewards = batch.dropna(subset="feedback_id").select("puid", "ts", "feedback_id", "reward")
-            arrived = self.events.write(union_all([decisions, rewards]), number)
+        def handle(touched: DataFrame, number: int) -> None:
+            events, saved = materialize(touched), self.statistics.read_latest(before=number)
             if route:
-                self._route(arrived.dropna(subset="log_id").select("log_id", "client_id", "puid"), number)
-            self._learn(arrived, number)
-
-        streams = [
-            requests.select("log_id", "client_id", "puid", "ts", "request", "response"),
-            feedback.select("feedback_id", "puid", "ts", "reward").dropna(subset="puid"),
-        ]
-        return start_batches(union_all(streams), self._folder, handle, every)
+                asked = events.where(F.col("is_new") & is_request & (F.col("stretch") == own_stretch))
+                asked = asked.select("log_id", "client_id", "puid")
+                self.routes.write(self._bandit.route(asked, self._bandit.state(saved, asked)), number)
+            self.statistics.write(self._bandit.tally(union_all([saved, self._changes(events)])), number)
+
+        events = union_all([self._bandit.decisions(requests), feedback.dropna(subset="puid")])
+        # A request is also filed under the next stretch, whose feedback it may still get.
+        stretches = F.array_compact(F.array(own_stretch, F.when(is_request, add_time(own_stretch, self._within))))
+        filed = events.withColumn("arrival", arrival()).withColumn("stretch", F.explode(stretches))
+        touched = filed.groupBy("puid", "stretch").agg(F.collect_list(F.struct(*_EVENT)).alias("events"))
+        touched = touched.select("puid", "stretch", F.inline("events"))
+        touched = touched.withColumn("is_new", F.col("arrival") == arrival())
+        return start_batches(touched, self._folder, handle, every)
 
     def read(self) -> DataFrame:
         """The statistics of every branch that has been tried."""
-        return self.statistics.read().where(F.col("tries") > 0)
-
-    def _route(self, requests: DataFrame, number: int) -> None:
-        state = self._bandit.state(self.statistics.read(before=number), requests)
-        self.routes.write(self._bandit.route(requests, state), number)
-
-    def _learn(self, arrived: DataFrame, number: int) -> None:
-        span = time_span(arrived)
-        if span is None:
-            return
-        nearby = TimeRange(span.start - self._within, span.end + self._within, "both")
-        events = lookup(
-            self.events.read().where(nearby.contains("ts")), arrived.select("puid").distinct(), ["puid"], "left_semi"
-        )
-        answered = self._match(events).where(F.col("ts") >= span.start)
-        new = self.credits.write(self._bandit.credits(answered).select(*self.credits.read().columns), number)
+        return self.statistics.read_latest().where(F.col("tries") > 0)
 
-        old = self.credits.read(before=number).join(new, "feedback_id", "left_semi")
-        changes = new.unionByName(old.withColumns({"tries": -F.col("tries"), "successes": -F.col("successes")}))
-        totals = self.statistics.read(before=number).join(changes, self.statistics.keys, "left_semi")
-        self.statistics.write(self._bandit.tally(union_all([totals, changes])), number)
+    def _changes(self, events: DataFrame) -> DataFrame:
+        """The credits that all events earn, and negated, those that the earlier ones had earned."""
+        sign = F.col("sign")
+        versions = events.withColumn("sign", F.explode(F.lit([1, -1]))).where((sign == 1) | ~F.col("is_new"))
+        credits = self._bandit.credits(self._match(versions, ["puid", "stretch", "sign"]))
+        signed = [(sign * F.col(name)).alias(name) for name in ("tries", "successes")]
+        return credits.select("client_id", "branch", *signed)
 
-    def _match(self, events: DataFrame) -> DataFrame:
+    def _match(self, events: DataFrame, by: list[str]) -> DataFrame:
         """Give each feedback its request as a trailing minimum; a join would pair all copies of a hot id."""
         request = F.when(F.col("log_id").isNotNull(), F.struct("log_id", "client_id", "instances", "branch"))
-        timeline = events.select("puid", "ts", "feedback_id", "reward", request.alias("value"))
+        timeline = events.select(*by, "ts", "feedback_id", "reward", request.alias("value"))
         ties = ["value.log_id", "feedback_id"]
-        matched = with_trailing(timeline, self._within + MICROSECOND, {"request": "min"}, by=["puid"], ties=ties)
-        return matched.rows.dropna(subset="feedback_id").select("feedback_id", "ts", "reward", "request.*")
+        matched = with_trailing(timeline, self._within + MICROSECOND, {"request": "min"}, by=by, ties=ties)
+        return matched.rows.dropna(subset="feedback_id").select(*by, "reward", "request.*")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions.times import EPOCH, MICROSECOND, MILLISECOND, TimeRange
+from tidemill.functions.times import MILLISECOND
+from tidemill.sources.commits import KeyedTable
 from tidemill.storage import scratch_scope
 
 
@@ -27,7 +28,19 @@ def start_batches(
     return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
 
 
-def time_span(batch: DataFrame) -> TimeRange | None:
-    """The times that a batch covers, by which reads of stored rows are pruned; None for an empty batch."""
-    first, last = batch.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-    return None if first is None else TimeRange(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND, "both")
+def keep_current(table: KeyedTable, changes: DataFrame, folder: str, every: timedelta | None) -> StreamingQuery:
+    """Write the rows that each batch of a stateful stream changes to a table, which the stream never reads."""
+
+    def store(changed: DataFrame, number: int) -> None:
+        if table.changes.has(number):
+            # The state store commits only when the batch is consumed, which a replay must do as well.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.write(changed, number)
+
+    return start_batches(changes, folder, store, every)
+
+
+def arrival() -> Column:
+    """The time of the running batch, which a replay repeats. Kept with a row in the state, it tells new from old."""
+    return F.current_timestamp()

@@ -1,7 +1,7 @@
 """Live summaries and alerts over a stream of metric readings.
 
-A correction replaces a reading of any age, and a minimum or a median cannot be updated by subtraction. So the current
-points are kept in a table, and each batch recomputes just what its points can affect.
+A correction replaces a reading of any age, and a minimum or a median cannot be updated by subtraction. So the readings
+are kept, and each batch recomputes just what its own can affect.
 """
 
 from __future__ import annotations
@@ -9,41 +9,25 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions.numbers import finite
-from tidemill.functions.times import EPOCH, MICROSECOND, MINUTE, TimeRange, floor_time, micros
+from tidemill.functions.columns import evaluated_once, named
+from tidemill.functions.numbers import array_sum, finite, floor_divide
+from tidemill.functions.times import EPOCH, HOUR, MICROSECOND, MINUTE, TimeRange, floor_time, micros
 from tidemill.jobs.alerting import AlertHistory
-from tidemill.operators.series.buckets import time_group
+from tidemill.operators import alerts
 from tidemill.operators.series.points import SERIES, keep_series
-from tidemill.sources.commits import Commits, KeyedTable
+from tidemill.sources.commits import KeyedTable
 from tidemill.sources.tables import SCHEMAS
-from tidemill.streaming.batches import start_batches, time_span
-
-
-def _points_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/points", SCHEMAS["metric_points"], [SERIES, "ts"], version="point_id")
-
-
-def _newest_readings(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(SERIES, "ts").agg(
-        F.max("point_id").alias("point_id"), F.max_by("value", "point_id").alias("value")
-    )
+from tidemill.storage import matching_paths, materialize
+from tidemill.streaming.batches import keep_current, start_batches
 
 
 class LiveBuckets:
-    """Summaries of every series per time bucket."""
-
-    _STATISTICS = {
-        "readings": "count",
-        "valid": "count_non_null",
-        "total": "sum",
-        "mean": "mean",
-        "minimum": "min",
-        "maximum": "max",
-    }
+    """Summaries of every series per time bucket. The state holds the readings of each series and bucket."""
+
     _SCHEMA = (
         "series_id long, bucket timestamp, readings long, valid long, "
         "total double, mean double, minimum double, maximum double"
@@ -51,30 +35,61 @@ class LiveBuckets:
 
     def __init__(self, spark: SparkSession, folder: str, step: timedelta = 5 * MINUTE) -> None:
         self._folder, self._step = folder, step
-        self.points = _points_table(spark, folder)
         self.buckets = KeyedTable(spark, f"{folder}/buckets", self._SCHEMA, [SERIES, "bucket"])
 
     def start(self, readings: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of readings."""
-        return start_batches(readings, self._folder, self._update, every)
+        received, values = F.col("received"), F.col("values")
+
+        def is_current(reading: Column, place: Column) -> Column:
+            return ~reading["ts"].eqNullSafe(F.get(received, place + 1)["ts"])
+
+        reading = F.struct("ts", "point_id", finite("value").alias("value"))
+        buckets = readings.groupBy(SERIES, floor_time("ts", self._step).alias("bucket"))
+        buckets = buckets.agg(F.sort_array(F.collect_list(reading)).alias("received"))
+        buckets = buckets.withColumn("values", evaluated_once(F.filter(received, is_current)["value"]))
+        valid = F.size(F.array_compact(values)).cast("long")
+        total = F.when(valid > 0, array_sum(F.array_compact(values)))
+        figures = {
+            "readings": F.size(values).cast("long"),
+            "valid": valid,
+            "total": total,
+            "mean": F.try_divide(total, valid),
+            "minimum": F.array_min(values),
+            "maximum": F.array_max(values),
+        }
+        return keep_current(self.buckets, buckets.select(SERIES, "bucket", *named(figures)), self._folder, every)
 
     def read(self) -> DataFrame:
         """The summaries so far."""
         return self.buckets.read()
 
-    def _update(self, batch: DataFrame, number: int) -> None:
-        arrived = self.points.write(_newest_readings(batch), number)
-        if span := time_span(arrived):
-            bucket = floor_time("ts", self._step).alias("bucket")
-            nearby = self.points.read().where(TimeRange(span.start - self._step, span.end + self._step).contains("ts"))
-            touched = nearby.select(SERIES, bucket, "ts", finite("value").alias("value")).join(
-                arrived.select(SERIES, bucket).distinct(), [SERIES, "bucket"], "left_semi"
-            )
-            self.buckets.write(time_group(touched, self._step, self._STATISTICS), number)
+
+class ReadingsByHour:
+    """The received readings as a Parquet table partitioned by hour, of which a query opens only the hours it needs."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+
+    def append(self, readings: DataFrame, batch: int) -> None:
+        """Add a batch. Adding it again replaces its own files."""
+        hour = floor_divide(F.unix_micros("ts"), micros(HOUR))
+        writer = readings.withColumns({"hour": hour, "batch": F.lit(batch)}).hint("rebalance", "hour").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder, "overwrite", ["hour", "batch"])
+
+    def read(self, period: TimeRange) -> DataFrame:
+        """The readings of the hours that a period touches."""
+        hours = range(micros(period.first) // micros(HOUR), micros(period.last) // micros(HOUR) + 1)
+        stored = matching_paths(self._spark, f"{self._folder}/hour=*")
+        paths = [path for path in stored if int(path.rpartition("=")[2]) in hours]
+        return self._spark.read.schema(SCHEMAS["metric_points"]).option("recursiveFileLookup", True).parquet(*paths)
 
 
 class LiveAlerts:
-    """Alert rules evaluated at all their ticks in ``period``, as far as the ``clock`` has come."""
+    """Alert rules evaluated at all their ticks in ``period``, as far as the ``clock`` has come.
+
+    Ticks come due by the clock and look at many series, so they query a table of the readings rather than keyed state.
+    """
 
     def __init__(
         self,
@@ -86,8 +101,7 @@ class LiveAlerts:
     ) -> None:
         self._spark, self._folder = rules.sparkSession, folder
         self._rules, self._series, self._period, self._clock = rules, series, period, clock
-        self._progress = Commits(self._spark, f"{folder}/progress", "evaluated_through long")
-        self.points = _points_table(self._spark, folder)
+        self.readings = ReadingsByHour(self._spark, f"{folder}/readings")
         self.history = AlertHistory(self._spark, folder)
 
     def start(self, readings: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -104,23 +118,39 @@ class LiveAlerts:
         """
         due = TimeRange(self._evaluated_through(), min(self._clock(), self._period.last), "right")
         if due.start < due.end:
-            self.history.evaluate(self._rules, self._series, self.points.read(), due)
-            self._progress.write(self._spark.sql("SELECT :micros AS evaluated_through", {"micros": micros(due.end)}))
+            self._evaluate(due)
 
     def read(self) -> DataFrame:
         """The state changes that hold as far as is known now."""
         return self.history.transitions()
 
     def _update(self, batch: DataFrame, number: int) -> None:
-        arrived = self.points.write(_newest_readings(batch.dropna(subset="point_id")), number)
-        done = self._evaluated_through()
-        late = arrived.where(F.col("ts") <= done)
-        if done >= self._period.first and (span := time_span(late)):
-            changed = keep_series(self._series, late.select(SERIES).distinct())
-            past = TimeRange(max(span.start, self._period.first), done, "both")
-            self.history.evaluate(self._rules, self._series, self.points.read(), past, only_watching=changed)
+        arrived, done = materialize(batch.dropna(subset="point_id")), self._evaluated_through()
+        self.readings.append(arrived, number)
+        if done >= self._period.first:
+            self._correct(arrived.where(F.col("ts") <= done), done)
         self.catch_up()
 
+    def _correct(self, late: DataFrame, done: datetime) -> None:
+        """Evaluate the ticks that see late readings again, and one more, for the rules that watch their series.
+
+        Only a rule that keeps its state while data is missing can carry a difference further than that.
+        """
+        changed = keep_series(self._series, late.select(SERIES).distinct())
+        first, last = late.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+        if first is None:
+            return
+        conditions = alerts.active_conditions(alerts.rules_watching(self._rules, changed))
+        settled = F.try_add(last + F.col("span"), "every")
+        reach = F.least(F.when(~F.col("no_data_state").eqNullSafe(alerts.KEEP_STATE), settled), F.lit(micros(done)))
+        first, last = max(first, micros(self._period.first)), conditions.agg(F.max(reach)).first()[0]
+        if last is not None and first <= last:
+            self._evaluate(TimeRange(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND, "both"), changed)
+
+    def _evaluate(self, ticks: TimeRange, only_watching: DataFrame | None = None) -> None:
+        longest = alerts.active_conditions(self._rules).agg(F.max("span")).first()[0] or 0
+        readings = self.readings.read(TimeRange(ticks.first - longest * MICROSECOND, ticks.last, "both"))
+        self.history.evaluate(self._rules, self._series, readings, ticks, only_watching)
+
     def _evaluated_through(self) -> datetime:
-        progress = self._progress.read_latest().first()
-        return self._period.first - MICROSECOND if progress is None else EPOCH + progress[0] * MICROSECOND
+        return self.history.evaluated_through() or self._period.first - MICROSECOND

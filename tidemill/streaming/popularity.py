@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.operators.recommend.plays import clean_plays, count_impressions, with_popularity
 from tidemill.sources.commits import KeyedTable
 from tidemill.storage import materialize
-from tidemill.streaming.batches import start_batches
+from tidemill.streaming.batches import keep_current
 
 _KEYS = ["play_day", "videotype", "vid"]
 
@@ -26,15 +26,8 @@ class LivePopularity:
     def start(self, events: DataFrame, catalog: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Count a stream of play events, against the catalog as it is now."""
         types = materialize(catalog.select("vid", "videotype").distinct())
-        return start_batches(count_impressions(clean_plays(events, types), _KEYS), self._folder, self._store, every)
+        return keep_current(self.counts, count_impressions(clean_plays(events, types), _KEYS), self._folder, every)
 
     def read(self) -> DataFrame:
         """The counts so far, with each video's share of its type's impressions that day."""
         return with_popularity(self.counts.read(), within=_KEYS[:2]).drop("type_impressions")
-
-    def _store(self, changed: DataFrame, number: int) -> None:
-        if number in self.counts.changes.numbers():
-            # The state store commits only when the batch is consumed, which a replay must do as well.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.counts.write(changed, number)

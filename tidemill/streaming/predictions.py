@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemill.jobs.inference import answer_with_graph
-from tidemill.operators.relational import spread
+from tidemill.operators.relational import union_all
 from tidemill.operators.serving.graph import Unit
-from tidemill.operators.serving.outliers import running_outlier_scores, with_weight_at_most
+from tidemill.operators.serving.outliers import running_outlier_scores
 from tidemill.operators.serving.requests import FEATURES, instances, with_request
 from tidemill.sources.commits import Commits, KeyedTable
 from tidemill.storage import materialize
-from tidemill.streaming.batches import start_batches
+from tidemill.streaming.batches import arrival, keep_current, start_batches
 
 _LONGEST_FOLDER_NAME = 60
 
@@ -37,45 +41,90 @@ class PredictionLog:
 
     def start(self, requests: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Answer a stream of requests. Of those with one id, only the one with the lowest ``log_id`` is kept."""
-        needed = requests.select("client_id", "puid", "log_id", "ts", "request", "response")
-        return start_batches(needed, self._folder, self._answer, every)
+        arrived = requests.withColumn("arrival", arrival())
+        entry = F.struct("log_id", "ts", "request", "response", "arrival")
+        firsts = arrived.groupBy("client_id", "puid").agg(F.min_by(entry, "log_id").alias("entry"))
+        new = firsts.select("client_id", "puid", "entry.*").where(F.col("arrival") == arrival())
+        name = F.url_encode("client_id")
+        folder_name = F.when(F.length(name) <= _LONGEST_FOLDER_NAME, name).otherwise(F.sha2("client_id", 256))
+        answers = answer_with_graph(new.drop("arrival"), self._graph).drop("models").withColumn("client", folder_name)
+        return keep_current(self.entries, answers, self._folder, every)
 
     def read(self) -> DataFrame:
         """The log so far."""
         return self.entries.read().drop("client")
 
-    def _answer(self, batch: DataFrame, number: int) -> None:
-        answers = answer_with_graph(self.entries.newer_rows(batch, before=number), self._graph)
-        name = F.url_encode("client_id")
-        folder_name = F.when(F.length(name) <= _LONGEST_FOLDER_NAME, name).otherwise(F.sha2("client_id", 256))
-        self.entries.write(answers.drop("models").withColumn("client", folder_name), number)
-
 
 class LiveOutliers:
-    """Outlier scores against each client's earlier requests. Batches must come in ``log_id`` order.
+    """Outlier scores against each client's earlier requests, whose mean and covariance are the state.
 
-    With ``max_history``, earlier batches count as at most that many instances, so the scores follow a client's drift.
+    A client's requests must come in ``log_id`` order from batch to batch. A lower id would change scores that are
+    already written, so it stops the stream with an error. With ``max_history``, earlier batches count as at most that
+    many instances, so the scores follow a client's drift.
     """
 
+    _SUMMARY = "last_id long, count double, mean array<double>, scatter array<double>"
+
     def __init__(
         self, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES, max_history: int | None = None
     ) -> None:
-        self._folder, self._features, self._max_history = folder, features, max_history
+        self._folder, self._features, self._max_history = folder, list(features), max_history
         scores = "log_id long, position int, client_id string, history long, outlier_score double"
-        moments = "client_id string, anchor array<double>, sums array<double>"
         self.scores = Commits(spark, f"{folder}/scores", scores)
-        self.moments = KeyedTable(spark, f"{folder}/moments", moments, ["client_id"])
 
     def start(self, requests: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Score a stream of requests."""
-        return start_batches(requests.select("log_id", "client_id", "request"), self._folder, self._score, every)
+        """Score a stream of requests. Only summaries reach a client's state, so many tasks score a busy client."""
+        parsed = with_request(requests.select("log_id", "client_id", "request"), len(self._features))
+        rows = instances(parsed, ["client_id"], self._features)
+        summarize = partial(_summarize_clients, features=self._features)
+        summaries = rows.mapInPandas(summarize, f"client_id string, first_id long, {self._SUMMARY}")
+        earlier = summaries.groupBy("client_id").applyInPandasWithState(
+            partial(_advance_client, max_history=self._max_history),
+            "client_id string, anchor array<double>, sums array<double>",
+            self._SUMMARY,
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+        return start_batches(union_all([rows, earlier]), self._folder, self._score, every)
 
     def read(self) -> DataFrame:
         """The scores so far."""
         return self.scores.read().drop(self.scores.label)
 
     def _score(self, batch: DataFrame, number: int) -> None:
-        rows = materialize(instances(with_request(spread(batch), len(self._features)), ["client_id"], self._features))
-        scores, moments = running_outlier_scores(rows, self.moments.read(before=number), self._features)
-        self.scores.write(scores, number)
-        self.moments.write(with_weight_at_most(moments, self._max_history) if self._max_history else moments, number)
+        batch = materialize(batch)
+        rows = batch.dropna(subset="log_id").drop("anchor", "sums")
+        moments = batch.dropna(subset="sums").select("client_id", "anchor", "sums")
+        self.scores.write(running_outlier_scores(rows, moments, self._features)[0], number)
+
+
+def _summarize_clients(batches: Iterator[pd.DataFrame], features: list[str]) -> Iterator[pd.DataFrame]:
+    """For each client of each chunk: its range of ids, and the count, mean and scatter matrix of its instances."""
+    for batch in batches:
+        log_ids, values, summaries = batch["log_id"].to_numpy(), batch[features].to_numpy(), []
+        for client, rows in batch.groupby("client_id").indices.items():
+            mean = values[rows].mean(axis=0)
+            scatter = (values[rows] - mean).T @ (values[rows] - mean)
+            summaries.append((client, log_ids[rows].min(), log_ids[rows].max(), len(rows), mean, scatter.ravel()))
+        yield pd.DataFrame(summaries, columns=["client_id", "first_id", "last_id", "count", "mean", "scatter"])
+
+
+def _advance_client(
+    key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState, max_history: int | None
+) -> Iterator[pd.DataFrame]:
+    """Merge a batch's summaries into a client's state, and give the moments that it had before them."""
+    summaries = pd.concat(chunks)
+    parts = list(zip(summaries["count"], summaries["mean"], summaries["scatter"]))
+    if state.exists:
+        last_id, count, mean, scatter = state.get
+        if (first_id := summaries["first_id"].min()) <= last_id:
+            raise ValueError(f"request {first_id} of client {key[0]} is out of order: {last_id} is already scored")
+        products = np.reshape(scatter, (len(mean), -1))[np.triu_indices(len(mean))]
+        yield pd.DataFrame({"client_id": key[0], "anchor": [mean], "sums": [[count, *[0.0] * len(mean), *products]]})
+        parts.append((count, mean, scatter))
+    counts, means, scatters = map(np.array, zip(*parts))
+    mean = counts @ means / counts.sum()
+    scatter = scatters.sum(axis=0) + ((means - mean).T * counts @ (means - mean)).ravel()
+    weight = min(counts.sum(), max_history or np.inf)
+    scatter *= weight / counts.sum()
+    state.update((int(summaries["last_id"].max()), float(weight), mean.tolist(), scatter.tolist()))
