@@ -11,9 +11,11 @@ from tests.measures import mahalanobis
 from tests.support import at, column_of, data_folder, frame, rows_of
 from tidemill.jobs.inference import answer_with_graph, answer_with_model
 from tidemill.operators.serving import outliers, units
+from tidemill.operators.serving.feedback import attribute_feedback
 from tidemill.operators.serving.graph import Unit, build_graph
-from tidemill.operators.serving.requests import FEATURES, with_request
+from tidemill.operators.serving.requests import FEATURES, with_request, with_response
 from tidemill.operators.serving.routing import ab_branch
+from tidemill.operators.serving.user_units import user_unit
 from tidemill.plans import serving
 from tidemill.sources.tables import SCHEMAS
 
@@ -135,6 +137,48 @@ def test_a_configured_graph_runs_the_users_python_units():
     ]
 
 
+def test_feedback_follows_the_route_and_a_huge_branch_is_impossible():
+    choices = ["1", "-1", "1.0", '"1"', "1e20", "2", "99999999999999999999", "-" + "9" * 50]
+    common = {"client_id": "c", "ts": at(0), "request": json.dumps(REQUEST)}
+    rows = [
+        {**common, "log_id": number, "puid": f"p{number}", "response": '{"meta": {"routing": {"pick": %s}}}' % choice}
+        for number, choice in enumerate(choices)
+    ]
+    log = frame(SCHEMAS["prediction_log"], rows)
+    graph = Unit("pick", [constant("a", 1), constant("b", 2)], route=units.recorded_route("pick"))
+    assert column_of(answer_with_graph(log, graph), "models", "log_id") == [["b"], *[["a", "b"]] * 4, *[None] * 3]
+
+    rewards = [("p0", 1.0), ("p0", math.nan), ("p1", 0.5), ("p6", 9.0), ("x", 9.0)]
+    feedback = frame("puid string, reward double", rewards)
+    credited = attribute_feedback(feedback, with_response(log), graph)
+    assert sorted(rows_of(credited)) == [("c", "a", 1, 0.5), ("c", "b", 3, 1.5), ("c", "pick", 3, 1.5)]
+
+
+def test_user_units_see_the_names_and_may_replace_them():
+    class Counter:
+        class_names = ("letters",)
+
+        def predict(self, matrix, names):
+            return [[len("".join(names))]]
+
+    class Renamer:
+        feature_names = ("total",)
+
+        def transform_input(self, matrix, names):
+            return matrix.sum(axis=1, keepdims=True)
+
+    class ByName:
+        def route(self, matrix, names):
+            return int("rename" in names)
+
+    renamed = user_unit("renamer", Renamer(), [user_unit("second", Counter())])
+    graph = user_unit("router", ByName(), [user_unit("first", Counter()), renamed])
+    log = log_of(REQUEST, *[{"data": {"names": names, "ndarray": [ROW]}} for names in (["x", "yz"], ["rename"])])
+    assert [response["data"] for response in responses(answer_with_graph(log, graph))] == [
+        {"names": ["letters"], "ndarray": [[letters]]} for letters in (0, 3, 5)
+    ]
+
+
 def test_a_model_answers_in_the_form_of_the_request():
     log = log_of({"data": {"tensor": {"shape": [1, 6], "values": ROW}}}, REQUEST, None)
     tensor, nested, missing = responses(answer_with_model(log, units.MeanClassifier(threshold=3.5)))

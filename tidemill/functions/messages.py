@@ -17,7 +17,7 @@ MATRIX = "array<array<double>>"
 
 # Leaves are read as variants: a typed read would turn the text "1" into a number and a bad tensor into an absent one.
 _MESSAGE = (
-    "data struct<tensor: variant, ndarray: variant>, "
+    "data struct<names: variant, tensor: variant, ndarray: variant>, "
     "meta struct<routing: map<string, variant>, tags: map<string, variant>>"
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -58,20 +58,37 @@ def data_matrix(message: Column, width: int) -> Column:
     return _apply(checked, unchecked)
 
 
-def recorded_routing(message: Column) -> Column:
-    """A map from unit name to the child that the message records for it; entries that are no integers are null."""
-    return F.transform_values(
-        message["meta"]["routing"],
-        lambda _, choice: F.when(F.schema_of_variant(choice) == "BIGINT", F.try_variant_get(choice, "$", "long")),
-    )
+def data_names(message: Column) -> Column:
+    """The names of the data's columns, or null if the message has no list of them."""
+    return F.try_variant_get(message["data"]["names"], "$", "array<string>")
+
+
+def recorded_routing(text: ColumnOrName, message: Column) -> Column:
+    """A map from unit name to the child that a message records for it; entries that are no integers are null.
+
+    An integer beyond 64 bits becomes the greatest that fits, which no unit has as a child either. As a variant it looks
+    like a fraction, so for such numbers the ``text`` is read again, to see how they are written.
+    """
+
+    def child(unit: Column, choice: Column) -> Column:
+        kind = F.schema_of_variant(choice)
+        written = F.from_json(text, "meta struct<routing: map<string, string>>")["meta"]["routing"][unit]
+        is_huge = (kind != "STRING") & written.rlike(r"\A-?[0-9]+\z")
+        return F.when(kind == "BIGINT", F.try_variant_get(choice, "$", "long")).when(is_huge, 2**63 - 1)
+
+    return F.transform_values(message["meta"]["routing"], child)
 
 
-def format_message(matrix: Column, form: Column, names: Sequence[str] | None = None, **meta: ColumnOrName) -> Column:
-    """A matrix as a message in the given ``form``. Without ``names``, its columns are called ``t:0``, ``t:1``, ..."""
+def format_message(
+    matrix: Column, form: Column, names: Sequence[str] | Column | None = None, **meta: ColumnOrName
+) -> Column:
+    """A matrix as a message in the given ``form``. Unless ``names`` fit it, its columns are ``t:0``, ``t:1``, ..."""
+    names = names if isinstance(names, Column) else F.lit(list(names or ())).cast("array<string>")
     first_row = F.get(matrix, 0)
     tensor = {"shape": F.array(F.array_size(matrix), F.array_size(first_row)), "values": F.flatten(matrix)}
+    numbered = F.transform(first_row, lambda _, index: F.concat(F.lit("t:"), index))
     data = {
-        "names": F.lit(list(names)) if names else F.transform(first_row, lambda _, index: F.concat(F.lit("t:"), index)),
+        "names": F.when(F.array_size(names) == F.array_size(first_row), names).otherwise(numbered),
         "tensor": F.when(form == "tensor", F.struct(*named(tensor))),
         "ndarray": F.when(form == "ndarray", matrix),
     }

@@ -17,9 +17,8 @@ from tidemill.sources.warehouse import Table
 def answer_with_graph(log: DataFrame, graph: Unit) -> DataFrame:
     """Replace each logged ``response`` by the graph's, and add the ``outcome``: scored, failed or unusable."""
     scored = score_graph(with_response(with_request(log)), graph)
-    return _with_outcome(
-        scored, format_message(F.col("output"), F.col("form"), puid="puid", tags="tags", routing="route")
-    )
+    meta = {"puid": "puid", "tags": "tags", "routing": "route"}
+    return _with_outcome(scored, format_message(F.col("output"), F.col("form"), F.col("names"), **meta))
 
 
 def answer_with_model(log: DataFrame, model: Model, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -33,7 +32,7 @@ def _with_outcome(scored: DataFrame, response) -> DataFrame:
     fine = F.col("problem").isNull()
     outcome = F.when(fine, "scored").when(F.col("instances") > 0, "failed").otherwise("unusable")
     answered = scored.withColumns({"response": F.when(fine, response), "outcome": outcome})
-    return answered.drop("matrix", "form", "tags", "routing", "route")
+    return answered.drop("matrix", "form", "names", "tags", "routing", "route")
 
 
 def write_answers(answers: DataFrame, folder: str, rule: str = "only_if_empty") -> DataFrame:

@@ -28,7 +28,8 @@ class Unit:
     A request's matrix goes through ``transform_input``. A leaf then applies ``predict``. Any other unit lets ``route``
     choose a child, or runs all of them if there is no choice, and lets ``combine`` merge all children's outputs, or
     takes the first one's. The result goes through ``transform_output``. ``tags`` are added to the response: constants,
-    or functions of the unit's input. ``width`` may declare how many columns the unit returns.
+    or functions of the unit's input. ``width`` may declare how many columns the unit returns. ``feature_names`` and
+    ``class_names`` name the columns that it passes down and up. Each function finds those of its matrix in ``names``.
     """
 
     name: str
@@ -40,6 +41,8 @@ class Unit:
     transform_output: MatrixFunction | None = None
     tags: Mapping[str, Any] = field(default_factory=dict)
     width: int | None = None
+    feature_names: Sequence[str] | None = None
+    class_names: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         names = [unit.name for unit in self.walk()]
@@ -95,15 +98,17 @@ def is_impossible(choice: Column, unit: Unit) -> Column:
 def score_graph(requests: DataFrame, root: Unit) -> DataFrame:
     """Send each request of ``with_request`` through the tree.
 
-    Adds its ``output``, the ``models`` that ran, and the ``route`` taken. The tags of the units it reached join its
-    ``tags``; on a conflict the one nearer the request wins. A request that fails gets a ``problem`` and nulls.
+    Adds its ``output`` with that one's ``names``, the ``models`` that ran, and the ``route`` taken. The tags of the
+    units it reached join its ``tags``; on a conflict the one nearer the request wins. A request that fails gets a
+    ``problem`` and nulls.
     """
-    walk = _Walk(requests)
-    output = walk.visit(root, F.col("matrix"))
+    walk = _Walk(requests.withColumn("_request_names", F.col("names")))
+    output, names = walk.visit(root, F.col("matrix"), F.col("_request_names"))
     problem = F.coalesce("problem", first_match(walk.failures))
     result = {
         "problem": problem,
         "output": F.when(problem.isNull(), output),
+        "names": names,
         "models": F.when(problem.isNull(), matching_labels(walk.models)),
         "route": _map_of(walk.choices, "long"),
         "tags": _merge_tags(F.col("tags"), walk.tags),
@@ -123,38 +128,43 @@ class _Walk:
     failures: list[tuple[Column, str]] = field(default_factory=list)
     steps: int = 0
 
-    def visit(self, unit: Unit, matrix: Column) -> Column:
-        """Compose the unit's work and return its output."""
+    def visit(self, unit: Unit, matrix: Column, names: Column) -> tuple[Column, Column]:
+        """Compose the unit's work and return its output, and the names of that one's columns."""
         reached = matrix.isNotNull()
         for key, value in unit.tags.items():
             self.tags.setdefault(key, []).append(F.when(reached, value(matrix) if callable(value) else value))
         if unit.transform_input:
-            matrix = self._step(unit.transform_input(matrix))
+            matrix = self._step(unit.transform_input(matrix), names)
+        if unit.feature_names:
+            names = F.lit(list(unit.feature_names))
         if unit.predict:
             self.models[unit.name] = reached
-            output = self._step(unit.predict(matrix))
+            output, names = self._step(unit.predict(matrix), names), F.lit(None).cast("array<string>")
         else:
-            output = self._step(self._visit_children(unit, matrix, reached))
+            output, names = self._visit_children(unit, matrix, names, reached)
         if unit.transform_output:
-            output = self._step(unit.transform_output(output))
+            output = self._step(unit.transform_output(output), names)
         trouble = "cannot combine outputs of different shapes" if unit.combine else "gave no output"
         self.failures.append((reached & output.isNull(), f"{unit.name} {trouble}"))
-        return output
+        return output, F.lit(list(unit.class_names)) if unit.class_names else names
 
-    def _visit_children(self, unit: Unit, matrix: Column, reached: Column) -> Column:
+    def _visit_children(self, unit: Unit, matrix: Column, names: Column, reached: Column) -> tuple[Column, Column]:
         choice = F.lit(ALL_CHILDREN)
         if unit.route:
-            choice = self.choices[unit.name] = self._step(F.when(reached, F.coalesce(unit.route(matrix), choice)))
+            chosen = F.when(reached, F.coalesce(unit.route(matrix), choice))
+            choice = self.choices[unit.name] = self._step(chosen, names)
             self.failures.append((is_impossible(choice, unit), f"{unit.name} chose a child that it does not have"))
         taken = [takes_child(choice, index) for index in range(len(unit.children))]
-        outputs = [self.visit(child, self._step(F.when(takes, matrix))) for takes, child in zip(taken, unit.children)]
+        inputs = [self._step(F.when(takes, matrix)) for takes in taken]
+        outputs, output_names = zip(*[self.visit(child, given, names) for child, given in zip(unit.children, inputs)])
         combined = [(choice == ALL_CHILDREN, unit.combine(outputs))] if unit.combine else []
-        return first_match([*combined, *zip(taken, outputs)])
+        return self._step(first_match([*combined, *zip(taken, outputs)])), first_match(zip(taken, output_names))
 
-    def _step(self, expression: Column) -> Column:
+    def _step(self, expression: Column, names: Column | None = None) -> Column:
         """Give an expression a column of its own, so that later steps share it."""
         self.steps += 1
-        self.rows = self.rows.withColumn(f"_step_{self.steps}", expression)
+        rows = self.rows if names is None else self.rows.withColumn("names", names)
+        self.rows = rows.withColumn(f"_step_{self.steps}", expression)
         return F.col(f"_step_{self.steps}")
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import evaluated_once, first_match, named
-from tidemill.functions.messages import data_form, data_matrix, parse_message, recorded_routing
+from tidemill.functions.messages import data_form, data_matrix, data_names, parse_message, recorded_routing
 
 FEATURES = ("f1", "f2", "f3", "f4", "f5", "f6")
 
 
 def with_request(log: DataFrame, width: int = len(FEATURES)) -> DataFrame:
-    """Add the request's ``matrix``, its number of ``instances``, its ``form`` and ``tags``.
+    """Add the request's ``matrix``, its number of ``instances``, its ``form``, column ``names`` and ``tags``.
 
     A request without a usable matrix stays, with 0 instances and the reason in ``problem``.
     """
@@ -29,6 +29,7 @@ def with_request(log: DataFrame, width: int = len(FEATURES)) -> DataFrame:
     details = {
         "instances": F.coalesce(F.array_size(matrix), F.lit(0)),
         "form": data_form(message),
+        "names": data_names(message),
         "tags": message["meta"]["tags"],
         "problem": first_match(problems),
     }
@@ -41,7 +42,7 @@ def with_response(log: DataFrame, width: int | None = None) -> DataFrame:
     parsed = log.withColumn("_message", evaluated_once(parse_message("response")))
     if width is not None:
         parsed = parsed.withColumn("outputs", evaluated_once(data_matrix(message, width)))
-    return parsed.withColumn("routing", recorded_routing(message)).drop("_message")
+    return parsed.withColumn("routing", recorded_routing("response", message)).drop("_message")
 
 
 def unusable(requests: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 from typing import Protocol
 
 import numpy as np
@@ -57,21 +58,24 @@ def recorded_route(unit_name: str) -> MatrixFunction:
     return lambda _: F.col("routing")[unit_name]
 
 
-def numpy_transform(function: Callable[[np.ndarray], np.ndarray], row_wise: bool = False) -> MatrixFunction:
-    """Run a user's function from one 2-D array to another on each request's matrix.
+def numpy_transform(
+    function: Callable[..., np.ndarray], row_wise: bool = False, with_names: bool = False
+) -> MatrixFunction:
+    """Run a user's function from one 2-D array to another on each request's matrix and, ``with_names``, its names.
 
-    If it treats every row on its own, say ``row_wise``: it is then called once for thousands of requests.
+    If it treats every row on its own and needs no names, say ``row_wise``: it is then called once for many requests.
     """
 
     @F.arrow_udf(MATRIX)
-    def run(matrices: pa.Array) -> pa.Array:
+    def run(*columns: pa.Array) -> pa.Array:
+        matrices = columns[0]
         sizes = matrices.value_lengths().fill_null(0).to_numpy().copy()
         if not sizes.any():
             return matrices
         if row_wise:
             output = np.asarray(function(_stacked(matrices)), dtype=float)
         else:
-            parts = [np.asarray(function(matrix), dtype=float) for matrix in _separate(matrices)]
+            parts = [np.asarray(function(*request), dtype=float) for request in _separate(*columns)]
             sizes[sizes > 0], output = [len(part) for part in parts], np.concatenate(parts)
         if output.ndim != 2 or len(output) != sizes.sum():
             raise ValueError(f"expected a matrix of {sizes.sum()} rows, but the function returned shape {output.shape}")
@@ -80,18 +84,22 @@ def numpy_transform(function: Callable[[np.ndarray], np.ndarray], row_wise: bool
         )
         return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), rows, mask=matrices.is_null())
 
-    return run
+    return _matrix_function(run, with_names)
 
 
-def numpy_router(function: Callable[[np.ndarray], int]) -> MatrixFunction:
-    """Let a user's function choose a child, or -1 for all, from each request's matrix."""
+def numpy_router(function: Callable[..., int], with_names: bool = False) -> MatrixFunction:
+    """Let a user's function choose a child, or -1 for all, from a request's matrix and, ``with_names``, its names."""
 
     @F.arrow_udf("long")
-    def run(matrices: pa.Array) -> pa.Array:
-        choices = map(function, _separate(matrices))
-        return pa.array([next(choices) if size else None for size in matrices.value_lengths().to_pylist()], pa.int64())
+    def run(*columns: pa.Array) -> pa.Array:
+        choices, sizes = starmap(function, _separate(*columns)), columns[0].value_lengths().to_pylist()
+        return pa.array([next(choices) if size else None for size in sizes], pa.int64())
 
-    return run
+    return _matrix_function(run, with_names)
+
+
+def _matrix_function(run: Callable[..., Column], with_names: bool) -> MatrixFunction:
+    return (lambda matrix: run(matrix, "names")) if with_names else run
 
 
 def _stacked(matrices: pa.Array) -> np.ndarray:
@@ -99,9 +107,11 @@ def _stacked(matrices: pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False, writable=True).reshape(len(rows), -1)
 
 
-def _separate(matrices: pa.Array) -> list[np.ndarray]:
+def _separate(matrices: pa.Array, *names: pa.Array) -> Iterator[tuple]:
+    """The arguments for each request that has a matrix."""
     sizes = matrices.value_lengths().fill_null(0).to_numpy()
-    return np.split(_stacked(matrices), sizes[sizes > 0].cumsum()[:-1]) if sizes.any() else []
+    arrays = np.split(_stacked(matrices), sizes[sizes > 0].cumsum()[:-1]) if sizes.any() else []
+    return zip(arrays, *[[listed or [] for listed in column.filter(sizes > 0).to_pylist()] for column in names])
 
 
 class Model(Protocol):

@@ -12,6 +12,7 @@ from tidemill.operators.serving.graph import build_graph
 from tidemill.operators.serving.requests import FEATURES, instances, unusable, with_request, with_response
 from tidemill.operators.serving.routing import Bandit, ab_branch
 from tidemill.operators.serving.units import MeanClassifier
+from tidemill.operators.serving.user_units import ColumnModel, MinMaxScaler, PeakRouter, Softmax, user_unit
 from tidemill.plans.inputs import CLASSES, LAST_DAY_START, SERVED_GRAPH, logged_messages
 from tidemill.sources.tables import read_table
 from tidemill.storage import materialize, scratch_folder
@@ -44,6 +45,17 @@ def user_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return instances(stored, names=model.class_names, matrix="output")
 
 
+def user_unit_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every instance answered by a graph of a user's Python units, which routes each request by where its peak is."""
+    softmax = Softmax(class_names=("p0", "p1", "p2"))
+    models = [user_unit("front", ColumnModel([0, 1, 2])), user_unit("back", ColumnModel([3, 4, 5]))]
+    scaled = user_unit("scaler", MinMaxScaler(), [user_unit("router", PeakRouter(), models)])
+    answers = answer_with_graph(logged_messages(spark, folder), user_unit("softmax", softmax, [scaled]))
+    stored = with_response(write_answers(answers, scratch_folder(spark, "responses")))
+    routed = stored.withColumn("branch", F.col("routing")["router"].cast("int"))
+    return instances(routed, keep=["branch"], names=softmax.class_names, matrix="output")
+
+
 def ab_test_routing(spark: SparkSession, folder: str) -> DataFrame:
     """The branch of an even A/B test for every request."""
     return read_table(spark, folder, "prediction_log").select(

@@ -118,3 +118,13 @@ pairs AS (
 SELECT client_id, arm, count(*) AS instances, sum(outcome)::BIGINT AS positives, auc,
     avg(-ln(if(outcome = 1, clipped, 1 - clipped))) AS logloss, sqrt(avg((score - outcome) ^ 2)) AS rmse
 FROM scored LEFT JOIN pairs USING (client_id, arm) GROUP BY ALL"""
+
+USER_UNIT_ROUTING = f"""
+WITH {MESSAGES},
+routed AS (
+    SELECT log_id, position, (max(x[1]) OVER (PARTITION BY log_id) < list_max(flat))::INT AS branch,
+        [exp(coalesce((v - list_min(flat)) / nullif(list_max(flat) - list_min(flat), 0), 0)) FOR v IN x] AS powers
+    FROM instances)
+SELECT log_id, position, branch,
+    own[1] / list_sum(own) AS p0, own[2] / list_sum(own) AS p1, own[3] / list_sum(own) AS p2
+FROM (SELECT *, powers[3 * branch + 1:3 * branch + 3] AS own FROM routed)"""
