@@ -1,10 +1,11 @@
 """Aggregations over documents, and the error bounds of the approximate ones."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.support import at, data_folder, frame, rows_of, run_sql
 from tidemill.functions.times import SECOND, TimeRange
-from tidemill.operators.documents import date_histogram, flatten_json, flatten_structs
+from tidemill.operators.documents import Terms, date_histogram, flatten_json, flatten_structs, top_terms
 from tidemill.plans import documents, documents_sql
 
 
@@ -23,6 +24,34 @@ def test_flattening_json_of_any_shape():
     ]
 
 
+def test_a_very_deep_document_keeps_its_leaves():
+    def nested(depth: int, core: str) -> str:
+        lists, objects = "[" * depth + "]" * depth, '{"a":' * depth + core + "}" * depth
+        return '{"top": "{[", "list": ' + lists + ', "a":' + objects + "}"
+
+    broken = [nested(50_000, "NaN"), nested(50_000, "[1}"), nested(50_000, "1") + "}"]
+    texts = [nested(3000, "1"), nested(50_000, "1"), *broken]
+    assert sorted(rows_of(flatten_json(frame("id int, text string", enumerate(texts)), "text", ["id"]))) == [
+        (number, *leaf)
+        for number, depth in enumerate([3000, 50_000])
+        for leaf in [("a" + ".a" * depth, "number", None, 1), ("list", "array", None, 1), ("top", "string", "{[", None)]
+    ]
+
+
+def test_terms_with_a_missing_value_the_longest_list_and_a_metric():
+    rows = [("b", 1.0), ("b", 2.0), (None, 9.0), ("none", 7.0), ("a", 99.0), *[(f"t{n:03}", 0.0) for n in range(600)]]
+    events = frame("kind string, latency double", rows)
+    terms = rows_of(top_terms(events, Terms("kind", size=0, missing="none")).orderBy("place"), "kind", "doc_count")
+    assert len(terms) == 500 and terms[:3] == [("b", 2), ("none", 2), ("a", 1)]
+    slowest = Terms("kind", size=1, order_by=F.avg("latency"), min_count=2, missing="none")
+    assert rows_of(top_terms(events, slowest)) == [("none", 2, 8, 1)]
+
+
+def test_thin_time_buckets_can_be_left_out():
+    events = frame("ts timestamp", [(at(0),), (at(5),), (at(5.5),), (None,), (None,)])
+    assert rows_of(date_histogram(events, None, SECOND, {}, min_count=2)) == [(at(5), 2)]
+
+
 def test_flattening_structs_keeps_arrays_whole():
     nested = frame("top int, deeper struct<list: array<int>, deeper: struct<leaf: string>>", [(1, ([2], ("x",)))])
     assert flatten_structs(nested).first().asDict() == {"top": 1, "deeper.list": [2], "deeper.deeper.leaf": "x"}

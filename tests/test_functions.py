@@ -119,6 +119,7 @@ def test_names_and_tags():
         (labels.replace_tag("n", "$1", "host", "([0-9]+)")["n"], "2"),
         (labels.fill_template("{{ host }} {{env}} {{zone}}"), "Web:80 env zone"),
         (labels.fill_template("{{zone}}", keep_unknown=True), "{{zone}}"),
+        (labels.fill_alias("[[tag_n]][[2]] [[tag_x]]"), "2cpu [[tag_x]]"),
         (labels.fill_alias("$m $1 $col $tag_n $tag_x $other", "mean"), "app.web01.cpu web01 mean 2 $tag_x $other"),
     ]
     assert rows_of(series, *[column for column, _ in cases]) == [tuple(value for _, value in cases)]

@@ -192,7 +192,9 @@ def test_choosing_and_limiting_series():
     assert column_of(selection.non_empty_series(series, zeros_are_empty=True), "series_id") == [3]
     assert column_of(selection.series_where(series, "last", "<", 5), "series_id") == [1]
     assert column_of(selection.limit_points(series, 1, newest=True), "value", "series_id") == [0, None, 9]
-    assert rows_of(selection.limit_series(frame("series_id long, name string", [(1, "b"), (2, "a")]), 1)) == [(2, "a")]
+    names = frame("series_id long, name string", [(1, "b"), (2, "a")])
+    assert rows_of(selection.limit_series(names, 1)) == [(2, "a", 1)]
+    assert sorted(rows_of(selection.limit_series(names, None))) == [(1, "b", 2), (2, "a", 1)]
 
 
 def test_query_results_become_series():

@@ -150,7 +150,7 @@ def fill_template(template: str, keep_unknown: bool = False) -> Column:
 def fill_alias(template: str, value_column: str = "value") -> Column:
     """Replace ``$m`` by the name, ``$col`` by the value column's, ``$N`` by a segment and ``$tag_KEY`` by a tag.
 
-    A token that stands for nothing stays as written.
+    ``[[token]]`` means the same as ``$token``. A token that stands for nothing stays as written.
     """
 
     def meaning(token: str) -> Column:
@@ -160,7 +160,7 @@ def fill_alias(template: str, value_column: str = "value") -> Column:
             return tag(token.removeprefix("tag_"))
         return {"m": F.col("name"), "measurement": F.col("name"), "col": F.lit(value_column)}.get(token, F.lit(None))
 
-    pieces = re.split(r"\$(\w+)", template)
+    pieces = re.split(r"(\$\w+|\[\[[^\[\]]+\]\])", template)
     pieces[::2] = [F.lit(text) for text in pieces[::2]]
-    pieces[1::2] = [F.coalesce(meaning(token), F.lit(f"${token}")) for token in pieces[1::2]]
+    pieces[1::2] = [F.coalesce(meaning(token.strip("$[]")), F.lit(token)) for token in pieces[1::2]]
     return F.concat(*pieces)

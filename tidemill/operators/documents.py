@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.functions.columns import ColumnOrName, column, matching_labels, named, quoted
+from tidemill.functions.deep_json import leaves_of
 from tidemill.functions.geo import geohash
 from tidemill.functions.times import TimeRange
 from tidemill.operators.relational import lookup, top_rows
@@ -23,25 +24,38 @@ from tidemill.operators.statistics import unless_constant
 
 # A sketch of 2**13 registers counts small sets exactly and large ones with a standard error of about 1%.
 SKETCH_BITS = 13
+MAX_TERMS = 500
 
 
 @dataclass(frozen=True)
 class Terms:
-    """A level of buckets: the ``size`` values of a column with the most documents, or the highest ``order_by``."""
+    """A level of buckets: the ``size`` values of a column with the most documents, or the highest ``order_by``.
+
+    A size of 0 asks for the longest list, of ``MAX_TERMS``. With ``missing``, nulls count as that term.
+    """
 
     field: str
-    size: int = 500
+    size: int = 0
     order_by: Column | None = None
     ascending: bool = False
     min_count: int = 1
+    missing: Any = None
+
+    def filled(self, documents: DataFrame) -> DataFrame:
+        """The documents with the term for missing values put in."""
+        return documents if self.missing is None else documents.fillna({self.field: self.missing})
 
 
 def top_terms(documents: DataFrame, terms: Terms, within: Sequence[str] = ()) -> DataFrame:
-    """The leading terms in each parent bucket, with ``doc_count`` and ``place``. Ties go to the lower term."""
+    """The leading terms in each parent bucket, with ``doc_count``, the ``figure`` that ranks them, and their ``place``.
+
+    Ties go to the lower term.
+    """
     figure = F.count("*") if terms.order_by is None else terms.order_by
-    counts = documents.groupBy(*within, terms.field).agg(F.count("*").alias("doc_count"), figure.alias("_figure"))
-    order = [F.asc_nulls_last("_figure") if terms.ascending else F.desc("_figure"), terms.field]
-    return top_rows(counts.where(F.col("doc_count") >= terms.min_count), within, order, terms.size).drop("_figure")
+    buckets = terms.filled(documents).groupBy(*within, terms.field)
+    counts = buckets.agg(F.count("*").alias("doc_count"), figure.alias("figure"))
+    order = [F.asc_nulls_last("figure") if terms.ascending else F.desc("figure"), terms.field]
+    return top_rows(counts.where(F.col("doc_count") >= terms.min_count), within, order, terms.size or MAX_TERMS)
 
 
 def within_top_terms(documents: DataFrame, levels: Sequence[Terms]) -> DataFrame:
@@ -50,24 +64,30 @@ def within_top_terms(documents: DataFrame, levels: Sequence[Terms]) -> DataFrame
     for level in levels:
         leaders = top_terms(documents, level, path)
         path = [*path, level.field]
-        documents = lookup(documents, leaders.select(*path), path, "left_semi")
+        documents = lookup(level.filled(documents), leaders.select(*path), path, "left_semi")
     return documents
 
 
 def date_histogram(
     documents: DataFrame,
-    period: TimeRange,
+    period: TimeRange | None,
     step: timedelta,
     metrics: Mapping[str, Column],
     by: Sequence[str] = (),
     trim: int = 0,
+    min_count: int = 0,
 ) -> DataFrame:
-    """``doc_count`` and metrics for every time bucket of the period, empty ones too.
+    """``doc_count`` and metrics for the time buckets, of a period or of all time, with ``min_count`` documents or more.
 
-    ``trim`` drops that many buckets at each edge, where they may be incomplete, provided that some remain.
+    By default that includes the empty ones. ``trim`` drops that many buckets at each edge, where they may be
+    incomplete, provided that some remain.
     """
-    buckets = time_group(documents.where(period.contains("ts")), step, {"doc_count": "count", **metrics}, by)
-    grid = fill_gaps(buckets, step, by, period).fillna(0, "doc_count").drop("filled")
+    timed = documents.where(F.col("ts").isNotNull() if period is None else period.contains("ts"))
+    buckets = time_group(timed, step, {"doc_count": "count", **metrics}, by)
+    if min_count:
+        grid = buckets.where(F.col("doc_count") >= min_count)
+    else:
+        grid = fill_gaps(buckets, step, by, period).fillna(0, "doc_count").drop("filled")
     if not trim:
         return grid
     window = Window.partitionBy(*by)
@@ -158,28 +178,7 @@ def flatten_json(documents: DataFrame, text: str, keys: Sequence[str]) -> DataFr
 
 
 def _leaves_of(text: str | None) -> list[tuple]:
-    try:
-        document = json.loads(text or "", object_pairs_hook=_in_final_order, parse_int=float, parse_constant=int)
-        found = dict(_descend(document, "")) if isinstance(document, dict) else {}
-    except (ValueError, RecursionError):
-        return []
-    return [(_encodable(path), *_describe(value)) for path, value in found.items()]
-
-
-def _in_final_order(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
-    members: dict[str, Any] = {}
-    for key, value in pairs:
-        members.pop(key, None)
-        members[key] = value
-    return members
-
-
-def _descend(members: dict[str, Any], prefix: str) -> Iterator[tuple[str, Any]]:
-    for key, value in members.items():
-        if isinstance(value, dict) and value:
-            yield from _descend(value, f"{prefix}{key}.")
-        else:
-            yield prefix + key, value
+    return [(_encodable(path), *_describe(value)) for path, value in leaves_of(text).items()]
 
 
 def _describe(value: Any) -> tuple[str, str | None, float | None]:

@@ -30,15 +30,19 @@ def changed() -> Column:
     return holds(F.col("value") != F.col("previous"))
 
 
-def difference(non_negative: bool = False, counter_max: float | None = None) -> Column:
+def difference(
+    non_negative: bool = False, counter_max: float | None = None, reset_above: float | None = None
+) -> Column:
     """The change since the preceding point.
 
-    With ``counter_max``, a drop is a counter wrapping around after that value. With ``non_negative``, it gives null.
+    With ``counter_max``, a drop is a counter wrapping around after that value. With ``non_negative``, it gives null. A
+    drop that as a wrap would mean more than ``reset_above`` per second is taken for a restart instead, and counts as 0.
     """
     change = F.col("value") - F.col("previous")
-    if counter_max is not None:
-        return F.when(change >= 0, change).when(F.col("previous") <= counter_max, change + counter_max + 1)
-    return F.when(change >= 0, change) if non_negative else change
+    if counter_max is None:
+        return F.when(change >= 0, change) if non_negative else change
+    wrapped = F.when(F.col("previous") <= counter_max, change + counter_max + 1)
+    return F.when(change >= 0, change).when(wrapped > elapsed() * reset_above, 0.0).otherwise(wrapped)
 
 
 def rate(
@@ -47,9 +51,8 @@ def rate(
     counter_max: float | None = None,
     reset_above: float | None = None,
 ) -> Column:
-    """The ``difference`` per ``unit`` of time. A rate over ``reset_above`` is taken for a restart and becomes 0."""
-    change = F.try_divide(difference(non_negative, counter_max), elapsed(unit))
-    return change if reset_above is None else F.when(change > reset_above, 0.0).otherwise(change)
+    """The ``difference`` per ``unit`` of time."""
+    return F.try_divide(difference(non_negative, counter_max, reset_above), elapsed(unit))
 
 
 def counter_gain() -> Column:

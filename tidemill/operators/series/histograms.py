@@ -13,7 +13,6 @@ from tidemill.functions.columns import named
 from tidemill.functions.labels import numeric_tag, tag
 from tidemill.functions.numbers import floor_to
 from tidemill.functions.times import floor_time
-from tidemill.operators.ordered import in_order, previous, row_number
 from tidemill.operators.relational import with_group_totals, with_steps
 from tidemill.operators.series.buckets import time_group
 from tidemill.operators.series.changes import counter_gain, with_previous
@@ -93,12 +92,10 @@ def upper_bound() -> Column:
 
 def decumulate(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Turn the cumulative buckets of each histogram and time into a ``bucket_count`` and ``position`` by ``bound``."""
-    ordered = in_order(points, [*by, "ts"], ["bound", SERIES]).scan(position=row_number(), _below=previous("value"))
-    counts = {
-        "position": (F.col("position") - 1).cast("int"),
-        "bucket_count": F.col("value") - F.coalesce("_below", F.lit(0.0)),
-    }
-    return ordered.rows.withColumns(counts).drop("_below")
+    # One histogram has only a few series at one instant, so a plain window is safe.
+    window = Window.partitionBy(*by, "ts").orderBy("bound", SERIES)
+    below = F.coalesce(F.lag("value").over(window), F.lit(0.0))
+    return points.withColumns({"position": F.row_number().over(window) - 1, "bucket_count": F.col("value") - below})
 
 
 def bucket_increases(counters: DataFrame, step: timedelta, by: Sequence[str]) -> DataFrame:

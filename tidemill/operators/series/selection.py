@@ -65,23 +65,28 @@ def top_series(
 
 
 def sort_series(points: DataFrame, series: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Give every series with points its ``place`` in a legend.
+    """Give every series its ``place`` in a legend.
 
-    ``order`` may use the columns of ``series`` and the series' ``minimum``, ``maximum`` and ``total``.
+    ``order`` may use the columns of ``series`` and the series' ``minimum``, ``maximum`` and ``total``. These are
+    null for a series without values, which Spark sorts as lowest.
     """
     total = round_significant(F.sum("value"), RANKING_DIGITS)
     figures = summarize(points, BY_SERIES, {"minimum": "min", "maximum": "max", "total": total})
-    return numbered(figures.join(series, SERIES), [], [*order, SERIES], "place")
+    return numbered(series.join(figures, SERIES, "left"), [], [*order, SERIES], "place")
 
 
-def limit_series(series: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` series by name."""
-    return series.orderBy("name", SERIES).limit(n)
+def limit_series(series: DataFrame, n: int | None, by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` series, or all, of each group by name and id, with their ``series_place``."""
+    return _first_rows(series, by, ["name", SERIES], n, "series_place")
 
 
-def limit_points(points: DataFrame, n: int, newest: bool = False) -> DataFrame:
-    """The first, or the ``newest``, ``n`` points of each series."""
-    return top_rows(points, BY_SERIES, [F.desc("ts") if newest else "ts"], n)
+def limit_points(points: DataFrame, n: int | None, newest: bool = False) -> DataFrame:
+    """The oldest or the ``newest`` ``n`` points, or all, of each series, with their ``point_place``."""
+    return _first_rows(points, BY_SERIES, [F.desc("ts") if newest else "ts"], n, "point_place")
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence, n: int | None, place: str) -> DataFrame:
+    return numbered(rows, keys, order, place) if n is None else top_rows(rows, keys, order, n, place)
 
 
 def outlying_series(points: DataFrame, percent: float, step: timedelta, by: Sequence[str] = ()) -> DataFrame:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import named
-from tidemill.functions.times import HOUR, TimeRange, utc_date
+from tidemill.functions.times import HOUR, TimeRange, parse_time, utc_date
 from tidemill.operators import documents
 from tidemill.operators.documents import Terms
-from tidemill.operators.relational import top_rows
+from tidemill.operators.recommend.plays import SERVER_TIME
+from tidemill.operators.relational import spread, top_rows
 from tidemill.operators.series.gaps import fill_gaps
 from tidemill.operators.series.points import table_to_series
 from tidemill.plans.inputs import MONITORING_END, MONITORING_START, logged_messages, request_documents
 from tidemill.sources.tables import read_table
 from tidemill.sources.warehouse import run_sql
+from tidemill.storage import materialize
 
 # What a dashboard's author writes: mean latency per client, at the nearest multiple of the panel's interval.
 LATENCY_PANEL = """
@@ -44,6 +46,18 @@ def nested_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return documents.date_histogram(leading, period, HOUR, metrics, by=["client_id", "device"], trim=1)
 
 
+def busy_video_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours with two or more raw player events of the 500 busiest videos, events without one counted as one."""
+    events = read_table(spark, folder, "play_events").select(F.col("vid").alias("term"), "servertime")
+    ts = parse_time("servertime", *SERVER_TIME).alias("ts")
+    timed = materialize(spread(events).select("term", ts)).dropna(subset="ts")
+    videos = Terms("term", size=0, missing="missing")
+    leaders = documents.top_terms(timed, videos).select("term", "place", F.col("doc_count").alias("term_count"))
+    leading = videos.filled(timed).join(leaders, "term")
+    hours = documents.date_histogram(leading, None, HOUR, {}, by=leaders.columns, min_count=2)
+    return hours.select("term", "bucket", "place", "term_count", "doc_count")
+
+
 def filter_bucket_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily latency statistics of all requests, failed ones, slow ones and those from mobile devices."""
     filters = {

@@ -76,3 +76,13 @@ placed AS (
     SELECT *, (row_number() OVER (ORDER BY latency_ms DESC NULLS LAST, log_id))::INT AS place
     FROM (FROM requests ORDER BY ts DESC, log_id DESC LIMIT 500))
 SELECT log_id, (place + 99) // 100 AS page, place, client_id, ts, latency_ms FROM placed"""
+
+BUSY_VIDEO_HOURS = r"""
+WITH events AS (
+    SELECT coalesce(vid, 'missing') AS term, try_strptime(servertime, '%m/%d/%Y %I:%M:%S %p') AS ts
+    FROM play_events WHERE regexp_full_match(servertime, '\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d [AP]M') AND ts IS NOT NULL),
+terms AS (
+    SELECT term, count(*) AS term_count, (row_number() OVER (ORDER BY count(*) DESC, term))::INT AS place
+    FROM events GROUP BY term QUALIFY place <= 500)
+SELECT term, date_trunc('hour', ts) AS bucket, place, term_count, count(*) AS doc_count
+FROM events JOIN terms USING (term) GROUP BY ALL HAVING doc_count >= 2"""

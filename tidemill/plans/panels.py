@@ -1,4 +1,4 @@
-"""Further panel queries: flat tables, legends, ratios and windowed smoothing."""
+"""Further panel queries: flat tables, legends, limits, aliases, ratios and moving windows."""
 
 from __future__ import annotations
 
@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import named
-from tidemill.functions.labels import name_fits, natural_sort_key, tag
+from tidemill.functions.labels import fill_alias, name_fits, natural_sort_key, replace_tag, segment, tag, tag_entries
 from tidemill.functions.numbers import round_significant
-from tidemill.functions.times import HOUR, MINUTE
+from tidemill.functions.times import HOUR, MINUTE, micros
 from tidemill.operators.documents import Terms, top_terms
+from tidemill.operators.relational import lookup, union_all
 from tidemill.operators.series import catalog, changes, combine, moving, selection
 from tidemill.operators.series.buckets import time_group
-from tidemill.operators.series.points import SERIES, series_to_table
+from tidemill.operators.series.points import BY_SERIES, SERIES, series_to_table
+from tidemill.operators.series.sliding import trailing_distribution
 from tidemill.plans.inputs import all_points, is_named, request_documents, selected_points
 from tidemill.sources.tables import read_table
+from tidemill.storage import materialize
 
 
 def series_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The points of all listed series as a flat table, with their environment and service as columns."""
-    return series_to_table(all_points(spark, folder), read_table(spark, folder, "metric_series"), ["service", "env"])
+    """All points of the listed series, null ones too, as a flat table with environment and service columns."""
+    points = all_points(spark, folder, keep_nulls=True)
+    return series_to_table(points, read_table(spark, folder, "metric_series"), ["service", "env"])
 
 
 def legend_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,13 +65,39 @@ def moving_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return extremes.rows.drop("value")
 
 
+def moving_median_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """At every point, the median of the last hour, and its deviation if a tenth of the hour's points have values."""
+    hours = trailing_distribution(all_points(spark, folder, keep_nulls=True), micros(HOUR), BY_SERIES)
+    return hours.withColumn("deviation", F.when(10 * F.col("valid") >= F.col("points"), F.col("deviation")))
+
+
+def limited_series_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred oldest and the hundred newest points of each metric's first five series."""
+    points = materialize(all_points(spark, folder))
+    series = read_table(spark, folder, "metric_series").join(selection.non_empty_series(points), SERIES)
+    shown = selection.limit_series(series.select(SERIES, "name", segment(-1).alias("metric")), 5, by=["metric"])
+    points = lookup(points, materialize(shown), BY_SERIES)
+    return union_all(
+        selection.limit_points(points, 100, newest).withColumn("direction", F.lit(direction))
+        for direction, newest in (("asc", False), ("desc", True))
+    ).select("metric", "direction", "series_place", "point_place", SERIES, "ts", "value")
+
+
+def series_tag_rewrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' tags with its node's number added and its zone cut to a letter, and a display name from them."""
+    series = read_table(spark, folder, "metric_series")
+    series = series.withColumn("tags", replace_tag("node", "$1", source="instance", pattern=r"node-([0-9]+)\..*"))
+    series = series.withColumn("tags", replace_tag("zone", "$1", source="zone", pattern="zone-([A-Za-z])"))
+    pairs = F.transform(tag_entries(), lambda entry: F.concat(entry["key"], F.lit("="), entry["value"]))
+    alias = fill_alias("$m.$col $1 $tag_node [[tag_zone]] $other")
+    return series.select(SERIES, F.array_join(pairs, ",").alias("tag_text"), alias.alias("alias"))
+
+
 def wrapping_counter_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Executor read rates. A drop is a 32-bit wrap, or a restart if a wrap would mean a million reads a second."""
     counters = changes.with_previous(selected_points(spark, folder, name_fits("*.*.executor.filesystem.hdfs.read_ops")))
-    figures = {
-        "reads": changes.difference(counter_max=2**32 - 1),
-        "rate": changes.rate(counter_max=2**32 - 1, reset_above=1e6),
-    }
+    wrapping = {"counter_max": 2**32 - 1, "reset_above": 1e6}
+    figures = {"reads": changes.difference(**wrapping), "rate": changes.rate(**wrapping)}
     return counters.rows.select(SERIES, "ts", *named(figures))
 
 
@@ -82,4 +112,5 @@ def timer_services(spark: SparkSession, folder: str) -> DataFrame:
 def slowest_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's two devices with the highest mean latency, among those with at least three requests."""
     slowest = Terms("device", size=2, order_by=round_significant(F.avg("latency_ms"), 9), min_count=3)
-    return top_terms(request_documents(spark, folder), slowest, within=["client_id"])
+    devices = top_terms(request_documents(spark, folder), slowest, within=["client_id"])
+    return devices.withColumnRenamed("figure", "avg_latency")

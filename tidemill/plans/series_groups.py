@@ -110,21 +110,20 @@ def series_selection(spark: SparkSession, folder: str) -> DataFrame:
 def series_value_filters(spark: SparkSession, folder: str) -> DataFrame:
     """The series that each filter on values keeps; ``companion`` keeps timer means whose call count got high."""
     series = read_table(spark, folder, "metric_series")
-    statistics = {"points": "count", "mean": "mean", "current": "last", "least": "min", "greatest": "max"}
-    figures = summarize(all_points(spark, folder), BY_SERIES, statistics)
-    figures = materialize(series.select(SERIES).join(figures, SERIES, "left").fillna(0, "points"))
-    least, greatest = F.col("least"), F.col("greatest")
-    filters = {
-        "average_above": F.round("mean", 6) > 25,
-        "current_below": F.col("current") < 25,
-        "maximum_above": greatest > 100,
-        "minimum_below": least < 0,
-        "not_empty": F.col("points") > 0,
-        "not_zero": (least != 0) | (greatest != 0),
+    points = materialize(all_points(spark, folder))
+    busy = selection.series_where(points, "max", ">", 25)
+    kept = {
+        "average_above": selection.series_where(points, F.round(F.avg("value"), 6), ">", 25),
+        "current_below": selection.series_where(points, "last", "<", 25),
+        "maximum_above": selection.series_where(points, "max", ">", 100),
+        "minimum_below": selection.series_where(points, "min", "<", 0),
+        "not_empty": selection.non_empty_series(points),
+        "not_zero": selection.non_empty_series(points, zeros_are_empty=True),
+        "companion": selection.companion_series(series, busy, r"\.count\z", ".mean"),
     }
-    kept = figures.select(F.explode(matching_labels(filters)).alias("filter_name"), SERIES, "points")
-    companions = selection.companion_series(series, figures.where(greatest > 25), r"\.count\z", ".mean")
-    return kept.union(figures.join(companions, SERIES).select(F.lit("companion"), SERIES, "points"))
+    chosen = union_all(rows.withColumn("filter_name", F.lit(name)) for name, rows in kept.items())
+    sizes = series.select(SERIES).join(summarize(points, BY_SERIES, {"points": "count"}), SERIES, "left")
+    return chosen.join(sizes.fillna(0, "points"), SERIES).select("filter_name", SERIES, "points")
 
 
 def outlying_series(spark: SparkSession, folder: str) -> DataFrame:
