@@ -13,6 +13,7 @@ operations. Sparse lists have so few postings in a block that their exact impact
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,8 @@ BLOCK_ROWS = 256
 # Scores are rounded, so that equal documents tie in whatever order their terms were added up.
 DECIMALS = 6
 
-# A list is dense if at least one in so many pairs of a query and a document share its term.
-_DENSE_ONE_IN = 1024
+# A list is dense in a block if at least one in so many pairs of a query and a document there share its term.
+_DENSE_ONE_IN = 512
 # Bounds are summed in single precision and compared with rounded scores; they are raised to make up for both.
 _SLACK, _ROUNDING = 1.001, 10.0**-DECIMALS
 _HITS = pa.schema([("query", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())])
@@ -100,21 +101,21 @@ class TopK:
         _, in_shard, asked = np.intersect1d(shard.terms, self._queries.terms, assume_unique=True, return_indices=True)
         query_term = np.full(len(shard.terms), -1)
         query_term[in_shard] = asked
-        pairs = len(shard.lengths) * len(self._best)
-        dense = asked[_DENSE_ONE_IN * self._askers[asked] * shard.frequencies[in_shard] >= pairs]
-        dense_place = np.full(len(self._queries.terms), -1)
-        dense_place[dense] = np.arange(len(dense))
+        lists = np.flatnonzero(query_term[shard.list_terms] >= 0)
+        terms = query_term[shard.list_terms[lists]]
+        pairs = self._askers[terms] * np.diff(shard.list_bounds)[lists]
+        is_dense = _DENSE_ONE_IN * pairs >= BLOCK_ROWS * len(self._best)
+        dense = np.unique(terms[is_dense])
         asks = np.zeros((len(dense), len(self._best)), bool)
-        asks[np.repeat(dense_place[dense], self._askers[dense]), self._asking(dense)] = True
-
-        for block, (first, last) in enumerate(zip(shard.block_bounds, shard.block_bounds[1:])):
-            terms = query_term[shard.list_terms[first:last]]
-            lists, terms = first + np.flatnonzero(terms >= 0), terms[terms >= 0]
-            rows = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
-            lengths, is_dense = shard.lengths[rows], dense_place[terms] >= 0
-            partial = self._sparse_scores(shard, lengths, lists[~is_dense], terms[~is_dense])
-            lists, terms = lists[is_dense], terms[is_dense]
-            live, pivots, scores = self._score_pivots(shard, lengths, lists, terms, asks[dense_place[terms]], partial)
+        asks[np.repeat(np.arange(len(dense)), self._askers[dense]), self._asking(dense)] = True
+
+        for number, (first, last) in enumerate(pairwise(np.searchsorted(lists, shard.block_bounds))):
+            rows = slice(number * BLOCK_ROWS, (number + 1) * BLOCK_ROWS)
+            lengths, own = shard.lengths[rows], np.arange(first, last)
+            thick, thin = own[is_dense[own]], own[~is_dense[own]]
+            partial = self._sparse_scores(shard, lengths, lists[thin], terms[thin])
+            asking = asks[np.searchsorted(dense, terms[thick])]
+            live, pivots, scores = self._score_pivots(shard, lengths, lists[thick], terms[thick], asking, partial)
             self._admit(live, doc_ids[rows].take(pivots), scores)
 
     def hits(self) -> pa.Table:
@@ -135,13 +136,13 @@ class TopK:
         return owners, rows, self._idf[terms][owners] * self._bm25.impact(shard.counts[postings], lengths[rows])
 
     def _sparse_scores(self, shard: BlockMaxIndex, lengths: np.ndarray, lists: np.ndarray, terms: np.ndarray):
-        """What the sparse lists add to each (row, query) of a block."""
+        """What the sparse lists add to each (query, row) of a block."""
         owners, rows, weights = self._postings(shard, lengths, lists, terms)
         askers = self._askers[terms[owners]]
-        cells = np.repeat(rows * len(self._best), askers)
-        cells += self._asking(terms[owners])
-        sums = np.bincount(cells, np.repeat(weights, askers), len(lengths) * len(self._best))
-        return sums.reshape(len(lengths), len(self._best))
+        cells = self._asking(terms[owners]) * np.intp(len(lengths))
+        cells += np.repeat(rows, askers)
+        sums = np.bincount(cells, np.repeat(weights, askers), len(self._best) * len(lengths))
+        return sums.reshape(len(self._best), len(lengths))
 
     def _score_pivots(
         self,
@@ -153,25 +154,26 @@ class TopK:
         partial: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The queries that have pivots in a block, the rows that are pivots, and the scores of those by these."""
-        maxima = _SLACK * self._idf[terms] * self._bm25.impact(shard.list_max_counts[lists], shard.list_min_lengths[lists])
+        impacts = self._bm25.impact(shard.list_max_counts[lists], shard.list_min_lengths[lists])
+        maxima = _SLACK * self._idf[terms] * impacts
         maxima, thresholds = maxima.astype(np.float32), self._best[:, 0] - _ROUNDING
-        block_bounds = partial.max(axis=0) + np.einsum("t,tq->q", maxima, asks)
+        block_bounds = partial.max(axis=1) + np.einsum("t,tq->q", maxima, asks)
         live = np.flatnonzero((block_bounds >= thresholds) & (block_bounds > 0))
         if not len(live):
             return live, live, np.zeros((0, 0))
 
         owners, rows, weights = self._postings(shard, lengths, lists, terms)
-        asks, partial = asks.take(live, axis=1), partial.take(live, axis=1)
+        asks, partial = asks.T[live], partial[live]
         held = np.zeros((len(lengths), len(lists)), np.float32)
         held[rows, owners] = maxima[owners]
-        is_pivot = partial + held @ asks.astype(np.float32) >= thresholds[live]
-        pivots, reached = np.flatnonzero(is_pivot.any(axis=1)), np.flatnonzero(is_pivot.any(axis=0))
+        is_pivot = partial + asks.astype(np.float32) @ held.T >= thresholds[live, None]
+        reached, pivots = np.flatnonzero(is_pivot.any(axis=1)), np.flatnonzero(is_pivot.any(axis=0))
 
         exact = np.zeros(held.shape)
         exact[rows, owners] = weights
-        scores = partial[pivots].take(reached, axis=1) + exact[pivots] @ asks.take(reached, axis=1).astype(float)
+        scores = partial[reached].take(pivots, axis=1) + asks[reached].astype(float) @ exact[pivots].T
         self.scored += scores.size
-        return live[reached], pivots, scores.T
+        return live[reached], pivots, scores
 
     def _admit(self, queries: np.ndarray, doc_ids: pa.Array, scores: np.ndarray) -> None:
         """Raise the thresholds by a block's scores, and note the documents that reach them."""

@@ -1,36 +1,39 @@
 """Exact top-k BM25 search over a sharded inverted index.
 
-Documents are hashed into shards, each stored as one row, and queries likewise into batches. Every batch meets every
-shard in some task, which searches it by ``block_max``. All scores use the statistics of the whole corpus, so the best
-k of the tasks' best k are exactly the corpus's.
+Documents are hashed into shards, each stored as a file in the shared folder, and queries likewise into batches. Spark
+pairs every batch with every few shards, and a task searches those one after the other by ``block_max``; only file names
+are shuffled for that. All scores use the statistics of the whole corpus, so the best k of the tasks' best k are exactly
+the corpus's. A task attempt writes under a name of its own, and only the names that Spark commits are ever read.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.block_max import BlockMaxIndex, TopK, in_blocks
 from tidemill.llm.bm25 import BM25, InvertedIndex, invert
 from tidemill.llm.corpus import hashed_shards, parts_for
 from tidemill.operators.relational import top_rows
-from tidemill.storage import materialize
+from tidemill.sources.folders import open_folder
+from tidemill.storage import materialize, qualified, scratch_folder
 
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 16
 _SHARD_ROWS, _BATCH_ROWS = 65_536, 4096
 _FOUND = "batch long, query long, query_id long, doc_id long, score double"
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The stored ``shards`` of a corpus, of which there are ``n_shards`` or fewer, and its ``bm25``."""
+    """The files of a corpus's ``shards``, of which there are ``n_shards`` or fewer, and its ``bm25``."""
 
     shards: DataFrame
     n_shards: int
@@ -39,8 +42,7 @@ class SearchIndex:
 
 def build_index(documents: DataFrame, k1: float = 1.2, b: float = 0.75, shard_bytes: int = 16 * 2**20) -> SearchIndex:
     """Index every row, repeated ones too. Null and empty texts count as documents but match nothing."""
-    groups, n_shards = _groups(documents, shard_bytes, _SHARD_ROWS)
-    shards = materialize(groups.applyInArrow(_index_shard, _schema(BlockMaxIndex)))
+    shards, n_shards = _index_files(documents, shard_bytes, _SHARD_ROWS, in_blocks)
     totals = shards.agg(F.sum("n_rows"), F.sum("n_words")).first()
     return SearchIndex(shards, n_shards, BM25(totals[0] or 0, totals[1] or 0, k1, b))
 
@@ -53,87 +55,110 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10, batch_bytes: int
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark, bm25 = queries.sparkSession, index.bm25
-    # A task keeps its shards at hand while the batches pass, so the index is shuffled once and only queries are copied.
-    lanes = min(index.n_shards, max(spark.sparkContext.defaultParallelism, parts_for(index.n_shards, _SHARDS_PER_TASK)))
-    batches = _batches(index, queries, batch_bytes).select(F.struct("*").alias("batch"))
-    batches = batches.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    shards = index.shards.select(F.struct("*").alias("shard"), (F.col("number") % lanes).cast("int").alias("lane"))
-
-    def search_shards(meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for rows in meetings for pair in zip(rows["batch"], rows["shard"]))
-        for number, run in groupby(pairs, lambda pair: pair[0]["number"].as_py()):
-            best = None
-            for batch, shard in run:
-                if best is None:
-                    idf = bm25.idf(batch["frequencies"].values.to_numpy())
-                    best = TopK(_thawed(InvertedIndex, batch), idf, bm25, k)
-                best.search(_thawed(BlockMaxIndex, shard), shard["ids"].values)
-            hits = best.hits()
-            hits = hits.add_column(1, "query_id", batch["ids"].values.take(hits["query"]))
-            yield from hits.add_column(0, "batch", pa.array(np.full(len(hits), number))).to_batches()
-
-    found = batches.join(shards.hint("merge"), "lane").mapInArrow(search_shards, _FOUND)
+    asked = queries.select(F.col("query_id").alias("doc_id"), "text")
+    batches, n_batches = _index_files(asked, batch_bytes, _BATCH_ROWS, _as_it_is)
+    spare_cores = parts_for(queries.sparkSession.sparkContext.defaultParallelism, n_batches)
+    lanes = min(index.n_shards, max(spare_cores, parts_for(index.n_shards, _SHARDS_PER_TASK)))
+
+    shards = index.shards.groupBy((F.col("number") % lanes).alias("lane")).agg(F.collect_list("path").alias("shards"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    batches = _with_frequencies(batches, n_batches, index).withColumn("lane", every_lane)
+    task = (F.col("number") * lanes + F.col("lane")).cast("int")
+    meetings = batches.join(shards, "lane").repartitionById(_tasks(queries, n_batches * lanes), task)
+    found = meetings.mapInArrow(partial(_search_shards, bm25=index.bm25, k=k), _FOUND)
     ranked = top_rows(found, ["batch", "query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
     return ranked.select("query_id", "rank", "doc_id", "score")
 
 
-def _groups(documents: DataFrame, max_bytes: int, max_rows: int) -> tuple[GroupedData, int]:
-    size, rows = documents.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    count = max(parts_for(size, max_bytes), parts_for(rows, max_rows))
-    return hashed_shards(documents, count), count
+def _search_shards(meetings: Iterator[pa.RecordBatch], bm25: BM25, k: int) -> Iterator[pa.RecordBatch]:
+    for meeting in (meeting for rows in meetings for meeting in rows.to_pylist()):
+        batch, query_ids = _read_index(InvertedIndex, meeting["path"])
+        best = TopK(batch, bm25.idf(_read(meeting["frequencies"])["frequencies"]), bm25, k)
+        for path in meeting["shards"]:
+            best.search(*_read_index(BlockMaxIndex, path))
+        hits = best.hits()
+        hits = hits.add_column(1, "query_id", query_ids.take(hits["query"]))
+        yield from hits.add_column(0, "batch", pa.array(np.full(len(hits), meeting["number"]))).to_batches()
 
 
-def _batches(index: SearchIndex, queries: DataFrame, batch_bytes: int) -> DataFrame:
-    """The queries as small inverted indexes, each with the corpus ``frequencies`` of its terms, in their order."""
-    groups, _ = _groups(queries.select(F.col("query_id").alias("doc_id"), "text"), batch_bytes, _BATCH_ROWS)
-    batches = materialize(groups.applyInArrow(_index_batch, _schema(InvertedIndex)))
-    asked = batches.select("number", "terms").mapInArrow(_unnested, "number long, terms long")
-    held = index.shards.select("number", "terms", "frequencies")
-    held = held.mapInArrow(_unnested, "number long, terms long, frequencies long")
-    known = asked.join(held.groupBy("terms").agg(F.sum("frequencies").alias("frequency")), "terms", "left")
-    in_term_order = F.sort_array(F.collect_list(F.struct("terms", F.coalesce("frequency", F.lit(0)).alias("frequency"))))
-    frequencies = known.groupBy("number").agg(in_term_order["frequency"].alias("frequencies"))
-    return materialize(batches.join(frequencies, "number"))
+def _index_files(texts: DataFrame, max_bytes: int, max_rows: int, arrange: Callable) -> tuple[DataFrame, int]:
+    """Index texts in parts, as ``arrange`` lays an index out. Returns a row per file, and the number of parts."""
+    folder = _new_folder(texts)
 
+    def write(rows: pa.Table) -> pa.Table:
+        index, order = arrange(invert(rows["text"]))
+        ids = rows["doc_id"].take(order)
+        path = _write(folder, ids=ids.fill_null(0).to_numpy(), unnamed=ids.is_null().to_numpy(), **index._asdict())
+        sizes = {"n_rows": [len(ids)], "n_words": [index.lengths.sum()]}
+        return pa.table({"number": rows["shard"][:1], "path": [path], **sizes})
 
-def _index_shard(rows: pa.Table) -> pa.Table:
-    index, order = in_blocks(invert(rows["text"]))
-    return _frozen(rows["shard"][0].as_py(), rows["doc_id"].take(order), index)
+    size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    parts = max(parts_for(size, max_bytes), parts_for(rows, max_rows))
+    files = hashed_shards(texts, parts).applyInArrow(write, "number long, path string, n_rows long, n_words long")
+    return materialize(files), parts
 
 
-def _index_batch(rows: pa.Table) -> pa.Table:
-    return _frozen(rows["shard"][0].as_py(), rows["doc_id"], invert(rows["text"]))
+def _with_frequencies(batches: DataFrame, n_batches: int, index: SearchIndex) -> DataFrame:
+    """Give each batch that has words a file with the corpus ``frequencies`` of its terms, in their order."""
+    folder = _new_folder(batches)
 
+    def write(terms: pa.Table) -> pa.Table:
+        path = _write(folder, frequencies=terms.sort_by("terms")["frequency"].fill_null(0).to_numpy())
+        return pa.table({"number": terms["number"][:1], "frequencies": [path]})
 
-def _schema(kind: type) -> str:
-    return ", ".join(["number long, n_rows long, n_words long, ids array<long>", *[f"{f} binary" for f in kind._fields]])
+    held = _unnested(index.shards, index.n_shards, "terms", "frequencies")
+    frequencies = held.groupBy("terms").agg(F.sum("frequencies").alias("frequency"))
+    known = _unnested(batches, n_batches, "terms").join(frequencies, "terms", "left")
+    files = known.groupBy("number").applyInArrow(write, "number long, frequencies string")
+    return batches.join(materialize(files), "number")
 
 
-def _frozen(number: int, ids: pa.ChunkedArray, index: BlockMaxIndex | InvertedIndex) -> pa.Table:
-    """An index as one row. Its arrays are in NumPy's format, and all but the terms in their narrowest type."""
-    row = {"number": [number], "n_rows": [len(ids)], "n_words": [int(index.lengths.sum())]}
-    row["ids"] = pa.ListArray.from_arrays([0, len(ids)], ids.combine_chunks())
-    for name, values in index._asdict().items():
-        content = io.BytesIO()
-        np.save(content, values if name == "terms" else values.astype(np.min_scalar_type(values.max(initial=0))))
-        row[name] = [content.getvalue()]
-    return pa.table(row)
+def _as_it_is(index: InvertedIndex) -> tuple[InvertedIndex, np.ndarray]:
+    return index, np.arange(len(index.lengths))
 
 
-def _array(row: pa.StructScalar, name: str) -> np.ndarray:
-    """A stored array. Those of postings stay narrow, as most are never looked at."""
-    values = np.load(io.BytesIO(row[name].as_py()))
-    return values if name in ("rows", "counts") else values.astype(np.int64)
+def _unnested(files: DataFrame, count: int, *names: str) -> DataFrame:
+    """Some arrays of each of ``count`` files, as a row per element with the file's number."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            stored = _read(file["path"])
+            arrays = [stored[name].astype(np.int64) for name in names]
+            yield pa.record_batch([np.full(len(arrays[0]), file["number"]), *arrays], ["number", *names])
 
-def _thawed(kind: type, row: pa.StructScalar):
-    return kind(*[_array(row, name) for name in kind._fields])
+    spread = files.repartitionById(_tasks(files, count), F.col("number").cast("int"))
+    return spread.mapInArrow(read, ", ".join(f"{name} long" for name in ("number", *names)))
 
 
-def _unnested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of a number and stored arrays, as one row per element."""
-    for batch in batches:
-        for row in batch.to_struct_array():
-            arrays = [_array(row, name) for name in batch.schema.names[1:]]
-            yield pa.record_batch([np.full(len(arrays[0]), row["number"].as_py()), *arrays], batch.schema.names)
+def _tasks(rows: DataFrame, units: int) -> int:
+    """How many tasks share so many units of work, whose rows are too small to show Spark their cost."""
+    return min(units, 8 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _new_folder(rows: DataFrame) -> str:
+    return qualified(rows.sparkSession, scratch_folder(rows.sparkSession, "index"))
+
+
+def _write(folder: str, **arrays: np.ndarray) -> str:
+    """Store integer arrays in a new file, those without negative values in their narrowest type."""
+    content, name = io.BytesIO(), f"{uuid.uuid4().hex}.npz"
+    unsigned = [key for key, values in arrays.items() if (values >= 0).all()]
+    narrowest = {key: np.min_scalar_type(arrays[key].max(initial=0)) for key in unsigned}
+    np.savez(content, **{key: values.astype(narrowest.get(key, values.dtype)) for key, values in arrays.items()})
+    filesystem, root = open_folder(folder)
+    with filesystem.open_output_stream(f"{root}/{name}") as file:
+        file.write(content.getbuffer())
+    return f"{folder}/{name}"
+
+
+def _read(path: str) -> Mapping[str, np.ndarray]:
+    filesystem, location = open_folder(path)
+    with filesystem.open_input_file(location) as file:
+        return np.load(io.BytesIO(file.read()))
+
+
+def _read_index(kind: type, path: str) -> tuple:
+    """An index and the ids of its rows. The arrays of postings stay narrow, as most are never looked at."""
+    stored = _read(path)
+    arrays = [stored[name] if name in ("rows", "counts") else stored[name].astype(np.int64) for name in kind._fields]
+    return kind(*arrays), pa.array(stored["ids"].astype(np.int64), mask=stored["unnamed"].astype(bool))
