@@ -11,9 +11,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.measures import auc, baseline_auc, linear_excess, nearest_mean_accuracy
-from tests.support import column_of, data_folder, frame, rows_of, run_sql
+from tests.support import column_of, data_folder, frame, rows_of, run_sql, settings
 from tidemill.jobs import click_model
-from tidemill.jobs.forecast import forecast_revenue
+from tidemill.jobs.forecast import forecast_revenue, held_out_losses
 from tidemill.jobs.recommendation import score_pairs
 from tidemill.models import attention, classifiers, click, training
 from tidemill.models.linear import fit_linear
@@ -21,6 +21,7 @@ from tidemill.operators.quality import ChecksFailed
 from tidemill.plans import learning, learning_sql, recommend_sql, revenue_sql
 from tidemill.sources.samples import parse_samples
 from tidemill.sources.tables import read_table
+from tidemill.storage import materialize
 
 
 def samples_of(*lines):
@@ -116,7 +117,7 @@ def test_the_deep_part_learns_what_no_linear_model_can(spark, tmp_path, method):
 
 
 def test_click_training_resumes_and_matches_the_per_video_baseline(spark, tmp_path):
-    tables, folder, config = data_folder("sf0.01"), str(tmp_path), click.ClickModelConfig()
+    tables, folder, config = data_folder("sf0.1"), str(tmp_path), click.ClickModelConfig()
     lines = {
         name: read_table(spark, tables, "sparse_samples").where(F.col("dataset") == name)
         for name in ("train", "val", "test")
@@ -132,7 +133,25 @@ def test_click_training_resumes_and_matches_the_per_video_baseline(spark, tmp_pa
     scored = click_model.score_lines(lines["test"], folder).toPandas()
     videos = run_sql(learning_sql.SPARSE_SAMPLE_FEATURES, tables).to_pandas().query("field == 0 and position == 0")
     baseline = baseline_auc(videos.query("dataset == 'train'"), videos.query("dataset == 'test'"), "feature")
-    assert auc(scored["label"], scored["score"]) > baseline - 0.06
+    assert len(videos.query("dataset == 'train'")) >= 20_000
+    assert auc(scored["label"], scored["score"]) > baseline - 0.04
+
+
+def test_the_click_model_does_not_depend_on_the_number_of_tasks(spark):
+    lines = [f"{number % 3 // 2} 1:{number % 7 + 1}:1 2:{number % 11 + 8}:1" for number in range(600)]
+    config, scores = click.ClickModelConfig(layers=(8,), shard_rows=100, merges=2), []
+    for tasks in (2, 8):
+        cores = mock.patch.object(type(spark.sparkContext), "defaultParallelism", tasks)
+        with cores, settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            trainer = click.ClickTrainer(samples_of(*lines).repartition(tasks), config)
+            model = click.ClickModel(materialize(trainer.run_epoch(materialize(trainer.initial_weights()), 1)), config)
+            scores.append(column_of(model.score(samples_of(*lines[:77])), "score", "line_id"))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+
+def test_batches_keep_to_the_configured_size():
+    sizes = [[len(rows) for rows in training.batches(size, 64, np.random.default_rng(0))] for size in (0, 50, 128)]
+    assert sizes == [[], [50], [64, 64]]
 
 
 def test_the_whole_workflow_scores_every_pair_and_matches_the_baseline(spark):
@@ -158,16 +177,21 @@ def test_linear_fit_reaches_the_minimum(spark):
     assert linear_excess(learning.wide_model_fit(spark, folder).toPandas(), folder) < 0.001
 
 
-def test_linear_fit_by_joins_agrees_with_the_fit_in_memory():
+def test_the_gradient_vanishes_at_the_linear_fit():
     samples = samples_of("1 1:1:1 2:3:0.5 2:3:0.5", "0 1:2:1 2:3:-1", "1 1:1:1")
-    in_memory, by_joins = (
-        column_of(
-            fit_linear(samples, l2=1.0, tolerance=1e-5, max_in_memory=limit), "weight", "feature"
-        ) for limit in (10, 0)
-    )
-    assert by_joins == pytest.approx(in_memory, abs=0.005)
+    weights = np.array(column_of(fit_linear(samples, l2=1.0), "weight", "feature"))
+    lines, labels = np.array([[1, 1, 0, 1], [1, 0, 1, -1], [1, 1, 0, 0]]), np.array([1, 0, 1])
+    assert (1 / (1 + np.exp(-lines @ weights)) - labels) @ lines / 3 + weights == pytest.approx([0] * 4, abs=0.001)
+
+
+def test_a_fit_that_does_not_converge_is_reported():
+    rows = frame("x double, label int", [(0, 0), (1, 1), (2, 0), (9, 2)]).coalesce(1)
+    for kind in ("softmax", "mlp"):
+        with pytest.warns(RuntimeWarning, match=f"{kind} fit did not converge"):
+            classifiers.fit_classifier(rows, kind, ["x"], 3, max_iterations=2)
 
 
+@pytest.mark.filterwarnings("error:.*did not converge")
 def test_classifiers_match_the_nearest_mean(spark):
     folder = data_folder("sf0.01")
     rows = learning.request_classifiers(spark, folder).toPandas()
@@ -197,6 +221,9 @@ def test_the_forecast_beats_yesterdays_revenue(spark, tmp_path):
     errors = json.loads((tmp_path / "errors.json").read_text())
     assert errors["test_days"] == forecasts.where("forecast > 0").count() == naive["test_days"].sum()
     assert errors["mape"] < 0.75 * np.average(naive["mape"], weights=naive["test_days"])
+    losses = column_of(held_out_losses(spark, str(tmp_path)).read(), "loss", "step")
+    assert min(losses[-3:]) > 0.95 * min(losses[:-3])
+    assert (tmp_path / f"forecasts/step={np.argmin(losses) + 1}").exists()
 
 
 def test_forecast_training_resumes_and_never_sees_test_days(spark, tmp_path):
@@ -221,7 +248,7 @@ def test_forecast_training_resumes_and_never_sees_test_days(spark, tmp_path):
 
 def test_shards_are_even_and_independent_of_the_input_layout(spark):
     samples = spark.range(6000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("content"))
-    one, other = (training.Shards.deal(samples.repartition(parts)) for parts in (1, 5))
+    one, other = (training.Shards.deal(samples.repartition(parts), 750) for parts in (1, 5))
     assert set(rows_of(one.rows)) == set(rows_of(other.rows))
-    sizes = column_of(one.grouped().count(), "count")
-    assert sum(sizes) == 6000 and max(sizes) < 1.25 * 6000 / one.count
+    sizes = column_of(one.rows.groupBy("shard").count(), "count")
+    assert one.count == 8 and sum(sizes) == 6000 and max(sizes) < 1.25 * 6000 / one.count

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,47 +18,64 @@ from tidemill.models.training import Shards
 
 KINDS = ("logistic", "softmax", "tree", "mlp")
 _SEED = 1
-_MIN_SHARD_ROWS = 3000
-_REGRESSION = {"regParam": 0.001, "maxIter": 30, "tol": 1e-4}
+_TOLERANCE = 1e-4
+MAX_ITERATIONS = 1000
 
 
-def _estimators(kind: str, width: int, classes: int) -> list[Estimator]:
+def _estimators(kind: str, width: int, classes: int, max_iterations: int) -> list[Estimator]:
+    stopping = {"maxIter": max_iterations, "tol": _TOLERANCE}
+
     def one_against_rest(label: int) -> Estimator:
         outputs = {
             "probabilityCol": f"probability_{label}",
             "rawPredictionCol": f"raw_{label}",
             "predictionCol": f"is_{label}",
         }
-        return LogisticRegression(family="binomial", labelCol=f"label_{label}", **outputs, **_REGRESSION)
+        return LogisticRegression(family="binomial", labelCol=f"label_{label}", **outputs, regParam=0.001, **stopping)
 
     builders = {
         "logistic": lambda: [one_against_rest(label) for label in range(classes)],
-        "softmax": lambda: [LogisticRegression(family="multinomial", **_REGRESSION)],
+        "softmax": lambda: [LogisticRegression(family="multinomial", regParam=0.001, **stopping)],
         "tree": lambda: [DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, seed=_SEED)],
-        "mlp": lambda: [MultilayerPerceptronClassifier(layers=[width, 8, classes], maxIter=30, tol=1e-4, seed=_SEED)],
+        "mlp": lambda: [MultilayerPerceptronClassifier(layers=[width, 8, classes], seed=_SEED, **stopping)],
     }
     return choose(builders, kind, "kind of classifier")()
 
 
-def fit_classifier(training: DataFrame, kind: str, features: Sequence[str], classes: int) -> PipelineModel:
-    """Learn ``label``, a class from 0, with one of ``KINDS``. ``logistic`` fits a binomial model per class."""
+def fit_classifier(
+    training: DataFrame, kind: str, features: Sequence[str], classes: int, max_iterations: int = MAX_ITERATIONS
+) -> PipelineModel:
+    """Learn ``label``, a class from 0, with one of ``KINDS``. ``logistic`` fits a binomial model per class.
+
+    A fit runs until it converges. If it is stopped by ``max_iterations`` instead, a warning says so.
+    """
     targets = {f"label_{label}": (F.col("label") == label).cast("double") for label in range(classes)}
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        *_estimators(kind, len(features), classes),
+        *_estimators(kind, len(features), classes, max_iterations),
     ]
     # Declaring the classes keeps the models' shape when the training rows lack one of them.
     declared = training.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
-    return Pipeline(stages=stages).fit(declared.withColumns(targets))
+    model = Pipeline(stages=stages).fit(declared.withColumns(targets))
+    summaries = [stage.summary for stage in model.stages if getattr(stage, "hasSummary", False)]
+    # The network offers its summary as a method, the regressions as a property.
+    if any((summary() if callable(summary) else summary).totalIterations >= max_iterations for summary in summaries):
+        warnings.warn(f"the {kind} fit did not converge in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
+    return model
 
 
 def save_classifiers(
-    training: DataFrame, features: Sequence[str], classes: int, folder: str, kinds: Sequence[str] = KINDS
+    training: DataFrame,
+    features: Sequence[str],
+    classes: int,
+    folder: str,
+    kinds: Sequence[str] = KINDS,
+    shard_rows: int = 100_000,
 ) -> dict[str, PipelineModel]:
     """Fit several kinds side by side and save each under its name, for ``PipelineModel.load``."""
     # Spark ML samples and sums by partition. Shards make the models depend on the rows alone.
-    rows = Shards.deal(training.select(*features, "label"), _MIN_SHARD_ROWS).rows.sortWithinPartitions("draw")
+    rows = Shards.deal(training.select(*features, "label"), shard_rows).partitioned()
 
     def fit_and_save(kind: str) -> PipelineModel:
         model = fit_classifier(rows, kind, features, classes)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -13,24 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.functions.columns import named
-from tidemill.functions.numbers import sigmoid
 from tidemill.operators.ordered import numbered
 from tidemill.operators.relational import lookup
 from tidemill.storage import materialize
 
 BIAS = -1
-# Spark ML holds all weights, and some twenty vectors of that size, in one process.
-MAX_IN_MEMORY_FEATURES = 5_000_000
 
 
-def fit_linear(
-    samples: DataFrame, l2: float = 0.0001, tolerance: float = 0.0002, max_in_memory: int = MAX_IN_MEMORY_FEATURES
-) -> DataFrame:
+def fit_linear(samples: DataFrame, l2: float = 0.0001) -> DataFrame:
     """Minimise the mean log loss plus ``l2 / 2`` times the squared weights over parsed samples with a ``line_id``.
 
     Returns each ``feature`` with its ``line_count`` and ``weight``; the bias is feature -1 and is penalised like the
-    others. Up to ``max_in_memory`` features the fit is Spark ML's. Beyond that the weights stay a table, and the fit
-    goes on until the objective is provably within the share ``tolerance`` of its minimum.
+    others. The fit is Spark ML's, which spreads the samples but needs about 250 bytes per feature in one process.
     """
     bias = F.struct(F.lit(0).alias("field"), F.lit(BIAS).cast("long").alias("feature"), F.lit(1.0).alias("value"))
     tokens = samples.select("line_id", "label", F.inline(F.array_append("tokens", bias)))
@@ -40,14 +32,12 @@ def fit_linear(
     width, lines = features.agg(F.count("*"), F.max("line_count")).first()
     if width == 0:
         fitted = features.withColumn("weight", F.lit(0.0))
-    elif width <= max_in_memory:
-        fitted = features.join(_fit_in_memory(lookup(cells, features, ["feature"]), width, lines, l2), "number")
     else:
-        fitted = features.join(_fit_by_joins(cells, lines, l2, tolerance), "feature")
+        fitted = features.join(_weights(lookup(cells, features, ["feature"]), width, lines, l2), "number")
     return fitted.select("feature", "line_count", "weight")
 
 
-def _fit_in_memory(cells: DataFrame, width: int, lines: int, l2: float) -> DataFrame:
+def _weights(cells: DataFrame, width: int, lines: int, l2: float) -> DataFrame:
     spark = cells.sparkSession
     entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "value")))
     rows = cells.groupBy("line_id", "label").agg(entries.alias("entries")).select(
@@ -65,31 +55,3 @@ def _fit_in_memory(cells: DataFrame, width: int, lines: int, l2: float) -> DataF
     )
     weights = regression.fit(materialize(rows.union(empty).withColumn("features", vector).drop("entries"))).coefficients
     return spark.createDataFrame(pa.table({"number": np.arange(1, width + 1), "weight": weights.toArray()}))
-
-
-def _fit_by_joins(cells: DataFrame, lines: int, l2: float, tolerance: float) -> DataFrame:
-    """Accelerated gradient descent, with each feature's step set by a bound on its curvature."""
-    value, probe, gradient = F.col("value"), F.col("probe"), F.col("gradient")
-    masses = cells.groupBy("line_id").agg(F.sum(F.abs(value)).alias("mass"))
-    curvature = F.sum(F.abs(value) * F.col("mass")) / (4 * lines) + l2
-    state = cells.join(masses, "line_id").groupBy("feature").agg((1 / curvature).alias("step"))
-    state = materialize(state.withColumns({"weight": F.lit(0.0), "probe": F.lit(0.0)}))
-    for iteration in count():
-        logit = F.sum(value * probe)
-        margin = F.when(F.col("label") == 1, logit).otherwise(-logit)
-        errors = lookup(cells, state, ["feature"]).groupBy("line_id", "label").agg(
-            (sigmoid(logit) - F.col("label")).alias("error"),
-            (F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))).alias("loss"),
-        )
-        sums = cells.join(errors, "line_id").groupBy("feature").agg(
-            (F.sum(value * F.col("error")) / lines).alias("slope"), (F.sum("loss") / lines).alias("loss")
-        )
-        measured = materialize(state.join(sums, "feature").withColumn("gradient", F.col("slope") + l2 * probe))
-        # The bias is in every line, so its loss is the whole. Strong convexity bounds the excess over the minimum.
-        penalty = l2 / 2 * F.sum(probe**2)
-        objective, excess = measured.agg(F.max("loss") + penalty, F.sum(gradient**2) / (2 * l2)).first()
-        if excess <= tolerance * objective:
-            return measured.select("feature", probe.alias("weight"))
-        weight = probe - F.col("step") * gradient
-        ahead = weight + iteration / (iteration + 3) * (weight - F.col("weight"))
-        state = measured.select("feature", "step", weight.alias("weight"), ahead.alias("probe"))

@@ -5,7 +5,7 @@ The built-in ones run in the JVM. ``numpy_transform`` and ``numpy_router`` wrap
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
