@@ -2,16 +2,19 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.measures import similarity_recall
-from tests.support import column_of, data_folder, frame, rows_of
-from tidemill.operators.recommend import candidates, catalog, neighbors, plays
-from tidemill.operators.recommend.recommender import DEFAULT_PERIODS
+from tests.support import column_of, data_folder, frame, rows_of, settings
+from tidemill.jobs.recommendation import RecommendationRun
+from tidemill.operators.recommend import candidates, catalog, neighbors, plays, samples
+from tidemill.operators.recommend.recommender import DEFAULT_PERIODS, Recommender
 from tidemill.plans import recommend
 from tidemill.sources.tables import SCHEMAS
+from tidemill.storage import materialize
 
 FINISHED = {"hid": "v", "vid": "1", "cmdid": "13", "playevent": "end", "errorcode": "NULL", "realplaytime": "70000"}
 
@@ -111,3 +114,27 @@ def test_a_watched_movie_is_not_offered_again(distinct, expected):
         seeds, frame("vid string, neighbor string, score double", links), distinct=distinct
     )
     assert column_of(offered, "vid", "place") == expected
+
+
+def test_a_heavy_viewers_lines_are_written_by_several_tasks(spark):
+    videos = spark.range(1500).select(F.col("id").cast("string").alias("vid"), F.col("id").alias("video_feature"))
+    encoding = videos.withColumn("history_feature", F.col("video_feature") + 1500)
+    labels = videos.selectExpr("'train' AS split", "'heavy' AS hid", "vid", "1 AS label", "1 AS impressions")
+    labels = materialize(labels.coalesce(1))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        lines = samples.training_rows(labels, encoding, samples.viewer_histories(labels, encoding))
+        tasks = Counter(column_of(lines, F.spark_partition_id()))
+    assert tasks.total() == 1500 and len(tasks) > 2 and max(tasks.values()) < 750
+
+
+def test_sample_totals_find_the_viewer_whatever_the_ids_hold(tmp_path):
+    play = {**FINISHED, "servertime": "1/8/2018 6:12:32 PM"}
+    pairs = [("a_b%", "1_2"), ("a_b%", "_"), ("a", "b%_1_2"), ("two\r\nlines", "_")]
+    events = frame(SCHEMAS["play_events"], [{**play, "hid": hid, "vid": vid} for hid, vid in pairs])
+    videos = frame(SCHEMAS["video_catalog"], [{"vid": vid, "videotype": "tv"} for _, vid in pairs])
+    run = RecommendationRun(Recommender(videos, events), str(tmp_path))
+    run.write_samples()
+    assert sorted(rows_of(run.sample_totals(), "folder", "hid", "line_count")) == [
+        *[("pre_data", hid, 3) for hid in ("a", "a_b%", "two  lines")],
+        *[("train_data", hid, lines) for hid, lines in (("a", 1), ("a_b%", 2), ("two  lines", 1))],
+    ]

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import ColumnOrName, all_of, column, quoted
+from tidemill.storage import stored_bytes
 
 GRID_CHUNK = 4096
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,12 +34,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def as_lookup_table(stored: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Settle how a stored table of narrow rows, many per key, is joined: broadcast if counted small, else merged.
+def as_lookup_table(stored: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Settle how a stored table with many rows per key is joined: broadcast if its files are small, else merged.
 
-    Going by bytes, Spark might broadcast the other side, and the few tasks that hold a hot key would do all the work.
+    Left alone, Spark might broadcast the other side, and the few tasks that hold a hot key would do all the work.
     """
-    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored.hint("merge")
+    return F.broadcast(stored) if stored_bytes(stored) <= max_broadcast_bytes else stored.hint("merge")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
