@@ -12,8 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill import plans
-from tidemill.functions.times import TimeRange
-from tidemill.jobs import click_model, loads
+from tidemill.functions.times import SECOND, TimeRange
+from tidemill.jobs import click_model, loads, node_alerts
 from tidemill.jobs.alerting import AlertHistory
 from tidemill.jobs.forecast import forecast_from_csv
 from tidemill.jobs.inference import answer_with_graph, write_answers
@@ -21,6 +21,7 @@ from tidemill.jobs.recommendation import RecommendationRun, recommender_from_fil
 from tidemill.models.attention import AttentionConfig
 from tidemill.models.click import ClickModelConfig
 from tidemill.operators.evaluation import forecast_errors
+from tidemill.operators.notifications import NotificationTiming
 from tidemill.operators.quality import require_passed
 from tidemill.operators.serving.graph import build_graph
 from tidemill.plans.inputs import logged_messages
@@ -56,12 +57,12 @@ def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def write_datasets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the click model's sample folders from catalog and play log files."""
-    RecommendationRun(recommender_from_files(spark, options.input), options.output).write_samples()
+    RecommendationRun(recommender_from_files(spark, options.input, options.line_breaks), options.output).write_samples()
 
 
 def recommend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write samples, train and choose a click model, and score every viewer's candidates."""
-    run = RecommendationRun(recommender_from_files(spark, options.input), options.output)
+    run = RecommendationRun(recommender_from_files(spark, options.input, options.line_breaks), options.output)
     run.train_and_score(ClickModelConfig(**_settings(spark, options)))
 
 
@@ -95,6 +96,14 @@ def evaluate_alerts(spark: SparkSession, options: argparse.Namespace) -> None:
     history.states().groupBy("state").count().show()
 
 
+def notify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Evaluate the node rules, and record the messages for their alerts."""
+    inputs = [read_table(spark, options.tables, name) for name in ("metric_series", "metric_points")]
+    timing = NotificationTiming(**{name: seconds * SECOND for name, seconds in _settings(spark, options).items()})
+    messages = node_alerts.notify(*inputs, options.output, timing)
+    messages.select("sent_at", "subject").orderBy("sent_at").show(truncate=False)
+
+
 def answer_requests(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer the logged requests with the inference graph in a JSON file."""
     answers = answer_with_graph(logged_messages(spark, options.tables), build_graph(read_json(spark, options.graph)))
@@ -103,7 +112,13 @@ def answer_requests(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def load_plays(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load play log files, given by a wildcard, into a table partitioned by day."""
-    loads.play_log_totals(loads.load_play_log(spark, options.files, options.table, options.day)).orderBy("ds").show()
+    table = loads.load_play_log(spark, options.files, options.table, options.day, line_breaks=options.line_breaks)
+    loads.play_log_totals(table).orderBy("ds").show()
+
+
+def load_revenue(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load revenue report files, given by a wildcard, into a table of each site's newest report per day."""
+    loads.load_revenue_reports(spark, options.files, options.leading_rows, options.table)
 
 
 def sync(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
         for path in paths:
             subparser.add_argument(path)
         if configurable:
-            subparser.add_argument("--config", help="a JSON file of model settings that differ from the defaults")
+            subparser.add_argument("--config", help="a JSON file of settings that differ from the defaults")
         return subparser
 
     query = command("query", run_query, "tables")
@@ -132,8 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("--output", help="a new folder for the result as Parquet")
     query.add_argument("--fail-by", metavar="COLUMN", help="fail if a check did not pass, naming it by this column")
-    command("datasets", write_datasets, "input", "output")
-    command("recommend", recommend, "input", "output", configurable=True)
+    datasets = command("datasets", write_datasets, "input", "output")
+    workflow = command("recommend", recommend, "input", "output", configurable=True)
     command("train-click", train_click_model, "training", "validation", "output", configurable=True)
     command("evaluate", evaluate_checkpoints, "checkpoints", "validation", "choice_file", configurable=True)
     command("forecast", forecast, "input", "output", configurable=True)
@@ -141,7 +156,13 @@ def build_parser() -> argparse.ArgumentParser:
     for bound in ("start", "end"):
         alerts.add_argument(bound, type=_instant, help="an ISO time, in UTC unless it has an offset")
     command("answer", answer_requests, "tables", "graph", "output")
-    command("load-plays", load_plays, "files", "table").add_argument("--day", help="replace only this day")
+    command("notify", notify, "tables", "output", configurable=True)
+    plays = command("load-plays", load_plays, "files", "table")
+    plays.add_argument("--day", help="replace only this day")
+    for reader in (datasets, workflow, plays):
+        reader.add_argument("--line-breaks", action="store_true", help="quoted fields of the log may hold line breaks")
+    revenue = command("load-revenue", load_revenue, "files", "table")
+    revenue.add_argument("--leading-rows", type=int, default=1, help="how many rows to skip in each file")
     command("sync", sync, "source", "destination")
     return parser
 
