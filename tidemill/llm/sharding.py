@@ -1,6 +1,6 @@
 """Shards of even bytes, tokens and rows, by vector bin packing with the dot-product rule (Panigrahy et al. 2011).
 
-Documents with equal texts form a group. Largest first, each group goes to the shard whose remaining capacity has the
+Documents with equal texts form a group. Each group in turn goes to the shard whose remaining capacity has the
 highest dot product with the group's load, among those with room for its bytes; loads are shares of the corpus.
 
 Heavy groups, of which there can be only a few hundred per shard, are placed together. The others are hashed into
@@ -52,16 +52,28 @@ def write_shards(documents: DataFrame, folder: str, shards: int, tokens: Column
 def place(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """The bin for each row of ``loads``, which is taken from that row of ``capacity``. The first load must fit.
 
-    Where it fits nowhere, the bin with most room for it is used. Ties go to the earlier row and the lower bin.
+    Where it fits nowhere, the bin with most room for it is used. Ties go to the lower bin.
     """
     bins = np.zeros(len(loads), np.int32)
-    for row in np.argsort(-np.einsum("ij,ij->i", loads, loads), kind="stable"):
+    for row in _placing_order(loads, len(capacity)):
         room = capacity[:, 0]
         bins[row] = np.where(room >= min(loads[row, 0], room.max()), capacity @ loads[row], -np.inf).argmax()
         capacity[bins[row]] -= loads[row]
     return bins
 
 
+def _placing_order(loads: np.ndarray, bins: int) -> np.ndarray:
+    """The largest twentieth first, then the others as they come, but the last few by size again, to even the bins out.
+
+    If all came by size, a bin with too few rows would be offered the small groups only once its bytes were full.
+    """
+    sizes, few = np.einsum("ij,ij->i", loads, loads), 8 * bins
+    order = np.argsort(-sizes, kind="stable")
+    order[max(len(order) // 20, few) :].sort()
+    order[-few:] = order[-few:][np.argsort(-sizes[order[-few:]], kind="stable")]
+    return order
+
+
 def _placed(documents: DataFrame, shards: int, tokens: Column | None, cell_rows: int = 50_000) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
