@@ -18,45 +18,73 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.corpus import per_worker
+from tidemill.llm.corpus import identity, parts_for, per_worker
 from tidemill.llm.ragged import as_structs
 from tidemill.llm.words import Words, from_words
+from tidemill.operators.relational import union_all
+from tidemill.storage import materialize
 
 _FINDINGS = "struct<n_words: long, n_hit: long, items: array<string>, spans: array<struct<start: long, end: long>>>"
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, one_in: int = 20, **settings: int) -> DataFrame:
-    """A row per input row: doc_id, the fields of ``benchmark_overlap``, and whether it is ``contaminated``.
+    """A row per input row: doc_id, the fields of its ``benchmark_overlaps``, and whether it is ``contaminated``.
 
     That is so if it has hit words, and at least one in ``one_in`` of its words is hit.
     """
-    overlaps = documents.select("doc_id", benchmark_overlap(benchmark, **settings).alias("overlap"))
-    return overlaps.select("doc_id", "overlap.*", _is_contaminated(F.col("overlap"), one_in).alias("contaminated"))
+    verdict = _is_contaminated(F.col("overlap"), one_in).alias("contaminated")
+    return benchmark_overlaps(documents, benchmark, **settings).select("row.doc_id", "overlap.*", verdict)
 
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame, one_in: int = 20, **settings: int) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated. Null and empty texts stay."""
-    return documents.where(~_is_contaminated(benchmark_overlap(benchmark, **settings), one_in))
+    overlaps = benchmark_overlaps(documents, benchmark, **settings)
+    return overlaps.where(~_is_contaminated(F.col("overlap"), one_in)).select("row.*")
 
 
-def benchmark_overlap(benchmark: DataFrame, window: int = 13, max_benchmark_bytes: int = 4 * 2**20) -> Column:
-    """What column ``text`` shares with a benchmark, as (n_words, n_hit, items, spans).
+def benchmark_overlaps(
+    documents: DataFrame, benchmark: DataFrame, window: int = 13, automaton_bytes: int = 2**20
+) -> DataFrame:
+    """Each input ``row``, and as its ``overlap`` what its text shares with a benchmark: (n_words, n_hit, items, spans).
 
     ``benchmark`` has an item_id and a text; an item's question and answer may be one row or several. A text of fewer
     than ``window`` words is one pattern, and one without words is none. A word inside any occurrence of a pattern is
     *hit*. ``items`` are the ids, sorted as strings, of the items that occur; an item with a null id hits words but is
     not listed. ``spans`` are the runs of hit words, in code points of the original text.
 
-    Every worker holds the automaton, at up to 400 bytes per byte of benchmark. One above ``max_benchmark_bytes`` is
-    therefore refused: raise the limit along with the workers' memory.
+    Every worker holds the automaton, at up to 400 bytes per byte of benchmark. A benchmark above ``automaton_bytes`` is
+    therefore searched in parts, a pass each, with the same result. Raise that limit as far as the workers' memory goes.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes, more than max_benchmark_bytes ({max_benchmark_bytes})")
-    table = items.toArrow()
-    matcher = per_worker(benchmark.sparkSession, _Matcher, *table.to_pydict().values(), window)
-    return from_words(lambda words: matcher().scan(words), _FINDINGS)
+    parts = parts_for(items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0], automaton_bytes)
+    rows = documents.select(F.struct("*").alias("row"), identity().alias("document"), "text")
+    if parts == 1:
+        return rows.select("row", _scan(items, window))
+
+    part = F.pmod(F.xxhash64(*items.columns), parts)
+    passes = (rows.select("document", _scan(items.distinct().where(part == each), window)) for each in range(parts))
+    hits = union_all(materialize(found.where("overlap.n_hit > 0")) for found in passes).groupBy("document")
+    merged = [F.array_distinct(F.flatten(F.collect_set(f"overlap.{name}"))).alias(name) for name in ("items", "spans")]
+    rows = rows.join(materialize(hits.agg(*merged)), "document", "left")
+    return rows.select("row", from_words(_merged_findings, _FINDINGS, "items", "spans").alias("overlap"))
+
+
+def _scan(items: DataFrame, window: int) -> Column:
+    matcher = per_worker(items.sparkSession, _Matcher, *items.toArrow().to_pydict().values(), window)
+    return from_words(lambda words: matcher().scan(words), _FINDINGS).alias("overlap")
+
+
+def _merged_findings(words: Words, items: pa.Array, spans: pa.Array) -> pa.Array:
+    return _findings(words, words.within(spans), [sorted(found or ()) for found in items.to_pylist()])
+
+
+def _findings(words: Words, hit: np.ndarray, items: list[list[str]]) -> pa.Array:
+    return as_structs(
+        n_words=np.diff(words.bounds),
+        n_hit=np.diff(np.searchsorted(np.flatnonzero(hit), words.bounds)),
+        items=pa.array(items, pa.list_(pa.string())),
+        spans=words.spans(hit),
+    )
 
 
 def _is_contaminated(overlap: Column, one_in: int) -> Column:
@@ -92,12 +120,7 @@ class _Matcher:
                 hit[after - self._patterns[number][0] : after] = True
                 found.add(number)
             items.append(sorted({item for number in found for item in self._patterns[number][1]}))
-        return as_structs(
-            n_words=np.diff(words.bounds),
-            n_hit=np.diff(np.searchsorted(np.flatnonzero(hit), words.bounds)),
-            items=pa.array(items, pa.list_(pa.string())),
-            spans=words.spans(hit),
-        )
+        return _findings(words, hit, items)
 
     def _symbols(self, words: Words) -> str:
         """Each word as an odd symbol and an even one, so that matches align with words. Unknown words share a pair."""

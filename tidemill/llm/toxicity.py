@@ -46,14 +46,7 @@ def fit_on_spans(annotated: DataFrame, max_documents: int = 2000, max_bytes: int
     rows = annotated.select("text", "spans", F.coalesce(F.size("spans") > 0, F.lit(False)).cast("int").alias("label"))
     sample = _within_bytes(_draw(rows.where(F.col("text") != ""), "text", max_documents), max_bytes)
     words = Words(sample["text"].combine_chunks())
-    characters = np.cumsum(words.data & 0xC0 != 0x80)
-    toxic = np.zeros(len(words.codes), bool)
-    for text, spans in enumerate(sample["spans"].to_pylist()):
-        own = slice(*words.bounds[text : text + 2])
-        starts = characters[words.starts[own]] - characters[words.text_bounds[text]]
-        for span in spans or ():
-            toxic[own] |= (starts >= span["start"]) & (starts < span["end"])
-    return _fit(words, toxic, sample["label"].to_numpy() == 1)
+    return _fit(words, words.within(sample["spans"]), sample["label"].to_numpy() == 1)
 
 
 def fit_on_labels(

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemill.llm.ragged import as_binary, as_lists, as_structs, bounds_of, slices_within
+from tidemill.llm.ragged import as_binary, as_lists, as_structs, bounds_of, owners_of, slices_within
 
 CHUNK_BYTES = 2 * 2**20
 
@@ -29,8 +29,8 @@ def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Itera
         yield chunk.combine_chunks() if isinstance(chunk, pa.ChunkedArray) else chunk
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """The bytes of a chunk's texts end to end, and the bounds between the texts."""
+def bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of strings or binary values end to end, and the bounds between them."""
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
     return data[bounds[0] : bounds[-1]].to_pybytes() if data else b"", bounds - bounds[0]
@@ -51,7 +51,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        raw, self.text_bounds = utf8_bytes(pc.binary_join_element_wise(texts, "", "\n"))
+        raw, self.text_bounds = bytes_of(pc.binary_join_element_wise(texts, "", "\n"))
         self.data = np.frombuffer(raw, np.uint8)
         edges = np.flatnonzero(np.diff(np.frombuffer(raw.translate(_IN_WORD), bool), prepend=False))
         self.starts, self.ends = edges[0::2], edges[1::2]
@@ -66,21 +66,32 @@ class Words:
         owners = np.searchsorted(self.bounds, words, "right") - 1
         opens = np.diff(words + owners, prepend=-2) > 1
         first, last, owners = words[opens], words[np.roll(opens, -1)], owners[opens]
-        continuation_bytes = np.flatnonzero(self.data & 0xC0 == 0x80)
+        starts, ends = self._in_code_points(np.stack([self.starts[first], self.ends[last]]), owners)
+        return as_lists(as_structs(start=starts, end=ends), np.searchsorted(owners, np.arange(len(self.bounds))))
 
-        def characters_before(positions: np.ndarray) -> np.ndarray:
-            return positions - np.searchsorted(continuation_bytes, positions)
+    def within(self, spans: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Which words start in one of their text's ``spans``. These may overlap, and a null list is an empty one."""
+        starts, marked = self._in_code_points(self.starts, owners_of(self.bounds)), np.zeros(len(self.codes), bool)
+        for first, last, own in zip(self.bounds, self.bounds[1:], spans.to_pylist()):
+            for span in own or ():
+                marked[slice(*first + np.searchsorted(starts[first:last], [span["start"], span["end"]]))] = True
+        return marked
 
-        origins = characters_before(self.text_bounds[owners])
-        starts, ends = characters_before(self.starts[first]) - origins, characters_before(self.ends[last]) - origins
-        return as_lists(as_structs(start=starts, end=ends), np.searchsorted(owners, np.arange(len(self.bounds))))
+    def _in_code_points(self, positions: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Positions in ``data`` as offsets in the texts that they lie in."""
+        continuations, origins = np.flatnonzero(self.data & 0xC0 == 0x80), self.text_bounds[owners]
+        return positions - origins - (continuations.searchsorted(positions) - continuations.searchsorted(origins))
 
 
-def from_words(describe: Callable[[Words], pa.Array], data_type: str, text: Column | str = "text") -> Column:
-    """A column that ``describe`` computes from the words of a chunk, as one value per text."""
+def from_words(describe: Callable[..., pa.Array], data_type: str, *more: str) -> Column:
+    """A column that ``describe`` computes for a chunk of rows, from the words of ``text`` and ``more`` columns."""
 
     @F.arrow_udf(data_type)
-    def describe_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([describe(Words(chunk)) for chunk in chunks(texts)])
-
-    return describe_texts(text)
+    def describe_texts(*columns: pa.Array) -> pa.Array:
+        described, done = [], 0
+        for chunk in chunks(columns[0]):
+            described.append(describe(Words(chunk), *[column.slice(done, len(chunk)) for column in columns[1:]]))
+            done += len(chunk)
+        return pa.concat_arrays(described)
+
+    return describe_texts("text", *more)
