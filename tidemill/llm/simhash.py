@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemill.llm.components import LINKS, connected_components, contracted
 from tidemill.llm.corpus import identity
 from tidemill.llm.ragged import run_bounds
-from tidemill.operators.relational import lookup, union_all
+from tidemill.operators.relational import lookup, spread, union_all
 from tidemill.storage import materialize
 
 _SEED = 42
@@ -68,20 +68,19 @@ def fingerprint_components(fingerprints: DataFrame, radius: int = 4, max_bucket:
     if not 0 <= radius < max_bucket.bit_length():
         raise ValueError("the radius cannot be negative, and max_bucket must be at least 2 to its power")
     spark = fingerprints.sparkSession
-    pending = materialize(fingerprints.select("fingerprint").distinct()).withColumn("mask", F.lit(0).cast("long"))
-    masks, settled = [0], []
-    while masks:
-        # The number of masks depends on the radius and on how often buckets were covered, not on the data's size.
-        covers = pa.table({"mask": masks, "cover": [covering_masks(radius, mask) for mask in masks]})
-        entries = pending.join(F.broadcast(spark.createDataFrame(covers)), "mask")
-        entries = entries.select("fingerprint", F.explode("cover").alias("mask"))
-        entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    distinct = spread(materialize(fingerprints.select("fingerprint").distinct()))
+    entries, settled = _filed(distinct.withColumn("cover", F.lit(covering_masks(radius)))), []
+    while True:
         large = materialize(entries.groupBy(*_BUCKET).count().where(F.col("count") > max_bucket).drop("count"))
+        # The number of masks depends on the radius and on how often buckets were covered, not on the data's size.
         masks = [mask for (mask,) in large.select("mask").distinct().collect()]
-        settled.append(entries.join(large, _BUCKET, "left_anti") if masks else entries)
-        if masks:
-            pending = materialize(entries.join(large, _BUCKET, "left_semi").drop("key").distinct())
-    buckets = union_all(settled).repartition(*_BUCKET).sortWithinPartitions("key", "mask")
+        if not masks:
+            break
+        settled.append(entries.join(large, _BUCKET, "left_anti"))
+        crowded = materialize(entries.join(large, _BUCKET, "left_semi").drop("key").distinct())
+        covers = pa.table({"mask": masks, "cover": [covering_masks(radius, mask) for mask in masks]})
+        entries = _filed(crowded.join(F.broadcast(spark.createDataFrame(covers)), "mask"))
+    buckets = union_all([*settled, entries]).repartition(*_BUCKET).sortWithinPartitions("key", "mask")
     links = buckets.select(*_BUCKET, "fingerprint").mapInArrow(partial(_link_buckets, radius=radius), LINKS)
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 
@@ -114,6 +113,12 @@ def _classes(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame
     return classes.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _filed(prints: DataFrame) -> DataFrame:
+    """Each fingerprint in the bucket of every mask of its ``cover``."""
+    entries = prints.select("fingerprint", F.explode(F.col("cover").cast("array<long>")).alias("mask"))
+    return entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*[words[skipped:] for skipped in range(min(shingle_words, len(words)))]))
