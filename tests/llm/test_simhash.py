@@ -70,6 +70,11 @@ def test_components_of_a_long_path_and_a_hub():
     assert sorted(rows_of(connected_components(frame("a long, b long", links).repartition(3)))) == expected
 
 
+def test_links_that_repeat_in_several_partitions(spark):
+    links = spark.range(4, numPartitions=4).selectExpr("inline(array(struct(3L, 2L), struct(2L, 1L), struct(3L, 1L)))")
+    assert sorted(rows_of(connected_components(links))) == [(2, 1), (3, 1)]
+
+
 def test_the_stored_documents(spark):
     expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in by_brute_force(stored_rows("documents"))]
     assert sorted(rows_of(queries.simhash_classes(spark, data_folder("sf0.001")))) == expected

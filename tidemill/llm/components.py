@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two long columns without nulls.
     """
     links = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    links = materialize(links.where("node != root"))
+    links = materialize(links.where("node != root").distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)).mapInArrow(_contract_batches, LINKS))
     return links
@@ -79,7 +79,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     links = lookup(links, _least_neighbours(links, "node"), ["node"])
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.select(moved.alias("node"), F.col("least").alias("root"))
+    return links.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
