@@ -16,12 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import evaluated_once
+from tidemill.functions.columns import add_up, evaluated_once
 from tidemill.llm.corpus import bind, digest, identity
 from tidemill.llm.edit_distance import MAX_LIMIT, bounded_edit_distance, characters
 from tidemill.operators.relational import lookup, top_rows
 from tidemill.storage import materialize
 
+_GRAM, _SKETCH_WORDS = 4, 4
+
 
 class _Probe(NamedTuple):
     """A substring that may be segment number ``segment`` of a line ``shorter`` by so much, moved by ``shift``."""
@@ -158,23 +160,38 @@ def _pairs_in_crowds(crowds: DataFrame, texts: DataFrame, settled: DataFrame, ma
 
     Lines in a crowd differ in few places, so more cuts by position would not separate them. The alphabet is cut
     instead: an edit touches at most two of ``2 * max_edits + 1`` classes of characters, so close lines read the same
-    when only the characters of some one class are kept.
+    when only the characters of some one class are kept. Of the lines that do, a sketch rules out nearly all that are
+    not close, before the pair becomes a row.
     """
     classes = 2 * max_edits + 1
 
-    def readings(codes: Column) -> Column:
-        def reading(kept: Column) -> Column:
-            return F.xxhash64(kept, F.filter(codes, lambda code: code % classes == kept))
-
-        return F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), reading)
+    def reading(kept: Column) -> Column:
+        return F.xxhash64(kept, F.filter("codes", lambda code: code % classes == kept))
 
     members = crowds.groupBy("line_id").agg(F.collect_set("bucket").alias("buckets")).join(texts, "line_id")
     members = members.join(settled.withColumn("settled", F.lit(True)), "line_id", "left")
     codes = F.transform(characters(F.col("line")), lambda character: F.ascii(character))
-    members = members.withColumn("reading", F.explode(bind(codes, readings)))
-    keyed = materialize(members.select("line_id", "position", "settled", "reading", "buckets"))
-    keyed = keyed.withColumn("bucket", F.explode("buckets"))
-    earlier = keyed.select("bucket", "reading", F.col("line_id").alias("other_id"), F.col("position").alias("earlier"))
-    return keyed.where("settled IS NULL").join(earlier, ["bucket", "reading"]).where("earlier < position").select(
-        "line_id", "other_id"
-    )
+    readings = F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), reading)
+    members = members.withColumn("codes", evaluated_once(codes))
+    members = members.withColumns({"readings": readings, "sketch": _sketch()})
+    keyed = materialize(members.drop("line", "codes")).withColumn("bucket", F.explode("buckets"))
+    keyed = keyed.withColumn("reading", F.explode("readings"))
+
+    keys = ["bucket", "reading"]
+    earlier = keyed.select(*keys, "line_id", "position", "sketch").toDF(*keys, "other_id", "earlier", "other")
+    own, other = F.col("sketch"), F.col("other")
+    changed = add_up(F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(_SKETCH_WORDS))
+    may_be_close = (F.col("earlier") < F.col("position")) & (changed <= 2 * _GRAM * max_edits)
+    return keyed.where("settled IS NULL").join(earlier, keys).where(may_be_close).select("line_id", "other_id")
+
+
+def _sketch() -> Column:
+    """Words of bits, of which every few consecutive ``codes`` flip one. An edit changes at most ``2 * _GRAM`` bits."""
+
+    def flipped(grams: Column, word: int) -> Column:
+        own = F.filter(grams, lambda gram: F.pmod(F.shiftright(gram, 6), _SKETCH_WORDS) == word)
+        none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+        return F.aggregate(own, none, lambda bits, gram: bits.bitwiseXOR(F.call_function("shiftleft", one, gram)))
+
+    grams = F.transform("codes", lambda _, place: F.hash(F.slice("codes", place + 1, _GRAM)))
+    return bind(grams, lambda grams: F.array(*[flipped(grams, word) for word in range(_SKETCH_WORDS)]))
