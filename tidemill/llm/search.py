@@ -108,7 +108,8 @@ def _with_frequencies(batches: DataFrame, n_batches: int, index: SearchIndex) ->
 
     held = _unnested(index.shards, index.n_shards, "terms", "frequencies")
     frequencies = held.groupBy("terms").agg(F.sum("frequencies").alias("frequency"))
-    known = _unnested(batches, n_batches, "terms").join(frequencies, "terms", "left")
+    # Spark would take these rows to be as few as the file names they come from, and broadcast the vocabulary.
+    known = _unnested(batches, n_batches, "terms").join(frequencies.hint("merge"), "terms", "left")
     files = known.groupBy("number").applyInArrow(write, "number long, frequencies string")
     return batches.join(materialize(files), "number")
 
