@@ -55,13 +55,13 @@ class BlockMaxIndex(NamedTuple):
 def in_blocks(index: InvertedIndex) -> tuple[BlockMaxIndex, np.ndarray]:
     """An index cut into blocks, and the order in which it has the rows.
 
-    Rows are ordered by their commonest term, then longest first. That keeps like documents in a block, whose maxima
-    are then tight, and raises thresholds early.
+    Rows are ordered by the common term that they use most, which mostly tells their language, then longest first. That
+    keeps like documents in a block, whose maxima are then tight, and raises thresholds early.
     """
     frequencies, terms = np.diff(index.bounds), owners_of(index.bounds)
-    commonest = np.zeros(len(index.lengths), np.int64)
-    np.maximum.at(commonest, index.rows, frequencies[terms])
-    order = np.lexsort((-index.lengths, -commonest))
+    favourites = np.zeros(len(index.lengths), np.int64)
+    np.maximum.at(favourites, index.rows, index.counts * frequencies[terms] << 20 | frequencies[terms])
+    order = np.lexsort((-index.lengths, -(favourites % 2**20)))
     blocks, rows = np.divmod(np.argsort(order).astype(np.int32)[index.rows], BLOCK_ROWS)
     n_blocks = -(-len(order) // BLOCK_ROWS)
     postings = np.argsort(blocks.astype(np.min_scalar_type(n_blocks)), kind="stable")
