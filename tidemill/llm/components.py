@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al. 2014).
 
 Both steps are an aggregate and a join rather than a list of neighbours, so a node with very many links is split over
-tasks. After each round, every task also contracts the links that it happens to hold, which saves most rounds.
+tasks. After each pass, every task also contracts the links that it happens to hold, which saves most passes.
 """
 
 from __future__ import annotations

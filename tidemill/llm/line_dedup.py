@@ -70,10 +70,16 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
     )
 
 
-def without_repeated_lines(documents: DataFrame, **settings: int) -> DataFrame:
-    """The documents with the text that ``dedup_lines`` leaves, less those of which it leaves only white space."""
-    cleaned = dedup_lines(documents, **settings)
-    kept = cleaned.where((F.col("n_exact") + F.col("n_near") == 0) | F.col("text").rlike(r"\S"))
+def without_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+    """The documents with the text that ``dedup_lines`` leaves, less those of which it leaves only scraps.
+
+    Scraps are lines too short to take part that make up less than half of the text, which is what remains of a copy.
+    """
+    text = F.col("text")
+    has_own_line = F.exists(_lines(text), lambda line: F.length(line) >= min_chars)
+    mostly_stays = text.isNull() | (2 * F.length(text) >= F.length("original.text"))
+    cleaned = dedup_lines(documents, max_edits, min_chars).select(evaluated_once(text).alias("text"), "original")
+    kept = cleaned.where(mostly_stays | has_own_line)
     return kept.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
