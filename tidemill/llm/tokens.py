@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tidemill.llm.corpus import per_worker
 from tidemill.llm.ragged import as_binary, bounds_of, ranges
-from tidemill.llm.words import chunks, utf8_bytes
+from tidemill.llm.words import bytes_of, chunks
 
 TOKEN = np.dtype("<u4")
 
@@ -71,7 +71,7 @@ class Encoder:
         return np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        raw, text_bounds = utf8_bytes(texts)
+        raw, text_bounds = bytes_of(texts)
         openers = np.frombuffer(raw.translate(_OPENERS), np.uint8)
         places = np.flatnonzero(openers != 0)
         two_bytes_before = np.ndarray(len(raw), ">u2", b"  " + raw, strides=1)[places]
