@@ -14,13 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tidemill.llm.optimize import minimize
+from tidemill.llm.ragged import slices_within
 from tidemill.llm.words import Words
 
 PREFIX_LENGTHS = (8, 7, 6, 5, 4, 3)
 
 # The bias before training: without evidence, a word is outside.
 _PRIOR = -8.0
-_STEPS_PER_LANE = 128
+_STEPS_PER_LANE, _WORDS_PER_PASS = 128, 400_000
 # Training keeps so many words on each side of one with a feature, and lets a run of so many stand for the rest.
 _CONTEXT, _PLAIN_RUN = 2, 128
 
@@ -50,7 +51,12 @@ class SpanTagger:
         """For each word, the probability that it is inside a span."""
         slots = _feature_slots(feature_names(words.vocabulary), pa.array(self.features, pa.string()))
         emissions = self.bias + np.append(self.weights, 0)[slots].sum(axis=0)
-        return forward_backward(emissions[words.codes], self.coupling, words.bounds).marginals
+        marginals = np.zeros(len(words.codes))
+        for texts in slices_within(words.bounds, _WORDS_PER_PASS):
+            bounds = words.bounds[texts.start : texts.stop + 1]
+            own = slice(bounds[0], bounds[-1])
+            marginals[own] = forward_backward(emissions[words.codes[own]], self.coupling, bounds - bounds[0]).marginals
+        return marginals
 
 
 def fit_tagger(words: Words, inside: np.ndarray, l2: float = 0.02, prefix_l2: float = 0.2) -> SpanTagger:

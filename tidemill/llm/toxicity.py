@@ -95,10 +95,11 @@ def label_words(words: Words, toxic_texts: np.ndarray) -> np.ndarray:
     A marker is a word that is far more frequent in toxic texts, beyond what chance gives among so many words. Prefixes
     are then tried on the words that are left, longest first, to catch families whose members are each too rare.
     """
-    owners, size = owners_of(words.bounds), len(words.vocabulary)
-    holders, codes = np.divmod(np.unique(owners * size + words.codes), max(size, 1))
-    weights = 1 / _copies(words)[holders]
-    toxic, clean = (np.bincount(codes, weights * (toxic_texts[holders] == side), size) for side in (True, False))
+    size = len(words.vocabulary)
+    clean, toxic = holders = np.zeros((2, size))
+    for side, copies, first, last in zip(toxic_texts.astype(int), _copies(words), words.bounds, words.bounds[1:]):
+        # Adding through an index counts a word once, however often the text has it.
+        holders[side, words.codes[first:last]] += 1 / copies
     is_marker = np.zeros(size, bool)
     if toxic.any() and clean.any():
         share = toxic.sum() / (toxic.sum() + clean.sum())
@@ -108,7 +109,7 @@ def label_words(words: Words, toxic_texts: np.ndarray) -> np.ndarray:
             hits, misses = (np.bincount(features[open_words], side[open_words], size) for side in (toxic, clean))
             enriched = hits / share >= _MIN_ENRICHMENT * misses / (1 - share)
             is_marker[open_words] = (enriched & (_surprise(hits, misses, share) >= np.log(size)))[features[open_words]]
-    return is_marker[words.codes] & toxic_texts[owners]
+    return is_marker[words.codes] & np.repeat(toxic_texts, np.diff(words.bounds))
 
 
 def _fit(words: Words, toxic_words: np.ndarray, toxic_texts: np.ndarray) -> ToxicityModel:
@@ -139,11 +140,15 @@ def _surprise(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
 
 def _copies(words: Words) -> np.ndarray:
     """About how often each text is in the sample, near copies included: the median count of its word triples."""
-    codes, size = words.codes.astype(np.int64), len(words.vocabulary)
-    triples = (np.roll(codes, 1) * size + codes) * size + np.roll(codes, -1)
-    _, places, counts = np.unique(triples, return_inverse=True, return_counts=True)
-    ordered = np.sort(owners_of(words.bounds) << 32 | counts[places]).astype(np.int32)
-    return np.append(ordered, 1)[(words.bounds[:-1] + words.bounds[1:]) // 2]
+    triples = words.codes.astype(np.int64)
+    for shift in (1, -1):
+        triples *= len(words.vocabulary)
+        triples += np.roll(words.codes, shift)
+    ordered, copies = np.sort(triples), np.ones(len(words.bounds) - 1)
+    for text in np.flatnonzero(np.diff(words.bounds)):
+        own = np.sort(triples[words.bounds[text] : words.bounds[text + 1]])
+        copies[text] = np.sort(ordered.searchsorted(own, "right") - ordered.searchsorted(own))[len(own) // 2]
+    return copies
 
 
 def _draw(rows: DataFrame, key: str, per_label: int) -> DataFrame:
