@@ -19,7 +19,7 @@ from tidemill.llm.words import bytes_of, chunks
 
 TOKEN = np.dtype("<u4")
 
-_CHUNK_BYTES = 6 * 2**20
+_CHUNK_BYTES = 9 * 2**20
 _SPACE, _STOP = 1, 2
 _OPENERS = bytes(_SPACE if code in b" \n" else _STOP if code in b".,;:!?" else 0 for code in range(256))
 # Made up to hold each kind of place where texts are cut, and the patterns that tokenizers let run across such places.

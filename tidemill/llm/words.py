@@ -36,10 +36,10 @@ def bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes() if data else b"", bounds - bounds[0]
 
 
-def hashes(words: pa.Array, seed: int = 0) -> np.ndarray:
+def hashes(words: pa.Array) -> np.ndarray:
     """A signed 64-bit hash of each word."""
     spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.array([xxhash.xxh3_64_intdigest(word, seed) for word in spellings], np.uint64).view(np.int64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words)).view(np.int64)
 
 
 class Words:
