@@ -120,9 +120,12 @@ def test_a_hot_join_key_is_split_even_if_the_next_step_groups_by_it(spark):
         assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, limit, strategy):
-    joined = relational.lookup(spark.range(3), relational.as_lookup_table(spark.range(10), limit), ["id"])
+@pytest.mark.parametrize(("excess", "strategy"), [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, tmp_path, excess, strategy):
+    spark.range(10).write.parquet(f"{tmp_path}/table")
+    limit = sum(file.stat().st_size for file in tmp_path.glob("table/part-*")) - excess
+    table = relational.as_lookup_table(spark.read.parquet(f"{tmp_path}/table"), limit)
+    joined = relational.lookup(spark.range(3), table, ["id"])
     assert strategy in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 3
 
 
