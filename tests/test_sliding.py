@@ -57,7 +57,9 @@ def test_every_reducer_for_look_backs_that_are_no_multiple_of_the_frequency():
     for name, every, span in timings:
         state = (False, None)
         for tick in range(0, 340, every):
-            state = changes.get((name, every * 10**6, span * 10**6, tick * 10**6), state)
+            if change := changes.get((name, every * 10**6, span * 10**6, tick * 10**6)):
+                assert change[2:] == state != change[:2], (name, every, span, tick)
+                state = change[:2]
             window = [value for second, value in points if tick - span < second <= tick]
             known = [value for value in window if value is not None]
             value = (len(window) or None) if name == "count" else PLAIN_REDUCERS[name](known) if known else None

@@ -106,18 +106,18 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
     """
     conditions = materialize(active_conditions(rules))
     watches = materialize(_watches(conditions, series))
-    points = materialize(_visible_points(readings, watches, period))
-    reduced = reduced_changes(lookup(points, watches.select(*_SERIES_WINDOW).distinct(), BY_SERIES), _SERIES_WINDOW)
+    points = spread(materialize(_visible_points(readings, watches, period)), SERIES)
+    steps = reduced_changes(lookup(points, watches.select(*_SERIES_WINDOW).distinct(), BY_SERIES), _SERIES_WINDOW)
 
-    reduced = reduced.withColumn("now", F.struct("present", F.round("value", VALUE_DECIMALS).alias("value")))
-    steps = reduced.withColumn("before", F.lag("now").over(Window.partitionBy(*_SERIES_WINDOW).orderBy("tick")))
-    now, before = _tallies(F.col("now")), _tallies(F.col("before"))
+    steps = steps.withColumns({name: F.round(name, VALUE_DECIMALS) for name in ("value", "value_before")})
+    now, before = _tallies(F.col("present"), F.col("value")), _tallies(F.col("present_before"), F.col("value_before"))
     changes = lookup(steps, watches, _SERIES_WINDOW).groupBy(*_CONDITION, F.timestamp_micros("tick").alias("tick"))
     changes = changes.agg(*named({name: F.sum(now[name] - before[name]) for name in now}))
 
     # A condition has at most two rows per tick, however much data it watches, so a plain window is safe.
     so_far = Window.partitionBy(*_CONDITION).orderBy("tick")
-    timeline = union_all([with_time_grid(spread(conditions), period, F.col("every")), changes])
+    # Partitioned by rule, the verdicts become the rule's states without another shuffle.
+    timeline = union_all([with_time_grid(spread(conditions), period, F.col("every")), changes]).repartition("alert_id")
     counted = timeline.withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in now})
     verdicts = {
         "firing": (F.col("matches") > 0) | (F.col("evaluator") == "no_value") & (F.col("series_count") == 0),
@@ -135,14 +135,14 @@ def _visible_points(readings: DataFrame, watches: DataFrame, period: TimeRange)
     return current_points(watched.where(F.unix_micros("ts") + F.col("reach") > micros(period.first)), keep_nulls=True)
 
 
-def _tallies(window: Column) -> dict[str, Column]:
-    """What a series' window, as ``present`` and ``value``, adds to the tallies of a condition."""
+def _tallies(present: Column, value: Column) -> dict[str, Column]:
+    """What a series' window adds to the tallies of a condition, given whether it has points and their reduced value."""
     # Spark ranks NaN above all numbers. As null, such a parameter matches nothing.
     parameters = [F.nanvl(F.get("params", index), F.lit(None)) for index in range(2)]
-    verdicts = {name: test(window["value"], *parameters[:count]) for name, (count, test) in EVALUATORS.items()}
+    verdicts = {name: test(value, *parameters[:count]) for name, (count, test) in EVALUATORS.items()}
     is_match = first_match((F.col("evaluator") == name, verdict) for name, verdict in verdicts.items())
-    flags = {"series_count": F.lit(True), "matches": is_match, "valued": window["value"].isNotNull()}
-    return {name: holds(window["present"] & flag).cast("int") for name, flag in flags.items()}
+    flags = {"series_count": F.lit(True), "matches": is_match, "valued": value.isNotNull()}
+    return {name: holds(present & flag).cast("int") for name, flag in flags.items()}
 
 
 def rule_states(verdicts: DataFrame, initial: DataFrame | None = None) -> DataFrame:

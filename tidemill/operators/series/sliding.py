@@ -15,7 +15,7 @@ from pandas.api.indexers import BaseIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import first_match
+from tidemill.functions.columns import first_match, holds
 from tidemill.functions.times import ceil_micros
 from tidemill.operators.ordered import add_known
 from tidemill.operators.relational import top_rows, union_all
@@ -102,68 +102,88 @@ def _range_moments(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
 
 
 def reduced_changes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A series' reduced ``value`` at each ``tick``, in microseconds, at which a point enters or leaves its window.
+    """A series' reduced ``value`` at each ``tick``, in microseconds, at which it changes, and the ``value_before``.
 
     The ``keys`` include ``reducer``, and ``every`` and ``span`` in microseconds; a window is ``(tick - span, tick]``.
-    ``present`` says whether it holds points. Both stay as they are until the series' next row.
+    ``present`` and ``present_before`` say whether it holds points, and a change in that counts too.
 
-    Points are aggregated into panes by the ticks at which they enter and at which they leave. Ticks are cut into
-    blocks as long as a window, so that a point's stay is the end of one block and the start of the next. A window is
-    then what has entered in its block for good, plus what has yet to leave in it: a running aggregate forward and one
-    backward. A series has at most one row per tick by then, which makes plain windows safe.
+    Points are aggregated into panes by the ticks at which they enter and at which they leave. Counts add up along
+    those. For sums and extremes, ticks are cut into blocks as long as a window, so that a point's stay is the end of
+    one block and the start of the next. A window is then what has entered in its block for good, plus what has yet to
+    leave in it. A series has at most one row per tick by then, which makes plain windows safe. They all run in one of
+    two orders, so the panes are sorted once forward and once backward.
     """
-    instant = F.unix_micros("ts")
-    every, span = F.col("every"), F.col("span")
-    stay = {"enters": ceil_micros(instant, every), "leaves": ceil_micros(instant + span, every)}
+    tick = F.col("tick")
+    panes = _panes(points, keys).withColumns({"block": _block_of(tick), "age": -_block_of(tick)})
+
+    history = Window.partitionBy(*keys).orderBy("block", tick)
+    counts = {name: F.sum(name).over(history.rowsBetween(*_THROUGH)) for name in ("count", "known")}
+    newest_before = F.last("newest", ignorenulls=True).over(history.rowsBetween(*_BEFORE))
+    panes = panes.withColumns({**counts, "before": newest_before})
+    second = F.when(F.col("newest").isNotNull(), F.coalesce("runner_up", "before"))
+    panes = panes.withColumn("earlier", F.last(second, ignorenulls=True).over(history.rowsBetween(*_THROUGH)))
+
+    forward = Window.partitionBy(*keys, "block").orderBy(tick).rowsBetween(*_THROUGH)
+    backward = Window.partitionBy(*keys, "age").orderBy(tick.desc()).rowsBetween(*_BEFORE)
+    for side, block in (("entered", forward), ("leaving", backward)):
+        total, peak = f"{side}_total", f"{side}_peak"
+        panes = panes.withColumns({total: F.sum(total).over(block), peak: F.max(peak).over(block)})
+    total = add_known(F.col("entered_total"), F.col("leaving_total"))
+    windows = panes.withColumns({"total": total, "peak": F.greatest("entered_peak", "leaving_peak")})
+    windows = windows.select(*keys, "age", tick, holds(F.col("count") > 0).alias("present"), _reduced().alias("value"))
+
+    newest_first = Window.partitionBy(*keys).orderBy("age", tick.desc())
+    steps = windows.select(
+        "*",
+        F.lead("present", default=False).over(newest_first).alias("present_before"),
+        F.lead("value").over(newest_first).alias("value_before"),
+    )
+    return steps.where("present != present_before OR NOT value <=> value_before").drop("age")
+
+
+def _block_of(tick: Column) -> Column:
+    return tick - F.pmod(tick, ceil_micros(F.col("span"), F.col("every")))
+
+
+def _panes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What enters and leaves a series' window at each tick. A minimum is kept as the peak of the negated values."""
+    instant, every = F.unix_micros("ts"), F.col("every")
+    stay = {"enters": ceil_micros(instant, every), "leaves": ceil_micros(instant + F.col("span"), every)}
     visits = points.withColumns(stay).where("enters < leaves")
-    value, leaves, tick = F.col("value"), F.col("leaves"), F.col("tick")
-    block_length = ceil_micros(span, every)
-    stays = F.col("enters") < leaves - F.pmod(leaves, block_length)
-    sides = {"entered": (tick < leaves) & stays, "leaving": tick == leaves}
-    parts = {
-        "count": (F.sum, add_known, F.lit(1)),
-        "count_non_null": (F.sum, add_known, F.when(value.isNotNull(), 1)),
-        "sum": (F.sum, add_known, value),
-        "min": (F.min, F.least, value),
-        "max": (F.max, F.greatest, value),
-    }
     events = visits.withColumn("tick", F.explode(F.array(*stay)))
     events = union_all([events, _runners_up(visits, keys), _medians(visits, keys)])
-    panes = events.groupBy(*keys, "tick").agg(
-        *[
-            aggregate(F.when(on_side, term)).alias(f"{side}_{name}")
-            for side, on_side in sides.items()
-            for name, (aggregate, _, term) in parts.items()
-        ],
-        F.max_by(value, F.when((tick < leaves) & value.isNotNull(), F.col("ts"))).alias("newest"),
+
+    value, enters = F.col("value"), F.col("tick") < F.col("leaves")
+    step, signed = 2 * enters.cast("int") - 1, F.when(F.col("reducer") == "min", -value).otherwise(value)
+    sides = {"entered": enters & (F.col("enters") < _block_of(F.col("leaves"))), "leaving": ~enters}
+    return events.groupBy(*keys, "tick").agg(
+        F.sum(step).alias("count"),
+        F.sum(F.when(value.isNotNull(), step)).alias("known"),
+        *[F.sum(F.when(on_side, value)).alias(f"{side}_total") for side, on_side in sides.items()],
+        *[F.max(F.when(on_side, signed)).alias(f"{side}_peak") for side, on_side in sides.items()],
+        F.max_by(value, F.when(enters & value.isNotNull(), F.col("ts"))).alias("newest"),
         F.max("runner_up").alias("runner_up"),
         F.max("median").alias("median"),
     )
 
-    history, block = Window.partitionBy(*keys).orderBy(tick), Window.partitionBy(*keys, "block")
-    newest_before = F.last("newest", ignorenulls=True).over(history.rowsBetween(*_BEFORE))
-    panes = panes.withColumns({"block": tick - F.pmod(tick, block_length), "before": newest_before})
-    last_two = F.struct(F.col("newest").alias("later"), F.coalesce("runner_up", "before").alias("earlier"))
-    last_two = F.last(F.when(F.col("newest").isNotNull(), last_two), ignorenulls=True)
-    panes = panes.withColumn("last_two", last_two.over(history.rowsBetween(*_THROUGH)))
-    forward, backward = block.orderBy(tick).rowsBetween(*_THROUGH), block.orderBy(tick.desc()).rowsBetween(*_BEFORE)
-    windows = panes.withColumns(
-        {
-            name: merge(aggregate(f"entered_{name}").over(forward), aggregate(f"leaving_{name}").over(backward))
-            for name, (aggregate, merge, _) in parts.items()
-        }
-    )
 
-    known, later, earlier = F.col("count_non_null"), F.col("last_two.later"), F.col("last_two.earlier")
-    reduced = {
-        **{name: F.col(name) for name in (*parts, "median")},
-        "avg": F.col("sum") / known,
+def _reduced() -> Column:
+    """The result of a row's ``reducer``, from the running figures of its window."""
+    count, known, total, peak, earlier = map(F.col, ("count", "known", "total", "peak", "earlier"))
+    later = F.coalesce("newest", "before")
+    results = {
+        "count": F.when(count > 0, count),
+        "count_non_null": F.when(known > 0, known),
+        "sum": total,
+        "avg": F.try_divide(total, known),
+        "min": -peak,
+        "max": peak,
+        "median": F.col("median"),
         "last": F.when(known > 0, later),
         "diff": F.when(known > 1, later - earlier).when(known == 1, 0),
         "percent_diff": F.when(known > 1, F.abs(F.try_divide(100 * (later - earlier), earlier))).when(known == 1, 0),
     }
-    chosen = first_match((F.col("reducer") == name, result.cast("double")) for name, result in reduced.items())
-    return windows.select(*keys, tick, F.col("count").isNotNull().alias("present"), chosen.alias("value"))
+    return first_match((F.col("reducer") == name, result.cast("double")) for name, result in results.items())
 
 
 def _runners_up(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
