@@ -17,6 +17,12 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds code to a single session. With isolation, compiling a stage looks up each class name remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A chain of windows has more generated classes than the default of 100, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every sort and hash table of a task zeroes at least one page, which by default is up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 
