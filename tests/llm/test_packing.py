@@ -53,6 +53,45 @@ def test_each_sequence_holds_its_seeds_best_unused_neighbours():
     assert len(used) == 60
 
 
+@pytest.mark.parametrize("depth", [1, 100])
+def test_a_chain_over_several_shards_equals_that_of_one_shard(monkeypatch, depth):
+    monkeypatch.setattr("tidemill.llm.neighbours._HITS_PER_SEED", depth)
+    monkeypatch.setattr("tidemill.llm.neighbours._LEAST_DEPTH", depth)
+    documents = corpus([(number, prose(number % 20, 15 + number % 20)) for number in range(24)] + [(None, None)])
+    assert packed(documents, length=512, shard_bytes=3000) == packed(documents, length=512)
+
+
+def test_chains_side_by_side_take_the_best_unused_neighbours_of_all_shards(monkeypatch):
+    monkeypatch.setattr("tidemill.llm.packing._CHAIN_SEQUENCES", 4)
+    documents = [(number, prose(number, 25 + number)) for number in range(60)]
+    found, sizes = defaultdict(list), {}
+    for sequence_id, *_, pieces in packed(corpus(documents), length=512, shard_bytes=8000):
+        found[sequence_id >> 32] += [piece["doc_id"] for piece in pieces if piece["start"] == 0]
+        sizes |= {piece["doc_id"]: piece["doc_tokens"] for piece in pieces}
+
+    expected, seeds, unused = {chain: [] for chain in found}, {}, set(range(60))
+
+    def tokens(chain):
+        return sum(sizes[number] for number in expected[chain])
+
+    def take(chain, number):
+        expected[chain].append(number)
+        unused.remove(number)
+        return number
+
+    while unused:
+        turns = sorted(expected, key=tokens)
+        for chain in turns:
+            while unused and tokens(chain) % 512 == 0:
+                seeds[chain] = take(chain, min(unused))
+        for chain in turns:
+            sequence = tokens(chain) // 512
+            for _, _, number, _ in by_brute_force(documents, [documents[seeds[chain]]], 60):
+                if number in unused and tokens(chain) // 512 == sequence:
+                    seeds[chain] = take(chain, number)
+    assert len(found) > 2 and found == expected
+
+
 def test_the_stored_documents(spark):
     keys, texts = zip(*stored_rows("documents"))
     ids, done, filled = dict(zip(keys, plain_ids(WORD_LEVEL, texts, 1))), defaultdict(int), defaultdict(int)

@@ -1,9 +1,12 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Documents are hashed into shards of bounded size, and each shard gets a BM25 inverted index. A sequence starts with a
-seed document. The index ranks the shard's unused documents against all of the seed's words, and they fill the rest of
-the sequence, best first. The one that overflows is cut, and its remainder seeds the next sequence, so only the last
-sequence of a shard is padded.
+A sequence starts with a seed document. All unused documents of the corpus are ranked by BM25 against all of the seed's
+words, and they fill the rest of the sequence, best first. The one that overflows is cut, and its remainder seeds the
+next sequence, so sequences form a *chain* of which only the last is padded.
+
+Documents are hashed into index shards of bounded size. A corpus of one shard is one chain, made by one task. A larger
+one grows many chains side by side: their seeds are sent to all shards together, and then take their neighbours in turn.
+Scoring runs in tasks and costs seeds times documents; the calling process keeps a few numbers per document.
 
 Document frequencies and the mean length come from the whole corpus. Terms are counted in a fixed number of hash
 slots, so that every task can hold the table.
@@ -11,22 +14,32 @@ slots, so that every task can hold the table.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from tidemill.llm.bm25 import BM25, InvertedIndex, invert
 from tidemill.llm.corpus import hashed_shards, ids_and_texts, parts_for
-from tidemill.llm.ragged import as_binary, as_lists, as_structs, ranges, run_bounds
-from tidemill.llm.tokens import shared_encoder
+from tidemill.llm.neighbours import NeighbourSearch, Shard, write_columns, write_rows
+from tidemill.llm.ragged import as_binary, as_lists, as_structs, bounds_of, ranges, run_bounds, slices_within
+from tidemill.llm.tokens import Encoder, shared_encoder
 from tidemill.llm.words import chunks
+from tidemill.storage import materialize, qualified, scratch_folder, scratch_scope
 
 _DENSE_ONE_IN = 16
+# The mean length of chains that grow side by side. Longer ones need less padding, and more searches one after another.
+_CHAIN_SEQUENCES = 64
+_SEED_TOKENS_PER_SEARCH = 8 * 2**20
 _TERM_SLOTS = 2**20
 _SLOT_STRIPES = 64
 _COUNTED_BYTES = 8 * 2**20
+_PLACED = "doc_id long, text string, bundle long, place long"
 _SEQUENCES = (
     "sequence_id long, n_tokens long, input_ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
@@ -48,25 +61,119 @@ def pack_sequences(
 
     Every row is packed whole and followed by ``end_id``, even if it is repeated or its id is null; a null or empty
     text is just that id. Equal scores go to the lower doc_id. The result does not depend on the input's partitioning.
-    ``shard_bytes`` is the amount of text in which a seed's neighbours are sought.
+    ``shard_bytes`` is the amount of text that a task indexes; a seed's neighbours are sought in all shards.
     """
     spark = documents.sparkSession
     bm25, frequencies, text_bytes = _corpus_statistics(documents)
     idf = spark.sparkContext.broadcast(bm25.idf(frequencies.clip(max=bm25.documents)).astype(np.float32))
     encoder = shared_encoder(spark, tokenizer_path, end_id)
+    n_shards = parts_for(text_bytes, shard_bytes)
+    shards = hashed_shards(documents, n_shards)
+
+    def sequences_of(chain: int, stream: np.ndarray, doc_ids: pa.ChunkedArray, sizes: np.ndarray) -> pa.Table:
+        sequences = _cut(stream, doc_ids.combine_chunks(), sizes, length, pad_id)
+        return sequences.add_column(0, "sequence_id", pa.array((chain << 32) + np.arange(len(sequences))))
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    def pack_only_shard(shard: pa.Table) -> pa.Table:
+        shard = _in_order(shard)
         ids, bounds = encoder().encode(shard["text"])
         sizes = np.diff(bounds)
         index = invert(shard["text"])
         order = retrieval_order(index, idf.value[index.terms % _TERM_SLOTS], bm25, sizes, length)
         stream = np.concatenate([ids[bounds[row] : bounds[row + 1]] for row in order])
-        sequences = _cut(stream, shard["doc_id"].take(order).combine_chunks(), sizes[order], length, pad_id)
-        first_id = shard["shard"][0].as_py() << 32
-        return sequences.add_column(0, "sequence_id", pa.array(first_id + np.arange(len(sequences))))
+        return sequences_of(0, stream, shard["doc_id"].take(order), sizes[order])
+
+    def place(shard: pa.Table, plan: pa.Table) -> pa.Table:
+        places = np.frombuffer(plan["places"][0].as_py(), np.int64)
+        shard, bundles = _in_order(shard), (places >> 32) % n_shards
+        return pa.table({"doc_id": shard["doc_id"], "text": shard["text"], "bundle": bundles, "place": places})
+
+    def pack_chains(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by("place")
+        ids, bounds = encoder().encode(bundle["text"])
+        chains, sizes, doc_ids = bundle["place"].to_numpy() >> 32, np.diff(bounds), bundle["doc_id"]
+        return pa.concat_tables(
+            sequences_of(chains[first], ids[bounds[first] : bounds[end]], doc_ids[first:end], sizes[first:end])
+            for first, end in pairwise(run_bounds(chains))
+        )
+
+    if n_shards == 1:
+        return shards.applyInArrow(pack_only_shard, _SEQUENCES)
+    with scratch_scope():
+        files = _index_files(shards, qualified(spark, scratch_folder(spark, "index")), encoder, idf)
+        plan = spark.createDataFrame(_plan(spark, files, bm25, length))
+    placed = shards.cogroup(plan.groupBy("shard")).applyInArrow(place, _PLACED)
+    return placed.groupBy("bundle").applyInArrow(pack_chains, _SEQUENCES)
+
+
+def _in_order(shard: pa.Table) -> pa.Table:
+    return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _index_files(shards: GroupedData, folder: str, encoder: Callable[[], Encoder], idf: Broadcast) -> pa.Table:
+    """Store each shard's index. Returns a row per shard with its files, and its documents' ids and token counts."""
+
+    def write(shard: pa.Table) -> pa.Table:
+        shard = _in_order(shard)
+        index, whole = invert(shard["text"]), np.array([0, len(shard)])
+        files = {
+            "rows": [write_rows(folder, index)],
+            "terms": [write_columns(folder, terms=index.terms)],
+            "idf": [write_columns(folder, idf=idf.value[index.terms % _TERM_SLOTS])],
+            "doc_ids": as_lists(shard["doc_id"].combine_chunks(), whole),
+            "sizes": as_lists(np.diff(encoder().encode(shard["text"])[1]), whole),
+        }
+        return pa.table({"shard": shard["shard"][:1], **files})
+
+    schema = "shard long, rows string, terms string, idf string, doc_ids array<long>, sizes array<long>"
+    return materialize(shards.applyInArrow(write, schema)).toArrow().sort_by("shard")
+
+
+def _plan(spark: SparkSession, files: pa.Table, bm25: BM25, length: int) -> pa.Table:
+    """For each shard, the ``places`` of its rows: a chain in the upper 32 bits, and the turn in it in the lower."""
+    by_id = pc.sort_indices(pc.list_flatten(files["doc_ids"])).to_numpy()
+    numbers = np.empty(len(by_id), np.uint32)
+    numbers[by_id] = np.arange(len(by_id))
+    numbers = np.split(numbers, np.cumsum(pc.list_value_length(files["doc_ids"]).to_numpy())[:-1])
+    shards = list(map(Shard, *[files[name].to_pylist() for name in ("rows", "terms", "idf")], numbers))
+    sizes, places = pc.list_flatten(files["sizes"]).to_numpy()[by_id], np.empty(len(by_id), np.int64)
+    for number, chain in enumerate(_grow_chains(NeighbourSearch(spark, shards, bm25), sizes, length)):
+        places[np.asarray(chain)] = (number << 32) + np.arange(len(chain))
+    return pa.table({"shard": files["shard"], "places": [places[own].tobytes() for own in numbers]})
+
+
+def _grow_chains(search: NeighbourSearch, sizes: np.ndarray, length: int) -> list[array]:
+    """The documents of each chain in order, given each document's number of tokens.
+
+    The shortest chains choose first. A seed whose ranking is used up before its sequence is full is searched again,
+    so every neighbour is the best one of the whole corpus that was unused at its turn.
+    """
+    chains = [array("I") for _ in range(min(len(sizes), parts_for(int(sizes.sum()), _CHAIN_SEQUENCES * length)))]
+    tokens, seeds = np.zeros((2, len(chains)), np.int64)
+    used = np.zeros(len(sizes), bool)
+    unused = (number for number in range(len(sizes)) if not used[number])
+
+    def extend(chain: int, number: int) -> None:
+        chains[chain].append(number)
+        tokens[chain] += sizes[number]
+        used[number] = True
 
-    return hashed_shards(documents, parts_for(text_bytes, shard_bytes)).applyInArrow(pack_shard, _SEQUENCES)
+    while True:
+        turns = np.argsort(tokens, kind="stable")[: search.max_seeds]
+        for chain in turns:
+            while tokens[chain] % length == 0 and (number := next(unused, None)) is not None:
+                extend(chain, number)
+                seeds[chain] = number
+        if used.all():
+            return chains
+        turns = turns[next(slices_within(bounds_of(sizes[seeds[turns]]), _SEED_TOKENS_PER_SEARCH))]
+        for chain, ranking in zip(turns, search.rankings(seeds[turns], used)):
+            sequence = tokens[chain] // length
+            for number in ranking[~used[ranking]]:
+                extend(chain, number)
+                if tokens[chain] // length > sequence:
+                    seeds[chain] = number
+                    break
 
 
 def retrieval_order(index: InvertedIndex, idf: np.ndarray, bm25: BM25, sizes: np.ndarray, length: int) -> list[int]:
