@@ -37,8 +37,9 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
     """Remove every line that is within ``max_edits`` edits of an earlier line of the corpus.
 
     Lines end at line feeds and are ordered by doc_id (nulls last), then by their place in the text. The earlier line
-    counts even if it is removed itself. Lines of under ``min_chars`` characters take no part and always stay, since a
-    few edits turn any of them into another. ``crowd`` is the size from which a bucket is crowded; it affects only cost.
+    counts even if it is removed itself. Lines of under ``min_chars`` characters go only as exact copies, since a few
+    edits turn any of them into another. Blank lines stay. ``crowd`` is the size from which a bucket is crowded; it
+    affects only cost.
 
     Returns a row per input row: doc_id, ``text`` (what is left; null stays null), ``n_lines`` (before; an empty text
     has one), ``n_exact`` and ``n_near`` (lines removed as copies and as near copies), and the input row as the struct
@@ -47,8 +48,8 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
     if not 0 <= max_edits < min(min_chars, MAX_LIMIT + 1):
         raise ValueError(f"max_edits must be from 0 to {MAX_LIMIT}, and less than min_chars")
     firsts = materialize(_first_occurrences(documents, max_edits, min_chars))
-    near = _near_copies(documents, firsts, max_edits, crowd).withColumn("is_near", F.lit(True))
-    verdicts = firsts.join(near, "line_id", "left").groupBy("document")
+    near = _near_copies(documents, firsts.where(F.col("length") >= min_chars), max_edits, crowd)
+    verdicts = firsts.join(near.withColumn("is_near", F.lit(True)), "line_id", "left").groupBy("document")
     verdicts = verdicts.agg(
         F.collect_list(F.when(F.col("is_near").isNull(), F.col("line_no"))).alias("unique"),
         F.count("is_near").alias("n_near"),
@@ -57,8 +58,8 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
     rows = rows.join(materialize(verdicts), "document", "left")
     rows = rows.withColumn("lines", evaluated_once(_lines(F.col("original.text"))))
     lines, n_near = F.col("lines"), F.coalesce("n_near", F.lit(0))
-    short = F.array_compact(F.transform(lines, lambda line, line_no: F.when(F.length(line) < min_chars, line_no)))
-    rows = rows.withColumn("kept", F.sort_array(F.concat(short, F.coalesce("unique", F.array()))))
+    blank = F.array_compact(F.transform(lines, lambda line, line_no: F.when(_is_blank(line), line_no)))
+    rows = rows.withColumn("kept", F.sort_array(F.concat(blank, F.coalesce("unique", F.array()))))
     text = F.array_join(F.transform("kept", lambda line_no: lines[line_no]), "\n")
     return rows.select(
         "original.doc_id",
@@ -71,15 +72,13 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
 
 
 def without_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """The documents with the text that ``dedup_lines`` leaves, less those of which it leaves only scraps.
+    """The documents with the text that ``dedup_lines`` leaves, less those that lose all their non-blank lines.
 
-    Scraps are lines too short to take part that make up less than half of the text, which is what remains of a copy.
+    Documents that were null or blank to begin with stay.
     """
     text = F.col("text")
-    has_own_line = F.exists(_lines(text), lambda line: F.length(line) >= min_chars)
-    mostly_stays = text.isNull() | (2 * F.length(text) >= F.length("original.text"))
     cleaned = dedup_lines(documents, max_edits, min_chars).select(evaluated_once(text).alias("text"), "original")
-    kept = cleaned.where(mostly_stays | has_own_line)
+    kept = cleaned.where(text.isNull() | ~_is_blank(text) | _is_blank(F.col("original.text")))
     return kept.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -87,6 +86,10 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _is_blank(text: Column) -> Column:
+    return ~text.rlike(r"(?U)\S")
+
+
 def _probes(max_edits: int) -> list[_Probe]:
     """A line's own segments, then its other probes.
 
@@ -104,7 +107,7 @@ def _probes(max_edits: int) -> list[_Probe]:
 
 
 def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """For each distinct line, an id, where it first occurs, and the buckets of its probes."""
+    """For each distinct non-blank line, an id, where it first occurs, its length, and the buckets of its probes."""
 
     def bucket(probe: _Probe) -> Column:
         length = F.col("length") - probe.shorter
@@ -113,11 +116,11 @@ def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) ->
 
     lines = documents.select(evaluated_once(identity()).alias("document"), "text")
     lines = lines.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-    lines = lines.withColumn("length", F.length("line").cast("long")).where(F.col("length") >= min_chars)
-    buckets = F.array(*map(bucket, _probes(max_edits)))
-    lines = lines.select("document", "line_no", digest(F.col("line")).alias("digest"), buckets.alias("buckets"))
+    lines = lines.withColumn("length", F.length("line").cast("long")).where(~_is_blank(F.col("line")))
+    buckets = F.when(F.col("length") >= min_chars, F.array(*map(bucket, _probes(max_edits))))
+    lines = lines.select("document", "line_no", "length", digest(F.col("line")).alias("digest"), buckets.alias("buckets"))
     firsts = top_rows(lines.select("*", "digest.*").drop("digest"), ["high", "low"], ["document", "line_no"], 1)
-    return firsts.select(F.monotonically_increasing_id().alias("line_id"), "document", "line_no", "buckets")
+    return firsts.select(F.monotonically_increasing_id().alias("line_id"), "document", "line_no", "length", "buckets")
 
 
 def _near_copies(documents: DataFrame, firsts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
