@@ -7,6 +7,8 @@ a line no longer than itself. Only lines that meet this way are compared. Everyt
 Copies of a line collapse before the join, which moves hashes rather than text. A probe meets only a bucket's first
 few lines. In a *crowded* bucket, which holds more, that settles the lines close to those; the others are matched
 again on a finer key, so that nothing is missed and the crowd is not expanded into its pairs.
+
+Lines so long that a percentage of their length is more than ``max_edits`` are matched by ``long_lines`` instead.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import add_up, evaluated_once
-from tidemill.llm.corpus import bind, digest, identity
+from tidemill.llm.corpus import bind, digest, identity, parts_for
 from tidemill.llm.edit_distance import MAX_LIMIT, bounded_edit_distance, characters
+from tidemill.llm.long_lines import MAX_PERCENT, Allowance, long_near_copies
 from tidemill.operators.relational import lookup, top_rows
 from tidemill.storage import materialize
 
@@ -33,8 +36,12 @@ class _Probe(NamedTuple):
     shift: int
 
 
-def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, crowd: int = 4) -> DataFrame:
-    """Remove every line that is within ``max_edits`` edits of an earlier line of the corpus.
+def dedup_lines(
+    documents: DataFrame, max_edits: int = 2, min_chars: int = 20, crowd: int = 4, edit_percent: int = 0
+) -> DataFrame:
+    """Remove every line that is within its allowance of edits of an earlier line of the corpus.
+
+    The allowance is ``max_edits``, or ``edit_percent`` of the line's own length, rounded down, if that is more.
 
     Lines end at line feeds and are ordered by doc_id (nulls last), then by their place in the text. The earlier line
     counts even if it is removed itself. Lines of under ``min_chars`` characters go only as exact copies, since a few
@@ -47,8 +54,17 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
     """
     if not 0 <= max_edits < min(min_chars, MAX_LIMIT + 1):
         raise ValueError(f"max_edits must be from 0 to {MAX_LIMIT}, and less than min_chars")
-    firsts = materialize(_first_occurrences(documents, max_edits, min_chars))
-    near = _near_copies(documents, firsts.where(F.col("length") >= min_chars), max_edits, crowd)
+    if not 0 <= edit_percent <= MAX_PERCENT:
+        raise ValueError(f"edit_percent must be from 0 to {MAX_PERCENT}")
+    compared = segmented = F.col("length") >= min_chars
+    if edit_percent:
+        allowance = Allowance(edit_percent, max(min_chars, parts_for(100 * (max_edits + 1), edit_percent)))
+        segmented = compared & (F.col("length") < allowance.least_length + max_edits)
+    firsts = materialize(_first_occurrences(documents, max_edits, segmented))
+    near = _near_copies(documents, firsts.where(segmented), max_edits, crowd)
+    if edit_percent:
+        texts = _texts(documents, firsts.where(compared)).withColumn("length", F.length("line").cast("long"))
+        near = near.union(long_near_copies(materialize(texts), allowance, crowd)).distinct()
     verdicts = firsts.join(near.withColumn("is_near", F.lit(True)), "line_id", "left").groupBy("document")
     verdicts = verdicts.agg(
         F.collect_list(F.when(F.col("is_near").isNull(), F.col("line_no"))).alias("unique"),
@@ -71,13 +87,16 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
     )
 
 
-def without_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+def without_repeated_lines(
+    documents: DataFrame, max_edits: int = 2, min_chars: int = 20, edit_percent: int = 0
+) -> DataFrame:
     """The documents with the text that ``dedup_lines`` leaves, less those that lose all their non-blank lines.
 
     Documents that were null or blank to begin with stay.
     """
     text = F.col("text")
-    cleaned = dedup_lines(documents, max_edits, min_chars).select(evaluated_once(text).alias("text"), "original")
+    cleaned = dedup_lines(documents, max_edits, min_chars, edit_percent=edit_percent)
+    cleaned = cleaned.select(evaluated_once(text).alias("text"), "original")
     kept = cleaned.where(text.isNull() | ~_is_blank(text) | _is_blank(F.col("original.text")))
     return kept.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -106,8 +125,8 @@ def _probes(max_edits: int) -> list[_Probe]:
     return [_Probe(0, segment, 0) for segment in segments] + others
 
 
-def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """For each distinct non-blank line, an id, where it first occurs, its length, and the buckets of its probes."""
+def _first_occurrences(documents: DataFrame, max_edits: int, segmented: Column) -> DataFrame:
+    """For each distinct non-blank line, an id, where it first occurs, its length, and its buckets if ``segmented``."""
 
     def bucket(probe: _Probe) -> Column:
         length = F.col("length") - probe.shorter
@@ -117,7 +136,7 @@ def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) ->
     lines = documents.select(evaluated_once(identity()).alias("document"), "text")
     lines = lines.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
     lines = lines.withColumn("length", F.length("line").cast("long")).where(~_is_blank(F.col("line")))
-    buckets = F.when(F.col("length") >= min_chars, F.array(*map(bucket, _probes(max_edits))))
+    buckets = F.when(segmented, F.array(*map(bucket, _probes(max_edits))))
     lines = lines.select("document", "line_no", "length", digest(F.col("line")).alias("digest"), buckets.alias("buckets"))
     firsts = top_rows(lines.select("*", "digest.*").drop("digest"), ["high", "low"], ["document", "line_no"], 1)
     return firsts.select(F.monotonically_increasing_id().alias("line_id"), "document", "line_no", "length", "buckets")

@@ -25,8 +25,8 @@ _QUALITY_FOLD, _TOXICITY_FOLD = (4, 2), (5, 0)
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without the lines that are within two edits of an earlier one, and how many those were."""
-    return dedup_lines(_documents(spark, sf_dir)).drop("original")
+    """Every document's text without the lines within two edits, or 5%, of an earlier one, and how many those were."""
+    return dedup_lines(_documents(spark, sf_dir), edit_percent=5).drop("original")
 
 
 def retrieval_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
