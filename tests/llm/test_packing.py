@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import corpus, in_any_order, odd_documents, prose, stored_rows
@@ -12,6 +13,7 @@ from tests.support import data_folder, rows_of
 from tidemill.llm import queries
 from tidemill.llm.packing import pack_sequences
 from tidemill.llm.tokens import TOKEN, tokenizer_path
+from tidemill.llm.words import hashes
 
 
 def packed(documents, **settings):
@@ -92,6 +94,17 @@ def test_chains_side_by_side_take_the_best_unused_neighbours_of_all_shards(monke
     assert len(found) > 2 and found == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [300, 2**20])
+def test_a_rare_word_keeps_its_weight_when_its_hash_ends_like_a_common_ones(shard_bytes):
+    words, by_ending = [f"w{number}" for number in range(5000)], defaultdict(list)
+    for word, term in zip(words, hashes(pa.array(words))):
+        by_ending[term % 2**20].append(word)
+    rare, common = next(alike for alike in by_ending.values() if len(alike) == 2)
+    texts = [f"{rare} middling", "middling", "middling", rare, *[common] * 6, *[None] * 6]
+    [(*_, pieces)] = packed(corpus(enumerate(texts)), shard_bytes=shard_bytes)
+    assert [piece["doc_id"] for piece in pieces] == [0, 3, 1, 2, *range(4, 16)]
+
+
 def test_the_stored_documents(spark):
     keys, texts = zip(*stored_rows("documents"))
     ids, done, filled = dict(zip(keys, plain_ids(WORD_LEVEL, texts, 1))), defaultdict(int), defaultdict(int)

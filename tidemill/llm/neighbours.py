@@ -35,7 +35,7 @@ class Shard(NamedTuple):
 
     rows: str
     terms: str
-    idf: str
+    idf: str | None
     numbers: np.ndarray
 
 
@@ -145,7 +145,8 @@ def _hits(shard: Shard, rows: np.ndarray, seeds: _Seeds, bm25: BM25) -> Iterator
         return
     lengths, places, counts = read_columns(shard.rows)
     lengths, bounds, places, counts = map(np.asarray, (lengths, places.offsets, places.values, counts.values))
-    terms, idf = (read_columns(path)[0].to_numpy() for path in (shard.terms, shard.idf))
+    terms = read_columns(shard.terms)[0].to_numpy()
+    idf = read_columns(shard.idf)[0].to_numpy() if len(terms) else np.zeros(0)
     sizes = np.diff(bounds)
     holders = np.bincount(places[ranges(bounds[rows], sizes[rows])], minlength=len(terms))
     first_asker, n_askers = np.zeros((2, len(terms)), np.int64)

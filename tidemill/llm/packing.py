@@ -8,8 +8,7 @@ Documents are hashed into index shards of bounded size. A corpus of one shard is
 one grows many chains side by side: their seeds are sent to all shards together, and then take their neighbours in turn.
 Scoring runs in tasks and costs seeds times documents; the calling process keeps a few numbers per document.
 
-Document frequencies and the mean length come from the whole corpus. Terms are counted in a fixed number of hash
-slots, so that every task can hold the table.
+Document frequencies and the mean length come from the whole corpus. Spark adds up the frequencies by 64-bit term.
 """
 
 from __future__ import annotations
@@ -21,24 +20,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.llm.bm25 import BM25, InvertedIndex, invert
-from tidemill.llm.corpus import hashed_shards, ids_and_texts, parts_for
-from tidemill.llm.neighbours import NeighbourSearch, Shard, write_columns, write_rows
+from tidemill.llm.corpus import hashed_shards, parts_for
+from tidemill.llm.neighbours import NeighbourSearch, Shard, read_columns, write_columns, write_rows
 from tidemill.llm.ragged import as_binary, as_lists, as_structs, bounds_of, ranges, run_bounds, slices_within
 from tidemill.llm.tokens import Encoder, shared_encoder
-from tidemill.llm.words import chunks
 from tidemill.storage import materialize, qualified, scratch_folder, scratch_scope
 
 _DENSE_ONE_IN = 16
 # The mean length of chains that grow side by side. Longer ones need less padding, and more searches one after another.
 _CHAIN_SEQUENCES = 64
 _SEED_TOKENS_PER_SEARCH = 8 * 2**20
-_TERM_SLOTS = 2**20
-_SLOT_STRIPES = 64
-_COUNTED_BYTES = 8 * 2**20
+# A row costs a shard about as much as this much text does, which also bounds the shards of very short texts.
+_ROW_BYTES = 256
 _PLACED = "doc_id long, text string, bundle long, place long"
 _SEQUENCES = (
     "sequence_id long, n_tokens long, input_ids binary, "
@@ -64,10 +61,9 @@ def pack_sequences(
     ``shard_bytes`` is the amount of text that a task indexes; a seed's neighbours are sought in all shards.
     """
     spark = documents.sparkSession
-    bm25, frequencies, text_bytes = _corpus_statistics(documents)
-    idf = spark.sparkContext.broadcast(bm25.idf(frequencies.clip(max=bm25.documents)).astype(np.float32))
     encoder = shared_encoder(spark, tokenizer_path, end_id)
-    n_shards = parts_for(text_bytes, shard_bytes)
+    text_bytes, n_documents = documents.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    n_shards = parts_for((text_bytes or 0) + _ROW_BYTES * n_documents, shard_bytes)
     shards = hashed_shards(documents, n_shards)
 
     def sequences_of(chain: int, stream: np.ndarray, doc_ids: pa.ChunkedArray, sizes: np.ndarray) -> pa.Table:
@@ -79,7 +75,8 @@ def pack_sequences(
         ids, bounds = encoder().encode(shard["text"])
         sizes = np.diff(bounds)
         index = invert(shard["text"])
-        order = retrieval_order(index, idf.value[index.terms % _TERM_SLOTS], bm25, sizes, length)
+        bm25 = BM25(len(shard), int(index.lengths.sum()))
+        order = retrieval_order(index, bm25.idf(np.diff(index.bounds)), bm25, sizes, length)
         stream = np.concatenate([ids[bounds[row] : bounds[row + 1]] for row in order])
         return sequences_of(0, stream, shard["doc_id"].take(order), sizes[order])
 
@@ -100,7 +97,10 @@ def pack_sequences(
     if n_shards == 1:
         return shards.applyInArrow(pack_only_shard, _SEQUENCES)
     with scratch_scope():
-        files = _index_files(shards, qualified(spark, scratch_folder(spark, "index")), encoder, idf)
+        folder = qualified(spark, scratch_folder(spark, "index"))
+        files = _index_files(shards, folder, encoder)
+        bm25 = BM25(n_documents, files.agg(F.sum("n_words")).first()[0])
+        files = _with_idf(files, n_shards, folder, bm25).toArrow().sort_by("shard")
         plan = spark.createDataFrame(_plan(spark, files, bm25, length))
     placed = shards.cogroup(plan.groupBy("shard")).applyInArrow(place, _PLACED)
     return placed.groupBy("bundle").applyInArrow(pack_chains, _SEQUENCES)
@@ -110,7 +110,7 @@ def _in_order(shard: pa.Table) -> pa.Table:
     return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _index_files(shards: GroupedData, folder: str, encoder: Callable[[], Encoder], idf: Broadcast) -> pa.Table:
+def _index_files(shards: GroupedData, folder: str, encoder: Callable[[], Encoder]) -> DataFrame:
     """Store each shard's index. Returns a row per shard with its files, and its documents' ids and token counts."""
 
     def write(shard: pa.Table) -> pa.Table:
@@ -118,15 +118,37 @@ def _index_files(shards: GroupedData, folder: str, encoder: Callable[[], Encoder
         index, whole = invert(shard["text"]), np.array([0, len(shard)])
         files = {
             "rows": [write_rows(folder, index)],
-            "terms": [write_columns(folder, terms=index.terms)],
-            "idf": [write_columns(folder, idf=idf.value[index.terms % _TERM_SLOTS])],
+            "terms": [write_columns(folder, terms=index.terms, frequencies=np.diff(index.bounds).astype(np.int32))],
+            "n_words": [index.lengths.sum()],
             "doc_ids": as_lists(shard["doc_id"].combine_chunks(), whole),
             "sizes": as_lists(np.diff(encoder().encode(shard["text"])[1]), whole),
         }
         return pa.table({"shard": shard["shard"][:1], **files})
 
-    schema = "shard long, rows string, terms string, idf string, doc_ids array<long>, sizes array<long>"
-    return materialize(shards.applyInArrow(write, schema)).toArrow().sort_by("shard")
+    schema = "shard long, rows string, terms string, n_words long, doc_ids array<long>, sizes array<long>"
+    return materialize(shards.applyInArrow(write, schema))
+
+
+def _with_idf(files: DataFrame, n_shards: int, folder: str, bm25: BM25) -> DataFrame:
+    """Give each shard that has words a file with the corpus-wide ``idf`` of its terms, in their order."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            terms, held = read_columns(file["terms"])
+            yield pa.record_batch([np.full(len(terms), file["shard"]), terms, held], ["shard", "term", "held"])
+
+    def write(terms: pa.Table) -> pa.Table:
+        path = write_columns(folder, idf=bm25.idf(terms.sort_by("term")["frequency"].to_numpy()))
+        return pa.table({"shard": terms["shard"][:1], "idf": [path]})
+
+    tasks = min(n_shards, 2 * files.sparkSession.sparkContext.defaultParallelism)
+    spread = files.select("shard", "terms").repartitionById(tasks, F.col("shard").cast("int"))
+    held = spread.mapInArrow(read, "shard long, term long, held int")
+    frequencies = held.groupBy("term").agg(F.sum("held").alias("frequency"))
+    # Spark would take these rows to be as few as the file names they come from, and broadcast the vocabulary.
+    known = held.drop("held").join(frequencies.hint("merge"), "term")
+    weighted = materialize(known.groupBy("shard").applyInArrow(write, "shard long, idf string"))
+    return files.join(weighted, "shard", "left")
 
 
 def _plan(spark: SparkSession, files: pa.Table, bm25: BM25, length: int) -> pa.Table:
@@ -236,31 +258,3 @@ def _cut(stream: np.ndarray, doc_ids: pa.Array, sizes: np.ndarray, length: int,
     input_ids = as_binary(np.pad(stream, (0, padding), constant_values=pad_id), sequence_bounds)
     pieces = as_lists(pieces, run_bounds(starts // length))
     return pa.table({"n_tokens": n_tokens, "input_ids": input_ids, "pieces": pieces})
-
-
-def _corpus_statistics(documents: DataFrame) -> tuple[BM25, np.ndarray, int]:
-    """The corpus's BM25, the document frequency in each term slot, and its size in bytes.
-
-    Each task counts into one array, with the three totals at its end. The arrays are added up in stripes.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_TERM_SLOTS + 3, np.int64)
-        for texts in (texts for batch in batches for texts in chunks(batch["text"], _COUNTED_BYTES)):
-            index = invert(texts)
-            np.add.at(counts, index.terms % _TERM_SLOTS, np.diff(index.bounds))
-            counts[_TERM_SLOTS:] += len(texts), index.lengths.sum(), texts.cast(pa.binary()).total_values_length
-        stripes = as_binary(counts, np.linspace(0, len(counts), _SLOT_STRIPES + 1, dtype=np.int64))
-        yield pa.record_batch([np.arange(_SLOT_STRIPES), stripes], ["stripe", "counts"])
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(part.as_buffer(), np.int64) for batch in batches for part in batch["counts"])
-        yield pa.record_batch([[key[0].as_py()], [total.tobytes()]], ["stripe", "counts"])
-
-    schema = "stripe long, counts binary"
-    partial = ids_and_texts(documents).select("text").mapInArrow(count, schema)
-    stripes = sorted(partial.groupBy("stripe").applyInArrow(add_up, schema).collect())
-    counts = np.frombuffer(b"".join(row.counts for row in stripes) or bytes(8 * (_TERM_SLOTS + 3)), np.int64)
-    n_documents, n_words, text_bytes = counts[_TERM_SLOTS:].tolist()
-    # A row costs a shard about as much as 256 bytes of text do, which also bounds the shards of very short texts.
-    return BM25(n_documents, n_words), counts[:_TERM_SLOTS], text_bytes + 256 * n_documents
