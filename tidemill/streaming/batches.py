@@ -36,7 +36,7 @@ def keep_current(table: KeyedTable, changes: DataFrame, folder: str, every: time
             # The state store commits only when the batch is consumed, which a replay must do as well.
             changed.write.format("noop").mode("append").save()
         else:
-            table.write(changed, number)
+            table.changes.store(changed, number, table.partition_by)
 
     return start_batches(changes, folder, store, every)
 
