@@ -12,7 +12,7 @@ from tidemill.functions.columns import all_of, first_match, holds, named
 from tidemill.functions.labels import tag
 from tidemill.functions.times import MICROSECOND, SECOND, TimeRange, micros, seconds_between
 from tidemill.operators.ordered import in_order, previous, running_max
-from tidemill.operators.relational import lookup, spread, union_all
+from tidemill.operators.relational import lookup, spread, tasks_for, union_all
 from tidemill.operators.series.gaps import with_time_grid
 from tidemill.operators.series.points import BY_SERIES, SERIES, current_points
 from tidemill.operators.series.reducers import REDUCERS
@@ -35,6 +35,7 @@ EVALUATORS = {
 
 _CONDITION = ["alert_id", "position"]
 _SERIES_WINDOW = [SERIES, "every", "span", "reducer"]
+_DENSE_POINTS, _POINTS_PER_TASK = 2**13, 2**18
 
 
 def rule_problem() -> Column:
@@ -106,8 +107,12 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
     """
     conditions = materialize(active_conditions(rules))
     watches = materialize(_watches(conditions, series))
-    points = spread(materialize(_visible_points(readings, watches, period)), SERIES)
-    steps = reduced_changes(lookup(points, watches.select(*_SERIES_WINDOW).distinct(), BY_SERIES), _SERIES_WINDOW)
+    points = materialize(_visible_points(readings, watches, period))
+    sizes = points.groupBy(SERIES).agg(F.least(F.count("*"), F.lit(_DENSE_POINTS)).alias("size"))
+    windows = materialize(lookup(watches.select(*_SERIES_WINDOW).distinct(), sizes, BY_SERIES))
+    tasks = tasks_for(points, windows.agg(F.sum("size")).first()[0], _POINTS_PER_TASK)
+    watched = lookup(spread(points, SERIES), windows, BY_SERIES)
+    steps = reduced_changes(watched, _SERIES_WINDOW, F.col("size") == _DENSE_POINTS, tasks)
 
     steps = steps.withColumns({name: F.round(name, VALUE_DECIMALS) for name in ("value", "value_before")})
     now, before = _tallies(F.col("present"), F.col("value")), _tallies(F.col("present_before"), F.col("value_before"))

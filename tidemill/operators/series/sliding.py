@@ -15,7 +15,7 @@ from pandas.api.indexers import BaseIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import first_match, holds
+from tidemill.functions.columns import first_match, holds, named
 from tidemill.functions.times import ceil_micros
 from tidemill.operators.ordered import add_known
 from tidemill.operators.relational import top_rows, union_all
@@ -101,7 +101,9 @@ def _range_moments(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     return moments
 
 
-def reduced_changes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def reduced_changes(
+    points: DataFrame, keys: Sequence[str], dense: Column | bool = True, tasks: int | None = None
+) -> DataFrame:
     """A series' reduced ``value`` at each ``tick``, in microseconds, at which it changes, and the ``value_before``.
 
     The ``keys`` include ``reducer``, and ``every`` and ``span`` in microseconds; a window is ``(tick - span, tick]``.
@@ -112,9 +114,12 @@ def reduced_changes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     one block and the start of the next. A window is then what has entered in its block for good, plus what has yet to
     leave in it. A series has at most one row per tick by then, which makes plain windows safe. They all run in one of
     two orders, so the panes are sorted once forward and once backward.
+
+    Panes are wider than points, and mostly more. So a series is sent to one of the ``tasks`` before they are made.
+    Points that are ``dense`` are first added up where they are, so that a large series arrives small.
     """
     tick = F.col("tick")
-    panes = _panes(points, keys).withColumns({"block": _block_of(tick), "age": -_block_of(tick)})
+    panes = _panes(points, keys, F.lit(dense), tasks).withColumns({"block": _block_of(tick), "age": -_block_of(tick)})
 
     history = Window.partitionBy(*keys).orderBy("block", tick)
     counts = {name: F.sum(name).over(history.rowsBetween(*_THROUGH)) for name in ("count", "known")}
@@ -145,22 +150,39 @@ def _block_of(tick: Column) -> Column:
     return tick - F.pmod(tick, ceil_micros(F.col("span"), F.col("every")))
 
 
-def _panes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _panes(points: DataFrame, keys: Sequence[str], dense: Column, tasks: int | None) -> DataFrame:
     """What enters and leaves a series' window at each tick. A minimum is kept as the peak of the negated values."""
     instant, every = F.unix_micros("ts"), F.col("every")
     stay = {"enters": ceil_micros(instant, every), "leaves": ceil_micros(instant + F.col("span"), every)}
     visits = points.withColumns(stay).where("enters < leaves")
-    events = visits.withColumn("tick", F.explode(F.array(*stay)))
-    events = union_all([events, _runners_up(visits, keys), _medians(visits, keys)])
-
-    value, enters = F.col("value"), F.col("tick") < F.col("leaves")
-    step, signed = 2 * enters.cast("int") - 1, F.when(F.col("reducer") == "min", -value).otherwise(value)
+    value = F.col("value")
+    signed = F.when(F.col("reducer") == "min", -value).otherwise(value)
+    valued_at = F.when(value.isNotNull(), F.col("ts"))
+    # The newest value stands for all points that enter and leave with it.
+    crowds = visits.where(dense).groupBy(*keys, *stay)
+    crowds = crowds.agg(
+        F.coalesce(F.max(valued_at), F.max("ts")).alias("ts"),
+        F.max_by(value, valued_at).alias("value"),
+        F.struct(
+            *named({"count": F.count("*"), "known": F.count(value), "total": F.sum(value), "peak": F.max(signed)})
+        ).alias("crowd"),
+    )
+    singles = visits.where(~dense).select(*keys, "ts", "value")
+    events = union_all([singles, crowds.drop(*stay), _runners_up(visits, keys), _medians(visits, keys)])
+    events = (events.repartition(tasks, *keys) if tasks else events.repartition(*keys)).withColumns(stay)
+    ticks = F.when(F.col("tick").isNull(), F.array(*stay)).otherwise(F.array("tick"))
+    events = events.withColumn("tick", F.explode(ticks))
+
+    alone = {"count": F.lit(1), "known": F.lit(1), "total": value, "peak": signed}
+    count, known, total, peak = (F.coalesce(F.col("crowd")[name], own) for name, own in alone.items())
+    enters = F.col("tick") < F.col("leaves")
+    step = 2 * enters.cast("int") - 1
     sides = {"entered": enters & (F.col("enters") < _block_of(F.col("leaves"))), "leaving": ~enters}
     return events.groupBy(*keys, "tick").agg(
-        F.sum(step).alias("count"),
-        F.sum(F.when(value.isNotNull(), step)).alias("known"),
-        *[F.sum(F.when(on_side, value)).alias(f"{side}_total") for side, on_side in sides.items()],
-        *[F.max(F.when(on_side, signed)).alias(f"{side}_peak") for side, on_side in sides.items()],
+        F.sum(step * count).alias("count"),
+        F.sum(F.when(value.isNotNull(), step * known)).alias("known"),
+        *[F.sum(F.when(on_side, total)).alias(f"{side}_total") for side, on_side in sides.items()],
+        *[F.max(F.when(on_side, peak)).alias(f"{side}_peak") for side, on_side in sides.items()],
         F.max_by(value, F.when(enters & value.isNotNull(), F.col("ts"))).alias("newest"),
         F.max("runner_up").alias("runner_up"),
         F.max("median").alias("median"),
