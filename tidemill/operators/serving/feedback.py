@@ -16,7 +16,9 @@ from tidemill.operators.serving.requests import instances
 
 def with_first_request(feedback: DataFrame, requests: DataFrame) -> DataFrame:
     """Add the columns of the first logged request with the feedback's ``puid``; feedback without one is dropped."""
-    return lookup(feedback.dropna(subset="puid"), earliest_rows(requests, ["puid"], "log_id"), ["puid"])
+    # Both sides grow with the log. From its compressed size, Spark would send one of them whole to every executor.
+    firsts = earliest_rows(requests, ["puid"], "log_id").hint("merge")
+    return lookup(feedback.dropna(subset="puid"), firsts, ["puid"])
 
 
 def attribute_feedback(feedback: DataFrame, responses: DataFrame, root: Unit) -> DataFrame:
