@@ -19,15 +19,18 @@ SERIES = "series_id"
 BY_SERIES = (SERIES,)
 
 
-def current_points(readings: DataFrame, series: DataFrame | None = None, keep_nulls: bool = False) -> DataFrame:
+def current_points(
+    readings: DataFrame, series: DataFrame | None = None, keep_nulls: bool = False, along: Sequence[str] = ()
+) -> DataFrame:
     """Points from received readings: of those for one series and time, the highest ``point_id`` counts.
 
     NaN and infinite values become null, and null points are dropped unless ``keep_nulls``. ``series`` limits the
     points to the series it lists, before they are shuffled, and labels them with its other columns afterwards.
+    ``along`` names columns to keep that follow from series and time; readings partitioned by those are not shuffled.
     """
     if series is not None:
         readings = keep_series(readings, series)
-    points = readings.groupBy(SERIES, "ts").agg(finite(F.max_by("value", "point_id")).alias("value"))
+    points = readings.groupBy(SERIES, "ts", *along).agg(finite(F.max_by("value", "point_id")).alias("value"))
     if not keep_nulls:
         points = with_null_mode(points, "skip")
     return points if series is None or series.columns == [SERIES] else lookup(points, series, BY_SERIES)

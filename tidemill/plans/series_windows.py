@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import named
-from tidemill.functions.numbers import apply_math, threshold_level, value_text
-from tidemill.functions.times import DAY, EPOCH, HOUR, MINUTE, QUARTER_HOUR, SECOND, TimeRange, utc_date
+from tidemill.functions.numbers import apply_math, floor_divide, threshold_level, value_text
+from tidemill.functions.times import DAY, EPOCH, HOUR, MINUTE, QUARTER_HOUR, SECOND, TimeRange, micros, utc_date
 from tidemill.operators.ordered import running_sum
-from tidemill.operators.relational import top_rows, union_all
+from tidemill.operators.relational import tasks_for, top_rows, union_all
 from tidemill.operators.series import buckets, changes, gaps, moving, ranges, reducers, selection, smoothing
 from tidemill.operators.series.moving import Frame
-from tidemill.operators.series.points import SERIES
+from tidemill.operators.series.points import SERIES, current_points
 from tidemill.operators.statistics import Percentile
 from tidemill.plans.inputs import (
     LAST_DAY_START,
@@ -22,7 +22,8 @@ from tidemill.plans.inputs import (
     is_named,
     selected_points,
 )
-from tidemill.storage import materialize
+from tidemill.sources.tables import read_table
+from tidemill.storage import materialize, stored_bytes
 
 _USUAL = {"total": "sum", "mean": "mean", "minimum": "min", "maximum": "max"}
 
@@ -178,10 +179,15 @@ def series_math(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_points(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest, lowest and newest points of each series on each day."""
-    points = all_points(spark, folder).withColumn("point_day", utc_date("ts"))
+    readings, day = read_table(spark, folder, "metric_points"), [SERIES, "point_day"]
+    tasks = tasks_for(readings, stored_bytes(readings), 4 * 2**20)
+    # Each quarter of a day is cut down first, so that no task holds the whole day of a dense series.
+    periods = {"point_day": utc_date("ts"), "quarter": floor_divide(F.unix_micros("ts"), micros(6 * HOUR))}
+    points = current_points(readings.withColumns(periods).repartition(tasks, SERIES, "quarter"), along=list(periods))
     orders = {"top": [F.desc("value"), "ts"], "bottom": ["value", "ts"], "newest": [F.desc("ts")]}
-    picks = union_all(
-        top_rows(points, [SERIES, "point_day"], order, 3).withColumn("selection", F.lit(name))
-        for name, order in orders.items()
-    )
+
+    def first_three(order: list) -> DataFrame:
+        return top_rows(top_rows(points, [*day, "quarter"], order, 3).repartition(tasks, *day), day, order, 3)
+
+    picks = union_all(first_three(order).withColumn("selection", F.lit(name)) for name, order in orders.items())
     return picks.select(SERIES, "point_day", "selection", "place", "ts", "value")
