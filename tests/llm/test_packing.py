@@ -122,3 +122,16 @@ def test_the_stored_documents(spark):
 def test_only_empty_texts(count, stored_ids):
     sequences = packed(corpus((number, None) for number in range(count)), length=8)
     assert [len(row[2]) // TOKEN.itemsize for row in sequences] == stored_ids
+
+
+def test_neither_terms_nor_hits_are_collected(monkeypatch):
+    documents, collected = corpus((number, prose(number, 200)) for number in range(30)), []
+    collect = type(documents).collect
+
+    def watched(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(documents), "collect", watched)
+    assert packed(documents, length=8192, shard_bytes=8000) == packed(documents, length=8192)
+    assert max(len(repr(rows)) for rows in collected) < 4000
