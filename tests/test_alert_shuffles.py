@@ -28,3 +28,11 @@ def test_adding_up_dense_points_first_changes_nothing():
     points = frame("reducer string, every long, span long, ts timestamp, value double", rows)
     added, single = (set(rows_of(reduced_changes(points, keys, dense))) for dense in (True, False))
     assert added == single and len(added) > 200
+
+
+def test_the_tasks_that_sort_ticks_grow_in_number_with_them(monkeypatch):
+    monkeypatch.setattr(alerts, "_TICKS_PER_TASK", 10, raising=False)
+    series, readings = series_and_readings(load=[7.0] * 100)
+    rules = rules_of(*[{"conditions": [condition(lookback_s=20)]}] * 3)
+    states = alerts.rule_states(alerts.evaluate_conditions(rules, series, readings, through(1000)))
+    assert states.rdd.getNumPartitions() >= 30 and len(rows_of(states)) == 300

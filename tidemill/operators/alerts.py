@@ -35,7 +35,7 @@ EVALUATORS = {
 
 _CONDITION = ["alert_id", "position"]
 _SERIES_WINDOW = [SERIES, "every", "span", "reducer"]
-_DENSE_POINTS, _POINTS_PER_TASK = 2**13, 2**18
+_DENSE_POINTS, _POINTS_PER_TASK, _TICKS_PER_TASK = 2**13, 2**18, 2**18
 
 
 def rule_problem() -> Column:
@@ -121,8 +121,10 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
 
     # A condition has at most two rows per tick, however much data it watches, so a plain window is safe.
     so_far = Window.partitionBy(*_CONDITION).orderBy("tick")
+    timeline = union_all([with_time_grid(spread(conditions), period, F.col("every")), changes])
+    ticks = conditions.agg(F.sum(F.ceil((micros(period.last) - micros(period.first)) / F.col("every")))).first()[0]
     # Partitioned by rule, the verdicts become the rule's states without another shuffle.
-    timeline = union_all([with_time_grid(spread(conditions), period, F.col("every")), changes]).repartition("alert_id")
+    timeline = timeline.repartition(tasks_for(timeline, ticks, _TICKS_PER_TASK), "alert_id")
     counted = timeline.withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in now})
     verdicts = {
         "firing": (F.col("matches") > 0) | (F.col("evaluator") == "no_value") & (F.col("series_count") == 0),
