@@ -36,3 +36,18 @@ def test_the_tasks_that_sort_ticks_grow_in_number_with_them(monkeypatch):
     rules = rules_of(*[{"conditions": [condition(lookback_s=20)]}] * 3)
     states = alerts.rule_states(alerts.evaluate_conditions(rules, series, readings, through(1000)))
     assert states.rdd.getNumPartitions() >= 30 and len(rows_of(states)) == 300
+
+
+def test_the_tasks_that_copy_points_to_their_windows_grow_in_number_with_them(monkeypatch):
+    senders = []
+
+    def watched(points, *arguments):
+        senders.append(points.rdd.getNumPartitions())
+        return reduced_changes(points, *arguments)
+
+    monkeypatch.setattr(alerts, "_POINTS_PER_SENDER", 2, raising=False)
+    monkeypatch.setattr(alerts, "reduced_changes", watched)
+    series, readings = series_and_readings(load=[7.0] * 100)
+    rules = rules_of(*[{"conditions": [condition(lookback_s=span)]} for span in (20, 40)])
+    assert rows_of(alerts.evaluate_conditions(rules, series, readings, through(1000)), "matches") == [(1,)] * 200
+    assert senders == [100]

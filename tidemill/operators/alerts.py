@@ -36,6 +36,7 @@ EVALUATORS = {
 _CONDITION = ["alert_id", "position"]
 _SERIES_WINDOW = [SERIES, "every", "span", "reducer"]
 _DENSE_POINTS, _POINTS_PER_TASK, _TICKS_PER_TASK = 2**13, 2**18, 2**18
+_POINTS_PER_SENDER = 2**20
 
 
 def rule_problem() -> Column:
@@ -110,8 +111,10 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
     points = materialize(_visible_points(readings, watches, period))
     sizes = points.groupBy(SERIES).agg(F.least(F.count("*"), F.lit(_DENSE_POINTS)).alias("size"))
     windows = materialize(lookup(watches.select(*_SERIES_WINDOW).distinct(), sizes, BY_SERIES))
-    tasks = tasks_for(points, windows.agg(F.sum("size")).first()[0], _POINTS_PER_TASK)
-    watched = lookup(spread(points, SERIES), windows, BY_SERIES)
+    visits = windows.agg(F.sum("size")).first()[0]
+    senders, tasks = (tasks_for(points, visits, share) for share in (_POINTS_PER_SENDER, _POINTS_PER_TASK))
+    # Points compress so well that the few tasks that read them would spill once each has a row for every window.
+    watched = lookup(points.repartition(senders, SERIES, "ts"), windows, BY_SERIES)
     steps = reduced_changes(watched, _SERIES_WINDOW, F.col("size") == _DENSE_POINTS, tasks)
 
     steps = steps.withColumns({name: F.round(name, VALUE_DECIMALS) for name in ("value", "value_before")})
