@@ -4,9 +4,11 @@ import random
 
 from tests.support import at, frame, rows_of, shuffled_by
 from tests.test_alerts import condition, rules_of, series_and_readings, through
+from tidemill import storage
 from tidemill.operators import alerts
 from tidemill.operators.series.reducers import REDUCERS
 from tidemill.operators.series.sliding import reduced_changes
+from tidemill.streaming.metrics import LiveAlerts
 
 
 def test_a_point_is_shuffled_once_for_each_way_of_looking_at_it(spark):
@@ -51,3 +53,20 @@ def test_the_tasks_that_copy_points_to_their_windows_grow_in_number_with_them(mo
     rules = rules_of(*[{"conditions": [condition(lookback_s=span)]} for span in (20, 40)])
     assert rows_of(alerts.evaluate_conditions(rules, series, readings, through(1000)), "matches") == [(1,)] * 200
     assert senders == [100]
+
+
+def test_live_alerts_store_a_batch_of_readings_once(spark, monkeypatch, tmp_path):
+    stored, store = [], storage._store
+
+    def watched(rows, folder):
+        stored.extend(rows.columns)
+        return store(rows, folder)
+
+    monkeypatch.setattr(storage, "_store", watched)
+    series, readings = series_and_readings(load=[7.0] * 10)
+    readings.write.parquet(f"{tmp_path}/input")
+    job = LiveAlerts(f"{tmp_path}/job", rules_of({"conditions": [condition(lookback_s=20)]}), series, through(100))
+    job.start(spark.readStream.schema(readings.schema).parquet(f"{tmp_path}/input")).awaitTermination()
+    assert rows_of(job.read(), "prev_state", "new_state") == [("pending", "alerting")]
+    assert stored and "point_id" not in stored
+    assert [job.readings.read_batch(number).count() for number in (0, 1)] == [10, 0]

@@ -21,7 +21,7 @@ from tidemill.operators import alerts
 from tidemill.operators.series.points import SERIES, keep_series
 from tidemill.sources.commits import KeyedTable
 from tidemill.sources.tables import SCHEMAS
-from tidemill.storage import matching_paths, materialize
+from tidemill.storage import matching_paths
 from tidemill.streaming.batches import keep_current, start_batches
 
 
@@ -81,7 +81,13 @@ class ReadingsByHour:
         """The readings of the hours that a period touches."""
         hours = range(micros(period.first) // micros(HOUR), micros(period.last) // micros(HOUR) + 1)
         stored = matching_paths(self._spark, f"{self._folder}/hour=*")
-        paths = [path for path in stored if int(path.rpartition("=")[2]) in hours]
+        return self._read([path for path in stored if int(path.rpartition("=")[2]) in hours])
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The readings that came in one batch."""
+        return self._read(matching_paths(self._spark, f"{self._folder}/hour=*/batch={batch}"))
+
+    def _read(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(SCHEMAS["metric_points"]).option("recursiveFileLookup", True).parquet(*paths)
 
 
@@ -125,10 +131,9 @@ class LiveAlerts:
         return self.history.transitions()
 
     def _update(self, batch: DataFrame, number: int) -> None:
-        arrived, done = materialize(batch.dropna(subset="point_id")), self._evaluated_through()
-        self.readings.append(arrived, number)
-        if done >= self._period.first:
-            self._correct(arrived.where(F.col("ts") <= done), done)
+        self.readings.append(batch.dropna(subset="point_id"), number)
+        if (done := self._evaluated_through()) >= self._period.first:
+            self._correct(self.readings.read_batch(number).where(F.col("ts") <= done), done)
         self.catch_up()
 
     def _correct(self, late: DataFrame, done: datetime) -> None:
