@@ -63,6 +63,19 @@ def test_most_documents_are_never_scored():
     assert best.scored < len(documents) * len(asked) / 2
 
 
+def test_whole_documents_as_queries_leave_few_pairs_to_score():
+    documents = [(number, prose(number, 20 + number % 50, vocabulary=1000)) for number in range(5000)]
+    asked = documents[:20]
+    index, batch = (invert(pa.array([text for _, text in rows])) for rows in (documents, asked))
+    shard, order = in_blocks(index)
+    bm25 = BM25(len(documents), index.lengths.sum())
+    best = TopK(batch, bm25.idf(shard.frequencies[shard.terms.searchsorted(batch.terms)]), bm25, k=3)
+    best.search(shard, pa.array(order))
+    expected = [(query, doc_id, score) for query, _, doc_id, score in by_brute_force(documents, asked, 3)]
+    assert list(zip(*best.hits().to_pydict().values())) == expected
+    assert best.scored < len(documents) * len(asked) / 10
+
+
 @pytest.mark.parametrize(("documents", "asked"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
 def test_nothing_to_find(documents, asked):
     assert rows_of(search(build_index(corpus(documents)), queries_of(asked))) == []
