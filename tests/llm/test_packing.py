@@ -10,7 +10,8 @@ from tests.llm.support import corpus, in_any_order, odd_documents, prose, stored
 from tests.llm.test_search import by_brute_force
 from tests.llm.test_tokens import WORD_LEVEL, checksum, plain_ids
 from tests.support import data_folder, rows_of
-from tidemill.llm import queries
+from tidemill.llm import neighbours, queries
+from tidemill.llm.bm25 import BM25, invert
 from tidemill.llm.packing import pack_sequences
 from tidemill.llm.tokens import TOKEN, tokenizer_path
 from tidemill.llm.words import hashes
@@ -135,3 +136,21 @@ def test_neither_terms_nor_hits_are_collected(monkeypatch):
     monkeypatch.setattr(type(documents), "collect", watched)
     assert packed(documents, length=8192, shard_bytes=8000) == packed(documents, length=8192)
     assert max(len(repr(rows)) for rows in collected) < 4000
+
+
+@pytest.mark.parametrize("at_once", [1, 500])
+def test_rare_words_are_added_up_for_a_few_documents_at_a_time(monkeypatch, tmp_path, at_once):
+    monkeypatch.setattr("tidemill.llm.bm25._MEETINGS", at_once)
+    documents, folder = [(number, prose(number, number % 40, vocabulary=1000)) for number in range(300)], str(tmp_path)
+    index, seeds = (invert(pa.array([text for _, text in rows])) for rows in (documents, documents[:50]))
+    bm25, frequencies = BM25(len(documents), index.lengths.sum()), np.diff(index.bounds)
+    files = [neighbours.write_columns(folder, values=values) for values in (index.terms, bm25.idf(frequencies))]
+    shard = neighbours.Shard(neighbours.write_rows(folder, index), *files, np.arange(300, dtype=np.uint32))
+    asked = neighbours.write_columns(folder, terms=seeds.terms.repeat(np.diff(seeds.bounds)), askers=seeds.rows)
+    unused, expected = np.arange(0, 300, 2), np.zeros((50, 300))
+    for seed, _, number, score in by_brute_force(documents, documents[:50], 300):
+        expected[seed, number] = score
+
+    hits = np.hstack(list(neighbours._hits(shard, unused, neighbours._read_seeds([asked], 50), bm25)))
+    np.testing.assert_allclose((hits >> 32).astype(np.int32).view(np.float32), expected[:, unused], atol=1e-6)
+    assert (~hits.astype(np.uint32) == unused).all()
