@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.measures import similarity_recall
-from tests.support import column_of, data_folder, frame, rows_of, settings
+from tests.support import column_of, data_folder, frame, rows_of, settings, shuffled_by
 from tidemill.jobs.recommendation import RecommendationRun
 from tidemill.operators.recommend import candidates, catalog, neighbors, plays, samples
 from tidemill.operators.recommend.recommender import DEFAULT_PERIODS, Recommender
@@ -138,3 +138,18 @@ def test_sample_totals_find_the_viewer_whatever_the_ids_hold(tmp_path):
         *[("pre_data", hid, 3) for hid in ("a", "a_b%", "two  lines")],
         *[("train_data", hid, lines) for hid, lines in (("a", 1), ("a_b%", 2), ("two  lines", 1))],
     ]
+
+
+def test_a_run_keeps_no_scratch_beside_its_lines_and_counts_them_in_place(spark, monkeypatch, tmp_path):
+    play, scratch = {**FINISHED, "servertime": "1/8/2018 6:12:32 PM"}, tmp_path / "scratch"
+    vids = [str(number) for number in range(1, 61)]
+    events = frame(SCHEMAS["play_events"], [{**play, "hid": f"h{vid}", "vid": vid} for vid in vids])
+    videos = frame(SCHEMAS["video_catalog"], [{"vid": vid, "videotype": "tv"} for vid in vids])
+    recommender, totals = Recommender(videos, events), []
+    run = RecommendationRun(recommender, str(tmp_path / "run"))
+    monkeypatch.setattr("tidemill.storage.shared_root", lambda _: str(scratch))
+    run.write_samples()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        cost = shuffled_by(spark, lambda: totals.extend(column_of(run.sample_totals(), "line_count")))
+    assert list(scratch.iterdir()) == [] and recommender.labels.count() == 60
+    assert len(totals) == 120 and cost.rows < sum(totals) / 4
