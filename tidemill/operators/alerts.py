alert_transitions: shuffle a series' points once for all its windows

Symptom: Evaluating alert rules over 32 MB of tables wrote 540 MB to shuffles and read 592 MB back.
Evidence: Points were copied to each window on their series before the shuffle (229 MB), medians and runners-up shuffled such copies again (125 MB), and the points were dealt out three times to feed those steps (67 MB).
Fix: The windows on a series share a lane. Points are sent there once and copied afterwards, and joins, medians and panes stay in that task. A series with many windows gets several lanes, a dense one is still added up across tasks first, and no broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1519 -> 1592 s, shuffle 5.85 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.79 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 390 -> 338 MB; at 6 GB of input CPU 7724 -> 7292 s, shuffle 34.98 -> 7.52 GB, spill 1.20 -> 1.20 GB, read 5.39 -> 5.58 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 675 -> 906 MB; with hot keys, at 1 GB of input CPU 1510 -> 1328 s, shuffle 4.48 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.75 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 382 -> 237 MB.

@@ -14,6 +14,7 @@ from tidemill.functions.times import MICROSECOND, SECOND, TimeRange, micros, sec
 from tidemill.operators.ordered import in_order, previous, running_max
 from tidemill.operators.relational import lookup, spread, tasks_for, union_all
 from tidemill.operators.series.gaps import with_time_grid
+from tidemill.operators.series.lanes import LANE, joining_in_lanes, lookup_in_lane, points_in_lanes, windows_in_lanes
 from tidemill.operators.series.points import BY_SERIES, SERIES, current_points
 from tidemill.operators.series.reducers import REDUCERS
 from tidemill.operators.series.sliding import reduced_changes
@@ -35,8 +36,9 @@ EVALUATORS = {
 
 _CONDITION = ["alert_id", "position"]
 _SERIES_WINDOW = [SERIES, "every", "span", "reducer"]
-_DENSE_POINTS, _POINTS_PER_TASK, _TICKS_PER_TASK = 2**13, 2**18, 2**18
-_POINTS_PER_SENDER = 2**20
+_TALLIES = ["series_count", "matches", "valued"]
+_DENSE_POINTS, _POINTS_PER_TASK, _TICKS_PER_TASK = 2**13, 2**17, 2**18
+_POINTS_PER_LANE, _POINTS_PER_SENDER = 2**15, 2**20
 
 
 def rule_problem() -> Column:
@@ -109,18 +111,8 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
     conditions = materialize(active_conditions(rules))
     watches = materialize(_watches(conditions, series))
     points = materialize(_visible_points(readings, watches, period))
-    sizes = points.groupBy(SERIES).agg(F.least(F.count("*"), F.lit(_DENSE_POINTS)).alias("size"))
-    windows = materialize(lookup(watches.select(*_SERIES_WINDOW).distinct(), sizes, BY_SERIES))
-    visits = windows.agg(F.sum("size")).first()[0]
-    senders, tasks = (tasks_for(points, visits, share) for share in (_POINTS_PER_SENDER, _POINTS_PER_TASK))
-    # Points compress so well that the few tasks that read them would spill once each has a row for every window.
-    watched = lookup(points.repartition(senders, SERIES, "ts"), windows, BY_SERIES)
-    steps = reduced_changes(watched, _SERIES_WINDOW, F.col("size") == _DENSE_POINTS, tasks)
-
-    steps = steps.withColumns({name: F.round(name, VALUE_DECIMALS) for name in ("value", "value_before")})
-    now, before = _tallies(F.col("present"), F.col("value")), _tallies(F.col("present_before"), F.col("value_before"))
-    changes = lookup(steps, watches, _SERIES_WINDOW).groupBy(*_CONDITION, F.timestamp_micros("tick").alias("tick"))
-    changes = changes.agg(*named({name: F.sum(now[name] - before[name]) for name in now}))
+    with joining_in_lanes(points.sparkSession):
+        changes = materialize(_tally_changes(points, watches))
 
     # A condition has at most two rows per tick, however much data it watches, so a plain window is safe.
     so_far = Window.partitionBy(*_CONDITION).orderBy("tick")
@@ -128,7 +120,7 @@ def evaluate_conditions(rules: DataFrame, series: DataFrame, readings: DataFrame
     ticks = conditions.agg(F.sum(F.ceil((micros(period.last) - micros(period.first)) / F.col("every")))).first()[0]
     # Partitioned by rule, the verdicts become the rule's states without another shuffle.
     timeline = timeline.repartition(tasks_for(timeline, ticks, _TICKS_PER_TASK), "alert_id")
-    counted = timeline.withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in now})
+    counted = timeline.withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in _TALLIES})
     verdicts = {
         "firing": (F.col("matches") > 0) | (F.col("evaluator") == "no_value") & (F.col("series_count") == 0),
         "no_data": F.col("valued") == 0,
@@ -145,6 +137,27 @@ def _visible_points(readings: DataFrame, watches: DataFrame, period: TimeRange)
     return current_points(watched.where(F.unix_micros("ts") + F.col("reach") > micros(period.first)), keep_nulls=True)
 
 
+def _tally_changes(points: DataFrame, watches: DataFrame) -> DataFrame:
+    """By how much the tallies of each condition differ from those at the tick before."""
+    sizes = points.groupBy(SERIES).agg(F.least(F.count("*"), F.lit(_DENSE_POINTS)).alias("size"))
+    windows = lookup(watches.select(*_SERIES_WINDOW).distinct(), sizes, BY_SERIES)
+    windows = windows_in_lanes(windows, _POINTS_PER_LANE).withColumn("dense", F.col("size") == _DENSE_POINTS)
+    windows = materialize(windows)
+    visits = windows.agg(F.sum("size")).first()[0]
+    senders, tasks = (tasks_for(points, visits, share) for share in (_POINTS_PER_SENDER, _POINTS_PER_TASK))
+    # Points compress so well that the few tasks that read them would spill once each has a row for every window.
+    # Only dense points go to the senders: for the others, Spark drops this shuffle in favour of the one by lane.
+    points = points_in_lanes(points, windows).repartition(senders, SERIES, "ts")
+    steps = reduced_changes(points, [LANE, *_SERIES_WINDOW], F.col("dense"), tasks, windows)
+
+    steps = steps.withColumns({name: F.round(name, VALUE_DECIMALS) for name in ("value", "value_before")})
+    now, before = _tallies(F.col("present"), F.col("value")), _tallies(F.col("present_before"), F.col("value_before"))
+    watches = lookup(watches, windows.select(LANE, *_SERIES_WINDOW), _SERIES_WINDOW)
+    changes = lookup_in_lane(steps, watches, _SERIES_WINDOW)
+    changes = changes.groupBy(*_CONDITION, F.timestamp_micros("tick").alias("tick"))
+    return changes.agg(*named({name: F.sum(now[name] - before[name]) for name in _TALLIES}))
+
+
 def _tallies(present: Column, value: Column) -> dict[str, Column]:
     """What a series' window adds to the tallies of a condition, given whether it has points and their reduced value."""
     # Spark ranks NaN above all numbers. As null, such a parameter matches nothing.

@@ -15,10 +15,11 @@ from pandas.api.indexers import BaseIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import first_match, holds, named
+from tidemill.functions.columns import first_match, holds, named, stack_rows
 from tidemill.functions.times import ceil_micros
 from tidemill.operators.ordered import add_known
-from tidemill.operators.relational import top_rows, union_all
+from tidemill.operators.relational import lookup, top_rows, union_all
+from tidemill.operators.series.lanes import LANE, lookup_in_lane
 
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -102,7 +103,11 @@ def _range_moments(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
 
 
 def reduced_changes(
-    points: DataFrame, keys: Sequence[str], dense: Column | bool = True, tasks: int | None = None
+    points: DataFrame,
+    keys: Sequence[str],
+    dense: Column | bool = True,
+    tasks: int | None = None,
+    windows: DataFrame | None = None,
 ) -> DataFrame:
     """A series' reduced ``value`` at each ``tick``, in microseconds, at which it changes, and the ``value_before``.
 
@@ -117,9 +122,13 @@ def reduced_changes(
 
     Panes are wider than points, and mostly more. So a series is sent to one of the ``tasks`` before they are made.
     Points that are ``dense`` are first added up where they are, so that a large series arrives small.
+
+    Where several windows look at a series, list them in ``windows``, with ``LANE`` among their keys and ``dense`` as
+    for their points. A point then has only the keys of its series and lane, and is copied after it has been sent.
     """
     tick = F.col("tick")
-    panes = _panes(points, keys, F.lit(dense), tasks).withColumns({"block": _block_of(tick), "age": -_block_of(tick)})
+    panes = _panes(_events(points, keys, F.lit(dense), tasks, windows), keys)
+    panes = panes.withColumns({"block": _block_of(tick), "age": -_block_of(tick)})
 
     history = Window.partitionBy(*keys).orderBy("block", tick)
     counts = {name: F.sum(name).over(history.rowsBetween(*_THROUGH)) for name in ("count", "known")}
@@ -134,11 +143,11 @@ def reduced_changes(
         total, peak = f"{side}_total", f"{side}_peak"
         panes = panes.withColumns({total: F.sum(total).over(block), peak: F.max(peak).over(block)})
     total = add_known(F.col("entered_total"), F.col("leaving_total"))
-    windows = panes.withColumns({"total": total, "peak": F.greatest("entered_peak", "leaving_peak")})
-    windows = windows.select(*keys, "age", tick, holds(F.col("count") > 0).alias("present"), _reduced().alias("value"))
+    reduced = panes.withColumns({"total": total, "peak": F.greatest("entered_peak", "leaving_peak")})
+    reduced = reduced.select(*keys, "age", tick, holds(F.col("count") > 0).alias("present"), _reduced().alias("value"))
 
     newest_first = Window.partitionBy(*keys).orderBy("age", tick.desc())
-    steps = windows.select(
+    steps = reduced.select(
         "*",
         F.lead("present", default=False).over(newest_first).alias("present_before"),
         F.lead("value").over(newest_first).alias("value_before"),
@@ -150,41 +159,75 @@ def _block_of(tick: Column) -> Column:
     return tick - F.pmod(tick, ceil_micros(F.col("span"), F.col("every")))
 
 
-def _panes(points: DataFrame, keys: Sequence[str], dense: Column, tasks: int | None) -> DataFrame:
-    """What enters and leaves a series' window at each tick. A minimum is kept as the peak of the negated values."""
+def _stay() -> dict[str, Column]:
+    """The ticks at which a point ``enters`` and ``leaves`` its window."""
     instant, every = F.unix_micros("ts"), F.col("every")
-    stay = {"enters": ceil_micros(instant, every), "leaves": ceil_micros(instant + F.col("span"), every)}
-    visits = points.withColumns(stay).where("enters < leaves")
+    return {"enters": ceil_micros(instant, every), "leaves": ceil_micros(instant + F.col("span"), every)}
+
+
+def _signed() -> Column:
+    """A minimum is kept as the peak of the negated values."""
+    return F.when(F.col("reducer") == "min", -F.col("value")).otherwise(F.col("value"))
+
+
+def _events(
+    points: DataFrame, keys: Sequence[str], dense: Column, tasks: int | None, windows: DataFrame | None
+) -> DataFrame:
+    """All that goes into a window's panes, in one task: single points, crowds of dense ones, runners-up and medians."""
+
+    def sent(rows: DataFrame) -> DataFrame:
+        by = keys if windows is None else [LANE]
+        return rows.repartition(tasks, *by) if tasks else rows.repartition(*by)
+
+    own_keys = [key for key in keys if key in points.columns]
+    before = Window.partitionBy(*own_keys).orderBy("ts").rowsBetween(*_BEFORE)
+    # A point without a time enters no window. Dropped here, it leaves all steps the same shuffle to share.
+    points = points.where(F.col("ts").isNotNull())
+    singles = sent(points.where(~dense)).withColumn("previous", F.last("value", ignorenulls=True).over(before))
+    crowded = points.where(dense)
+    if windows is not None:
+        series = [key for key in own_keys if key != LANE]
+        singles = lookup_in_lane(singles, windows.where(~dense).select(*keys), series)
+        crowded = lookup(crowded.drop(LANE), windows.where(dense).select(*keys), series)
+    singles, crowded = (rows.withColumns(_stay()).where("enters < leaves") for rows in (singles, crowded))
+
+    summaries = union_all([_crowds(crowded, keys), _runners_up(crowded, keys), *_medians(singles, crowded, keys)])
+    # Both sides are partitioned alike, and Spark keeps that in their union.
+    return union_all([singles.select(*keys, "ts", "value", "previous"), sent(summaries)])
+
+
+def _crowds(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest value stands for all points that enter and leave with it."""
     value = F.col("value")
-    signed = F.when(F.col("reducer") == "min", -value).otherwise(value)
     valued_at = F.when(value.isNotNull(), F.col("ts"))
-    # The newest value stands for all points that enter and leave with it.
-    crowds = visits.where(dense).groupBy(*keys, *stay)
-    crowds = crowds.agg(
+    figures = {"count": F.count("*"), "known": F.count(value), "total": F.sum(value), "peak": F.max(_signed())}
+    crowds = visits.groupBy(*keys, "enters", "leaves").agg(
         F.coalesce(F.max(valued_at), F.max("ts")).alias("ts"),
         F.max_by(value, valued_at).alias("value"),
-        F.struct(
-            *named({"count": F.count("*"), "known": F.count(value), "total": F.sum(value), "peak": F.max(signed)})
-        ).alias("crowd"),
+        F.struct(*named(figures)).alias("crowd"),
     )
-    singles = visits.where(~dense).select(*keys, "ts", "value")
-    events = union_all([singles, crowds.drop(*stay), _runners_up(visits, keys), _medians(visits, keys)])
-    events = (events.repartition(tasks, *keys) if tasks else events.repartition(*keys)).withColumns(stay)
-    ticks = F.when(F.col("tick").isNull(), F.array(*stay)).otherwise(F.array("tick"))
-    events = events.withColumn("tick", F.explode(ticks))
+    return crowds.drop("enters", "leaves")
+
 
-    alone = {"count": F.lit(1), "known": F.lit(1), "total": value, "peak": signed}
+def _panes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What enters and leaves a series' window at each tick."""
+    ticks = F.when(F.col("tick").isNull(), F.array("enters", "leaves")).otherwise(F.array("tick"))
+    events = events.withColumns(_stay()).withColumn("tick", F.explode(ticks))
+
+    value = F.col("value")
+    alone = {"count": F.lit(1), "known": F.lit(1), "total": value, "peak": _signed()}
     count, known, total, peak = (F.coalesce(F.col("crowd")[name], own) for name, own in alone.items())
     enters = F.col("tick") < F.col("leaves")
     step = 2 * enters.cast("int") - 1
     sides = {"entered": enters & (F.col("enters") < _block_of(F.col("leaves"))), "leaving": ~enters}
+    valued_at = F.when(enters & value.isNotNull(), F.col("ts"))
     return events.groupBy(*keys, "tick").agg(
         F.sum(step * count).alias("count"),
         F.sum(F.when(value.isNotNull(), step * known)).alias("known"),
         *[F.sum(F.when(on_side, total)).alias(f"{side}_total") for side, on_side in sides.items()],
         *[F.max(F.when(on_side, peak)).alias(f"{side}_peak") for side, on_side in sides.items()],
-        F.max_by(value, F.when(enters & value.isNotNull(), F.col("ts"))).alias("newest"),
-        F.max("runner_up").alias("runner_up"),
+        F.max_by(value, valued_at).alias("newest"),
+        F.coalesce(F.max("runner_up"), F.max_by("previous", valued_at)).alias("runner_up"),
         F.max("median").alias("median"),
     )
 
@@ -210,14 +253,19 @@ def _reduced() -> Column:
 
 def _runners_up(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The second newest value that enters at each tick, for the reducers that compare the last two."""
-    compared = visits.where(F.col("reducer").isin("diff", "percent_diff")).dropna(subset="value")
-    seconds = top_rows(compared, [*keys, "enters"], [F.desc("ts")], 2).where("place = 2")
+    compared = visits.where(F.col("reducer").isin("diff", "percent_diff"))
+    seconds = top_rows(compared, [*keys, "enters"], [F.col("value").isNull(), F.desc("ts")], 2).where("place = 2")
     return seconds.select(*keys, F.col("enters").alias("tick"), F.col("value").alias("runner_up"))
 
 
-def _medians(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _medians(singles: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """The medians, which panes cannot give. They are read off at rows without a value that stand at the ticks."""
-    ranked = visits.where(F.col("reducer") == "median")
-    probes = ranked.select(*keys, F.explode(F.array(*map(F.timestamp_micros, ("enters", "leaves")))).alias("ts"))
-    windows = trailing_distribution(union_all([ranked, probes.distinct()]), F.col("span"), keys)
-    return windows.select(*keys, F.unix_micros("ts").alias("tick"), "median").where("tick % every = 0")
+    singles, crowded = (visits.where(F.col("reducer") == "median") for visits in (singles, crowded))
+    ticks = [F.timestamp_micros(name) for name in ("enters", "leaves")]
+    # Single points are in their task already, and are merged with their probes there. Dense ones would be shuffled.
+    rows = stack_rows([{"ts": F.col("ts"), "value": F.col("value")}, *({"ts": tick, "value": None} for tick in ticks)])
+    merged = singles.select(*keys, rows).groupBy(*keys, "ts").agg(F.max("value").alias("value"))
+    probes = crowded.select(*keys, F.explode(F.array(*ticks)).alias("ts")).distinct()
+    for probed in (merged, union_all([crowded, probes])):
+        windows = trailing_distribution(probed, F.col("span"), keys)
+        yield windows.select(*keys, F.unix_micros("ts").alias("tick"), "median").where("tick % every = 0")
