stream_alert_transitions: store time-ordered readings without a shuffle

Symptom: The live alert job wrote 614 MB to shuffles for 32 MB of tables, more than the batch job does for the same rules.
Evidence: Every reading was shuffled and sorted just to be filed by hour: 71 MB written, 71 MB read, and up to 84 MB of sort memory in a task. The rest was rule evaluation.
Fix: A task that holds at most 64 hours writes them side by side through small buffers, with no shuffle or sort. A count over the time column decides this, and small or scattered batches are still gathered by hour so that they make no swarm of files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1880 -> 1678 s, shuffle 6.52 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.44 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 8961 -> 7800 s, shuffle 38.94 -> 11.51 GB, spill 1.20 -> 1.20 GB, read 8.04 -> 9.37 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 789 -> 906 MB; with hot keys, at 1 GB of input CPU 1682 -> 1673 s, shuffle 5.14 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.48 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -5,8 +5,8 @@ Most series have one lane. One that has many points and many windows gets severa
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import all_of, holds
 from tidemill.operators.relational import lookup
 from tidemill.operators.series.points import BY_SERIES, SERIES
+from tidemill.session import with_setting
 from tidemill.storage import materialize
 
 LANE = "lane"
-_JOIN_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def windows_in_lanes(windows: DataFrame, per_lane: int) -> DataFrame:
@@ -47,15 +47,9 @@ def lookup_in_lane(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     return rows.withColumnsRenamed(aliases).join(table.hint("shuffle_hash"), matches).drop(*aliases.values())
 
 
-@contextmanager
-def joining_in_lanes(spark: SparkSession) -> Iterator[None]:
+def joining_in_lanes(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the joins that run in a block keep rows in their lanes, where Spark would shuffle them by all their keys."""
-    required = spark.conf.get(_JOIN_BY_ALL_KEYS)
-    spark.conf.set(_JOIN_BY_ALL_KEYS, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(_JOIN_BY_ALL_KEYS, required)
+    return with_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
 def _lane(number: Column) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,14 @@ def build_session(
     """Create or reuse a session. No result depends on these settings; they only make the jobs cheaper."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one of Spark's SQL settings for the jobs that run in a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

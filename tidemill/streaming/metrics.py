@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,11 +19,16 @@ from tidemill.functions.times import EPOCH, HOUR, MICROSECOND, MINUTE, TimeRange
 from tidemill.jobs.alerting import AlertHistory
 from tidemill.operators import alerts
 from tidemill.operators.series.points import SERIES, keep_series
+from tidemill.session import with_setting
 from tidemill.sources.commits import KeyedTable
 from tidemill.sources.tables import SCHEMAS
 from tidemill.storage import matching_paths
 from tidemill.streaming.batches import keep_current, start_batches
 
+_OPEN_FILES, _ROWS_PER_FILE = 64, 2**13
+# Each open file buffers a row group, a page and a dictionary per column, so these bound the memory of a task.
+_SMALL_BUFFERS = {"parquet.block.size": 2**19, "parquet.page.size": 2**16, "parquet.dictionary.page.size": 2**16}
+
 
 class LiveBuckets:
     """Summaries of every series per time bucket. The state holds the readings of each series and bucket."""
@@ -72,10 +77,17 @@ class ReadingsByHour:
         self._spark, self._folder = spark, folder
 
     def append(self, readings: DataFrame, batch: int) -> None:
-        """Add a batch. Adding it again replaces its own files."""
-        hour = floor_divide(F.unix_micros("ts"), micros(HOUR))
-        writer = readings.withColumns({"hour": hour, "batch": F.lit(batch)}).hint("rebalance", "hour").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder, "overwrite", ["hour", "batch"])
+        """Add a batch. Adding it again replaces its own files.
+
+        Readings mostly arrive in time order. A task then has few hours and writes them side by side, without a shuffle
+        or a sort. A batch that would make many small files that way is first gathered by hour.
+        """
+        rows = readings.withColumns({"hour": floor_divide(F.unix_micros("ts"), micros(HOUR)), "batch": F.lit(batch)})
+        if self._lies_by_hour(rows):
+            with with_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+                self._write(rows.write.options(**_SMALL_BUFFERS))
+        else:
+            self._write(rows.hint("rebalance", "hour").write)
 
     def read(self, period: TimeRange) -> DataFrame:
         """The readings of the hours that a period touches."""
@@ -87,6 +99,17 @@ class ReadingsByHour:
         """The readings that came in one batch."""
         return self._read(matching_paths(self._spark, f"{self._folder}/hour=*/batch={batch}"))
 
+    @staticmethod
+    def _lies_by_hour(rows: DataFrame) -> bool:
+        """Whether each task can keep a file open for all its hours, and those files would be of a fair size."""
+        files = rows.groupBy(F.spark_partition_id().alias("task"), "hour").count()
+        tasks = files.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+        fits = (F.max("files") <= _OPEN_FILES) & (F.sum("rows") >= _ROWS_PER_FILE * F.sum("files"))
+        return bool(tasks.agg(fits).first()[0])
+
+    def _write(self, writer: DataFrameWriter) -> None:
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder, "overwrite", ["hour", "batch"])
+
     def _read(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(SCHEMAS["metric_points"]).option("recursiveFileLookup", True).parquet(*paths)
 
