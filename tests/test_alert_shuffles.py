@@ -70,3 +70,17 @@ def test_live_alerts_store_a_batch_of_readings_once(spark, monkeypatch, tmp_path
     assert rows_of(job.read(), "prev_state", "new_state") == [("pending", "alerting")]
     assert stored and "point_id" not in stored
     assert [job.readings.read_batch(number).count() for number in (0, 1)] == [10, 0]
+
+
+def test_values_that_change_no_verdict_are_not_shuffled(spark):
+    count, limits = 1000, range(10)
+    series, readings = series_and_readings(load=[20.0 + tick % 7 for tick in range(count - 2)] + [None, -1.0])
+    rules = rules_of(*[{"conditions": [condition("gt", [limit])]} for limit in limits])
+    found = []
+
+    def evaluate():
+        states = alerts.rule_states(alerts.evaluate_conditions(rules, series, readings, through(10 * count)))
+        found.extend(state for *_, state in sorted(rows_of(states, "alert_id", "tick", "state")))
+
+    assert shuffled_by(spark, evaluate).rows - len(found) < 3 * count
+    assert found == (["alerting"] * (count - 2) + ["no_data", "ok"]) * len(limits)

alert_states: shuffle only the changes that move a condition's tallies

Symptom: Working out rule states over 32 MB of tables wrote 540 MB to shuffles and read 592 MB back.
Evidence: Apart from the copies of points, 50 MB (4.5 million rows) were changes in tallies, mostly all zero because a new value passed or failed its threshold as the old one did. They were shuffled again with the ticks (37 MB).
Fix: Changes that move no tally are dropped before they are summed, and sums that cancel out are dropped before they join the ticks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1743 -> 1864 s, shuffle 5.85 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.68 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 390 -> 338 MB; at 6 GB of input CPU 8086 -> 7738 s, shuffle 34.98 -> 7.32 GB, spill 1.20 -> 1.20 GB, read 5.29 -> 4.70 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 675 -> 738 MB; with hot keys, at 1 GB of input CPU 1923 -> 1423 s, shuffle 4.48 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.73 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 382 -> 237 MB.

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import all_of, first_match, holds, named
+from tidemill.functions.columns import all_of, any_of, first_match, holds, named
 from tidemill.functions.labels import tag
 from tidemill.functions.times import MICROSECOND, SECOND, TimeRange, micros, seconds_between
 from tidemill.operators.ordered import in_order, previous, running_max
@@ -138,7 +138,7 @@ def _visible_points(readings: DataFrame, watches: DataFrame, period: TimeRange)
 
 
 def _tally_changes(points: DataFrame, watches: DataFrame) -> DataFrame:
-    """By how much the tallies of each condition differ from those at the tick before."""
+    """By how much the tallies of each condition differ from those at the tick before, where they do."""
     sizes = points.groupBy(SERIES).agg(F.least(F.count("*"), F.lit(_DENSE_POINTS)).alias("size"))
     windows = lookup(watches.select(*_SERIES_WINDOW).distinct(), sizes, BY_SERIES)
     windows = windows_in_lanes(windows, _POINTS_PER_LANE).withColumn("dense", F.col("size") == _DENSE_POINTS)
@@ -154,8 +154,11 @@ def _tally_changes(points: DataFrame, watches: DataFrame) -> DataFrame:
     now, before = _tallies(F.col("present"), F.col("value")), _tallies(F.col("present_before"), F.col("value_before"))
     watches = lookup(watches, windows.select(LANE, *_SERIES_WINDOW), _SERIES_WINDOW)
     changes = lookup_in_lane(steps, watches, _SERIES_WINDOW)
-    changes = changes.groupBy(*_CONDITION, F.timestamp_micros("tick").alias("tick"))
-    return changes.agg(*named({name: F.sum(now[name] - before[name]) for name in _TALLIES}))
+    changes = changes.withColumns({name: now[name] - before[name] for name in _TALLIES})
+    # Most new values pass or fail the evaluator as the old ones did, and the changes of two series may cancel out.
+    matters = any_of(F.col(name) != 0 for name in _TALLIES)
+    changes = changes.where(matters).groupBy(*_CONDITION, F.timestamp_micros("tick").alias("tick"))
+    return changes.agg(*named({name: F.sum(name) for name in _TALLIES})).where(matters)
 
 
 def _tallies(present: Column, value: Column) -> dict[str, Column]:
